@@ -12,20 +12,24 @@ from pyspark.sql import functions as F
 
 from ratewatch.functions.columns import ColumnOrName, as_column
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_COMMA_AND_FIELD = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_COMMA_AND_FIELD = rf',(?:"({_INSIDE_QUOTES})"(?=,|\z)|([^,]*+))'
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The line's fields, untrimmed and still quoted. Commas inside quotes separate nothing."""
+    """The values of a line's fields, unquoted and untrimmed.
+
+    Commas inside quotes separate nothing, so in a line with quotes the separating commas are first
+    turned into line feeds, which no line can hold.
+    """
     line = as_column(line)
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    separated = F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_FIELD, "\n$1$2")
+    unescaped = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))
 
 
-def unquote(field: ColumnOrName) -> Column:
-    """The field's value: without its enclosing quotes, and with doubled inner quotes single."""
-    field = as_column(field)
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def count_fields(line: ColumnOrName) -> Column:
+    """The number of fields in a line. Without quotes, it need not be split for that."""
+    line = as_column(line)
+    n_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.size(split_fields(line))).otherwise(n_commas + 1)

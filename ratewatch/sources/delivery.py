@@ -8,7 +8,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.functions.csv_fields import unquote
 from ratewatch.functions.drug_codes import ANTIBACTERIALS
 from ratewatch.functions.values import marker_to_null, or_zero
 from ratewatch.sources.manifest import LIST_SIZE, PRESCRIBING, Entry
@@ -141,6 +140,7 @@ class Delivery:
         loaded = self._loaded(file_type)
         layouts = [
             (
+                self._files[entry.file_name].file_no,
                 entry.entry_no,
                 entry.file_name,
                 "bnf_code" in names,
@@ -150,11 +150,11 @@ class Delivery:
             for entry, names in loaded.items()
         ]
         schema = (
-            "entry_no bigint, file_name string, has_code_column boolean, default_month string, "
-            "positions array<int>"
+            "file_no int, entry_no bigint, file_name string, has_code_column boolean, "
+            "default_month string, positions array<int>"
         )
         rows = scan_rows(self._spark, {self._files[entry.file_name] for entry in loaded})
-        rows = rows.join(F.broadcast(literal_table(self._spark, layouts, schema)), "file_name")
+        rows = rows.join(F.broadcast(literal_table(self._spark, layouts, schema)), "file_no")
         values = {name: _value_at(F.col("positions")[no]) for no, name in enumerate(wanted)}
         values["month"] = F.coalesce("default_month", values["month"])
         return rows.select(*ORIGIN_COLUMNS, *(value.alias(name) for name, value in values.items()))
@@ -162,7 +162,7 @@ class Delivery:
 
 def _value_at(position: Column) -> Column:
     """The field at a position; null if the file lacks the column or the line is short."""
-    return marker_to_null(unquote(F.get("fields", position)))
+    return marker_to_null(F.get("fields", position))
 
 
 def profile_columns(
@@ -176,24 +176,23 @@ def profile_columns(
     columns = literal_table(
         spark,
         [
-            (file.name, column_no, header, standard.get(header), file.n_rows)
+            (file.file_no, file.name, column_no, header, standard.get(header), file.n_rows)
             for file in files
             for column_no, header in enumerate(file.columns, 1)
         ],
-        "file_name string, column_no int, source_name string, standard_name string, n_rows bigint",
+        "file_no int, file_name string, column_no int, source_name string, standard_name string, "
+        "n_rows bigint",
     )
-    cells = scan_rows(spark, files).select("file_name", F.posexplode("fields"))
-    values = cells.groupBy(
-        "file_name", (F.col("pos") + 1).alias("column_no"), unquote("col").alias("value")
-    ).count()
+    cells = scan_rows(spark, files).select("file_no", F.posexplode("fields").alias("pos", "value"))
+    values = cells.groupBy("file_no", (F.col("pos") + 1).alias("column_no"), "value").count()
     value = marker_to_null("value")
-    filled = values.groupBy("file_name", "column_no").agg(
+    filled = values.groupBy("file_no", "column_no").agg(
         F.sum(F.when(value.isNotNull(), F.col("count"))).alias("n_filled"),
         F.count(value).alias("n_distinct"),
         F.max(F.length(value)).alias("max_length"),
     )
-    return columns.join(filled, ["file_name", "column_no"], "left").select(
-        *columns.columns,
+    return columns.join(filled, ["file_no", "column_no"], "left").select(
+        *columns.drop("file_no").columns,
         (F.col("n_rows") - or_zero("n_filled")).alias("n_null"),
         or_zero("n_distinct").alias("n_distinct"),
         "max_length",

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.functions.csv_fields import split_fields, unquote
+from ratewatch.functions.csv_fields import count_fields, split_fields
 from ratewatch.sources.filesystem import FileSystem, Listed
 from ratewatch.sources.tables import literal_table
 
@@ -23,11 +23,12 @@ ABSENT, ZERO_BYTE, MALFORMED, READABLE = "absent", "zero_byte", "malformed", "re
 
 @dataclass(frozen=True)
 class RawFile:
-    """What is known of a file after checking it.
+    """What is known of a file after checking it. Its rows carry its ``file_no``.
 
     ``n_rows`` counts its non-empty lines after the header, of which ``n_header_copies`` repeat it.
     """
 
+    file_no: int
     name: str
     status: str
     location: Listed | None = None
@@ -44,59 +45,61 @@ def check_files(
 
     A file is malformed if a line has more fields than the header or is not valid UTF-8.
     """
-    files = FileSystem(spark)
-    present = files.children(raw_dir)
-    checked = {}
-    for name in present if names is None else names:
-        parts = files.parts(present[name]) if name in present else []
-        header = files.first_line(parts[0].path) if parts else ""
+    system = FileSystem(spark)
+    present = system.children(raw_dir)
+    files = []
+    for file_no, name in enumerate(sorted(set(present if names is None else names))):
+        parts = system.parts(present[name]) if name in present else []
+        header = system.first_line(parts[0].path) if parts else ""
         status = READABLE if header else ZERO_BYTE if name in present else ABSENT
-        checked[name] = RawFile(name, status, present.get(name), header)
-
-    lines = _scan_lines(spark, [file for file in checked.values() if file.status == READABLE])
-    summaries = lines.groupBy("file_name", "header").agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(F.col("line") == F.col("header")).alias("n_headers"),
-        F.max(F.size(split_fields("line"))).alias("most_fields"),
-        F.every(F.is_valid_utf8("line")).alias("is_utf8"),
-        F.transform(split_fields("header"), lambda field: unquote(field)).alias("columns"),
+        files.append(RawFile(file_no, name, status, present.get(name), header))
+
+    headed = [file for file in files if file.header]
+    columns = dict(_headers(spark, headed).select("file_no", split_fields("header")).collect())
+    summaries = _scan_lines(spark, headed).groupBy("file_no").agg(
+        F.count("*"),
+        F.count_if(F.col("line") == F.col("header")),
+        F.max(count_fields("line")),
+        F.every(F.is_valid_utf8("line")),
     )
-    for summary in summaries.collect():
-        is_sound = summary.is_utf8 and summary.most_fields <= len(summary.columns)
-        checked[summary.file_name] = replace(
-            checked[summary.file_name],
-            status=READABLE if is_sound else MALFORMED,
-            columns=tuple(summary.columns),
-            n_rows=summary.n_lines - 1,
-            n_header_copies=summary.n_headers - 1,
+    for file_no, n_lines, n_headers, most_fields, is_utf8 in summaries.collect():
+        files[file_no] = replace(
+            files[file_no],
+            status=READABLE if is_utf8 and most_fields <= len(columns[file_no]) else MALFORMED,
+            columns=tuple(columns[file_no]),
+            n_rows=n_lines - 1,
+            n_header_copies=n_headers - 1,
         )
-    return checked
+    return {file.name: file for file in files}
 
 
 def scan_rows(spark: SparkSession, files: Collection[RawFile]) -> DataFrame:
-    """``file_name`` and the still quoted ``fields`` of every non-empty line after a header."""
+    """``file_no`` and the ``fields`` of every non-empty line after a header."""
     rows = _scan_lines(spark, files).where(F.col("line") != F.col("header")).drop("header")
     # A split scan cannot tell the first line from later copies of it, so those are put back.
     for file in files:
         if file.n_header_copies > 0:
             copies = spark.range(file.n_header_copies)
-            rows = rows.union(copies.select(F.lit(file.name), F.lit(file.header)))
+            rows = rows.union(copies.select(F.lit(file.file_no), F.lit(file.header)))
     # Filters cannot move below a generator, where each use of a field would split the line again.
-    return rows.select("file_name", F.explode(F.array(split_fields("line"))).alias("fields"))
+    return rows.select("file_no", F.explode(F.array(split_fields("line"))).alias("fields"))
+
+
+def _headers(spark: SparkSession, files: Collection[RawFile]) -> DataFrame:
+    known = [(file.location.uri, file.file_no, file.header) for file in files]
+    return literal_table(spark, known, "uri string, file_no int, header string")
 
 
 def _scan_lines(spark: SparkSession, files: Collection[RawFile]) -> DataFrame:
-    """``file_name``, ``header`` and ``line`` for the non-empty lines of files in one folder."""
+    """``file_no``, ``header`` and ``line`` for the non-empty lines of files in one folder."""
     if not files:
-        return literal_table(spark, [], "file_name string, header string, line string")
-    known = [(file.location.uri, file.name, file.header) for file in files]
-    headers = literal_table(spark, known, "uri string, file_name string, header string")
+        return literal_table(spark, [], "file_no int, header string, line string")
     # Cutting a part's path at this depth gives the path of the file that it belongs to.
-    depth = known[0][0].count("/") + 1
+    depth = next(iter(files)).location.uri.count("/") + 1
     paths = [re.sub(r"([*?\[\]{}])", r"\\\1", file.location.path) for file in files]
     lines = spark.read.text(paths).select(
         F.substring_index("_metadata.file_path", "/", depth).alias("uri"),
         F.col("value").alias("line"),
     )
-    lines = lines.where(F.col("line") != "").join(F.broadcast(headers), "uri")
-    return lines.select("file_name", "header", "line")
+    lines = lines.where(F.col("line") != "").join(F.broadcast(_headers(spark, files)), "uri")
+    return lines.select("file_no", "header", "line")

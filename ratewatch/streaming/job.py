@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratewatch.sources.stored_table import StoredTable
 from ratewatch.sources.tables import SCHEMAS
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -54,19 +55,25 @@ class StreamingJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new data at an interval such as "5 minutes", or else take what is there."""
-        writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(self._handle)
         writer = writer.option("checkpointLocation", self.checkpoint_dir)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(
             availableNow=True
         )
         # State grows with the practices, so it lives on disk unless the session says otherwise.
-        with _default_setting(self.spark, _STATE_PROVIDER, _ROCKSDB):
+        with _setting(self.spark, _STATE_PROVIDER, self.spark.conf.get(_STATE_PROVIDER, _ROCKSDB)):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that arrived since the last run, then stop."""
         self.start(*streams).awaitTermination()
 
+    def _handle(self, batch: DataFrame, batch_no: int) -> None:
+        # Spark turns adaptive execution off for stateful streams. Their stateful part is planned
+        # by now, and the joins and writes that follow need it to split hot keys.
+        with _setting(batch.sparkSession, _ADAPTIVE, self.spark.conf.get(_ADAPTIVE)):
+            self.apply(batch, batch_no)
+
 
 def add_once(
     table: StoredTable, increments: DataFrame, keys: Sequence[str], batch_no: int
@@ -81,12 +88,13 @@ def add_once(
 
 
 @contextmanager
-def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
