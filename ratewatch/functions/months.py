@@ -35,9 +35,3 @@ def month_of(moment: ColumnOrName) -> Column:
 def month_index(date: ColumnOrName) -> Column:
     """Months since the start of year 0, so that range frames can count in calendar months."""
     return F.year(date) * 12 + F.month(date) - 1
-
-
-def month_from_index(index: ColumnOrName) -> Column:
-    """The first day of the month with this :func:`month_index`."""
-    index = as_column(index)
-    return F.make_date(F.floor(index / 12).cast("int"), index % 12 + 1, F.lit(1))

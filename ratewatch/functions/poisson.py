@@ -31,7 +31,11 @@ def _log_peak(k: Column) -> Column:
 def _share_of_peak(k: Column, mean: Column) -> Column:
     """``pmf(k, mean) / pmf(k, k)``, written so that large counts do not cancel."""
     excess = mean - k
-    log_share = F.when(k == 0, -mean).otherwise(k * F.log1p(F.try_divide(excess, k)) - excess)
+    log_share = (
+        F.when(k == 0, -mean)
+        .when(mean < k / 2, k * F.log(F.try_divide(mean, k)) - excess)
+        .otherwise(k * F.log1p(F.try_divide(excess, k)) - excess)
+    )
     return F.coalesce(F.exp(log_share), F.lit(0.0))
 
 

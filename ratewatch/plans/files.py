@@ -9,16 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewatch.plans.inputs import STANDARD_COLUMNS
 from ratewatch.plans.project import Project
-from ratewatch.sources.delivery import Delivery, profile_columns
+from ratewatch.sources.delivery import DETAIL_COLUMNS, Delivery, profile_columns
 from ratewatch.sources.landing import Publisher, land_listed_files
 from ratewatch.sources.manifest import Entry, read_manifest
 from ratewatch.sources.outputs import store
 from ratewatch.sources.tables import literal_table, read_tables, table_path
 from ratewatch.workspace import output_folder
 
-# The optional prescribing columns and the publisher's headers for them.
-DETAIL_COLUMNS = {"description": "Description", "quantity": "Quantity", "cost": "Cost"}
-
 
 def publisher_of(spark: SparkSession, data_dir: str) -> Publisher:
     return Publisher(*read_tables(spark, data_dir, "raw_files", "raw_lines"))

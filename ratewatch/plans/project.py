@@ -8,18 +8,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ratewatch.functions.values import parse_number
 from ratewatch.operators import charts
 from ratewatch.operators.funnel import funnel
 from ratewatch.operators.tidy import tidy_rows
 from ratewatch.operators.totals import practice_totals
 from ratewatch.settings import Settings
 from ratewatch.sources import outputs
-from ratewatch.sources.delivery import ORIGIN_COLUMNS, Delivery
+from ratewatch.sources.delivery import DETAIL_COLUMNS, ORIGIN_COLUMNS, Delivery
 from ratewatch.sources.filesystem import FileSystem
 from ratewatch.sources.landing import Publisher, land_listed_files
 from ratewatch.sources.lookup import read_lookup
 from ratewatch.sources.manifest import read_manifest
+from ratewatch.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -126,6 +129,25 @@ class Project:
         funnel_counts = self.funnel_figure()
         return self.trend_figure() | funnel_counts
 
+    def export_tables(self, data_dir: str) -> RowCounts:
+        """Store the listed files as the input tables that all other jobs read.
+
+        Files do not say when their rows were received, so the time of this call stands in.
+        """
+        entries = read_manifest(self.spark, self.path("manifest"))
+        delivery = Delivery(self.spark, entries, self.path("raw"), self.settings.column_map)
+        amounts = {name: parse_number(name) for name in ("quantity", "cost")}
+        prescribing = delivery.prescribing(DETAIL_COLUMNS).drop(*ORIGIN_COLUMNS)
+        tables = {
+            "prescribing": prescribing.withColumns(amounts), "list_sizes": delivery.list_sizes()
+        }
+        return {
+            name: outputs.write_parquet(
+                rows.withColumn("received_at", F.localtimestamp()), table_path(data_dir, name)
+            )
+            for name, rows in tables.items()
+        }
+
     def store_tidy(self, tidy: DataFrame) -> RowCounts:
         return {"tidy": outputs.write_tidy(tidy, self.path("tidy"))}
 
