@@ -36,13 +36,14 @@ JOB_MODULES = (
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The ready-made jobs by name: the job modules' public functions that return a DataFrame."""
+    """The jobs by name: the job modules' public functions from a ``data_dir`` to a DataFrame."""
     return {
         name: function
         for module in JOB_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
+        and "data_dir" in function.__annotations__
         and function.__annotations__["return"] == "DataFrame"
     }
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]
 
 def is_present(text: ColumnOrName) -> Column:
     """Whether a delivered value is neither null nor a null marker. Meant for filters."""
-    return ~as_column(text).cast("string").isin(*NULL_MARKERS)
+    return ~as_column(text).cast("string").isin(_marker_literals())
 
 
 def marker_to_null(text: ColumnOrName) -> Column:
@@ -55,3 +56,9 @@ def or_zero(number: ColumnOrName) -> Column:
 def number_or_zero(text: ColumnOrName) -> Column:
     """The number that a text spells; missing values and bad text count as 0."""
     return or_zero(parse_number(text))
+
+
+@cache
+def _marker_literals() -> list[Column]:
+    """Built once, because every literal costs several calls into the JVM."""
+    return [F.lit(marker) for marker in NULL_MARKERS]

@@ -31,7 +31,7 @@ def fit(cases: DataFrame) -> dict[str, float]:
     scale = Standardiser.fit(cases, FEATURES)
     if scale.means:
         regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="total_items", offsetCol="offset", tol=1e-10, maxIter=100
+            family="poisson", labelCol="total_items", offsetCol="offset", tol=1e-8, maxIter=100
         )
         inputs = {"features": scale.vector(), "offset": F.log("total_list_size")}
         model = regression.fit(cases.withColumns(inputs))

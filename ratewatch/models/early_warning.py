@@ -45,9 +45,9 @@ def predict_high(years: DataFrame, year: int) -> DataFrame:
     """
     past = years.where(F.col("year") < year)
     outcomes = past.select(
-        "practice_code", (
-            F.col("year") - 1
-        ).alias("year"), F.col("was_high").cast("double").alias("label")
+        "practice_code",
+        (F.col("year") - 1).alias("year"),
+        F.col("was_high").cast("double").alias("label"),
     )
     examples = materialize(past.join(outcomes, ["practice_code", "year"]))
     # Sums differ in their last digits with the order of the rows; the risks should not.

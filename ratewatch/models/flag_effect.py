@@ -65,14 +65,13 @@ def flag_effect(followed: DataFrame, bandwidth: float = 0.75, min_per_side: int
     rows = followed.withColumn("flag_year", flag_years).withColumn("weight", weight)
 
     is_flagged, is_near = F.col("is_flagged"), F.col("weight") > 0
+    near_per_side = F.count_if(is_near & is_flagged), F.count_if(is_near & ~is_flagged)
     comparison = rows.groupBy("flag_year").agg(
         F.count_if(is_flagged).alias("n_flagged"),
         F.count_if(~is_flagged).alias("n_unflagged"),
         F.avg(F.when(is_flagged, F.col("change"))).alias("flagged_change"),
         F.avg(F.when(~is_flagged, F.col("change"))).alias("unflagged_change"),
-        F.least(
-            F.count_if(is_near & is_flagged), F.count_if(is_near & ~is_flagged)
-        ).alias("n_near"),
+        F.least(*near_per_side).alias("n_near"),
     )
     estimates = join_null_safe(comparison, _jumps(rows.where(is_near)), ["flag_year"])
     effect, std_error = (
@@ -93,16 +92,8 @@ def regressors() -> list[Column]:
     flag, margin = F.col("is_flagged").cast("double"), F.col("margin")
     quintiles = [F.col("imd_quintile").eqNullSafe(fifth).cast("double") for fifth in range(1, 6)]
     ages = [or_zero("young"), or_zero("old"), F.col("young").isNull().cast("double")]
-    return [
-        F.lit(1.0),
-        margin,
-        flag * margin,
-        F.col("baseline"),
-        F.col("log_size"),
-        *quintiles,
-        *ages,
-        flag,
-    ]
+    position = [margin, flag * margin, F.col("baseline"), F.col("log_size")]
+    return [F.lit(1.0), *position, *quintiles, *ages, flag]
 
 
 def _jumps(rows: DataFrame) -> DataFrame:
@@ -115,23 +106,18 @@ def _jumps(rows: DataFrame) -> DataFrame:
         if kept[-1] == len(columns) - 1:
             inverse = np.zeros((len(columns), len(columns)))
             inverse[np.ix_(kept, kept)] = np.linalg.inv(products[np.ix_(kept, kept)])
-            fits.append(
-                (flag_year, (inverse @ products[:-1, -1]).tolist(), inverse[-1].tolist(), len(kept))
-            )
-    schema = "flag_year int, slopes array<double>, pulls array<double>, n_terms int"
-    fitted = join_null_safe(
-        rows, F.broadcast(literal_table(rows.sparkSession, fits, schema)), ["flag_year"], "inner"
-    )
+            slopes = inverse @ products[:-1, -1]
+            fits.append((flag_year, slopes[-1], len(kept), slopes.tolist(), inverse[-1].tolist()))
+    schema = "flag_year int, effect double, n_terms int, slopes array<double>, pulls array<double>"
+    fits = F.broadcast(literal_table(rows.sparkSession, fits, schema))
+    fitted = join_null_safe(rows, fits, ["flag_year"], "inner")
 
     def times(coefficients: str) -> Column:
         return sum(column * F.col(coefficients)[no] for no, column in enumerate(columns))
 
     influence = F.col("weight") * times("pulls") * (F.col("change") - times("slopes"))
     fit = ["flag_year", "effect", "n_terms"]
-    practices = fitted.withColumn("effect", F.element_at("slopes", -1)).groupBy(
-        *fit, "practice_code"
-    )
-    practices = practices.agg(F.sum(influence).alias("influence"))
+    practices = fitted.groupBy(*fit, "practice_code").agg(F.sum(influence).alias("influence"))
     small_sample = ratio(F.count("*"), F.count("*") - F.col("n_terms"))
     std_error = F.sqrt(F.sum(F.col("influence") ** 2) * small_sample)
     return practices.groupBy(*fit).agg(std_error.alias("std_error")).drop("n_terms")

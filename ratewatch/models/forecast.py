@@ -19,6 +19,7 @@ from ratewatch.workspace import materialize
 
 # Keying errors in list sizes give wild rates; one counts as at most this far from the usual.
 _WILD_FACTOR = 2.0
+_RECENT_POINTS = 7
 
 
 def forecast_rates(
@@ -32,41 +33,43 @@ def forecast_rates(
 
     Only earlier months are used, and only practices with ``min_history`` rates among them get one.
     """
-    practice = Window.partitionBy("practice_code")
     past = rated(months).where(F.col("month") < first_month).select("practice_code", "month", RATE)
-    past = materialize(past.withColumn("usual", F.median(RATE).over(practice)))
+    nation = materialize(_national_series(past))
+    outlook = _national_outlook(nation, first_month, n_months, half_life_months)
+    levels = _practice_levels(past, nation, half_life_months).where(F.col("n_rates") >= min_history)
+    ahead = levels.select("*", _months_from(first_month, n_months))
+    forecast = (F.col("level") * F.col("outlook")).alias("forecast_rate")
+    return ahead.join(F.broadcast(outlook), "month").select("practice_code", "month", forecast)
+
 
-    # Every practice counts relative to its own usual rate, so that none dominates the nation.
+def backtest(months: DataFrame, first_month: dt.date, n_months: int = 2) -> DataFrame:
+    """Hold back some months and set the ``actual_rate`` of each beside its ``forecast_rate``."""
+    actual = rated(months).select("practice_code", "month", F.col(RATE).alias("actual_rate"))
+    return actual.join(forecast_rates(months, first_month, n_months), ["practice_code", "month"])
+
+
+def _national_series(past: DataFrame) -> DataFrame:
+    """Each month's mean of the rates relative to their practices' medians, so none dominates."""
+    compared = past.withColumn("usual", F.median(RATE).over(Window.partitionBy("practice_code")))
     relative = _tamed(ratio(RATE, "usual"), F.lit(1.0))
-    nation = past.where(F.col("usual") > 0).groupBy("month").agg(F.avg(relative).alias(RATE))
-    nation = materialize(nation)
-    outlook = _national_outlook(nation, first_month, n_months, half_life_months)
+    return compared.where(F.col("usual") > 0).groupBy("month").agg(F.avg(relative).alias(RATE))
+
 
-    levels = past.join(F.broadcast(nation.withColumnRenamed(RATE, "national")), "month", "left")
-    levels = levels.select(
+def _practice_levels(past: DataFrame, nation: DataFrame, half_life_months: float) -> DataFrame:
+    """Each practice's ``n_rates`` and its recent ``level``: its rate over the national series."""
+    practice = Window.partitionBy("practice_code")
+    national = F.broadcast(nation.withColumnRenamed(RATE, "national"))
+    levels = past.join(national, "month", "left").select(
         "practice_code",
         (F.col(RATE) / F.coalesce("national", F.lit(1.0))).alias("level"),
         (F.row_number().over(practice.orderBy(F.desc("month"))) - 1).alias("age"),
     )
-    recent = F.median(F.when(F.col("age") < 7, F.col("level"))).over(practice)
-    levels = levels.withColumn("level", _tamed(F.col("level"), F.greatest(recent, F.lit(0.0))))
-    practices = levels.groupBy("practice_code").agg(
+    usual = F.median(F.when(F.col("age") < _RECENT_POINTS, F.col("level"))).over(practice)
+    levels = levels.withColumn("level", _tamed(F.col("level"), F.greatest(usual, F.lit(0.0))))
+    return levels.groupBy("practice_code").agg(
         _fading_mean(F.col("level"), F.col("age"), half_life_months).alias("level"),
         F.count("*").alias("n_rates"),
     )
-    ahead = practices.where(F.col("n_rates") >= min_history).select(
-        "*", _months_from(first_month, n_months)
-    )
-    forecast = F.col("level") * F.col("outlook")
-    return ahead.join(F.broadcast(outlook), "month").select(
-        "practice_code", "month", forecast.alias("forecast_rate")
-    )
-
-
-def backtest(months: DataFrame, first_month: dt.date, n_months: int = 2) -> DataFrame:
-    """Hold back some months and set the ``actual_rate`` of each beside its ``forecast_rate``."""
-    actual = rated(months).select("practice_code", "month", F.col(RATE).alias("actual_rate"))
-    return actual.join(forecast_rates(months, first_month, n_months), ["practice_code", "month"])
 
 
 def _national_outlook(
@@ -77,10 +80,9 @@ def _national_outlook(
     age = month_index(F.lit(first_month)) - month_index("month")
     level = _fading_mean(ratio(RATE, "seasonal_index"), age, half_life_months)
     recent = with_seasonal_index(nation, indices).agg(F.coalesce(level, F.lit(1.0)).alias("level"))
-    ahead = with_seasonal_index(
-        recent.select("level", _months_from(first_month, n_months)), indices
-    )
-    return ahead.select("month", (F.col("level") * F.col("seasonal_index")).alias("outlook"))
+    ahead = recent.select("level", _months_from(first_month, n_months))
+    outlook = F.col("level") * F.col("seasonal_index")
+    return with_seasonal_index(ahead, indices).select("month", outlook.alias("outlook"))
 
 
 def _months_from(first_month: dt.date, n_months: int) -> Column:

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratewatch.functions.rates import Z95, ratio
+from ratewatch.functions.values import or_zero
 from ratewatch.models.features import relative_log_rates
 from ratewatch.operators.areas import HIERARCHY, LEVELS, with_areas
 from ratewatch.operators.grouping import join_null_safe
@@ -48,84 +48,50 @@ def variance_components(summaries: DataFrame) -> dict[str, float]:
     Equating them from the practices upwards gives one variance after the other. An estimate that
     is negative, or for which the hierarchy has no units to compare, is 0.
     """
-    n = F.col("n")
-    units = summaries.withColumn("n", F.col("n_months").cast("double")).withColumn(
-        "total", n * F.col("mean")
-    )
-    terms = []
-    for depth in range(len(HIERARCHY), -1, -1):
-        # Column k sums, within the unit, the squared sizes of the units at depth k + 1.
-        sizes = [f"squared_sizes_{k}" for k in range(len(HIERARCHY))]
-        if depth < len(HIERARCHY):
-            summed = ["n", "total", "squares", *sizes[depth:]]
-            units = units.groupBy(*HIERARCHY[:depth]).agg(
-                *(F.sum(name).alias(name) for name in summed)
-            )
-        units = units.withColumns({name: n * n for name in sizes[:depth]})
-        figures = [
-            F.col("total") ** 2 / n,
-            *(F.col(name) / n for name in sizes),
-            n / n,
-            n,
-            F.col("squares"),
-        ]
-        terms.append(units.agg(F.lit(depth), F.array(*map(F.sum, figures))))
-    by_depth = [figures for _, figures in sorted(reduce(DataFrame.union, terms).collect())]
-    by_depth = np.nan_to_num(np.array(by_depth, dtype=float))
-
-    n_practices, n_months, within = by_depth[-1, -3:]
-    variances = np.zeros(len(HIERARCHY) + 1)
-    variances[-1] = within / (n_months - n_practices) if n_months > n_practices else 0.0
-    for level, (observed, *weights, _, _) in reversed(list(enumerate(np.diff(by_depth, axis=0)))):
-        if weights[-1] > 0:
-            variances[level] = max(0.0, (observed - variances @ weights) / weights[level])
-    return dict(zip((*UNIT_LEVELS, NOISE), variances.tolist(), strict=True))
+    by_depth = _sums_by_depth(summaries)
+    practices = by_depth[-1]
+    degrees_of_freedom = practices.n_months - practices.n_units
+    variances = {NOISE: practices.squares / degrees_of_freedom if degrees_of_freedom else 0.0}
+    for depth, level in reversed(list(enumerate(UNIT_LEVELS, 1))):
+        finer, coarser = by_depth[depth], by_depth[depth - 1]
+        gain = {name: finer[name] - coarser[name] for name in ("observed", *UNIT_LEVELS)}
+        gain[NOISE] = finer.n_units - coarser.n_units
+        left_over = gain["observed"] - sum(gain[lower] * variances[lower] for lower in variances)
+        variances[level] = max(0.0, left_over / gain[level]) if gain[NOISE] > 0 else 0.0
+    return variances
 
 
 def unit_effects(summaries: DataFrame, variances: dict[str, float]) -> DataFrame:
     """The posterior mean ``effect`` and ``std_error`` of every unit, on the log scale.
 
-    An effect is the unit's own: its level over and above that of the area it belongs to.
+    An effect is the unit's own: its level over and above that of the area it belongs to. From the
+    nation downwards, each unit's own evidence is weighed against the level ``above`` it.
     """
-    # Upwards: what each unit's own data says of its level, as a mean with an error variance.
-    noise = max(variances[NOISE], _LEAST_NOISE)
-    evidence = [summaries.withColumn("error", noise / F.col("n_months"))]
-    for depth in reversed(range(len(HIERARCHY))):
-        precision = 1 / (F.col("error") + variances[UNIT_LEVELS[depth]])
-        parents = evidence[0].groupBy(*HIERARCHY[:depth]).agg(
-            F.sum("n_months").alias("n_months"),
-            (F.sum(precision * F.col("mean")) / F.sum(precision)).alias("mean"),
-            (1 / F.sum(precision)).alias("error"),
-        )
-        evidence.insert(0, parents)
-
-    # Downwards: weigh that against the level of its parent, which now rests on all the data.
+    evidence = _evidence_by_depth(summaries, variances)
     nation = evidence[0].first()
-    effects, parents = [], None
+    national_level = {"above": F.lit(nation["mean"]), "above_error": F.lit(nation["error"])}
+    units, effects = evidence[1].withColumns(national_level), []
     for depth, level in enumerate(UNIT_LEVELS, 1):
-        if parents is None:
-            units = evidence[depth].withColumns(
-                {"above": F.lit(nation["mean"]), "above_error": F.lit(nation["error"])}
-            )
-        else:
-            units = join_null_safe(evidence[depth], parents, HIERARCHY[: depth - 1])
+        codes = HIERARCHY[:depth]
         trust = variances[level] / (variances[level] + F.col("error"))
         effect, own_error = trust * (F.col("mean") - F.col("above")), trust * F.col("error")
         effects.append(
             units.select(
                 F.lit(level).alias("level"),
-                *HIERARCHY[:depth],
-                *(F.lit(None).cast("string").alias(code) for code in HIERARCHY[depth:]),
+                *codes,
+                *(F.lit(None).cast("string").alias(unused) for unused in HIERARCHY[depth:]),
                 "n_months",
                 effect.alias("effect"),
                 F.sqrt(own_error + trust**2 * F.col("above_error")).alias("std_error"),
             )
         )
-        parents = units.select(
-            *HIERARCHY[:depth],
-            (F.col("above") + effect).alias("above"),
-            (own_error + (1 - trust) ** 2 * F.col("above_error")).alias("above_error"),
-        )
+        if depth < len(HIERARCHY):
+            levels = units.select(
+                *codes,
+                (F.col("above") + effect).alias("above"),
+                (own_error + (1 - trust) ** 2 * F.col("above_error")).alias("above_error"),
+            )
+            units = join_null_safe(evidence[depth + 1], levels, codes)
     return reduce(DataFrame.union, effects)
 
 
@@ -138,19 +104,56 @@ def multilevel_model(months: DataFrame, practices: DataFrame) -> DataFrame:
     """
     summaries = materialize(practice_summaries(months, practices))
     variances = variance_components(summaries)
-    of_level = F.create_map(
-        *(F.lit(part) for pair in variances.items() for part in pair)
-    )[F.col("level")]
-
-    def as_ratio(n_errors: float) -> Column:
-        return F.exp(F.col("effect") + n_errors * F.col("std_error"))
-
+    by_level = F.map_from_arrays(F.lit(list(variances)), F.lit(list(variances.values())))
+    effect, half_width = F.col("effect"), Z95 * F.col("std_error")
     return unit_effects(summaries, variances).withColumns(
         {
-            "rate_ratio": as_ratio(0),
-            "lower95": as_ratio(-Z95),
-            "upper95": as_ratio(Z95),
-            "level_variance": of_level,
-            "variance_share": ratio(of_level, F.lit(sum(variances.values()))),
+            "rate_ratio": F.exp(effect),
+            "lower95": F.exp(effect - half_width),
+            "upper95": F.exp(effect + half_width),
+            "level_variance": by_level[F.col("level")],
+            "variance_share": ratio(by_level[F.col("level")], F.lit(sum(variances.values()))),
         }
     )
+
+
+def _sums_by_depth(summaries: DataFrame) -> list[Row]:
+    """Sums over the units at each depth, from the nation down to the practices.
+
+    ``observed`` sums each unit's squared total over its size. The field named after a level is the
+    factor with which that level's variance enters the expectation of ``observed``.
+    """
+    size = F.col("n_months").cast("double")
+    units, sums = summaries.withColumn("total", size * F.col("mean")), []
+    for depth in reversed(range(len(HIERARCHY) + 1)):
+        if depth < len(HIERARCHY):
+            additive = ["n_months", "total", "squares", *UNIT_LEVELS[depth:]]
+            added = [F.sum(name).alias(name) for name in additive]
+            units = units.groupBy(*HIERARCHY[:depth]).agg(*added)
+        # A level's column counts the unit's pairs of months that share an effect of that level.
+        units = units.withColumns(dict.fromkeys(UNIT_LEVELS[:depth], size * size))
+        terms = {
+            "observed": F.col("total") ** 2 / size,
+            "n_units": F.lit(1),
+            "n_months": size,
+            "squares": F.col("squares"),
+            **{level: F.col(level) / size for level in UNIT_LEVELS},
+        }
+        summed = [or_zero(F.sum(term)).alias(name) for name, term in terms.items()]
+        sums.append(units.agg(F.lit(depth).alias("depth"), *summed))
+    return sorted(reduce(DataFrame.union, sums).collect())
+
+
+def _evidence_by_depth(summaries: DataFrame, variances: dict[str, float]) -> list[DataFrame]:
+    """What each unit's own data says of its level, as a ``mean`` with an ``error`` variance."""
+    noise = max(variances[NOISE], _LEAST_NOISE)
+    evidence = [summaries.withColumn("error", noise / F.col("n_months"))]
+    for depth, level in reversed(list(enumerate(UNIT_LEVELS))):
+        precision = 1 / (F.col("error") + variances[level])
+        parents = evidence[0].groupBy(*HIERARCHY[:depth]).agg(
+            F.sum("n_months").alias("n_months"),
+            (F.sum(precision * F.col("mean")) / F.sum(precision)).alias("mean"),
+            (1 / F.sum(precision)).alias("error"),
+        )
+        evidence.insert(0, parents)
+    return evidence

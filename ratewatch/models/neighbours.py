@@ -31,6 +31,10 @@ _MAX_SAMPLE = 1_000_000
 _DISTANCES_PER_BLOCK = 250_000
 _ROUNDING = 1e-12
 
+_LOCATED_SCHEMA = "key string, vector array<double>, copy_no int, cell bigint"
+_VISIT_SCHEMA = "seeker string, vector array<double>, radius double, cell bigint"
+_FIND_SCHEMA = "seeker string, neighbour string, distance double"
+
 
 def nearest_neighbours(
     rows: DataFrame, key: str, vector: str, n_neighbours: int, max_cell_size: int = 2048
@@ -44,34 +48,35 @@ def nearest_neighbours(
     # Of many equal vectors, one searches for all, and only the first few can be anyone's neighbour.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("key"))
     points = materialize(rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= n_found))
-
-    cells = _cut_into_cells(points, n_found, max_cell_size)
-    located = points.mapInArrow(
-        cells.locate, "key string, vector array<double>, copy_no int, cell bigint"
-    )
-    visits = located.groupBy("cell").applyInArrow(
-        lambda cell: _plan_visits(
-            cell, cells, n_found
-        ), "seeker string, vector array<double>, radius double, cell bigint"
-    )
-    finds = visits.groupBy("cell").cogroup(located.groupBy("cell")).applyInArrow(
-        lambda visitors, cell: _search(
-            visitors, cell, n_found
-        ), "seeker string, neighbour string, distance double"
-    )
-
-    def best(candidates: DataFrame, of: str, n_best: int) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(of).orderBy("distance", "neighbour"))
-        return candidates.withColumn("neighbour_no", place).where(F.col("neighbour_no") <= n_best)
+    finds = _search_cells(points, _cut_into_cells(points, n_found, max_cell_size), n_found)
 
     seekers = points.where(F.col("copy_no") == 1).select("vector", F.col("key").alias("seeker"))
-    shared = join_null_safe(
-        rows.join(seekers, "vector"), best(finds, "seeker", n_found), ["seeker"], "inner"
-    )
-    others = best(shared.where(F.col("neighbour") != F.col("key")), "key", n_neighbours)
+    nearest = _keep_nearest(finds, "seeker", n_found)
+    shared = join_null_safe(rows.join(seekers, "vector"), nearest, ["seeker"], "inner")
+    others = _keep_nearest(shared.where(F.col("neighbour") != F.col("key")), "key", n_neighbours)
     return others.select(F.col("key").alias(key), "neighbour_no", "neighbour", "distance")
 
 
+def _search_cells(points: DataFrame, cells: _Cells, n_found: int) -> DataFrame:
+    """Every seeker's best finds in each cell that could hold one of its nearest points."""
+
+    def plan(cell: pa.Table) -> pa.Table:
+        return _plan_visits(cell, cells, n_found)
+
+    def search(visitors: pa.Table, cell: pa.Table) -> pa.Table:
+        return _search(visitors, cell, n_found)
+
+    located = points.mapInArrow(cells.locate, _LOCATED_SCHEMA)
+    visits = located.groupBy("cell").applyInArrow(plan, _VISIT_SCHEMA)
+    meetings = visits.groupBy("cell").cogroup(located.groupBy("cell"))
+    return meetings.applyInArrow(search, _FIND_SCHEMA)
+
+
+def _keep_nearest(candidates: DataFrame, of: str, n_kept: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(of).orderBy("distance", "neighbour"))
+    return candidates.withColumn("neighbour_no", place).where(F.col("neighbour_no") <= n_kept)
+
+
 @dataclass(frozen=True)
 class _Cells:
     """A k-d tree on the principal axes. Node n, if it is cut, has the children 2n and 2n + 1."""
@@ -139,9 +144,8 @@ def _plan_visits(cell: pa.Table, cells: _Cells, n_found: int) -> pa.Table:
     """For each seeker of a cell: a radius that holds enough points, and the cells it reaches."""
     seekers = cell.filter(cell["copy_no"].to_numpy() == 1)
     vectors, radii = _vectors(seekers), np.full(len(seekers), np.inf)
-    for seeker_nos, _, distances, places in _nearest(
-        vectors, _vectors(cell), radii.copy(), n_found
-    ):
+    blocks = _nearest(vectors, _vectors(cell), radii.copy(), n_found)
+    for seeker_nos, _, distances, places in blocks:
         is_last = places == n_found - 1
         radii[seeker_nos[is_last]] = distances[is_last]
     rows, reached = cells.within_reach(vectors, radii)
@@ -194,9 +198,8 @@ def _nearest(
         if np.isinf(bounds).any() and len(points) >= n_found:
             bounds = np.minimum(bounds, np.partition(rough, n_found - 1, axis=1)[:, n_found - 1])
         slack = _ROUNDING * (block_norms + point_norms.max())
-        seeker_nos, point_nos = np.divmod(
-            np.flatnonzero(rough <= (bounds + slack)[:, None]), len(points)
-        )
+        shortlist = np.flatnonzero(rough <= (bounds + slack)[:, None])
+        seeker_nos, point_nos = np.divmod(shortlist, len(points))
         seeker_nos += start
         distances = np.linalg.norm(seekers[seeker_nos] - points[point_nos], axis=1)
         order = np.lexsort((distances, seeker_nos))

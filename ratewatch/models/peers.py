@@ -20,9 +20,8 @@ def patient_profiles(population: DataFrame, weights: DataFrame) -> DataFrame:
     shares = [
         or_zero(F.sum(F.when(is_in, F.col("patients")))) / F.sum("patients") for is_in in in_band
     ]
-    return patients.groupBy("practice_code").agg(
-        F.array(*shares).cast("array<double>").alias("profile")
-    )
+    profile = F.array(*shares).cast("array<double>")
+    return patients.groupBy("practice_code").agg(profile.alias("profile"))
 
 
 def similar_practices(profiles: DataFrame, totals: DataFrame, n_peers: int = 10) -> DataFrame:
@@ -30,8 +29,7 @@ def similar_practices(profiles: DataFrame, totals: DataFrame, n_peers: int = 10)
     peers = nearest_neighbours(profiles, "practice_code", "profile", n_peers)
     peers = peers.withColumnsRenamed({"neighbour_no": "peer_no", "neighbour": "peer_code"})
     rates = materialize(totals.select("practice_code", "rate_per_1000"))
-    compared = peers.join(rates, "practice_code", "left").join(
-        rates.toDF("peer_code", "peer_rate"), "peer_code", "left"
-    )
+    peer_rates = rates.toDF("peer_code", "peer_rate")
+    compared = peers.join(rates, "practice_code", "left").join(peer_rates, "peer_code", "left")
     rate_gap = F.col("rate_per_1000") - F.col("peer_rate")
     return compared.select(*peers.columns, rate_gap.alias("rate_gap"))

@@ -26,9 +26,9 @@ _SEED_TRIALS = 30
 def class_profiles(measured: DataFrame, min_items: float = 100) -> DataFrame:
     """Each practice's ``total_items`` and ``profile``, the share of each antibacterial class."""
     rows = measured.select(
-        "practice_code", code_at(
-            "bnf_code", "class"
-        ).alias("class"), parse_number("items").alias("items")
+        "practice_code",
+        code_at("bnf_code", "class").alias("class"),
+        parse_number("items").alias("items"),
     ).where(is_present("practice_code") & F.col("class").isin(*ANTIBACTERIAL_CLASSES))
     items = F.greatest("items", F.lit(0.0))
     by_class = [

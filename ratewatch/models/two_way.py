@@ -60,9 +60,11 @@ def practice_month_effects(
 
     cells = fitted(_fixed_point(scale, np.zeros(last - first + 1), tolerance, max_passes))
     return cells.select(
-        "practice_code", "month", "items", "expected_items", ratio(
-            "items", "expected_items"
-        ).alias("ratio")
+        "practice_code",
+        "month",
+        "items",
+        "expected_items",
+        ratio("items", "expected_items").alias("ratio"),
     )
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.functions.months import calendar_month
 from ratewatch.functions.rates import rate_per_1000, ratio
 from ratewatch.functions.values import is_finite
+from ratewatch.operators.funnel import funnel
 from ratewatch.operators.ordering import tile_of_position, with_position
+from ratewatch.operators.reviews import side_by_side
 from ratewatch.operators.tidy import PRACTICE_MONTH
-from ratewatch.operators.totals import sums_of_totals, with_rate
+from ratewatch.operators.totals import pooled, rated, sums_of_totals, with_rate
+from ratewatch.workspace import materialize
 
 MOST_DEPRIVED, LEAST_DEPRIVED = 1, 5
 
@@ -48,9 +51,24 @@ def with_weighted_rate(months: DataFrame, population: DataFrame, weights: DataFr
     return weighted.withColumn("adjusted_rate", rate_per_1000("items", "weighted_units"))
 
 
+def adjusted_funnel(weighted_months: DataFrame) -> DataFrame:
+    """Each practice's rate and flag on patients (``crude``) and weighted units (``adjusted``).
+
+    Both funnels use the same months, those with both denominators, so only the weighting differs.
+    """
+    usable = _with_both_denominators(weighted_months).groupBy("practice_code")
+    summed = [F.sum(name).alias(name) for name in ("items", "list_size", "weighted_units")]
+    totals = materialize(usable.agg(*summed))
+
+    def funnel_on(size: str) -> DataFrame:
+        return funnel(totals.withColumn("rate_per_1000", rate_per_1000("items", size)), size=size)
+
+    return side_by_side({"crude": funnel_on("list_size"), "adjusted": funnel_on("weighted_units")})
+
+
 def deprivation_gap(weighted_months: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per month, the most deprived fifth's rate over the least deprived's, crude and weighted."""
-    usable = weighted_months.where((F.col("list_size") > 0) & (F.col("weighted_units") > 0))
+    usable = _with_both_denominators(weighted_months)
     quintile = F.col("imd_quintile")
     extremes = with_quintile(usable, lookup).where(quintile.isin(MOST_DEPRIVED, LEAST_DEPRIVED))
 
@@ -70,3 +88,35 @@ def deprivation_gap(weighted_months: DataFrame, lookup: DataFrame) -> DataFrame:
         ratio(most, least).alias("crude_ratio"),
         ratio(*rates_on("weighted_units")).alias("adjusted_ratio"),
     )
+
+
+def inequality_index(months: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each year's slope and relative index of inequality, which use all five quintiles.
+
+    Patients are lined up from the least to the most deprived on a scale from 0 to 1, and a line is
+    fitted to the quintiles' rates, weighted by their patients. ``slope_index`` is the gap between
+    the line's two ends, in items per 1,000, and ``relative_index`` is their ratio.
+    """
+    quintile = F.col("imd_quintile")
+    placed = with_quintile(rated(months).withColumn("year", F.year("month")), lookup)
+    fifths = pooled(
+        placed.where(quintile.between(MOST_DEPRIVED, LEAST_DEPRIVED)), ["year", "imd_quintile"]
+    )
+
+    year, size = Window.partitionBy("year"), F.col("total_list_size")
+    midpoint = F.sum(size).over(year.orderBy(quintile.desc())) - size / 2
+    patients = F.sum(size).over(year)
+    fifths = fifths.withColumns({"share": size / patients, "offset": midpoint / patients - 0.5})
+
+    share, offset, rate = F.col("share"), F.col("offset"), F.col("rate_per_1000")
+    mean, slope = F.sum(share * rate), ratio(F.sum(share * offset * rate), F.sum(share * offset**2))
+    return fifths.groupBy("year").agg(
+        F.count("*").cast("int").alias("n_quintiles"),
+        mean.alias("rate_per_1000"),
+        slope.alias("slope_index"),
+        ratio(mean + slope / 2, mean - slope / 2).alias("relative_index"),
+    )
+
+
+def _with_both_denominators(weighted_months: DataFrame) -> DataFrame:
+    return weighted_months.where((F.col("list_size") > 0) & (F.col("weighted_units") > 0))

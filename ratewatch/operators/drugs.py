@@ -78,9 +78,8 @@ def broad_spectrum_share(measured: DataFrame, drug_codes: DataFrame) -> DataFram
     shares = years.withColumn("share", ratio("broad_items", "total_items"))
     ranked = with_count_below(shares, "share", "practice_code", "n_lower", by=["year"])
     national = {"national_share": ratio(F.sum("broad_items"), F.sum("total_items"))}
-    return with_group_values(ranked, ["year"], national).select(
-        *shares.columns, *national, "n_lower"
-    )
+    compared = with_group_values(ranked, ["year"], national)
+    return compared.select(*shares.columns, *national, "n_lower")
 
 
 def excess_by_class(measured: DataFrame, metrics: DataFrame, n_classes: int = 3) -> DataFrame:
@@ -104,31 +103,25 @@ def excess_by_class(measured: DataFrame, metrics: DataFrame, n_classes: int = 3)
     excess = by_class.where(F.col("outlier") == HIGH).withColumns(
         {"expected_items": expected, "excess_items": F.col("items") - expected}
     )
-    largest_first = Window.partitionBy("practice_code").orderBy(
-        F.desc("excess_items"), "drug_class"
-    )
+    practice = Window.partitionBy("practice_code")
+    largest_first = practice.orderBy(F.desc("excess_items"), "drug_class")
     ranked = excess.withColumn("driver_no", F.row_number().over(largest_first))
     return ranked.where(F.col("driver_no") <= n_classes).select(
         "practice_code", "driver_no", "drug_class", "items", "expected_items", "excess_items"
     )
 
 
-def drug_reach(prescribing: DataFrame, log2_sketch_size: int = 13) -> DataFrame:
+def drug_reach(prescribing: DataFrame, relative_error: float = 0.015) -> DataFrame:
     """Estimate how many practices prescribe each drug, per year and (null year) over all years.
 
-    A theta sketch keeps the smallest hashes that it has seen. It is exact up to its size, then off
-    by about 1%, and unaffected by the order or repetition of rows. The sketches over all years are
-    unions of the yearly ones.
+    The HyperLogLog++ sketches have a fixed size, however common a drug is, and do not depend on
+    the order or repetition of rows.
     """
-    rows = prescribing.where(is_present("bnf_code") & is_present("practice_code"))
-    dated = rows.withColumn("year", F.year(parse_date("month")))
-    years = dated.groupBy("bnf_code", "year").agg(
-        F.count("year").alias("n_rows"),
-        F.theta_sketch_agg("practice_code", log2_sketch_size).alias("sketch"),
+    dated = prescribing.withColumn("year", F.year(parse_date("month")))
+    rows = dated.where(
+        is_present("bnf_code") & is_present("practice_code") & F.col("year").isNotNull()
     )
-    reach = F.theta_sketch_estimate(F.theta_union_agg("sketch", log2_sketch_size))
-    return (
-        years.where(F.col("n_rows") > 0)
-        .groupingSets([("bnf_code", "year"), ("bnf_code",)], "bnf_code", "year")
-        .agg(F.sum("n_rows").alias("n_rows"), reach.alias("n_practices"))
+    return rows.groupingSets([("bnf_code", "year"), ("bnf_code",)], "bnf_code", "year").agg(
+        F.count("*").alias("n_rows"),
+        F.approx_count_distinct("practice_code", relative_error).alias("n_practices"),
     )

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from ratewatch.functions.months import month_index
 
 # Valid months lie between 1900 and 9999, so one row per value of these is safe to broadcast.
-CALENDAR_COLUMNS = ("month", "year", "load_month")
+CALENDAR_COLUMNS = (("month", "date"), ("load_month", "date"), ("year", "int"))
+
+
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether Spark's size estimate lets it broadcast the table in a join. No data is read."""
+    n_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return n_bytes <= table._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def join_null_safe(
@@ -44,7 +50,7 @@ def with_group_values(
         overall = rows.agg(F.struct(*named)).scalar()
         return rows.withColumn("_overall", overall).select(*rows.columns, "_overall.*")
     groups = rows.groupBy(*by).agg(*named)
-    if len(by) == 1 and by[0] in CALENDAR_COLUMNS:
+    if len(by) == 1 and groups.dtypes[0] in CALENDAR_COLUMNS:
         groups = F.broadcast(groups)
     return join_null_safe(rows, groups, by)
 

@@ -133,9 +133,8 @@ def unmatched_codes(
 def reporting_gaps(prescribing: DataFrame, list_sizes: DataFrame) -> DataFrame:
     """The runs of months in which a practice had patients but delivered no row of any drug."""
     with_patients = list_sizes.where(parse_number("list_size") > 0)
-    signs = with_patients.select(*PRACTICE_MONTH, F.lit(False).alias("has_rows")).union(
-        prescribing.select(*PRACTICE_MONTH, F.lit(True))
-    )
+    delivered = prescribing.select(*PRACTICE_MONTH, F.lit(True).alias("has_rows"))
+    signs = delivered.union(with_patients.select(*PRACTICE_MONTH, F.lit(False)))
     dated = signs.where(is_present("practice_code")).withColumn("month", calendar_month("month"))
     months = dated.groupBy(*PRACTICE_MONTH).agg(
         F.every(~F.col("has_rows") & F.col("month").isNotNull()).alias("is_silent")

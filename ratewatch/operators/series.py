@@ -155,9 +155,9 @@ def trend_slopes(
         norm = F.sum(basis * basis).over(whole)
         # A term that the earlier ones already explain, as in a series of Januaries, is left out.
         scale = F.when(norm > 1e-12, 1 / norm).otherwise(0.0)
-        points = points.withColumns(
-            {f"{name}_slope": F.sum(basis * F.col(name)).over(whole) * scale for name in later}
-        ).withColumns({name: F.col(name) - F.col(f"{name}_slope") * basis for name in later})
+        slopes = {f"{name}_slope": F.sum(basis * F.col(name)).over(whole) * scale for name in later}
+        remainders = {name: F.col(name) - F.col(f"{name}_slope") * basis for name in later}
+        points = points.withColumns(slopes).withColumns(remainders)
 
     def unless_negligible(value: Column) -> Column:
         return F.when(F.abs(value) < negligible, 0.0).otherwise(value)

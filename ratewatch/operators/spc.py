@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratewatch.functions.rates import NO_FLAG, flag, limits_around
+from ratewatch.functions.rates import NO_FLAG, flag, limits_around, ratio
 from ratewatch.operators.series import PRACTICE, RATE
 from ratewatch.operators.totals import rated
 
@@ -94,6 +94,36 @@ def run_rules(
     return balances.withColumns({name: direction(name, n) for name, (n, _) in rules.items()})
 
 
+def cusum(
+    series: DataFrame,
+    by: Sequence[str] = PRACTICE,
+    baseline_points: int = BASELINE_POINTS,
+    allowance: float = 0.5,
+    threshold: float = 5.0,
+) -> DataFrame:
+    """The cumulative sums ``upward`` and ``downward`` of the points after each series' baseline.
+
+    They catch a drift too small to leave the limits in any one month (Page, "Continuous inspection
+    schemes", Biometrika, 1954). Each adds up the deviations from the baseline's centre beyond an
+    ``allowance``, never falls below 0, and gives a ``signal`` above the ``threshold``, all in
+    standard deviations. That recursion equals a running sum minus its running minimum, so it needs
+    no loop. A baseline that does not vary gives no rows.
+    """
+    so_far = _ordered(by)
+    sigma = (F.col("ucl") - F.col("centre")) / 3
+    chart = control_chart(series, by, baseline_points).withColumn("no", F.row_number().over(so_far))
+    watched = chart.where((F.col("no") > baseline_points) & (sigma > TOLERANCE))
+
+    z = ratio(F.col(RATE) - F.col("centre"), sigma)
+    steps = {"upward": z - allowance, "downward": -z - allowance}
+    sums = watched.withColumns({name: F.sum(step).over(so_far) for name, step in steps.items()})
+    floors = {name: F.least(F.min(name).over(so_far), F.lit(0.0)) for name in steps}
+    sums = sums.withColumns({name: F.col(name) - floor for name, floor in floors.items()})
+    stronger = F.when(F.col("upward") >= F.col("downward"), "up").otherwise("down")
+    signal = F.when(F.greatest(*steps) > threshold, stronger).otherwise(NO_FLAG)
+    return sums.select(*series.columns, "centre", *steps, signal.alias("signal"))
+
+
 def phases(
     series: DataFrame,
     by: Sequence[str] = PRACTICE,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratewatch.functions.columns import named
 from ratewatch.functions.drug_codes import ANTIBACTERIALS
 from ratewatch.functions.values import marker_to_null
-from ratewatch.operators.grouping import join_null_safe
+from ratewatch.operators.grouping import is_broadcastable, join_null_safe
 
 PRACTICE_MONTH = ("practice_code", "month")
 
@@ -51,10 +51,16 @@ def tidy_rows(
 ) -> DataFrame:
     """Join the prescribing rows of a measure to their list sizes and quintiles.
 
-    Both lookups grow with the practices, so neither is hinted: Spark broadcasts one only if it is
-    small, and otherwise splits the shuffle partitions of a hot practice.
+    The drug rows are shuffled at most once, by practice and month, and adaptive execution splits
+    a key that is still hot. If even the quintiles are too many to broadcast, both lookups are
+    therefore first joined to the rows' distinct keys.
     """
-    return join_deprivation(join_list_size(markers_to_null(measured), list_sizes), lookup)
+    rows = markers_to_null(measured)
+    if list_sizes is None or lookup is None or is_broadcastable(lookup):
+        return join_deprivation(join_list_size(rows, list_sizes), lookup)
+    keys = rows.select(*PRACTICE_MONTH).distinct()
+    looked_up = join_deprivation(join_list_size(keys, list_sizes), lookup)
+    return join_null_safe(rows, looked_up, PRACTICE_MONTH)
 
 
 def join_practice_totals(tidy: DataFrame, totals: DataFrame) -> DataFrame:

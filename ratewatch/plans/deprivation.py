@@ -47,6 +47,17 @@ def deprivation_gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return deprivation.deprivation_gap(_weighted_months(spark, data_dir), lookup)
 
 
+def age_sex_adjusted_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which flags the age and sex of a practice's patients explain, and which they hide."""
+    return deprivation.adjusted_funnel(_weighted_months(spark, data_dir))
+
+
+def inequality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each year's gradient across all deprivation quintiles in one slope and one ratio."""
+    lookup = read_table(spark, data_dir, "imd_lookup")
+    return deprivation.inequality_index(inputs.months(spark, data_dir), lookup)
+
+
 def _weighted_months(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, "population", "age_sex_weights")
     return deprivation.with_weighted_rate(inputs.months(spark, data_dir), *tables)

@@ -15,9 +15,8 @@ from ratewatch.workspace import materialize
 def oral_measure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the oral antibacterials, without antituberculosis and antileprotic drugs."""
     rows = drugs.measure_rows(*read_tables(spark, data_dir, "prescribing", "drug_codes"))
-    return markers_to_null(rows, inputs.STANDARD_COLUMNS).select(
-        *inputs.STANDARD_COLUMNS, "chemical"
-    )
+    rows = markers_to_null(rows, inputs.STANDARD_COLUMNS)
+    return rows.select(*inputs.STANDARD_COLUMNS, "chemical")
 
 
 def drug_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.functions.rates import NO_FLAG, Z95, Z998
-from ratewatch.operators import reviews, robust_funnels
+from ratewatch.operators import reviews, robust_funnels, totals
 from ratewatch.operators.funnel import INNER_LIMITS, OUTER_LIMITS, funnel, yearly_funnels
-from ratewatch.operators.totals import rated
 from ratewatch.plans import inputs
+from ratewatch.sources.tables import read_tables
+from ratewatch.workspace import materialize
 
 
 def practice_metrics_by_month(
@@ -21,12 +22,11 @@ def practice_metrics_by_month(
 
 def denominator_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which flags depend on counting the list size per drug row rather than per month."""
-    compared = reviews.side_by_side(
-        {
-            "row": funnel(inputs.totals_per_row(spark, data_dir)),
-            "month": funnel(inputs.totals_per_month(spark, data_dir)),
-        }
-    )
+    list_sizes, lookup = read_tables(spark, data_dir, "list_sizes", "imd_lookup")
+    keyed_items = materialize(totals.items_by_join_key(inputs.antibacterials(spark, data_dir)))
+    by_row = totals.totals_as_if_joined(keyed_items, list_sizes, lookup)
+    by_month = totals.pooled(totals.practice_months(keyed_items, list_sizes))
+    compared = reviews.side_by_side({"row": funnel(by_row), "month": funnel(by_month)})
     differs = F.col("row_outlier") != F.coalesce("month_outlier", F.lit(NO_FLAG))
     return compared.withColumn("differs", differs)
 
@@ -38,7 +38,7 @@ def oral_measure_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A funnel for each month, which compares every practice with the others at the same time."""
-    months = rated(inputs.months(spark, data_dir))
+    months = totals.rated(inputs.months(spark, data_dir))
     return funnel(months, by=["month"], size="list_size").drop("items", *INNER_LIMITS)
 
 

@@ -18,52 +18,40 @@ from ratewatch.workspace import materialize, output_folder
 _ANALYSED_COLUMNS = (*inputs.STANDARD_COLUMNS, "list_size", "imd_quintile")
 
 
-def cleaned_project(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    columns: Sequence[str] = _ANALYSED_COLUMNS,
-) -> Project:
-    """A project whose tidy table has been stored, as Parquet, from the delivered history."""
-    project = Project(spark, output_folder(spark, output_dir), tidy_format="parquet")
-    project.store_tidy(inputs.tidy(spark, data_dir).select(*columns))
-    return project
-
-
 def build_tidy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the antibacterial rows with list size and deprivation quintile as the tidy table."""
-    return cleaned_project(spark, data_dir, output_dir, columns=["*"]).read_tidy()
+    return _cleaned_project(spark, data_dir, output_dir, columns=["*"]).read_tidy()
 
 
 def practice_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each practice's items per 1,000 patients, with funnel limits and an outlier flag."""
-    project = cleaned_project(spark, data_dir, output_dir)
+    project = _cleaned_project(spark, data_dir, output_dir)
     project.analysis()
     return project.read_metrics()
 
 
 def trend_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the table behind the national trend chart: the mean drug-row rate of each month."""
-    project = cleaned_project(spark, data_dir, output_dir)
+    project = _cleaned_project(spark, data_dir, output_dir)
     project.trend_figure()
     return project.read_trend()
 
 
 def funnel_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the table behind the funnel chart: points, limits and centre line in order of size."""
-    project = Project(spark, output_folder(spark, output_dir))
-    project.store_metrics(inputs.totals_per_row(spark, data_dir))
+    project = _analysed_project(spark, data_dir, output_dir)
     project.funnel_figure()
     return project.read_funnel()
 
 
-def tidy_with_practice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each tidy row the total list size of its practice."""
-    joined = join_practice_totals(
-        inputs.tidy(spark, data_dir), inputs.totals_per_row(spark, data_dir)
-    )
+def tidy_with_practice_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give each tidy row the total list size of its practice from the stored metrics."""
+    metrics = _analysed_project(spark, data_dir, output_dir).read_metrics()
+    joined = join_practice_totals(inputs.tidy(spark, data_dir), metrics)
     return joined.select(*inputs.STANDARD_COLUMNS, "total_list_size")
 
 
@@ -82,3 +70,22 @@ def icb_manager_brief(
     metrics = funnel(materialize(inputs.totals_per_row(spark, data_dir)))
     brief = reviews.regional_brief(metrics, read_table(spark, data_dir, "practices"))
     return store(brief, f"{output_folder(spark, output_dir)}/manager_brief.parquet")
+
+
+def _cleaned_project(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    columns: Sequence[str] = _ANALYSED_COLUMNS,
+) -> Project:
+    """A project whose tidy table has been stored, as Parquet, from the delivered history."""
+    project = Project(spark, output_folder(spark, output_dir), tidy_format="parquet")
+    project.store_tidy(inputs.tidy(spark, data_dir).select(*columns))
+    return project
+
+
+def _analysed_project(spark: SparkSession, data_dir: str, output_dir: str | None) -> Project:
+    """A project whose metrics have been stored straight from the history, without a tidy table."""
+    project = Project(spark, output_folder(spark, output_dir))
+    project.store_metrics(inputs.totals_per_row(spark, data_dir))
+    return project

@@ -38,7 +38,7 @@ def flag_changes_after_refresh(
 ) -> DataFrame:
     """Tell which practices become or stop being outliers when the delivery is merged."""
     old = materialize(inputs.months(spark, data_dir))
-    delivered = materialize(_delivered_months(spark, data_dir, output_folder(spark, output_dir)))
+    delivered = _delivered_months(spark, data_dir, output_folder(spark, output_dir))
     sides = {"old": old, "new": overlay(old, delivered, PRACTICE_MONTH)}
     compared = side_by_side(
         {name: funnel(materialize(pooled(rows))) for name, rows in sides.items()}
@@ -85,4 +85,5 @@ def incremental_metrics_history(
 
 def _delivered_months(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
     delivery = landed_delivery(spark, data_dir, work_dir)
-    return practice_months(delivery.measured_prescribing(extras={}), delivery.list_sizes())
+    measured = delivery.measured_prescribing(extras={})
+    return materialize(practice_months(measured, delivery.list_sizes()))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ratewatch.operators import quality
 from ratewatch.plans import inputs
-from ratewatch.sources.outputs import store, write_parquet
-from ratewatch.sources.tables import read_table, read_tables
+from ratewatch.sources.outputs import store, write_csv, write_parquet
+from ratewatch.sources.tables import literal_table, read_table, read_tables
 from ratewatch.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -37,6 +37,8 @@ def quarantine_prescribing(
     rejected = quality.rejected_rows(prescribing).observe(by_reason, *counts)
     quarantined = store(rejected, f"{folder}/quarantine.parquet")
     log.info("Quarantined rows by reason: %s", by_reason.get)
+    report = literal_table(spark, by_reason.get.items(), "reason string, n_rows bigint")
+    write_csv(report.coalesce(1), f"{folder}/quarantine_reasons.csv")
     return quarantined.select(*inputs.STANDARD_COLUMNS, "reason")
 
 

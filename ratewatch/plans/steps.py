@@ -94,9 +94,8 @@ def totals_with_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each practice's Poisson standard error ``se`` at the mean rate."""
-    return totals_with_mean(spark, data_dir).withColumn(
-        "se", poisson_se("mean_rate", "total_list_size")
-    )
+    se = poisson_se("mean_rate", "total_list_size")
+    return totals_with_mean(spark, data_dir).withColumn("se", se)
 
 
 def control_limits(spark: SparkSession, data_dir: str) -> DataFrame:

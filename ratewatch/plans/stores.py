@@ -16,8 +16,9 @@ from ratewatch.operators.funnel import funnel
 from ratewatch.operators.organisations import effective_moves, membership_periods
 from ratewatch.operators.tidy import PRACTICE_MONTH, antibacterial_rows
 from ratewatch.sources.outputs import PRACTICE_MONTH_SCHEMA
-from ratewatch.sources.stored_table import StoredTable, cached
+from ratewatch.sources.stored_table import StoredTable
 from ratewatch.sources.tables import SCHEMAS
+from ratewatch.workspace import materialize
 
 
 class PracticeMonthStore:
@@ -82,10 +83,10 @@ class MembershipStore:
         self._bucket = F.pmod(F.xxhash64("practice_code"), F.lit(n_buckets)).cast("int")
 
     def apply(self, moves: DataFrame) -> None:
-        with cached(moves.withColumn("bucket", self._bucket)) as changes:
-            self._moves.merge(changes, lambda stored, new: effective_moves(stored.unionByName(new)))
-            periods = membership_periods(self._moves.read_partitions_of(changes))
-            self._periods.overwrite(periods.withColumn("bucket", self._bucket))
+        changes = moves.withColumn("bucket", self._bucket)
+        self._moves.merge(changes, lambda stored, new: effective_moves(stored.unionByName(new)))
+        periods = membership_periods(self._moves.read_partitions_of(changes))
+        self._periods.overwrite(periods.withColumn("bucket", self._bucket))
 
     def read(self) -> DataFrame:
         return self._periods.read().drop("bucket")
@@ -125,7 +126,7 @@ class MetricsHistoryStore:
                 history.arrival_ledger(antibacterial_rows(prescribing), list_sizes)
             )
             totals = history.totals_as_of(self._ledger.read(), load_months)
-            self.table.overwrite(funnel(totals, by=["load_month"]))
+            self.table.overwrite(funnel(materialize(totals), by=["load_month"]))
         return load_months
 
     def _received_since_last_snapshot(self) -> Column:

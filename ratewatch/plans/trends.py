@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewatch.operators import series, spc, totals
 from ratewatch.plans import inputs
@@ -62,3 +63,10 @@ def spc_run_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def spc_rebaselined_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each practice's control chart into phases, with a new centre after every shift."""
     return spc.phases(inputs.months(spark, data_dir))
+
+
+def cusum_signals(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+    """Catch a slow drift from each practice's first year, on rates that are free of season."""
+    adjusted = series.seasonally_adjusted(inputs.months(spark, data_dir))
+    rates = adjusted.select("practice_code", "month", F.col("adjusted_rate").alias(series.RATE))
+    return spc.cusum(rates, threshold=threshold).withColumnRenamed(series.RATE, "adjusted_rate")

@@ -5,8 +5,7 @@ Each table takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +19,6 @@ from ratewatch.sources.tables import literal_table
 _READY, _PUBLISHING = "ready", "publishing"
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions need. Lost blocks are recomputed from their lineage."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class StoredTable:
     """A table to merge into. Its rows lie in ``<path>/current``, for any Parquet reader to use.
 
@@ -76,14 +63,11 @@ class StoredTable:
     ) -> None:
         """Replace the touched partitions with ``combine(their stored rows, changes)``.
 
-        A rerun after a stop is safe if combining the same changes twice equals doing so once.
+        A rerun after a stop is safe if combining the same changes twice equals doing so once. The
+        changes are read more than once, so materialize them first if they are costly.
         """
         self.recover()
-        if self.is_new():
-            self.overwrite(combine(self.read(), changes))
-            return
-        with cached(changes):
-            self.overwrite(combine(self.read_partitions_of(changes), changes))
+        self.overwrite(combine(self.read_partitions_of(changes), changes))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Let the changes replace the stored rows that have their keys, and add the others."""
@@ -91,7 +75,7 @@ class StoredTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that the given rows fall in."""
-        if self._partition_by is None:
+        if self._partition_by is None or self.is_new():
             return self.read()
         touched = rows.agg(F.collect_set(self._partition_by)).first()[0]
         return self.read().where(F.col(self._partition_by).isin(touched))

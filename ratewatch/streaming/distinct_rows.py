@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.functions.months import calendar_month
-from ratewatch.operators.grouping import join_null_safe
 from ratewatch.operators.tidy import antibacterial_rows, markers_to_null
 from ratewatch.sources.stored_table import BatchTable
 from ratewatch.streaming.job import StreamingJob
@@ -34,11 +33,12 @@ class DistinctRows(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         period = F.coalesce(F.date_format(calendar_month("month"), "yyyy-MM"), F.lit("undated"))
-        unseen = batch.distinct()
-        if batch_no > 0:
-            periods = batch.select("month").distinct().agg(F.collect_set(period)).first()[0]
-            stored = self._rows.read(before=batch_no).where(F.col("period").isin(periods))
-            unseen = join_null_safe(unseen, stored.drop("period"), batch.columns, "left_anti")
+        periods = batch.select("month").distinct().agg(F.collect_set(period)).first()[0]
+        stored = self._rows.read(before=batch_no).where(F.col("period").isin(periods))
+        # One grouping removes both the copies within the batch and those of stored rows.
+        arrived = batch.withColumn("is_new", F.lit(True))
+        both = arrived.union(stored.select(*batch.columns, F.lit(False)))
+        unseen = both.groupBy(*batch.columns).agg(F.every("is_new").alias("is_new")).where("is_new")
         self._rows.write(unseen.withColumn("period", period), batch_no)
 
     def result(self) -> DataFrame:

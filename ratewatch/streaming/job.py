@@ -8,24 +8,31 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ratewatch.sources.stored_table import StoredTable
 from ratewatch.sources.tables import SCHEMAS
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def file_stream(
+    spark: SparkSession, schema: str, max_files_per_batch: int | None
+) -> DataStreamReader:
+    """A reader of the files that appear at any depth below a folder."""
+    # A file that is copied in may keep an old timestamp, and must not be ignored for it.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    if max_files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader
+
+
 def read_arrivals(
     spark: SparkSession, landing_dir: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear below a folder, with an input table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(landing_dir)
+    """Stream the Parquet files of a landing folder with the schema of an input table."""
+    return file_stream(spark, SCHEMAS[table], max_files_per_batch).parquet(landing_dir)
 
 
 class StreamingJob(ABC):
@@ -36,6 +43,8 @@ class StreamingJob(ABC):
     because rows that come a year late still count.
     """
 
+    is_stateful = False
+
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
@@ -69,10 +78,13 @@ class StreamingJob(ABC):
         self.start(*streams).awaitTermination()
 
     def _handle(self, batch: DataFrame, batch_no: int) -> None:
-        # Spark turns adaptive execution off for stateful streams. Their stateful part is planned
-        # by now, and the joins and writes that follow need it to split hot keys.
-        with _setting(batch.sparkSession, _ADAPTIVE, self.spark.conf.get(_ADAPTIVE)):
-            self.apply(batch, batch_no)
+        if self.is_stateful:
+            # Every use of a stateful batch would update the state again, and Spark plans all work
+            # on it without adaptive execution. A stored copy has neither drawback.
+            path = f"{self.output_dir}/latest_changes"
+            batch.write.mode("overwrite").parquet(path)
+            batch = self.spark.read.schema(batch.schema).parquet(path)
+        self.apply(batch, batch_no)
 
 
 def add_once(

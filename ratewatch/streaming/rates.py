@@ -10,7 +10,7 @@ from ratewatch.operators import spc, totals
 from ratewatch.operators.funnel import funnel
 from ratewatch.operators.tidy import PRACTICE_MONTH, antibacterial_rows
 from ratewatch.sources.outputs import METRICS_SCHEMA, PRACTICE_MONTH_SCHEMA
-from ratewatch.sources.stored_table import StoredTable, cached
+from ratewatch.sources.stored_table import StoredTable
 from ratewatch.streaming.job import StreamingJob, add_once
 
 
@@ -21,6 +21,8 @@ class PracticeMonthRates(StreamingJob):
     join would have to keep every row of both for ever.
     """
 
+    is_stateful = True
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self._months = StoredTable(spark, f"{output_dir}/months", PRACTICE_MONTH_SCHEMA, "month")
@@ -69,6 +71,8 @@ class ControlChartAlerts(StreamingJob):
     are drawn again and their alerts are revised or withdrawn.
     """
 
+    is_stateful = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -92,9 +96,8 @@ class ControlChartAlerts(StreamingJob):
         return months.agg(F.sum("items").alias("items")).where(F.col("items").isNotNull())
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            self._items.upsert(batch, PRACTICE_MONTH)
-            self._alerts.merge(batch.select("practice_code").distinct(), self._redraw)
+        self._items.upsert(batch, PRACTICE_MONTH)
+        self._alerts.merge(batch.select("practice_code").distinct(), self._redraw)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

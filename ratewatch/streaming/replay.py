@@ -39,9 +39,8 @@ def replay(
     with files.scratch_folder(job.output_dir) as held_back:
         streams = []
         for name, rows in tables.items():
-            rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(
-                f"{held_back}/{name}"
-            )
+            numbered = rows.withColumn("delivery", number)
+            numbered.write.partitionBy("delivery").parquet(f"{held_back}/{name}")
             files.make_folder(f"{job.output_dir}/landing/{name}")
             streams.append(read_arrivals(job.spark, f"{job.output_dir}/landing/{name}", name))
         for no in range(n_deliveries):

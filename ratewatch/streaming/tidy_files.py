@@ -14,7 +14,7 @@ from ratewatch.sources.filesystem import FileSystem
 from ratewatch.sources.manifest import PRESCRIBING, Entry
 from ratewatch.sources.stored_table import BatchTable
 from ratewatch.sources.tables import literal_table
-from ratewatch.streaming.job import StreamingJob
+from ratewatch.streaming.job import StreamingJob, file_stream
 
 log = logging.getLogger(__name__)
 
@@ -55,10 +55,8 @@ class FilesToTidy(StreamingJob):
         """The stream of files in the landing folder, to pass to ``start`` or ``catch_up``."""
         self._files.make_folder(self._landing_dir)
         schema = "path string, modificationTime timestamp, length bigint, content binary"
-        reader = self.spark.readStream.format("binaryFile").schema(schema)
-        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
-        # Files that are copied in may keep an old timestamp, and must not be ignored for it.
-        return reader.option("maxFileAge", "36500d").load(self._landing_dir)
+        reader = file_stream(self.spark, schema, max_files_per_batch)
+        return reader.load(self._landing_dir, format="binaryFile")
 
     def changes(self, files: DataFrame) -> DataFrame:
         return files.select("path")

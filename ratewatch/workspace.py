@@ -12,22 +12,24 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``.
+    """The folder that the session's ``spark.checkpoint.dir`` names.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ratewatch-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="ratewatch-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The chosen folder, or else one in the shared space that no other run uses."""
-    return chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    return chosen or f"{shared_folder(spark)}/ratewatch-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

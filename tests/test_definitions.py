@@ -2,6 +2,7 @@
 
 import pytest
 
+from ratewatch.cli import jobs
 from ratewatch.definitions import definition
 from ratewatch.plans import (
     areas,
@@ -51,6 +52,7 @@ DEFINITIONS = {
     trends.practice_change_points: "practice_change_points",
     trends.spc_limits: "spc_limits",
     trends.spc_run_rules: "spc_run_rules",
+    trends.cusum_signals: "cusum_signals",
     funnels.practice_metrics_by_month: "practice_metrics_by_month",
     funnels.denominator_sensitivity: "denominator_sensitivity",
     funnels.oral_measure_funnel: "oral_measure_funnel",
@@ -62,6 +64,8 @@ DEFINITIONS = {
     deprivation.funnel_within_deprivation: "funnel_within_deprivation",
     deprivation.age_sex_weighted_rates: "age_sex_weighted_rates",
     deprivation.deprivation_gap_trend: "deprivation_gap_trend",
+    deprivation.age_sex_adjusted_funnel: "age_sex_adjusted_funnel",
+    deprivation.inequality_index: "inequality_index",
     areas.geography_rollup: "geography_rollup",
     areas.area_funnel: "area_funnel",
     areas.area_spc: "area_spc",
@@ -108,11 +112,13 @@ DEFINITIONS = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
-def test_job_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), definition(DEFINITIONS[job]), sample_dir)
+def test_job_matches_its_definition(spark, request, job, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(job(spark, data_dir), definition(DEFINITIONS[job]), data_dir)
 
 
-@pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
-def test_job_on_awkward_tables(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), definition(DEFINITIONS[job]), awkward_dir)
+@pytest.mark.parametrize("name", [name for name, job in jobs().items() if job not in DEFINITIONS])
+def test_other_jobs_give_no_rows_for_empty_tables(spark, empty_dir, name):
+    assert jobs()[name](spark, empty_dir).collect() == []

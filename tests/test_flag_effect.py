@@ -34,9 +34,8 @@ def test_a_simulated_effect_is_told_apart_from_regression_to_the_mean(spark, tru
 def test_the_pooled_estimate_is_weighted_least_squares_with_a_clustered_error(spark, sample_dir):
     tables = read_tables(spark, sample_dir, "imd_lookup", "population")
     followed = flag_effect.follow_ups(inputs.months(spark, sample_dir), *tables)
-    rows = followed.where("abs(margin) < 0.75").select(
-        "practice_code", "change", "margin", *flag_effect.regressors()
-    ).collect()
+    near = followed.where("abs(margin) < 0.75")
+    rows = near.select("practice_code", "change", "margin", *flag_effect.regressors()).collect()
     codes, change, margin, *columns = map(np.array, zip(*rows))
     design = np.column_stack(columns)
     root = np.sqrt(1 - np.abs(margin) / 0.75)

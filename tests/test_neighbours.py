@@ -37,9 +37,8 @@ def test_peers_of_delivered_data(spark, any_dir):
         "patients", "practice_code", ["age_band", "sex"], "sum", 0
     )
     profiles = {code: (row / row.sum()).to_numpy() for code, row in counts.iterrows()}
-    rates = query(
-        definition("totals_by_month"), any_dir
-    ).dropna().set_index("practice_code").rate_per_1000
+    totals = query(definition("totals_by_month"), any_dir)
+    rates = totals.dropna().set_index("practice_code").rate_per_1000
     expected = [
         (
             code,

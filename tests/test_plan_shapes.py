@@ -7,9 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewatch import workspace
-from ratewatch.cli import jobs
+from ratewatch.definitions import definition
 from ratewatch.operators.tidy import join_practice_totals, tidy_rows
-from ratewatch.plans import areas, deprivation, drugs, funnels, models, quality, steps, trends
+from ratewatch.plans import (
+    areas,
+    deprivation,
+    drugs,
+    funnels,
+    inputs,
+    models,
+    quality,
+    steps,
+    trends,
+)
+from tests.support import assert_matches_sql
 
 SINGLE_SCAN_JOBS = [
     steps.outlier_flags,
@@ -78,13 +89,13 @@ def test_practice_months_take_one_shuffle_and_no_join(spark, sample_dir):
 
 def test_a_hot_practice_is_split_in_every_join_of_drug_rows(spark, session_conf):
     no = F.col("id").cast("string")
-    practice, month = no.alias("practice_code"), F.lit("2024-01").alias("month")
+    practice, month = no.alias("practice_code"), F.concat(F.lit("2024-"), F.col("id") % 3 + 1)
+    # A third of the rows belong to one practice and one month.
+    hot_or_own = F.when(F.col("id") % 3 == 0, "0").otherwise(no).alias("practice_code")
     rows = spark.range(90_000, numPartitions=12).select(
-        F.when(
-            F.col("id") % 3 == 0, "7"
-        ).otherwise(no).alias("practice_code"), month, F.md5(no).alias("items")
+        hot_or_own, month.alias("month"), F.md5(no).alias("items")
     )
-    sizes = spark.range(900).select(practice, month, no.alias("list_size"))
+    sizes = spark.range(900).select(practice, month.alias("month"), no.alias("list_size"))
     lookup = spark.range(900).select(practice, F.lit(1).alias("imd_quintile"))
     totals = sizes.groupBy("practice_code").agg(F.count("*").alias("total_list_size"))
     as_on_large_data = {
@@ -95,15 +106,13 @@ def test_a_hot_practice_is_split_in_every_join_of_drug_rows(spark, session_conf)
     }
     with session_conf(as_on_large_data):
         plan = executed_steps(join_practice_totals(tidy_rows(rows, sizes, lookup), totals))
-    assert ["skew=true" in step for step in plan if "Join" in step] == [True] * 3
+    # From the top: the drug rows meet the totals and the looked-up keys; the keys meet the lookups.
+    assert ["skew=true" in step for step in plan if "Join" in step] == [True, True, False, False]
 
 
-@pytest.mark.parametrize("name", jobs())
-def test_every_job_runs_on_empty_tables(spark, empty_dir, name):
-    rows = jobs()[name](spark, empty_dir).collect()
-    assert len(rows) == {
-        "resume_stopped_run": 4, "stage_row_counts": 4, "mean_rate": 1
-    }.get(name, 0)
+def test_tidy_is_the_same_when_no_lookup_can_be_broadcast(spark, awkward_dir, session_conf):
+    with session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(inputs.tidy(spark, awkward_dir), definition("tidy"), awkward_dir)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -77,9 +77,8 @@ def test_risks_rank_well_and_beat_any_constant(spark, request, folder):
 
 def test_risks_ignore_the_year_they_predict(spark, any_dir):
     months = inputs.oral_months(spark, any_dir)
-    changed = tripled_from(months, month(1)).where(
-        "month < '2024-01-01' OR hash(practice_code) > 0"
-    )
+    half_closed = months.where("month < '2024-01-01' OR hash(practice_code) > 0")
+    changed = tripled_from(half_closed, month(1))
     risks = (
         early_warning.predict_high(early_warning.practice_years(rows), 2024)
         for rows in (months, changed)

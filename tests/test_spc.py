@@ -50,6 +50,17 @@ def test_six_points_in_one_direction_are_a_trend(spark, rates, trend):
     assert column(spc.run_rules(series_table(spark, A=rates)), "trend") == trend
 
 
+def test_cumulative_sums_catch_a_drift_inside_the_limits(spark):
+    months = series_table(spark, drifting=[9, 11] * 6 + [8] + [13] * 5, constant=[5] * 12 + [6])
+    assert "high" not in column(
+        spc.control_chart(months, baseline_points=12).where("centre > 5"), "signal"
+    )
+    sums = spc.cusum(months)
+    gain = 3 / (2.66 * 2 / 3) - 0.5
+    assert column(sums, "upward") == pytest.approx([n_months * gain for n_months in range(6)])
+    assert column(sums, "signal") == [""] * 5 + ["up"]
+
+
 def assert_phases_match_brute_force(months):
     expected = []
     for code, rows in months.toPandas().dropna().sort_values("month").groupby("practice_code"):

@@ -58,9 +58,8 @@ def test_a_stop_that_wrecks_a_partition_loses_nothing(spark, table, tmp_path, mo
 
 
 def test_leftovers_of_a_stopped_first_write_do_not_count(spark, tmp_path):
-    literal_table(spark, [("x", 9, 9)], SCHEMA).write.partitionBy("part").parquet(
-        f"{tmp_path}/current"
-    )
+    leftovers = literal_table(spark, [("x", 9, 9)], SCHEMA)
+    leftovers.write.partitionBy("part").parquet(f"{tmp_path}/current")
     table = StoredTable(spark, str(tmp_path), SCHEMA, partition_by="part")
     table.upsert(literal_table(spark, [("a", 1, 1)], SCHEMA), ["key"])
     assert_same_rows(table.read(), [("a", 1, 1)])

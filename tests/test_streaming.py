@@ -112,9 +112,8 @@ def test_a_late_row_in_the_baseline_withdraws_an_alert(spark, tmp_path):
         job.catch_up(drugs.stream)
         return column(job.result(), "practice_code", order_by="practice_code")
 
-    assert alerted_after(
-        [drug_row(p, *row) for p in "AB" for row in zip(texts, items)]
-    ) == ["A", "B"]
+    history = [drug_row(practice, *row) for practice in "AB" for row in zip(texts, items)]
+    assert alerted_after(history) == ["A", "B"]
     assert alerted_after([drug_row("A", texts[5], "40")]) == ["B"]
     assert alerted_after([drug_row("B", texts[12], "-9")]) == []
 

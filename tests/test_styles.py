@@ -38,9 +38,8 @@ def test_clusters_of_delivered_data(spark, request, folder, tmp_path):
             FROM ({definition("antibacterials")}) WHERE n_items > 0 GROUP BY ALL""",
         data_dir,
     )
-    items = rows.pivot_table("n", "practice_code", "class").reindex(
-        columns=ANTIBACTERIAL_CLASSES
-    ).fillna(0)
+    items = rows.pivot_table("n", "practice_code", "class")
+    items = items.reindex(columns=ANTIBACTERIAL_CLASSES).fillna(0)
     items = items[items.sum(axis=1) >= 100]
     profiles = items.div(items.sum(axis=1), axis=0)
 
