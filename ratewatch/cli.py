@@ -26,7 +26,8 @@ from ratewatch.plans import (
 from ratewatch.plans.project import STAGES, Project
 from ratewatch.session import build_session
 from ratewatch.settings import load_settings
-from ratewatch.sources.outputs import MissingInputError, write_csv, write_parquet
+from ratewatch.sources.filesystem import MissingInputError
+from ratewatch.sources.outputs import write_csv, write_parquet
 from ratewatch.streaming import replay
 
 JOB_MODULES = (
@@ -90,13 +91,13 @@ def _job_parameters(job: Callable[..., DataFrame], assignments: Sequence[str]) -
     parameters = {
         name: parameter.default
         for name, parameter in inspect.signature(job).parameters.items()
-        if parameter.default not in (None, parameter.empty)
+        if parameter.default is not parameter.empty and name != "output_dir"
     }
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         if name not in parameters:
             raise SystemExit(f"{job.__name__} has no parameter {name!r}, only {list(parameters)}")
-        kind = type(parameters[name])
+        kind = str if parameters[name] is None else type(parameters[name])
         try:
             parameters[name] = dt.date.fromisoformat(text) if kind is dt.date else kind(text)
         except ValueError as error:
@@ -113,7 +114,7 @@ def _project(options: argparse.Namespace) -> Project:
         lookup=options.lookup,
         publisher=files.publisher_of(spark, options.publisher) if options.publisher else None,
         raw_dir=options.raw_dir,
-        tidy_format=options.tidy_format,
+        tidy=options.tidy,
         settings=load_settings(spark, options.column_map, options.parameters),
     )
 
@@ -130,8 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     project.add_argument("--publisher", help="folder of raw_files and raw_lines to land files from")
     project.add_argument("--lookup", help="table of practice_code and imd_quintile")
     project.add_argument("--column-map", help="YAML or JSON map of standard names to headers")
-    project.add_argument("--parameters", help="YAML or JSON file of z values and the code prefix")
-    project.add_argument("--tidy-format", choices=("csv", "parquet"), default="csv")
+    project.add_argument("--parameters", help="YAML or JSON file of the analysis parameters")
+    project.add_argument("--tidy", help="CSV or Parquet tidy table (default: WORK_DIR/tidy.csv)")
 
     run = commands.add_parser("run", parents=[project], help="run the stages over CSV files")
     run.add_argument("--stage", action="append", choices=STAGES, help="default: all of them")

@@ -7,41 +7,51 @@ first and the flag of the second, and is then applied to the latest past year.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.functions.rates import HIGH, rate_per_1000, ratio
 from ratewatch.functions.values import or_zero
-from ratewatch.models.features import Standardiser, linear_predictor
+from ratewatch.models.features import Standardiser, linear_predictor, tamed
 from ratewatch.operators.funnel import funnel
 from ratewatch.operators.totals import rated, sums, with_rate
 from ratewatch.workspace import materialize
 
-# Each is a rate's distance from the practice's own upper limit: that of the whole year, of its
-# median month, which ignores keying errors, and of its second half, which shows recent change.
-FEATURES = ("year_margin", "median_margin", "late_margin")
+# Each feature is how far a rate of the year lies from a mark: the mean or the practice's own limit.
+# Faulty list sizes distort the plain rate but say nothing of next year. So the tamed rate limits
+# wild months, and the steady rate sets the mean items against the median list size.
+FEATURES = {
+    "plain_lead": ("rate_per_1000", "mean_rate"),
+    "tamed_lead": ("tamed_rate", "mean_rate"),
+    "steady_lead": ("steady_rate", "mean_rate"),
+    "margin_to_limit": ("tamed_rate", "ucl998"),
+}
+
+# The precision of a normal prior on the standardised coefficients. The features are much alike, so
+# a hundred examples could not tell their coefficients apart without it.
+_PRIOR_PRECISION = 4.0
 
 
 def practice_years(months: DataFrame) -> DataFrame:
     """Each rated practice-year with its :data:`FEATURES` and whether it ``was_high``."""
-    rate = F.col("rate_per_1000")
-    is_late = rate.isNotNull() & (F.month("month") > 6)
-    late_sums = (F.sum(F.when(is_late, F.col(name))) for name in ("items", "list_size"))
-    years = months.groupBy("practice_code", F.year("month").alias("year")).agg(
-        *sums(), F.median(rate).alias("median_rate"), rate_per_1000(*late_sums).alias("late_rate")
-    )
-    years = rated(funnel(with_rate(years), by=["year"]))
-    rates = rate, F.coalesce("median_rate", rate), F.coalesce("late_rate", rate)
-    margins = [_margin(of).alias(name) for of, name in zip(rates, FEATURES, strict=True)]
-    return years.select(
-        "practice_code", "year", (F.col("outlier") == HIGH).alias("was_high"), *margins
+    rate, size = F.col("rate_per_1000"), F.col("list_size")
+    usual = F.median(rate).over(Window.partitionBy("practice_code", "year"))
+    months = months.withColumn("year", F.year("month")).withColumn("tamed", tamed(rate, usual))
+    years = months.groupBy("practice_code", "year").agg(
+        *sums(),
+        F.avg("tamed").alias("tamed_rate"),
+        rate_per_1000(F.avg("items"), F.median(F.when(size > 0, size))).alias("steady_rate"),
     )
+    years = rated(funnel(materialize(with_rate(years)), by=["year"]))
+    features = [_lead(*compared).alias(name) for name, compared in FEATURES.items()]
+    was_high = F.col("outlier") == HIGH
+    return years.select("practice_code", "year", was_high.alias("was_high"), *features)
 
 
 def predict_high(years: DataFrame, year: int) -> DataFrame:
     """The ``risk`` of being high in a year, for each practice rated in the year before.
 
-    ``years`` are stored :func:`practice_years`; those from ``year`` on are not looked at.
+    ``years`` are :func:`practice_years`; those from ``year`` on are not looked at.
     """
     past = years.where(F.col("year") < year)
     outcomes = past.select(
@@ -57,23 +67,22 @@ def predict_high(years: DataFrame, year: int) -> DataFrame:
 
 def backtest(months: DataFrame, year: int) -> DataFrame:
     """Hold back a year and set each practice's ``risk`` beside whether it ``was_high``."""
-    years = materialize(practice_years(months))
+    years = practice_years(months)
     outcomes = years.where(F.col("year") == year).select("practice_code", "was_high")
     return outcomes.join(predict_high(years, year), "practice_code")
 
 
 def _fit_risk(examples: DataFrame) -> Column:
-    scale = Standardiser.fit(examples, FEATURES)
+    scale = Standardiser.fit(examples, list(FEATURES))
     n_high = examples.where(F.col("label") == 1).count()
     if not scale.means or n_high in (0, scale.n_rows):
         return F.lit((n_high + 1) / (scale.n_rows + 2))
-    # A weak prior keeps the coefficients finite where a few examples separate perfectly.
-    regression = LogisticRegression(regParam=0.25 / scale.n_rows, tol=1e-9)
+    regression = LogisticRegression(regParam=_PRIOR_PRECISION / scale.n_rows, tol=1e-9)
     model = regression.fit(examples.withColumn("features", scale.vector()))
     return 1 / (1 + F.exp(-linear_predictor(scale.unscale(model.intercept, model.coefficients))))
 
 
-def _margin(rate: Column) -> Column:
-    """From -1 at a rate of 0, through 0 at the upper limit, towards 1 far above it."""
-    rate = F.greatest(rate, F.lit(0.0))
-    return or_zero(ratio(rate - F.col("ucl998"), rate + F.col("ucl998")))
+def _lead(rate: str, mark: str) -> Column:
+    """From -1 at a rate of 0, through 0 at the mark, towards 1 far above it."""
+    own = F.greatest(rate, F.lit(0.0))
+    return or_zero(ratio(own - F.col(mark), own + F.abs(mark)))

@@ -27,6 +27,13 @@ def age_mix(population: DataFrame) -> DataFrame:
     return practices.agg(share_of(YOUNGEST_BAND).alias("young"), share_of(OLDEST_BAND).alias("old"))
 
 
+def tamed(rate: Column, usual: Column, factor: float = 2.0) -> Column:
+    """A rate held within a factor of the usual one. Mistyped list sizes give wild rates."""
+    usual = F.greatest(usual, F.lit(0.0))
+    lowest, highest = usual / factor, usual * factor
+    return F.when(rate < lowest, lowest).when(rate > highest, highest).otherwise(rate)
+
+
 def relative_log_rates(months: DataFrame) -> DataFrame:
     """The months with a positive rate, with ``log_rate`` as the log of it over the month's norm.
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from ratewatch.functions.months import month_index
 from ratewatch.functions.rates import ratio
+from ratewatch.models.features import tamed
 from ratewatch.operators.series import RATE, seasonal_indices, with_seasonal_index
 from ratewatch.operators.totals import rated
 from ratewatch.workspace import materialize
 
-# Keying errors in list sizes give wild rates; one counts as at most this far from the usual.
-_WILD_FACTOR = 2.0
+# A practice's usual level is the median of this many of its latest rates.
 _RECENT_POINTS = 7
 
 
@@ -51,7 +51,7 @@ def backtest(months: DataFrame, first_month: dt.date, n_months: int = 2) -> Data
 def _national_series(past: DataFrame) -> DataFrame:
     """Each month's mean of the rates relative to their practices' medians, so none dominates."""
     compared = past.withColumn("usual", F.median(RATE).over(Window.partitionBy("practice_code")))
-    relative = _tamed(ratio(RATE, "usual"), F.lit(1.0))
+    relative = tamed(ratio(RATE, "usual"), F.lit(1.0))
     return compared.where(F.col("usual") > 0).groupBy("month").agg(F.avg(relative).alias(RATE))
 
 
@@ -65,7 +65,7 @@ def _practice_levels(past: DataFrame, nation: DataFrame, half_life_months: float
         (F.row_number().over(practice.orderBy(F.desc("month"))) - 1).alias("age"),
     )
     usual = F.median(F.when(F.col("age") < _RECENT_POINTS, F.col("level"))).over(practice)
-    levels = levels.withColumn("level", _tamed(F.col("level"), F.greatest(usual, F.lit(0.0))))
+    levels = levels.withColumn("level", tamed(F.col("level"), usual))
     return levels.groupBy("practice_code").agg(
         _fading_mean(F.col("level"), F.col("age"), half_life_months).alias("level"),
         F.count("*").alias("n_rates"),
@@ -90,10 +90,6 @@ def _months_from(first_month: dt.date, n_months: int) -> Column:
     return F.explode(F.array(*months)).alias("month")
 
 
-def _tamed(value: Column, usual: Column) -> Column:
-    return F.least(F.greatest(value, usual / _WILD_FACTOR), usual * _WILD_FACTOR)
-
-
 def _fading_mean(value: Column, age: Column, half_life: float) -> Column:
     weight = F.pow(0.5, age / half_life)
     return ratio(F.sum(weight * value), F.sum(weight))

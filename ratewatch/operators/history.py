@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.functions.months import month_of
@@ -63,17 +63,13 @@ def totals_as_of(ledger: DataFrame, load_months: Sequence[dt.date]) -> DataFrame
     )
 
 
-def delivery_no(rows: DataFrame, arrival: str, n_deliveries: int) -> Column:
-    """Number arrival times from 0 by cutting the span of the rows' arrivals into equal periods."""
+def split_by_arrival(rows: DataFrame, arrival: str, n_deliveries: int) -> list[DataFrame]:
+    """Cut a table into deliveries of equally long periods, oldest first. Each row is in one."""
     moment = F.unix_micros(F.col(arrival).cast("timestamp"))
     first, last = rows.agg(F.min(moment), F.max(moment)).first()
     if first == last:
-        return F.lit(0)
-    period = F.floor((moment - first) / (last - first) * n_deliveries)
-    return F.least(F.greatest(period, F.lit(0)), F.lit(n_deliveries - 1)).cast("int")
-
-
-def split_by_arrival(rows: DataFrame, arrival: str, n_deliveries: int) -> list[DataFrame]:
-    """Cut a table into deliveries, oldest first, that together hold every row once."""
-    number = delivery_no(rows, arrival, n_deliveries)
-    return [rows.where(number == no) for no in range(n_deliveries)]
+        return [rows]
+    period = F.least(
+        F.floor((moment - first) / (last - first) * n_deliveries), F.lit(n_deliveries - 1)
+    )
+    return [rows.where(period == no) for no in range(n_deliveries)]

@@ -1,20 +1,24 @@
 """Exact positions, ranks and quantiles without moving a whole group into one task.
 
 The rows are range-partitioned into slices and sorted inside each. A row's position is its place in
-its slice plus the sizes of the slices before it. Only the table of slice sizes is windowed and
-broadcast; it has one row per shuffle partition and at most one more per group, so ``by`` is meant
-for a few large groups such as months or years.
+its slice plus the sizes of the slices before it. Only those sizes are collected and broadcast: one
+per shuffle partition and at most one more per group, so ``by`` is meant for a few large groups such
+as months or years.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.functions.columns import ColumnOrName
 from ratewatch.operators.grouping import join_null_safe
+from ratewatch.sources.tables import literal_table
 from ratewatch.workspace import materialize
 
 
@@ -31,16 +35,16 @@ def with_position(
     sliced = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(places)
     sliced = materialize(sliced)
 
-    slices = sliced.groupBy(*by, "slice_no").agg(
-        F.count("*").alias("size"), F.max("_place").alias("last_place")
-    )
-    group = Window.partitionBy(*by)
-    last_position = F.sum("size").over(group.orderBy("slice_no"))
-    offsets = slices.select(
-        *by,
-        "slice_no",
-        (last_position - F.col("last_place")).alias("_offset"),
-        F.sum("size").over(group).alias("group_size"),
+    slices = sliced.groupBy(*by, "slice_no").agg(F.count("*"), F.max("_place")).collect()
+    group_sizes, shifts = Counter(), []
+    for *group, slice_no, size, last_place in sorted(slices, key=lambda row: row.slice_no):
+        group = tuple(group)
+        group_sizes[group] += size
+        shifts.append((group, slice_no, group_sizes[group] - last_place))
+    offsets = literal_table(
+        rows.sparkSession,
+        [(*group, slice_no, shift, group_sizes[group]) for group, slice_no, shift in shifts],
+        sliced.select(*by, "slice_no").schema.toDDL() + ", _offset bigint, group_size bigint",
     )
     placed = join_null_safe(sliced, F.broadcast(offsets), [*by, "slice_no"])
     position = F.col("_place") + F.col("_offset")
@@ -67,10 +71,11 @@ def with_count_below(
 
 
 def with_minimum_onwards(placed: DataFrame, value: Column, name: str) -> DataFrame:
-    """Add the smallest value at this or any later position, for rows positioned as one group."""
-    later_slices = Window.orderBy(F.desc("slice_no")).rowsBetween(Window.unboundedPreceding, -1)
-    slices = placed.groupBy("slice_no").agg(F.min(value).alias("smallest"))
-    slices = slices.select("slice_no", F.min("smallest").over(later_slices).alias("_later"))
+    """Add the smallest of a non-null number at this or any later position of a single group."""
+    minima = sorted(placed.groupBy("slice_no").agg(F.min(value)).collect(), reverse=True)
+    of_later_slices = accumulate((smallest for _, smallest in minima), min, initial=math.inf)
+    rows = [(slice_no, later) for (slice_no, _), later in zip(minima, of_later_slices)]
+    slices = literal_table(placed.sparkSession, rows, "slice_no int, _later double")
     rest_of_slice = Window.partitionBy("slice_no").orderBy(F.desc("position"))
     smallest = F.least(F.min(value).over(rest_of_slice), F.col("_later"))
     return placed.join(F.broadcast(slices), "slice_no").withColumn(name, smallest).drop("_later")

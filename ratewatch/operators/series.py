@@ -62,14 +62,14 @@ def seasonal_indices(national: DataFrame) -> DataFrame:
 
     Only months with six months of data on both sides count, so short series give fewer rows.
     """
-    around = in_calendar_order([]).rangeBetween(-6, 6)
-    outer_two = F.first(RATE).over(around) + F.last(RATE).over(around)
-    yearly_mean = (F.sum(RATE).over(around) - outer_two / 2) / 12
-    quotients = national.select(
-        F.month("month").alias("month_no"),
-        F.when(F.count(RATE).over(around) == 13, ratio(RATE, yearly_mean)).alias("quotient"),
-    )
-    return quotients.dropna().groupBy("month_no").agg(F.avg("quotient").alias("seasonal_index"))
+    offset, rate = F.col("offset"), F.col(RATE)
+    neighbours = national.withColumn("offset", F.explode(F.sequence(F.lit(-6), F.lit(6))))
+    yearly_mean = F.sum(F.when(F.abs(offset) == 6, rate / 2).otherwise(rate)) / 12
+    quotient = F.when(F.count(rate) == 13, ratio(F.max(F.when(offset == 0, rate)), yearly_mean))
+    centres = neighbours.groupBy(F.add_months("month", offset).alias("centre"))
+    quotients = centres.agg(quotient.alias("quotient")).dropna()
+    by_month_no = quotients.groupBy(F.month("centre").alias("month_no"))
+    return by_month_no.agg(F.avg("quotient").alias("seasonal_index"))
 
 
 def with_seasonal_index(rows: DataFrame, indices: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from ratewatch.operators.grouping import join_null_safe
 from ratewatch.operators.tidy import PRACTICE_MONTH, markers_to_null
 
 COUNTS = ("items", "list_size")
+PER_ROW, PER_MONTH = "row", "practice_month"
 
 
 def drop_null_items(rows: DataFrame) -> DataFrame:
@@ -62,9 +63,14 @@ def pooled(rows: DataFrame, by: Sequence[str] = ("practice_code",)) -> DataFrame
     return with_rate(rows.groupBy(*by).agg(*sums()))
 
 
-def practice_totals(tidy: DataFrame) -> DataFrame:
-    """Each practice's totals and rate over its tidy rows, with the list size once per row."""
-    return pooled(zero_missing_counts(parse_counts(countable_rows(tidy))))
+def practice_totals(tidy: DataFrame, denominator: str = PER_ROW) -> DataFrame:
+    """Each practice's totals and rate over its tidy rows, under the chosen denominator."""
+    if denominator == PER_ROW:
+        return pooled(zero_missing_counts(parse_counts(countable_rows(tidy))))
+    if denominator == PER_MONTH:
+        counts = dated_items(tidy, parse_number("list_size").alias("list_size"))
+        return pooled(combine_dated_counts(counts))
+    raise ValueError(f"The denominator is {PER_ROW!r} or {PER_MONTH!r}, not {denominator!r}")
 
 
 def items_by_join_key(measured: DataFrame) -> DataFrame:

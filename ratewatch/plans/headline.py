@@ -2,40 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewatch.operators import reviews
 from ratewatch.operators.funnel import funnel
-from ratewatch.operators.tidy import join_practice_totals
+from ratewatch.operators.tidy import PRACTICE_MONTH, join_practice_totals
+from ratewatch.operators.totals import COUNTS
 from ratewatch.plans import inputs
-from ratewatch.plans.project import Project
-from ratewatch.sources.outputs import store
-from ratewatch.sources.tables import read_table
+from ratewatch.plans.project import TREND_SCHEMA, Project
+from ratewatch.sources.outputs import store, write_tidy
+from ratewatch.sources.tables import literal_table, read_table
 from ratewatch.workspace import materialize, output_folder
 
-_ANALYSED_COLUMNS = (*inputs.STANDARD_COLUMNS, "list_size", "imd_quintile")
-
 
 def build_tidy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the antibacterial rows with list size and deprivation quintile as the tidy table."""
-    return _cleaned_project(spark, data_dir, output_dir, columns=["*"]).read_tidy()
+    return store(inputs.tidy(spark, data_dir), f"{output_folder(spark, output_dir)}/tidy.parquet")
 
 
 def practice_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tidy: str | None = None
 ) -> DataFrame:
-    """Store each practice's items per 1,000 patients, with funnel limits and an outlier flag."""
-    project = _cleaned_project(spark, data_dir, output_dir)
+    """Store each practice's items per 1,000 patients, with funnel limits and an outlier flag.
+
+    ``tidy`` is the path of a stored tidy table. Without it, one is first built from the history.
+    """
+    project = _cleaned_project(spark, data_dir, output_dir, tidy)
     project.analysis()
     return project.read_metrics()
 
 
-def trend_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the table behind the national trend chart: the mean drug-row rate of each month."""
-    project = _cleaned_project(spark, data_dir, output_dir)
-    project.trend_figure()
+def trend_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tidy: str | None = None
+) -> DataFrame:
+    """Store the table behind the national trend chart: the mean drug-row rate of each month.
+
+    ``tidy`` is as for :func:`practice_metrics`. If it is absent, the trend is skipped and empty.
+    """
+    project = _cleaned_project(spark, data_dir, output_dir, tidy)
+    if not project.trend_figure():
+        return literal_table(spark, [], TREND_SCHEMA)
     return project.read_trend()
 
 
@@ -73,15 +79,13 @@ def icb_manager_brief(
 
 
 def _cleaned_project(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    columns: Sequence[str] = _ANALYSED_COLUMNS,
+    spark: SparkSession, data_dir: str, output_dir: str | None, tidy: str | None
 ) -> Project:
-    """A project whose tidy table has been stored, as Parquet, from the delivered history."""
-    project = Project(spark, output_folder(spark, output_dir), tidy_format="parquet")
-    project.store_tidy(inputs.tidy(spark, data_dir).select(*columns))
-    return project
+    """A project on the given tidy table, or on a working copy with just the analysed columns."""
+    if tidy is None:
+        tidy = f"{output_folder(spark)}/tidy.parquet"
+        write_tidy(inputs.tidy(spark, data_dir).select(*PRACTICE_MONTH, *COUNTS), tidy)
+    return Project(spark, output_folder(spark, output_dir), tidy=tidy)
 
 
 def _analysed_project(spark: SparkSession, data_dir: str, output_dir: str | None) -> Project:

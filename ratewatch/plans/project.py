@@ -18,7 +18,7 @@ from ratewatch.operators.totals import practice_totals
 from ratewatch.settings import Settings
 from ratewatch.sources import outputs
 from ratewatch.sources.delivery import DETAIL_COLUMNS, ORIGIN_COLUMNS, Delivery
-from ratewatch.sources.filesystem import FileSystem
+from ratewatch.sources.filesystem import FileSystem, MissingInputError
 from ratewatch.sources.landing import Publisher, land_listed_files
 from ratewatch.sources.lookup import read_lookup
 from ratewatch.sources.manifest import read_manifest
@@ -50,7 +50,8 @@ class StageOutput:
 class Project:
     """A working folder and the inputs from which its tables are built.
 
-    Without a ``publisher``, the files are expected to lie in the raw folder already.
+    Without a ``publisher``, the files are expected to lie in the raw folder already. ``manifest``,
+    ``raw_dir`` and ``tidy`` are paths that default to the working folder.
     """
 
     spark: SparkSession
@@ -60,7 +61,7 @@ class Project:
     publisher: Publisher | None = None
     mirror: bool = False
     raw_dir: str | None = None
-    tidy_format: str = "csv"
+    tidy: str | None = None
     settings: Settings = field(default_factory=Settings)
 
     def path(self, output: str) -> str:
@@ -70,7 +71,7 @@ class Project:
             "manifest": self.manifest or f"{self.work_dir}/manifest.csv",
             "landing_report": f"{self.work_dir}/reports/landing.csv",
             "load_report": f"{self.work_dir}/reports/load.csv",
-            "tidy": f"{self.work_dir}/tidy.{self.tidy_format}",
+            "tidy": self.tidy or f"{self.work_dir}/tidy.csv",
             "metrics": f"{self.work_dir}/metrics.csv",
             "trend": f"{self.work_dir}/figures/trend.csv",
             "funnel": f"{self.work_dir}/figures/funnel.csv",
@@ -111,7 +112,7 @@ class Project:
         """Turn the listed files into the tidy table. It is empty if nothing loads."""
         try:
             entries = read_manifest(self.spark, self.path("manifest"))
-        except outputs.MissingInputError as error:
+        except MissingInputError as error:
             log.warning("%s The tidy table will be empty.", error)
             entries = []
         delivery = Delivery(self.spark, entries, self.path("raw"), self.settings.column_map)
@@ -122,7 +123,7 @@ class Project:
 
     def analysis(self) -> RowCounts:
         """Turn the tidy table into the practice metrics. Fails without a tidy table."""
-        return self.store_metrics(practice_totals(self.read_tidy()))
+        return self.store_metrics(practice_totals(self.read_tidy(), self.settings.denominator))
 
     def figures(self) -> RowCounts:
         """Write both chart tables. Fails without metrics."""

@@ -138,10 +138,10 @@ def stage_row_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store tidy, metrics and both chart tables from the history, and report the rows of each."""
-    project = Project(spark, output_folder(spark, output_dir), tidy_format="parquet")
-    counts = project.store_tidy(
-        _narrow_tidy(spark, data_dir)
-    ) | project.analysis() | project.figures()
+    folder = output_folder(spark, output_dir)
+    project = Project(spark, folder, tidy=f"{folder}/tidy.parquet")
+    counts = project.store_tidy(inputs.tidy(spark, data_dir))
+    counts |= project.analysis() | project.figures()
     return literal_table(spark, counts.items(), "stage string, n_rows bigint")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from ratewatch.functions.drug_codes import ANTIBACTERIALS
 from ratewatch.functions.rates import Z95, Z998
+from ratewatch.operators.totals import PER_ROW
 from ratewatch.sources.delivery import DEFAULT_COLUMN_MAP, ColumnMap
 
 
@@ -16,6 +17,7 @@ from ratewatch.sources.delivery import DEFAULT_COLUMN_MAP, ColumnMap
 class Settings:
     column_map: ColumnMap = field(default_factory=lambda: DEFAULT_COLUMN_MAP)
     code_prefix: str = ANTIBACTERIALS
+    denominator: str = PER_ROW
     z95: float = Z95
     z998: float = Z998
 
@@ -26,7 +28,7 @@ def load_settings(
     """Read the given files and take the defaults for everything else.
 
     The column map has the form ``{file type: {standard name: header}}``. The parameters may hold
-    ``code_prefix`` and ``control_limits: {z95: ..., z998: ...}``.
+    ``code_prefix``, ``denominator`` and ``control_limits: {z95: ..., z998: ...}``.
     """
     parameters = _read_document(spark, parameters_path) if parameters_path else {}
     limits = parameters.get("control_limits") or {}
@@ -35,6 +37,7 @@ def load_settings(
             spark, column_map_path
         ) if column_map_path else DEFAULT_COLUMN_MAP,
         code_prefix=parameters.get("code_prefix", ANTIBACTERIALS),
+        denominator=parameters.get("denominator", PER_ROW),
         z95=float(limits.get("z95", Z95)),
         z998=float(limits.get("z998", Z998)),
     )

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.functions.values import marker_to_null
-from ratewatch.sources.filesystem import FileSystem
-from ratewatch.sources.outputs import MissingInputError
+from ratewatch.sources.filesystem import FileSystem, MissingInputError
 from ratewatch.sources.tables import SCHEMAS, literal_table
 
 PRESCRIBING, LIST_SIZE = "prescribing", "list_size"

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ratewatch.functions.rates import NO_FLAG
 from ratewatch.functions.values import parse_whole_number
-from ratewatch.sources.filesystem import FileSystem
+from ratewatch.sources.filesystem import FileSystem, MissingInputError
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +36,6 @@ _COMPLETE_MARKER = "_SUCCESS"
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-class MissingInputError(FileNotFoundError):
-    """A job's input is absent, or the job that writes it has not finished."""
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the path is a plain file, or a folder that Spark has finished writing."""
     files = FileSystem(spark)
@@ -56,9 +52,9 @@ def write_csv(rows: DataFrame, path: str) -> int:
     return _overwrite(rows, path, "csv", CSV_OPTIONS)
 
 
-def write_parquet(rows: DataFrame, path: str) -> int:
+def write_parquet(rows: DataFrame, path: str, **options) -> int:
     """Overwrite a Parquet table and return the number of rows."""
-    return _overwrite(rows, path, "parquet", {})
+    return _overwrite(rows, path, "parquet", options)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -110,7 +106,7 @@ def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, METRICS_SCHEMA).fillna({"outlier": NO_FLAG})
 
 
-def _overwrite(rows: DataFrame, path: str, file_format: str, options: dict[str, str]) -> int:
+def _overwrite(rows: DataFrame, path: str, file_format: str, options: dict) -> int:
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("n_rows")).write
     writer.save(path, format=file_format, mode="overwrite", **options, **_MARK_COMPLETE)

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewatch.operators.grouping import overlay
-from ratewatch.sources.filesystem import FileSystem
-from ratewatch.sources.outputs import MissingInputError
+from ratewatch.sources.filesystem import FileSystem, MissingInputError
 from ratewatch.sources.tables import literal_table
 
 _READY, _PUBLISHING = "ready", "publishing"

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ratewatch.sources.filesystem import FileSystem, MissingInputError
+
 # Codes, months and counts stay text, as delivered: a missing value and bad text mean different
 # things, and a number would lose a code's leading zero.
 SCHEMAS = {
@@ -44,7 +46,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if not FileSystem(spark).exists(path):
+        raise MissingInputError(f"This job needs the table {name}, but {path} is absent.")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

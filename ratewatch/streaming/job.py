@@ -20,9 +20,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def file_stream(
     spark: SparkSession, schema: str, max_files_per_batch: int | None
 ) -> DataStreamReader:
-    """A reader of the files that appear at any depth below a folder."""
+    """A reader of the files that appear in a folder."""
     # A file that is copied in may keep an old timestamp, and must not be ignored for it.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader
@@ -36,7 +36,7 @@ def read_arrivals(
 
 
 class StreamingJob(ABC):
-    """A stream whose batches are applied to tables below ``output_dir``.
+    """A stream whose batches are applied to tables in ``output_dir``, a folder of its own.
 
     After a stop, Spark repeats the unfinished batch with the same number and rows. Every
     :meth:`apply` is written so that this loses and doubles nothing. No job sets a watermark,
@@ -48,7 +48,6 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
-        self.checkpoint_dir = f"{output_dir}/checkpoint"
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ class StreamingJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new data at an interval such as "5 minutes", or else take what is there."""
         writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(self._handle)
-        writer = writer.option("checkpointLocation", self.checkpoint_dir)
+        writer = writer.option("checkpointLocation", f"{self.output_dir}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(
             availableNow=True
         )
@@ -73,9 +72,10 @@ class StreamingJob(ABC):
         with _setting(self.spark, _STATE_PROVIDER, self.spark.conf.get(_STATE_PROVIDER, _ROCKSDB)):
             return writer.start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process everything that arrived since the last run, then stop."""
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        """Process everything that arrived since the last run, stop, and return the result."""
         self.start(*streams).awaitTermination()
+        return self.result()
 
     def _handle(self, batch: DataFrame, batch_no: int) -> None:
         if self.is_stateful:

@@ -1,23 +1,22 @@
 """Replaying the stored history through the streaming jobs, to backfill them or to try them out.
 
-The data is released to a landing folder in several deliveries, in order of arrival. The job is
-started for each delivery and stops when it has caught up, as it would under a scheduler.
+The history is taken in several batches. Running a replay again with the same ``output_dir``
+continues where it stopped.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewatch.operators.history import delivery_no
 from ratewatch.plans.files import entries_of, publisher_of
 from ratewatch.plans.inputs import STANDARD_COLUMNS
 from ratewatch.sources.delivery import Delivery
-from ratewatch.sources.filesystem import FileSystem
 from ratewatch.sources.lookup import read_lookup
-from ratewatch.sources.manifest import LIST_SIZE, PRESCRIBING
+from ratewatch.sources.manifest import LIST_SIZE
+from ratewatch.sources.outputs import is_complete, write_parquet
 from ratewatch.sources.tables import read_table, read_tables, table_path
 from ratewatch.streaming.distinct_rows import DistinctRows
 from ratewatch.streaming.job import StreamingJob, read_arrivals
@@ -26,39 +25,20 @@ from ratewatch.streaming.rates import ControlChartAlerts, PracticeMetrics, Pract
 from ratewatch.streaming.tidy_files import FilesToTidy
 from ratewatch.workspace import materialize, output_folder
 
-N_DELIVERIES = 3
+N_BATCHES = 3
+_FILES_PER_BATCH = 4
 
-
-def replay(
-    job: StreamingJob, tables: Mapping[str, DataFrame], n_deliveries: int = N_DELIVERIES
-) -> DataFrame:
-    """Feed input tables, by name, to a job that has not run before, and return its result."""
-    _require_new(job)
-    files = FileSystem(job.spark)
-    number = delivery_no(next(iter(tables.values())), "received_at", n_deliveries)
-    with files.scratch_folder(job.output_dir) as held_back:
-        streams = []
-        for name, rows in tables.items():
-            numbered = rows.withColumn("delivery", number)
-            numbered.write.partitionBy("delivery").parquet(f"{held_back}/{name}")
-            files.make_folder(f"{job.output_dir}/landing/{name}")
-            streams.append(read_arrivals(job.spark, f"{job.output_dir}/landing/{name}", name))
-        for no in range(n_deliveries):
-            for name in tables:
-                delivery = f"{name}/delivery={no}"
-                if files.exists(f"{held_back}/{delivery}"):
-                    files.move(f"{held_back}/{delivery}", f"{job.output_dir}/landing/{delivery}")
-            job.catch_up(*streams)
-    return job.result()
+# No rate needs the descriptions and costs.
+_COUNTED_COLUMNS = (*STANDARD_COLUMNS, "received_at")
 
 
 def stream_practice_month_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep practice-month rates current while drug rows and list sizes arrive months apart."""
-    job = PracticeMonthRates(spark, output_folder(spark, output_dir))
-    list_sizes = read_table(spark, data_dir, "list_sizes")
-    return replay(job, {**_counted_columns(spark, data_dir), "list_sizes": list_sizes})
+    job = PracticeMonthRates(spark, _own_folder(spark, output_dir, "practice_month_rates"))
+    prescribing = _history(job, data_dir, "prescribing", _COUNTED_COLUMNS)
+    return job.catch_up(prescribing, _history(job, data_dir, "list_sizes"))
 
 
 def stream_practice_metrics(
@@ -66,8 +46,8 @@ def stream_practice_metrics(
 ) -> DataFrame:
     """Keep the headline funnel current as prescribing rows arrive."""
     lookups = read_tables(spark, data_dir, "list_sizes", "imd_lookup")
-    job = PracticeMetrics(spark, output_folder(spark, output_dir), *lookups)
-    return replay(job, _counted_columns(spark, data_dir))
+    job = PracticeMetrics(spark, _own_folder(spark, output_dir, "practice_metrics"), *lookups)
+    return job.catch_up(_history(job, data_dir, "prescribing", _COUNTED_COLUMNS))
 
 
 def stream_spc_alerts(
@@ -75,8 +55,8 @@ def stream_spc_alerts(
 ) -> DataFrame:
     """Raise an alert when a practice's month leaves the control limits of its baseline year."""
     list_sizes = read_table(spark, data_dir, "list_sizes")
-    job = ControlChartAlerts(spark, output_folder(spark, output_dir), list_sizes)
-    return replay(job, _counted_columns(spark, data_dir))
+    job = ControlChartAlerts(spark, _own_folder(spark, output_dir, "spc_alerts"), list_sizes)
+    return job.catch_up(_history(job, data_dir, "prescribing", _COUNTED_COLUMNS))
 
 
 def stream_monthly_close(
@@ -84,51 +64,50 @@ def stream_monthly_close(
 ) -> DataFrame:
     """Total each region's month as it stood at the deadline, and account for the later rows."""
     practices = read_table(spark, data_dir, "practices")
-    job = MonthlyClose(spark, output_folder(spark, output_dir), practices)
-    return replay(job, _counted_columns(spark, data_dir))
+    job = MonthlyClose(spark, _own_folder(spark, output_dir, "monthly_close"), practices)
+    return job.catch_up(_history(job, data_dir, "prescribing", _COUNTED_COLUMNS))
 
 
 def stream_deduplicated_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store arriving antibacterial rows once each, although copies come at any time."""
-    job = DistinctRows(spark, output_folder(spark, output_dir))
-    return replay(job, {"prescribing": read_table(spark, data_dir, "prescribing")})
+    job = DistinctRows(spark, _own_folder(spark, output_dir, "distinct_rows"))
+    return job.catch_up(_history(job, data_dir, "prescribing"))
 
 
 def stream_files_to_tidy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append each prescribing file to the tidy table as it lands; the list sizes come first."""
-    folder = output_folder(spark, output_dir)
-    files, landing_dir = FileSystem(spark), f"{folder}/landing"
-    entries, publisher = entries_of(spark, data_dir), publisher_of(spark, data_dir)
-    with files.scratch_folder(folder) as held_back:
-        landed = publisher.land(held_back)
-        size_entries = [entry for entry in entries if entry.type == LIST_SIZE]
-        list_sizes = materialize(Delivery(spark, size_entries, held_back).list_sizes())
-        lookup = read_lookup(spark, table_path(data_dir, "imd_lookup"))
-        job = FilesToTidy(spark, folder, landing_dir, entries, list_sizes, lookup)
-        _require_new(job)
-        stream = job.watch()
-
-        only_sizes = {entry.file_name for entry in size_entries}
-        only_sizes -= {entry.file_name for entry in entries if entry.type == PRESCRIBING}
-        arrivals = [name for name in landed if name not in only_sizes]
-        per_delivery = max(1, math.ceil(len(arrivals) / N_DELIVERIES))
-        for first in range(0, len(arrivals), per_delivery):
-            for name in arrivals[first : first + per_delivery]:
-                files.move(f"{held_back}/{name}", f"{landing_dir}/{name}")
-            job.catch_up(stream)
-    return job.result()
-
-
-def _counted_columns(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Prescribing without the descriptions and costs, which no rate needs."""
-    prescribing = read_table(spark, data_dir, "prescribing")
-    return {"prescribing": prescribing.select(*STANDARD_COLUMNS, "received_at")}
-
-
-def _require_new(job: StreamingJob) -> None:
-    if FileSystem(job.spark).exists(job.checkpoint_dir):
-        raise FileExistsError(f"A job has run in {job.output_dir}; a replay would count rows twice")
+    folder = _own_folder(spark, output_dir, "files_to_tidy")
+    landing_dir, entries = f"{folder}/landing", entries_of(spark, data_dir)
+    landed = publisher_of(spark, data_dir).land(landing_dir)
+    sizes = Delivery(spark, [entry for entry in entries if entry.type == LIST_SIZE], landing_dir)
+    lookup = read_lookup(spark, table_path(data_dir, "imd_lookup"))
+    job = FilesToTidy(spark, folder, landing_dir, entries, materialize(sizes.list_sizes()), lookup)
+    return job.catch_up(job.watch(_share_of(len(landed), N_BATCHES)))
+
+
+def _own_folder(spark: SparkSession, output_dir: str | None, job_name: str) -> str:
+    return f"{output_folder(spark, output_dir)}/streams/{job_name}"
+
+
+def _history(
+    job: StreamingJob, data_dir: str, name: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """An input table as a stream. It is read in place, unless it has too few files to divide."""
+    table, folder = read_table(job.spark, data_dir, name), table_path(data_dir, name)
+    copy = f"{job.output_dir}/history/{name}"
+    if is_complete(job.spark, copy):
+        folder = copy
+    elif len(table.inputFiles()) < N_BATCHES:
+        rows_per_file = _share_of(table.count(), N_BATCHES * _FILES_PER_BATCH)
+        write_parquet(table.select(*columns), copy, maxRecordsPerFile=rows_per_file)
+        folder = copy
+    n_files = len(job.spark.read.schema(table.schema).parquet(folder).inputFiles())
+    return read_arrivals(job.spark, folder, name, _share_of(n_files, N_BATCHES))
+
+
+def _share_of(total: int, n_shares: int) -> int:
+    return max(1, math.ceil(total / n_shares))

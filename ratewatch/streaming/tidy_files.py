@@ -6,12 +6,13 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewatch.operators.tidy import tidy_rows
 from ratewatch.settings import Settings
-from ratewatch.sources.delivery import Delivery
+from ratewatch.sources.delivery import LOADED, Delivery
 from ratewatch.sources.filesystem import FileSystem
-from ratewatch.sources.manifest import PRESCRIBING, Entry
+from ratewatch.sources.manifest import LIST_SIZE, Entry
 from ratewatch.sources.stored_table import BatchTable
 from ratewatch.sources.tables import literal_table
 from ratewatch.streaming.job import StreamingJob, file_stream
@@ -22,11 +23,11 @@ _TIDY_SCHEMA = (
     "file_name string, practice_code string, month string, bnf_code string, items string, "
     "list_size string, imd_quintile int"
 )
-_SKIPPED_SCHEMA = "file_name string, status string"
+_OUTCOME_SCHEMA = "file_name string, status string"
 
 
 class FilesToTidy(StreamingJob):
-    """Watches a landing folder, into which each file must be moved whole.
+    """Watches a landing folder, into which each file must be moved whole. A name counts once.
 
     The stream carries only paths. Each batch then loads its files as the clean stage does: by
     their own headers, split over many tasks, and only after all their lines have been checked.
@@ -44,50 +45,53 @@ class FilesToTidy(StreamingJob):
     ):
         super().__init__(spark, output_dir)
         self._landing_dir = landing_dir
-        self._entries = [entry for entry in entries if entry.type == PRESCRIBING]
+        self._entries = entries
         self._lookups = list_sizes, lookup
         self._settings = settings or Settings()
         self._files = FileSystem(spark)
         self._tidy = BatchTable(spark, f"{output_dir}/tidy", _TIDY_SCHEMA)
-        self._skipped = BatchTable(spark, f"{output_dir}/skipped_files", _SKIPPED_SCHEMA)
+        self._outcomes = BatchTable(spark, f"{output_dir}/files", _OUTCOME_SCHEMA)
 
     def watch(self, max_files_per_batch: int = 1000) -> DataFrame:
         """The stream of files in the landing folder, to pass to ``start`` or ``catch_up``."""
         self._files.make_folder(self._landing_dir)
         schema = "path string, modificationTime timestamp, length bigint, content binary"
         reader = file_stream(self.spark, schema, max_files_per_batch)
-        return reader.load(self._landing_dir, format="binaryFile")
+        return reader.load(self._landing_dir, format="binaryFile", recursiveFileLookup=True)
 
     def changes(self, files: DataFrame) -> DataFrame:
         return files.select("path")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         names = self._names_of({row.path for row in batch.collect()})
-        entries = [entry for entry in self._entries if entry.file_name in names]
+        seen = self._outcomes.read(before=batch_no).where(F.col("file_name").isin(names))
+        names -= {row.file_name for row in seen.collect()}
+
+        listed = [entry for entry in self._entries if entry.file_name in names]
+        entries = [entry for entry in listed if entry.type != LIST_SIZE]
         delivery = Delivery(self.spark, entries, self._landing_dir, self._settings.column_map)
         measured = delivery.measured_prescribing(self._settings.code_prefix, extras={})
         self._tidy.write(tidy_rows(measured, *self._lookups), batch_no)
 
-        skipped = {entry.file_name: delivery.status(entry) for entry in delivery.skipped()}
-        for name in names - {entry.file_name for entry in entries}:
-            log.warning("Skipping %r: the manifest does not list it as prescribing", name)
-            skipped[name] = "unlisted"
-        if skipped:
-            report = literal_table(self.spark, skipped.items(), _SKIPPED_SCHEMA)
-            self._skipped.write(report.coalesce(1), batch_no)
+        outcomes = {(entry.file_name, delivery.status(entry)) for entry in entries}
+        for name in names - {entry.file_name for entry in listed}:
+            log.warning("Skipping %r: the manifest does not list it", name)
+            outcomes.add((name, "unlisted"))
+        report = literal_table(self.spark, outcomes, _OUTCOME_SCHEMA)
+        self._outcomes.write(report.coalesce(1), batch_no)
 
     def result(self) -> DataFrame:
         return self._tidy.read()
 
     def skipped_files(self) -> DataFrame:
         """The files that added nothing, each with the reason as its ``status``."""
-        return self._skipped.read().distinct()
+        return self._outcomes.read().where(F.col("status") != LOADED)
 
     def _names_of(self, paths: set[str]) -> set[str]:
-        """The files whose first part is among the paths, and the empty ones, which never are."""
+        """The files with a part among the paths, and the empty ones, which the stream omits."""
         names = set()
         for name, file in self._files.children(self._landing_dir).items():
             parts = self._files.parts(file)
-            if not parts or parts[0].path in paths:
+            if not parts or any(part.path in paths for part in parts):
                 names.add(name)
         return names

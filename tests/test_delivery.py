@@ -5,9 +5,9 @@ import gzip
 import pytest
 
 from ratewatch.sources.delivery import ORIGIN_COLUMNS, Delivery
+from ratewatch.sources.filesystem import MissingInputError
 from ratewatch.sources.lookup import read_lookup
 from ratewatch.sources.manifest import Entry, read_manifest
-from ratewatch.sources.outputs import MissingInputError
 from tests.support import assert_same_rows
 
 HEADER = "Practice,Month,BNF_CODE,Items\n"

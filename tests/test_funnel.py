@@ -90,6 +90,7 @@ def test_the_two_denominators_and_the_three_monthly_means(spark):
     months = totals.practice_months(tidy, tidy)
     assert column(totals.practice_totals(tidy), "rate_per_1000", "practice_code") == [20, 20]
     assert column(totals.pooled(months), "rate_per_1000", "practice_code") == [40, 20]
+    assert_same_rows(totals.practice_totals(tidy, totals.PER_MONTH), totals.pooled(months))
     assert_same_rows(charts.trend_series(tidy), [(month(1), 20.0)])
     assert_same_rows(totals.monthly_totals(months), [(month(1), 2, 100.0, 4000.0, 25.0, 30.0)])
 

@@ -5,6 +5,7 @@ from itertools import product
 import pytest
 
 from ratewatch.sources import outputs
+from ratewatch.sources.filesystem import MissingInputError
 from ratewatch.sources.tables import literal_table
 from tests.support import assert_same_rows
 
@@ -60,7 +61,7 @@ def test_an_empty_table_replaces_earlier_rows_with_its_header(spark, tmp_path):
 def test_a_half_written_folder_is_never_read(spark, tmp_path):
     (tmp_path / "tidy.csv").mkdir()
     (tmp_path / "tidy.csv" / "part-0.csv").write_text("practice_code,items\nA,1\n")
-    with pytest.raises(outputs.MissingInputError, match="half-written"):
+    with pytest.raises(MissingInputError, match="half-written"):
         outputs.read_tidy(spark, str(tmp_path / "tidy.csv"))
 
 

@@ -5,10 +5,12 @@ import json
 import pytest
 
 from ratewatch import cli
+from ratewatch.definitions import definition
+from ratewatch.plans import headline
 from ratewatch.plans.project import Project
 from ratewatch.settings import Settings, load_settings
-from ratewatch.sources.outputs import MissingInputError
-from tests.support import assert_same_rows, column, month
+from ratewatch.sources.filesystem import MissingInputError
+from tests.support import assert_matches_sql, assert_same_rows, column, month
 
 
 @pytest.fixture
@@ -94,16 +96,25 @@ def test_without_a_manifest_all_outputs_are_empty(spark, tmp_path):
 
 def test_the_trend_is_skipped_without_a_tidy_table(spark, project):
     project.run(["clean", "analysis"])
-    without_tidy = Project(spark, project.work_dir, tidy_format="parquet")
+    without_tidy = Project(spark, project.work_dir, tidy=f"{project.work_dir}/elsewhere.csv")
     assert counts(without_tidy.run(["figures"])) == {"funnel": 2}
 
 
+def test_metrics_from_a_tidy_table_that_was_stored_earlier(spark, awkward_dir, empty_dir, tmp_path):
+    tidy = str(tmp_path / "tidy.parquet")
+    with pytest.raises(MissingInputError, match="clean stage"):
+        headline.practice_metrics(spark, empty_dir, tidy=tidy)
+    headline.build_tidy(spark, awkward_dir, str(tmp_path))
+    metrics = headline.practice_metrics(spark, empty_dir, tidy=tidy)
+    assert_matches_sql(metrics, definition("practice_metrics"), awkward_dir)
+
+
 def test_settings_from_yaml(spark, tmp_path):
     pytest.importorskip("yaml")
     (tmp_path / "map.yaml").write_text("prescribing:\n  items: NO\n")
     (tmp_path / "z.yaml").write_text("code_prefix: 0502\ncontrol_limits:\n  z998: 3\nother: 1\n")
     settings = load_settings(spark, str(tmp_path / "map.yaml"), str(tmp_path / "z.yaml"))
-    assert settings == Settings({"prescribing": {"items": "NO"}}, "0502", 1.96, 3.0)
+    assert settings == Settings({"prescribing": {"items": "NO"}}, "0502", "row", 1.96, 3.0)
     assert load_settings(spark) == Settings()
 
 
@@ -126,6 +137,7 @@ def test_command_line_explains_mistakes(spark, tmp_path):
     job = ["job", "rolling_rate", "--data-dir", str(tmp_path), "--output-dir", str(tmp_path)]
     mistakes = {
         "no manifest": ["run", "--work-dir", str(tmp_path)],
+        "needs the table": job,
         "no parameter": [*job, "--set", "window=2"],
         "such as 3": [*job, "--set", "n_months=two"],
     }

@@ -7,7 +7,7 @@ import pytest
 
 from ratewatch.plans import stores
 from ratewatch.sources import stored_table
-from ratewatch.sources.outputs import MissingInputError
+from ratewatch.sources.filesystem import MissingInputError
 from ratewatch.sources.stored_table import BatchTable, StoredTable
 from ratewatch.sources.tables import literal_table
 from tests.support import assert_same_rows, drug_row, input_table, month, series_table, size_row

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from ratewatch.definitions import definition
 from ratewatch.sources.manifest import Entry
-from ratewatch.sources.tables import read_table
+from ratewatch.sources.tables import read_table, table_path
 from ratewatch.streaming import replay
 from ratewatch.streaming.distinct_rows import DistinctRows
 from ratewatch.streaming.job import read_arrivals
@@ -82,8 +82,7 @@ def test_shuffled_arrivals_with_repeated_batches(
 
     for stopped_batch in (0, 1):
         stop_after_writing(new_job(), monkeypatch, stopped_batch, *streams)
-    new_job().catch_up(*streams)
-    assert_matches_sql(new_job().result(), definition(expected), awkward_dir)
+    assert_matches_sql(new_job().catch_up(*streams), definition(expected), awkward_dir)
 
 
 def test_a_list_size_that_comes_later_sets_the_rate(spark, tmp_path):
@@ -155,7 +154,14 @@ def test_files_are_appended_once_and_bad_ones_reported(spark, tmp_path, monkeypa
     assert_same_rows(job.skipped_files(), skipped.items())
 
 
-def test_a_replay_refuses_a_folder_that_was_used_before(spark, awkward_dir, tmp_path):
-    (tmp_path / "checkpoint").mkdir()
-    with pytest.raises(FileExistsError, match="twice"):
-        replay.stream_monthly_close(spark, awkward_dir, str(tmp_path))
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_a_replay_takes_several_batches_and_can_be_repeated(spark, awkward_dir, tmp_path, n_files):
+    data_dir, output_dir = str(tmp_path / "tables"), tmp_path / "output"
+    for name in ("prescribing", "practices"):
+        rows = read_table(spark, awkward_dir, name).repartition(n_files)
+        rows.write.parquet(table_path(data_dir, name))
+    for _ in range(2):
+        result = replay.stream_monthly_close(spark, data_dir, str(output_dir))
+        assert_matches_sql(result, definition("monthly_close"), awkward_dir)
+    assert len(list(output_dir.rglob("late_rows/batch_no=*"))) == 3
+    assert any(output_dir.rglob("history")) == (n_files == 1)
