@@ -1,7 +1,10 @@
-"""Naming columns."""
+"""Making columns from names and from arrays."""
 
 from __future__ import annotations
 
+import json
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +18,9 @@ def as_column(column: ColumnOrName) -> Column:
 def named(name: str) -> Column:
     """The column of exactly this name, even if a file's header put dots or backticks in it."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def literal_array(numbers: np.ndarray) -> Column:
+    """An array of doubles, nested if need be. ``lit`` would call the JVM once per element."""
+    data_type = "array<" * numbers.ndim + "double" + ">" * numbers.ndim
+    return F.from_json(F.lit(json.dumps(numbers.tolist())), data_type)

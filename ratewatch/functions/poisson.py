@@ -14,7 +14,7 @@ from numpy.polynomial.legendre import leggauss
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratewatch.functions.columns import ColumnOrName, as_column
+from ratewatch.functions.columns import ColumnOrName, as_column, literal_array
 
 _N_NODES = 48
 _LARGEST_EXACT_FACTORIAL = 20
@@ -52,8 +52,8 @@ def poisson_tails(count: ColumnOrName, mean: ColumnOrName) -> Column:
     reach = 9 * F.sqrt(k) + 36
     span = F.when(upwards, reach).otherwise(-F.least(reach, mean))
     terms = F.zip_with(
-        F.lit(((nodes + 1) / 2).tolist()),
-        F.lit((weights / 2).tolist()),
+        literal_array((nodes + 1) / 2),
+        literal_array(weights / 2),
         lambda node, weight: weight * _share_of_peak(k, mean + node * span),
     )
 

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewatch.functions.columns import literal_array
 from ratewatch.functions.drug_codes import ANTIBACTERIAL_CLASSES, code_at
 from ratewatch.functions.values import is_present, or_zero, parse_number
 
@@ -67,7 +68,7 @@ def fit_clusters(
             break
     else:
         log.warning("The clusters were still moving after %d passes", max_passes)
-    own_mean = _literal(centres)[F.col("cluster") - 1]
+    own_mean = literal_array(centres)[F.col("cluster") - 1]
     return assigned.withColumn("distance", _distance_to(own_mean)), centres
 
 
@@ -75,7 +76,8 @@ def _with_nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     def candidate(centre: Column, no: Column) -> Column:
         return F.struct(_distance_to(centre).alias("distance"), (no + 1).alias("cluster"))
 
-    nearest = profiles.withColumn("nearest", F.array_min(F.transform(_literal(centres), candidate)))
+    candidates = F.transform(literal_array(centres), candidate)
+    nearest = profiles.withColumn("nearest", F.array_min(candidates))
     return nearest.select(*profiles.columns, "nearest.cluster", "nearest.distance")
 
 
@@ -84,10 +86,6 @@ def _distance_to(centre: Column) -> Column:
     return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
 
 
-def _literal(centres: np.ndarray) -> Column:
-    return F.array(*map(F.lit, centres))
-
-
 def _starting_centres(profiles: DataFrame, n_clusters: int) -> np.ndarray:
     """The best of several k-means++ runs on a weighted sample of bounded size.
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewatch.functions.months import month_index
+from ratewatch.functions.columns import literal_array
 from ratewatch.functions.rates import ratio
 from ratewatch.workspace import materialize
 
@@ -28,43 +28,47 @@ def practice_month_effects(
 
     Only practice-months with positive items and a positive list size take part.
     """
-    cell = F.struct("month", month_index("month").alias("month_no"), "items", "list_size")
-    practices = materialize(
-        months.where((F.col("items") > 0) & (F.col("list_size") > 0))
-        .groupBy("practice_code")
-        .agg(F.sum("items").alias("total_items"), F.collect_list(cell).alias("cells"))
-    )
-    span = F.min(F.array_min("cells.month_no")), F.max(F.array_max("cells.month_no"))
-    first, last = (month_no or 0 for month_no in practices.agg(*span).first())
-
-    def fitted(log_factors: np.ndarray) -> DataFrame:
-        factors = F.lit(np.exp(log_factors))
-        exposure = F.aggregate(
-            "cells", F.lit(0.0), lambda total, c: total + c.list_size * factors[c.month_no - first]
-        )
-        levels = practices.withColumn("level", ratio("total_items", exposure))
-        cells = levels.select("practice_code", "level", F.inline("cells"))
-        expected = F.col("level") * F.col("list_size") * factors[F.col("month_no") - first]
-        return cells.withColumn("expected_items", expected)
+    usable = months.where((F.col("items") > 0) & (F.col("list_size") > 0))
+    practices, n_months = _one_row_per_practice(usable)
 
     def scale(log_factors: np.ndarray) -> tuple[np.ndarray, float]:
         """The correction that would match each month's items, and the present log-likelihood."""
-        by_month = fitted(log_factors).groupBy("month_no").agg(
+        by_month = _fitted_cells(practices, log_factors).groupBy("month_no").agg(
             F.log(ratio(F.sum("items"), F.sum("expected_items"))),
             F.sum(F.col("items") * F.log("expected_items")),
         )
-        figures = np.array(by_month.collect(), dtype=float).reshape(-1, 3)
-        correction = np.zeros_like(log_factors)
-        correction[figures[:, 0].astype(int) - first] = figures[:, 1]
-        return correction, figures[:, 2].sum()
-
-    cells = fitted(_fixed_point(scale, np.zeros(last - first + 1), tolerance, max_passes))
-    return cells.select(
-        "practice_code",
-        "month",
-        "items",
-        "expected_items",
-        ratio("items", "expected_items").alias("ratio"),
+        figures = np.array(sorted(by_month.collect()), dtype=float).reshape(-1, 3)
+        return figures[:, 1], figures[:, 2].sum()
+
+    log_factors = _fixed_point(scale, np.zeros(n_months), tolerance, max_passes)
+    cells = _fitted_cells(practices, log_factors).drop("month_no")
+    return cells.withColumn("ratio", ratio("items", "expected_items"))
+
+
+def _one_row_per_practice(months: DataFrame) -> tuple[DataFrame, int]:
+    """Stored rows with each practice's months as ``cells``, and how many ``month_no`` there are."""
+    cells = F.collect_list(F.struct("month", "items", "list_size")).alias("cells")
+    practices = months.groupBy("practice_code").agg(F.sum("items").alias("total_items"), cells)
+    practices = materialize(practices)
+    calendar = sorted(practices.select(F.inline("cells")).agg(F.collect_set("month")).first()[0])
+
+    def numbered(cell: Column) -> Column:
+        place = F.array_position(F.lit(calendar).cast("array<date>"), cell.month)
+        return cell.withField("month_no", (place - 1).cast("int"))
+
+    return materialize(practices.withColumn("cells", F.transform("cells", numbered))), len(calendar)
+
+
+def _fitted_cells(practices: DataFrame, log_factors: np.ndarray) -> DataFrame:
+    """The expected items under these month factors, scaled to match each practice's total."""
+    factors = literal_array(np.exp(log_factors))
+    exposure = F.aggregate(
+        "cells", F.lit(0.0), lambda total, cell: total + cell.list_size * factors[cell.month_no]
+    )
+    levels = practices.withColumn("level", ratio("total_items", exposure))
+    expected = F.col("level") * F.col("list_size") * factors[F.col("month_no")]
+    return levels.select("practice_code", "level", F.inline("cells")).select(
+        "practice_code", "month", "month_no", "items", expected.alias("expected_items")
     )
 
 
@@ -82,7 +86,7 @@ def _fixed_point(
             corrections, corrected = corrections[-1:], corrected[-1:]
             guess = corrected[-1]
             continue
-        if np.abs(correction).max() < tolerance:
+        if np.abs(correction).max(initial=0) < tolerance:
             return guess + correction
         corrections = [*corrections, correction][-_MIXED_PASSES:]
         corrected = [*corrected, guess + correction][-_MIXED_PASSES:]

@@ -101,32 +101,23 @@ def change_points(
 ) -> DataFrame:
     """The one cut per series that leaves the least squared error around the two sides' means.
 
-    The error that a cut removes follows from the running sum of deviations before it, so a single
-    pass scores all cuts. Among those within ``tolerance`` of the best, the earliest wins.
+    The error that a cut removes follows from the sides' sizes and means, so two running windows
+    score all cuts. Among those within ``tolerance`` of the best, the earliest wins.
     """
     whole = Window.partitionBy(*by)
     before = whole.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    centred = rated(series).withColumns(
-        {"mean": F.avg(RATE).over(whole), "n": F.count("*").over(whole)}
-    )
-    cuts = centred.withColumns(
-        {
-            "n_before": F.count("*").over(before).cast("int"),
-            "n_after": (F.col("n") - F.count("*").over(before)).cast("int"),
-            "surplus": F.sum(F.col(RATE) - F.col("mean")).over(before),
-        }
-    ).where((F.col("n_before") >= min_side) & (F.col("n_after") >= min_side))
-
-    above_before, below_after = ratio("surplus", "n_before"), ratio("surplus", "n_after")
-    scored = cuts.withColumn("gain", F.col("surplus") * (above_before + below_after))
-    scored = scored.withColumn("shortfall", F.max("gain").over(whole) - F.col("gain"))
-    cut = F.struct(
-        F.col("month").alias("change_month"),
-        "n_before",
-        "n_after",
-        (F.col("mean") + above_before).alias("mean_before"),
-        (F.col("mean") - below_after).alias("mean_after"),
-    )
+    after = whole.orderBy(F.desc("month"))
+    sides = {
+        "n_before": F.count("*").over(before).cast("int"),
+        "n_after": F.count("*").over(after).cast("int"),
+        "mean_before": F.avg(RATE).over(before),
+        "mean_after": F.avg(RATE).over(after),
+    }
+    n_before, n_after, mean_before, mean_after = map(F.col, sides)
+    cuts = rated(series).withColumns(sides).where(F.least(n_before, n_after) >= min_side)
+    gain = (mean_after - mean_before) ** 2 * n_before * n_after / (n_before + n_after)
+    scored = cuts.withColumn("shortfall", F.max(gain).over(whole) - gain)
+    cut = F.struct(F.col("month").alias("change_month"), *sides)
     best = scored.where(F.col("shortfall") <= tolerance).groupBy(*by).agg(F.min(cut).alias("cut"))
     return best.select(*by, "cut.*")
 

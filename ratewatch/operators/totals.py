@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 
 from ratewatch.functions.months import calendar_month
 from ratewatch.functions.rates import rate_per_1000
-from ratewatch.functions.values import is_present, number_or_zero, or_zero, parse_number
-from ratewatch.operators.grouping import join_null_safe
-from ratewatch.operators.tidy import PRACTICE_MONTH, markers_to_null
+from ratewatch.functions.values import (
+    is_present,
+    marker_to_null,
+    number_or_zero,
+    or_zero,
+    parse_number,
+)
+from ratewatch.operators.tidy import PRACTICE_MONTH
 
 COUNTS = ("items", "list_size")
 PER_ROW, PER_MONTH = "row", "practice_month"
@@ -73,30 +78,36 @@ def practice_totals(tidy: DataFrame, denominator: str = PER_ROW) -> DataFrame:
     raise ValueError(f"The denominator is {PER_ROW!r} or {PER_MONTH!r}, not {denominator!r}")
 
 
-def items_by_join_key(measured: DataFrame) -> DataFrame:
-    """The countable rows' ``n_rows`` and summed ``items`` per practice and month text."""
-    rows = markers_to_null(countable_rows(measured).select(*PRACTICE_MONTH, "items"))
-    return rows.groupBy(*PRACTICE_MONTH).agg(
-        F.count("*").alias("n_rows"), F.sum(number_or_zero("items")).alias("items")
+def join_key_sums(measured: DataFrame, list_sizes: DataFrame) -> DataFrame:
+    """Both sides of the tidy join, reduced in one shuffle to a row per practice and month text.
+
+    ``n_rows`` and ``items`` describe the countable drug rows; ``n_sizes``, ``summed_sizes`` and the
+    largest ``list_size`` describe the list sizes.
+    """
+    items = drop_null_items(measured).select(
+        *PRACTICE_MONTH, number_or_zero("items").alias("items")
+    )
+    sizes = list_sizes.select(*PRACTICE_MONTH, parse_number("list_size").alias("list_size"))
+    stacked = items.unionByName(sizes, allowMissingColumns=True).where(is_present("practice_code"))
+    return stacked.groupBy("practice_code", marker_to_null("month").alias("month")).agg(
+        F.count("items").alias("n_rows"),
+        F.sum("items").alias("items"),
+        (F.count("*") - F.count("items")).alias("n_sizes"),
+        or_zero(F.sum("list_size")).alias("summed_sizes"),
+        F.max("list_size").alias("list_size"),
     )
 
 
-def totals_as_if_joined(
-    keyed_items: DataFrame, list_sizes: DataFrame, lookup: DataFrame
-) -> DataFrame:
-    """The result of :func:`practice_totals` from :func:`items_by_join_key`, without a tidy table.
+def totals_as_if_joined(key_sums: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The per-row :func:`practice_totals` from :func:`join_key_sums`, without a tidy table.
 
-    Every side is reduced to one row per key first, and the copies that the tidy join would make
-    become multiplications, so no drug row is ever shuffled.
+    The copies that the tidy join would make become multiplications, so no drug row is shuffled.
     """
-    sizes = markers_to_null(list_sizes).groupBy(*PRACTICE_MONTH).agg(
-        F.count("*").alias("n_sizes"), F.sum(number_or_zero("list_size")).alias("summed_sizes")
-    )
     listings = lookup.groupBy("practice_code").agg(F.count("*").alias("n_listings"))
-    months = join_null_safe(keyed_items, sizes, PRACTICE_MONTH).select(
+    months = key_sums.where(F.col("n_rows") > 0).select(
         "practice_code",
-        (F.col("items") * F.coalesce("n_sizes", F.lit(1))).alias("items"),
-        (F.col("n_rows") * or_zero("summed_sizes")).alias("list_size"),
+        (F.col("items") * F.greatest("n_sizes", F.lit(1))).alias("items"),
+        (F.col("n_rows") * F.col("summed_sizes")).alias("list_size"),
     )
     totals = months.groupBy("practice_code").agg(*sums()).join(listings, "practice_code", "left")
     copies = F.coalesce("n_listings", F.lit(1))
@@ -104,16 +115,13 @@ def totals_as_if_joined(
     return with_rate(totals.withColumns(multiplied).drop("n_listings"))
 
 
-def dated_counts(
-    measured: DataFrame, list_sizes: DataFrame, *carried: Column | str
-) -> DataFrame:
+def dated_counts(measured: DataFrame, list_sizes: DataFrame, *carried: Column | str) -> DataFrame:
     """Stack both tables' rows as ``practice_code``, calendar ``month``, ``items``, ``list_size``.
 
     ``items`` is null exactly where a row does not count towards a practice-month.
     """
-    return dated_items(measured, *carried).unionByName(
-        dated_sizes(list_sizes, *carried), allowMissingColumns=True
-    )
+    items, sizes = dated_items(measured, *carried), dated_sizes(list_sizes, *carried)
+    return items.unionByName(sizes, allowMissingColumns=True)
 
 
 def dated_items(measured: DataFrame, *carried: Column | str) -> DataFrame:
@@ -145,6 +153,12 @@ def practice_months(measured: DataFrame, list_sizes: DataFrame) -> DataFrame:
     return combine_dated_counts(dated_counts(measured, list_sizes))
 
 
+def months_from_key_sums(key_sums: DataFrame) -> DataFrame:
+    """The :func:`practice_months` from :func:`join_key_sums`, for jobs that need both."""
+    dated = key_sums.withColumn("month", calendar_month("month"))
+    return combine_dated_counts(dated.where(F.col("month").isNotNull()))
+
+
 def combine_dated_counts(counts: DataFrame) -> DataFrame:
     """Reduce :func:`dated_counts` to practice-months."""
     months = counts.groupBy(*PRACTICE_MONTH).agg(

@@ -23,9 +23,9 @@ def practice_metrics_by_month(
 def denominator_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which flags depend on counting the list size per drug row rather than per month."""
     list_sizes, lookup = read_tables(spark, data_dir, "list_sizes", "imd_lookup")
-    keyed_items = materialize(totals.items_by_join_key(inputs.antibacterials(spark, data_dir)))
-    by_row = totals.totals_as_if_joined(keyed_items, list_sizes, lookup)
-    by_month = totals.pooled(totals.practice_months(keyed_items, list_sizes))
+    key_sums = materialize(totals.join_key_sums(inputs.antibacterials(spark, data_dir), list_sizes))
+    by_row = totals.totals_as_if_joined(key_sums, lookup)
+    by_month = totals.pooled(totals.months_from_key_sums(key_sums))
     compared = reviews.side_by_side({"row": funnel(by_row), "month": funnel(by_month)})
     differs = F.col("row_outlier") != F.coalesce("month_outlier", F.lit(NO_FLAG))
     return compared.withColumn("differs", differs)

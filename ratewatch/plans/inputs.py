@@ -25,9 +25,9 @@ def tidy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def totals_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Practice totals and rates, with the list size counted once per tidy row."""
-    lookups = read_tables(spark, data_dir, "list_sizes", "imd_lookup")
-    keyed_items = totals.items_by_join_key(antibacterials(spark, data_dir))
-    return totals.totals_as_if_joined(keyed_items, *lookups)
+    list_sizes, lookup = read_tables(spark, data_dir, "list_sizes", "imd_lookup")
+    key_sums = totals.join_key_sums(antibacterials(spark, data_dir), list_sizes)
+    return totals.totals_as_if_joined(key_sums, lookup)
 
 
 def months(spark: SparkSession, data_dir: str) -> DataFrame:

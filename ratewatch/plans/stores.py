@@ -95,8 +95,9 @@ class MembershipStore:
 class MetricsHistoryStore:
     """The funnel as it stood at the end of each month in which prescribing rows arrived.
 
-    A load scans only the rows received since the last snapshot. It condenses them into a ledger of
-    arrivals, from which the new snapshots are made; earlier snapshots are never rewritten.
+    A load scans only the rows received in or after the month of the last snapshot. It condenses
+    them into a ledger of arrivals, from which the new snapshots are made. Earlier snapshots are
+    never rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -114,23 +115,27 @@ class MetricsHistoryStore:
         """Add the missing snapshots and return their load months.
 
         Pass the first day of the current month as ``before`` while its rows are still arriving.
+        Otherwise its snapshot stays as it is now, and the rest of its rows count from the next.
         """
         self.table.recover()
-        is_new = self._received_since_last_snapshot()
-        if before is not None:
-            is_new &= F.col("received_at") < F.lit(before).cast("timestamp_ntz")
-        prescribing, list_sizes = prescribing.where(is_new), list_sizes.where(is_new)
-        load_months = sorted(prescribing.agg(F.collect_set(month_of("received_at"))).first()[0])
+        last = self.table.read().agg(F.max("load_month")).first()[0]
+        is_read = _received_between(last, before)
+        prescribing, list_sizes = prescribing.where(is_read), list_sizes.where(is_read)
+        arrivals = prescribing.agg(F.collect_set(month_of("received_at"))).first()[0]
+        load_months = sorted(set(arrivals) - {last})
         if load_months:
-            self._ledger.overwrite(
-                history.arrival_ledger(antibacterial_rows(prescribing), list_sizes)
-            )
+            measured = antibacterial_rows(prescribing)
+            self._ledger.overwrite(history.arrival_ledger(measured, list_sizes))
             totals = history.totals_as_of(self._ledger.read(), load_months)
             self.table.overwrite(funnel(materialize(totals), by=["load_month"]))
         return load_months
 
-    def _received_since_last_snapshot(self) -> Column:
-        last = self.table.read().agg(F.max("load_month")).first()[0]
-        if last is None:
-            return F.lit(True)
-        return F.col("received_at") >= F.add_months(F.lit(last), 1).cast("timestamp_ntz")
+
+def _received_between(start: dt.date | None, end: dt.date | None) -> Column:
+    """From the start of one day until that of another, in a form that reaches the Parquet scan."""
+    is_between = F.lit(True)
+    if start is not None:
+        is_between &= F.col("received_at") >= F.lit(start).cast("timestamp_ntz")
+    if end is not None:
+        is_between &= F.col("received_at") < F.lit(end).cast("timestamp_ntz")
+    return is_between

@@ -47,7 +47,7 @@ class PracticeMetrics(StreamingJob):
         self, spark: SparkSession, output_dir: str, list_sizes: DataFrame, lookup: DataFrame
     ):
         super().__init__(spark, output_dir)
-        self._lookups = list_sizes, lookup
+        self._list_sizes, self._lookup = list_sizes, lookup
         self._metrics = StoredTable(
             spark, f"{output_dir}/metrics", f"{METRICS_SCHEMA}, batch_no bigint"
         )
@@ -56,7 +56,8 @@ class PracticeMetrics(StreamingJob):
         return antibacterial_rows(prescribing).select(*PRACTICE_MONTH, "items")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        gained = totals.totals_as_if_joined(totals.items_by_join_key(batch), *self._lookups)
+        key_sums = totals.join_key_sums(batch, self._list_sizes)
+        gained = totals.totals_as_if_joined(key_sums, self._lookup)
         summed = add_once(self._metrics, gained.drop("rate_per_1000"), ["practice_code"], batch_no)
         self._metrics.overwrite(funnel(totals.with_rate(summed)))
 

@@ -110,7 +110,7 @@ def test_two_way_fit_of_practices_that_share_few_months(spark):
     random = np.random.default_rng(2)
     cells = [
         (f"P{no}", month(no + step), random.integers(1, 500), random.integers(100, 9000))
-        for no in [*range(1, 13), 40]
+        for no in [*range(1, 13), 40, 90_000]
         for step in range(2)
     ]
     assert_is_the_two_way_fit(months_table(spark, cells), max_passes=100)

@@ -39,6 +39,11 @@ def test_change_points_find_a_step_and_take_the_earliest_of_equal_cuts(spark):
     assert_same_rows(series.change_points(months), expected)
 
 
+def test_a_side_without_any_items_has_a_mean_of_exactly_zero(spark):
+    months = series_table(spark, A=[0.1 * no + 7 for no in range(7)] + [0] * 6)
+    assert series.change_points(months).first().mean_after == 0
+
+
 def test_a_line_with_a_wave_is_fitted_exactly(spark):
     rates = [50 - 3 * no / 12 + 8 * math.sin(2 * math.pi * no / 12 + 1) for no in range(30)]
     rates[4:9] = [None] * 5

@@ -10,7 +10,15 @@ from ratewatch.sources import stored_table
 from ratewatch.sources.filesystem import MissingInputError
 from ratewatch.sources.stored_table import BatchTable, StoredTable
 from ratewatch.sources.tables import literal_table
-from tests.support import assert_same_rows, drug_row, input_table, month, series_table, size_row
+from tests.support import (
+    assert_same_rows,
+    column,
+    drug_row,
+    input_table,
+    month,
+    series_table,
+    size_row,
+)
 
 SCHEMA = "key string, part int, value int"
 
@@ -138,3 +146,12 @@ def test_snapshots_show_what_was_known_and_are_never_rewritten(spark, tmp_path):
     totals = store.table.read().select("load_month", "total_items", "total_list_size")
     expected = [(month(3), 10.0, 0.0), (month(5), 10.0, 1000.0), (month(6), 40.0, 2000.0)]
     assert_same_rows(totals, expected)
+
+
+def test_a_load_in_mid_month_loses_none_of_its_later_rows(spark, tmp_path):
+    drugs = [drug_row("A", "2024-01", "10", received=day) for day in (at(3), at(3, day=25), at(4))]
+    store = stores.MetricsHistoryStore(spark, str(tmp_path))
+    sizes = input_table(spark, "list_sizes", [])
+    store.load(input_table(spark, "prescribing", drugs[:1]), sizes)
+    store.load(input_table(spark, "prescribing", drugs), sizes)
+    assert column(store.table.read(), "total_items", order_by="load_month") == [10, 30]
