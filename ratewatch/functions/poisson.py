@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ratewatch.functions.columns import ColumnOrName, as_column, literal_array
 
 _N_NODES = 48
+_NEGLIGIBLE = 1e-21
 _LARGEST_EXACT_FACTORIAL = 20
 
 
@@ -42,7 +43,8 @@ def _share_of_peak(k: Column, mean: Column) -> Column:
 def poisson_tails(count: ColumnOrName, mean: ColumnOrName) -> Column:
     """A struct of ``at_most = P(X <= count)`` and ``at_least = P(X >= count)``.
 
-    ``count`` is a whole number of 0 or more and ``mean`` is positive.
+    ``count`` is a whole number of 0 or more and ``mean`` is positive. Tails below 1e-20 may
+    come out as 0.
     """
     k, mean = as_column(count).cast("double"), as_column(mean)
     nodes, weights = leggauss(_N_NODES)
@@ -51,11 +53,12 @@ def poisson_tails(count: ColumnOrName, mean: ColumnOrName) -> Column:
     upwards = k <= mean
     reach = 9 * F.sqrt(k) + 36
     span = F.when(upwards, reach).otherwise(-F.least(reach, mean))
+    points = F.transform(literal_array((nodes + 1) / 2), lambda node: mean + node * span)
     terms = F.zip_with(
-        literal_array((nodes + 1) / 2),
-        literal_array(weights / 2),
-        lambda node, weight: weight * _share_of_peak(k, mean + node * span),
+        points, literal_array(weights / 2), lambda point, weight: weight * _share_of_peak(k, point)
     )
+    # The share of the peak is also Chernoff's bound on the tail, so far outliers need no sum.
+    terms = F.when(_share_of_peak(k, mean) > _NEGLIGIBLE, terms).otherwise(F.array(F.lit(0.0)))
 
     def tails(total: Column) -> Column:
         peak = F.exp(_log_peak(k))

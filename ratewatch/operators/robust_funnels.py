@@ -84,18 +84,17 @@ def exact_poisson_test(totals: DataFrame, false_discovery_rate: float = 0.002) -
     below the false discovery rate are flagged. Negative totals cannot be tested and give no row.
     """
     items, expected = F.col("total_items"), F.col("expected_items")
-    testable = materialize(with_mean_rate(rated(totals)))
-    testable = testable.where((F.col("mean_rate") > 0) & (items >= 0))
+    testable = with_mean_rate(rated(totals)).where((F.col("mean_rate") > 0) & (items >= 0))
     doubled_tail = 2 * F.least("tails.at_most", "tails.at_least")
+    p_value = F.least(F.greatest(doubled_tail, F.lit(SMALLEST_P_VALUE)), F.lit(1.0))
     tested = (
         testable.withColumn("expected_items", rates.expected_items("mean_rate", "total_list_size"))
-        .withColumn("tails", poisson_tails(items - items % 1, expected))
-        .withColumn(
-            "p_value", F.least(F.greatest(doubled_tail, F.lit(SMALLEST_P_VALUE)), F.lit(1.0))
-        )
-        .drop("tails")
+        .withColumn("whole_items", items - items % 1)
+        .withColumn("tails", poisson_tails("whole_items", expected))
+        .withColumn("p_value", p_value)
+        .drop("whole_items", "tails")
     )
-    ranked = with_position(tested, ["p_value", "practice_code"])
+    ranked = with_position(materialize(tested), ["p_value", "practice_code"])
     scaled = F.col("p_value") * F.col("group_size") / F.col("position")
     adjusted = with_minimum_onwards(ranked, scaled, "q_value")
     side = F.when(items > expected, rates.HIGH).otherwise(rates.LOW)

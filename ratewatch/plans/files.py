@@ -95,7 +95,8 @@ def build_tidy_from_files(
 ) -> DataFrame:
     """Turn the listed files into the stored tidy table and return its standard columns."""
     project = project_of(spark, data_dir, output_dir)
-    project.run(["ingest", "clean"])
+    project.publisher.land(project.path("raw"))
+    project.run(["clean"])
     return project.read_tidy().select(*STANDARD_COLUMNS, "list_size", "imd_quintile")
 
 

@@ -54,7 +54,7 @@ def overdispersed_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trimmed_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the funnel's centre without the outliers, then judge all practices against it."""
+    """Set the funnel's centre without the outliers, then compare all practices with it."""
     trimmed = robust_funnels.trimmed_funnel(inputs.totals_per_month(spark, data_dir))
     return trimmed.select("practice_code", "rate_per_1000", "removed_in", "centre", "outlier")
 

@@ -71,15 +71,11 @@ class FileSystem:
 
     def children(self, folder: str) -> dict[str, Listed]:
         """The folder's visible children in name order; none if the folder is absent."""
-        system, target = self._locate(folder)
-        statuses = system.listStatus(target) if system.exists(target) else []
-        listed = sorted(map(self._describe, statuses), key=lambda child: child.name)
-        return {child.name: child for child in listed if is_plain_name(child.name)}
+        return {child.name: child for child in self._listed(folder)}
 
-    def parts(self, file: Listed) -> list[Listed]:
+    def parts(self, path: str) -> Iterator[Listed]:
         """The non-empty pieces of a file, in order: itself, or its children if it is a folder."""
-        pieces = self.children(file.path).values() if file.is_folder else [file]
-        return [piece for piece in pieces if not piece.is_folder and piece.n_bytes > 0]
+        return (piece for piece in self._listed(path) if not piece.is_folder and piece.n_bytes > 0)
 
     def first_line(self, path: str) -> str:
         """The first non-empty line of a UTF-8 file, which may be compressed; '' without one."""
@@ -103,11 +99,15 @@ class FileSystem:
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder. A file overwrites an earlier file of that name."""
         system, target = self._locate(destination)
+        if not system.exists(target):
+            if not system.rename(self._path(source), target):
+                raise OSError(f"Could not move {source} to {destination}")
+            return
         rename_option = self._java("org.apache.hadoop.fs.Options$Rename")
-        options = self._gateway.new_array(rename_option, 1)
-        options[0] = rename_option.OVERWRITE
+        overwrite = self._gateway.new_array(rename_option, 1)
+        overwrite[0] = rename_option.OVERWRITE
         file_util = self._java("org.apache.hadoop.fs.FileUtil")
-        file_util.rename(system, self._path(source), target, options)
+        file_util.rename(system, self._path(source), target, overwrite)
 
     def _java(self, class_name: str):
         return getattr(self._gateway.jvm, class_name)
@@ -121,7 +121,11 @@ class FileSystem:
             system.initialize(system.getUri(), self._conf)
         return system, target
 
-    def _describe(self, status) -> Listed:
-        path = status.getPath().toString()
-        uri = self._path(path).toUri().toString()
-        return Listed(path.rpartition("/")[2], path, uri, status.getLen(), status.isDirectory())
+    def _listed(self, path: str) -> Iterator[Listed]:
+        system, target = self._locate(path)
+        statuses = system.listStatus(target) if system.exists(target) else []
+        by_path = {status.getPath().toString(): status for status in statuses}
+        for child, status in sorted(by_path.items()):
+            name, uri = child.rpartition("/")[2], self._path(child).toUri().toString()
+            if is_plain_name(name):
+                yield Listed(name, child, uri, status.getLen(), status.isDirectory())

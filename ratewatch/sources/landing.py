@@ -12,6 +12,7 @@ import logging
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,7 +103,7 @@ class Publisher:
             ordered.write.partitionBy("file_no").option("maxRecordsPerFile", 0).text(scratch)
             for file_no, path in paths.items():
                 folder = f"{scratch}/file_no={file_no}"
-                first, *more = files.children(folder).values()
+                first, *more = islice(files.parts(folder), 2)
                 files.move(folder if more else first.path, path)
 
 

@@ -27,6 +27,7 @@ METRICS_SCHEMA = (
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -117,6 +118,4 @@ def _overwrite(rows: DataFrame, path: str, file_format: str, options: dict) -> i
 
 def _csv_columns(spark: SparkSession, path: str) -> list[str]:
     files = FileSystem(spark)
-    if files.is_folder(path):
-        path = next(part.path for part in files.children(path).values() if part.n_bytes)
-    return next(csv.reader([files.first_line(path)]))
+    return next(csv.reader([files.first_line(next(files.parts(path)).path)]))

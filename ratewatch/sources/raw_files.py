@@ -49,8 +49,8 @@ def check_files(
     present = system.children(raw_dir)
     files = []
     for file_no, name in enumerate(sorted(set(present if names is None else names))):
-        parts = system.parts(present[name]) if name in present else []
-        header = system.first_line(parts[0].path) if parts else ""
+        first_part = next(system.parts(present[name].path), None) if name in present else None
+        header = system.first_line(first_part.path) if first_part else ""
         status = READABLE if header else ZERO_BYTE if name in present else ABSENT
         files.append(RawFile(file_no, name, status, present.get(name), header))
 

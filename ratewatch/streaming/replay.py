@@ -26,7 +26,7 @@ from ratewatch.streaming.tidy_files import FilesToTidy
 from ratewatch.workspace import materialize, output_folder
 
 N_BATCHES = 3
-_FILES_PER_BATCH = 4
+_N_FILES_OF_COPY = 4 * N_BATCHES
 
 # No rate needs the descriptions and costs.
 _COUNTED_COLUMNS = (*STANDARD_COLUMNS, "received_at")
@@ -82,11 +82,11 @@ def stream_files_to_tidy(
     """Append each prescribing file to the tidy table as it lands; the list sizes come first."""
     folder = _own_folder(spark, output_dir, "files_to_tidy")
     landing_dir, entries = f"{folder}/landing", entries_of(spark, data_dir)
-    landed = publisher_of(spark, data_dir).land(landing_dir)
+    publisher_of(spark, data_dir).land(landing_dir)
     sizes = Delivery(spark, [entry for entry in entries if entry.type == LIST_SIZE], landing_dir)
     lookup = read_lookup(spark, table_path(data_dir, "imd_lookup"))
     job = FilesToTidy(spark, folder, landing_dir, entries, materialize(sizes.list_sizes()), lookup)
-    return job.catch_up(job.watch(_share_of(len(landed), N_BATCHES)))
+    return job.catch_up(job.watch(_files_per_batch(spark, landing_dir)))
 
 
 def _own_folder(spark: SparkSession, output_dir: str | None, job_name: str) -> str:
@@ -102,11 +102,15 @@ def _history(
     if is_complete(job.spark, copy):
         folder = copy
     elif len(table.inputFiles()) < N_BATCHES:
-        rows_per_file = _share_of(table.count(), N_BATCHES * _FILES_PER_BATCH)
+        rows_per_file = _share_of(table.count(), _N_FILES_OF_COPY)
         write_parquet(table.select(*columns), copy, maxRecordsPerFile=rows_per_file)
         folder = copy
-    n_files = len(job.spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_arrivals(job.spark, folder, name, _share_of(n_files, N_BATCHES))
+    return read_arrivals(job.spark, folder, name, _files_per_batch(job.spark, folder))
+
+
+def _files_per_batch(spark: SparkSession, folder: str) -> int:
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    return _share_of(len(files.inputFiles()), N_BATCHES)
 
 
 def _share_of(total: int, n_shares: int) -> int:

@@ -66,6 +66,8 @@ class FilesToTidy(StreamingJob):
         names = self._names_of({row.path for row in batch.collect()})
         seen = self._outcomes.read(before=batch_no).where(F.col("file_name").isin(names))
         names -= {row.file_name for row in seen.collect()}
+        if not names:
+            return
 
         listed = [entry for entry in self._entries if entry.file_name in names]
         entries = [entry for entry in listed if entry.type != LIST_SIZE]
@@ -89,9 +91,9 @@ class FilesToTidy(StreamingJob):
 
     def _names_of(self, paths: set[str]) -> set[str]:
         """The files with a part among the paths, and the empty ones, which the stream omits."""
-        names = set()
-        for name, file in self._files.children(self._landing_dir).items():
-            parts = self._files.parts(file)
-            if not parts or any(part.path in paths for part in parts):
-                names.add(name)
-        return names
+        holders = paths | {path.rpartition("/")[0] for path in paths}
+        return {
+            name
+            for name, file in self._files.children(self._landing_dir).items()
+            if file.path in holders or (file.n_bytes == 0 and not file.is_folder)
+        }

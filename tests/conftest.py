@@ -47,7 +47,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """Sample tables of about a thousand practices, enough to judge a model's accuracy."""
+    """Sample tables of about a thousand practices, enough to measure a model's accuracy."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -26,7 +26,7 @@ def lines_of(folder):
 
 @pytest.mark.parametrize("name", ["tidy.csv", "tidy.parquet"])
 def test_tidy_round_trip_also_when_columns_are_skipped(spark, tmp_path, name):
-    rows = [(text, text, " 1 ", "007", 3) for text in texts('a ,"\\#é\t')] + [(None,) * 5]
+    rows = [(text, text, " 1 ", "007", 3) for text in texts('a ,"\\#é\t\0\ufeff')] + [(None,) * 5]
     tidy, path = literal_table(spark, rows, TIDY_SCHEMA), str(tmp_path / name)
     assert outputs.write_tidy(tidy, path) == len(rows)
     stored = outputs.read_tidy(spark, path)
@@ -37,7 +37,7 @@ def test_tidy_round_trip_also_when_columns_are_skipped(spark, tmp_path, name):
 
 def test_metrics_round_trip_keeps_every_digit_and_line_break(spark, tmp_path):
     figures = 1 / 3, 1e-300, 1.2345678901234567e22, -0.1, None, None, None, None
-    rows = [(code, *figures, "") for code in texts('a ,"\r\n')]
+    rows = [(code, *figures, "") for code in texts('a ,"\r\n\0#')]
     metrics = literal_table(spark, rows, outputs.METRICS_SCHEMA)
     outputs.write_metrics(metrics, str(tmp_path / "metrics.csv"))
     assert_same_rows(outputs.read_metrics(spark, str(tmp_path / "metrics.csv")), rows, tolerance=0)

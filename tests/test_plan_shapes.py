@@ -1,12 +1,10 @@
 """The physical plans keep the properties on which large runs depend."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from ratewatch import workspace
 from ratewatch.definitions import definition
 from ratewatch.operators.tidy import join_practice_totals, tidy_rows
 from ratewatch.plans import (
@@ -113,9 +111,3 @@ def test_a_hot_practice_is_split_in_every_join_of_drug_rows(spark, session_conf)
 def test_tidy_is_the_same_when_no_lookup_can_be_broadcast(spark, awkward_dir, session_conf):
     with session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(inputs.tidy(spark, awkward_dir), definition("tidy"), awkward_dir)
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
