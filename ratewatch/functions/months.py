@@ -10,6 +10,7 @@ from ratewatch.functions.columns import ColumnOrName, as_column
 _YEAR_FROM_1900 = r"(?:19|[2-9][0-9])[0-9]{2}"
 _DASHED = rf"\A{_YEAR_FROM_1900}-(?:0?[1-9]|1[0-2])(?:-[0-9]{{1,2}})?\z"
 _COMPACT = rf"\A{_YEAR_FROM_1900}(?:0[1-9]|1[0-2])\z"
+_MONTH_ENDINGS = [f"-{month:02d}" for month in range(1, 13)]
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -24,7 +25,10 @@ def parse_date(text: ColumnOrName) -> Column:
 
 def calendar_month(text: ColumnOrName) -> Column:
     """The first day of the month that a text names, or null if it names none."""
-    return F.trunc(parse_date(text), "month")
+    text = as_column(text).cast("string")
+    # Nearly every value is spelled 20YY-MM, which a cast alone reads strictly enough, and faster.
+    is_usual = text.startswith("20") & F.substr(text, F.lit(5)).isin(_MONTH_ENDINGS)
+    return F.when(is_usual, text.try_cast("date")).otherwise(F.trunc(parse_date(text), "month"))
 
 
 def month_of(moment: ColumnOrName) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import string
 from functools import cache
 
 from pyspark.sql import Column
@@ -39,7 +40,10 @@ def parse_number(text: ColumnOrName) -> Column:
     """The finite number that a text spells, or null for bad text such as "1,040" or "<5"."""
     text = as_column(text).cast("string")
     number = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_PATTERN) & is_finite(number), number)
+    is_number = text.rlike(NUMBER_PATTERN) & is_finite(number)
+    # Nearly every value is a few digits, which are much cheaper to read without the pattern.
+    is_usual = F.octet_length(text).between(1, 9) & (F.ltrim(text, F.lit(string.digits)) == "")
+    return F.when(is_usual, text.try_cast("int")).when(is_number, number)
 
 
 def parse_whole_number(text: ColumnOrName) -> Column:

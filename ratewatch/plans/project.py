@@ -138,16 +138,12 @@ class Project:
         entries = read_manifest(self.spark, self.path("manifest"))
         delivery = Delivery(self.spark, entries, self.path("raw"), self.settings.column_map)
         amounts = {name: parse_number(name) for name in ("quantity", "cost")}
-        prescribing = delivery.prescribing(DETAIL_COLUMNS).drop(*ORIGIN_COLUMNS)
-        tables = {
-            "prescribing": prescribing.withColumns(amounts), "list_sizes": delivery.list_sizes()
-        }
-        return {
-            name: outputs.write_parquet(
-                rows.withColumn("received_at", F.localtimestamp()), table_path(data_dir, name)
-            )
-            for name, rows in tables.items()
-        }
+        drugs = delivery.prescribing(DETAIL_COLUMNS).drop(*ORIGIN_COLUMNS).withColumns(amounts)
+        counts = {}
+        for name, rows in (("prescribing", drugs), ("list_sizes", delivery.list_sizes())):
+            stamped = rows.withColumn("received_at", F.localtimestamp())
+            counts[name] = outputs.write_parquet(stamped, table_path(data_dir, name))
+        return counts
 
     def store_tidy(self, tidy: DataFrame) -> RowCounts:
         return {"tidy": outputs.write_tidy(tidy, self.path("tidy"))}

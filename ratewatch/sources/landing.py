@@ -43,7 +43,7 @@ class Publisher:
     part_bytes: int = PART_BYTES
 
     def file_names(self) -> list[str]:
-        """The names on offer, in order of arrival. Names that are unsafe as paths are not."""
+        """The names on offer, in order of arrival, without any that are unsafe as paths."""
         rows = sorted(self.raw_files.select("landed_at", "file_name").collect())
         return [row.file_name for row in rows if row.file_name and is_plain_name(row.file_name)]
 

@@ -65,12 +65,10 @@ class StreamingJob(ABC):
         """Look for new data at an interval such as "5 minutes", or else take what is there."""
         writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(self._handle)
         writer = writer.option("checkpointLocation", f"{self.output_dir}/checkpoint")
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(
-            availableNow=True
-        )
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         # State grows with the practices, so it lives on disk unless the session says otherwise.
         with _setting(self.spark, _STATE_PROVIDER, self.spark.conf.get(_STATE_PROVIDER, _ROCKSDB)):
-            return writer.start()
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that arrived since the last run, stop, and return the result."""

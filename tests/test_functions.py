@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import io
 import math
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -44,6 +45,20 @@ def test_long_digit_strings_are_read_whole(spark):
     assert evaluate(spark, values.parse_number, texts) == [7, None, 12345678901234567890.0]
 
 
+def test_all_short_texts_are_read_as_python_reads_numbers(spark):
+    def number(text):
+        try:
+            return float(text)
+        except ValueError:
+            return None
+
+    texts = [
+        "".join(chosen) for length in range(5) for chosen in product("07+-. eEd,", repeat=length)
+    ]
+    texts += ["9" * length for length in range(8, 12)]
+    assert evaluate(spark, values.parse_number, texts) == [number(text) for text in texts]
+
+
 def test_whole_numbers(spark):
     texts = ["3", "3.0", "3.5", "1e12", "three"]
     assert evaluate(spark, values.parse_whole_number, texts) == [3, 3, None, None, None]
@@ -66,6 +81,14 @@ def test_invalid_months(spark, function):
     assert set(evaluate(spark, function, texts)) == {None}
 
 
+def test_texts_that_only_look_like_the_usual_spelling_are_no_months(spark):
+    years = ["20" + "".join(pair) for pair in product("05-+ T\t.２", repeat=2)]
+    expected = [
+        dt.date(int(year), 3, 1) if year.isascii() and year.isdigit() else None for year in years
+    ]
+    assert evaluate(spark, months.calendar_month, [f"{year}-03" for year in years]) == expected
+
+
 def test_month_index_counts_across_years(spark):
     texts = ["2023-12-31", "2024-01-01", "2025-01-31"]
     first, *later = evaluate(spark, lambda text: months.month_index(F.to_date(text)), texts)
