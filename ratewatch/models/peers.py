@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewatch.functions.values import or_zero
 from ratewatch.models.neighbours import nearest_neighbours
+from ratewatch.operators.grouping import broadcast_if_small
 from ratewatch.workspace import materialize
 
 BAND = ("age_band", "sex")
@@ -15,7 +16,8 @@ BAND = ("age_band", "sex")
 def patient_profiles(population: DataFrame, weights: DataFrame) -> DataFrame:
     """Each practice's ``profile``: the share of its patients in each band that has a weight."""
     bands = sorted(set(weights.select(*BAND).collect()))
-    patients = population.where(F.col("patients") > 0).join(weights, list(BAND), "left_semi")
+    weighted = population.join(broadcast_if_small(weights), list(BAND), "left_semi")
+    patients = weighted.where(F.col("patients") > 0)
     in_band = [(F.col("age_band") == age_band) & (F.col("sex") == sex) for age_band, sex in bands]
     shares = [
         or_zero(F.sum(F.when(is_in, F.col("patients")))) / F.sum("patients") for is_in in in_band

@@ -9,6 +9,7 @@ from ratewatch.functions.months import calendar_month
 from ratewatch.functions.rates import rate_per_1000, ratio
 from ratewatch.functions.values import is_finite
 from ratewatch.operators.funnel import funnel
+from ratewatch.operators.grouping import broadcast_if_small
 from ratewatch.operators.ordering import tile_of_position, with_position
 from ratewatch.operators.reviews import side_by_side
 from ratewatch.operators.tidy import PRACTICE_MONTH
@@ -43,7 +44,7 @@ def with_weighted_rate(months: DataFrame, population: DataFrame, weights: DataFr
     Each patient counts with the weight of their age band and sex; those without one do not count.
     """
     units = (
-        population.join(weights, ["age_band", "sex"])
+        population.join(broadcast_if_small(weights), ["age_band", "sex"])
         .groupBy("practice_code", calendar_month("month").alias("month"))
         .agg(F.sum(F.col("patients") * F.col("weight")).alias("weighted_units"))
     )

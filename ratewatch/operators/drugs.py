@@ -11,7 +11,7 @@ from ratewatch.functions import drug_codes as codes
 from ratewatch.functions.months import calendar_month, parse_date
 from ratewatch.functions.rates import HIGH, ratio
 from ratewatch.functions.values import is_finite, is_present, number_or_zero, or_zero, parse_number
-from ratewatch.operators.grouping import with_group_values
+from ratewatch.operators.grouping import broadcast_if_small, with_group_values
 from ratewatch.operators.ordering import with_count_below
 from ratewatch.operators.totals import dated_items, drop_null_items, rated
 
@@ -32,7 +32,7 @@ def measure_rows(
     rows = prescribing.where(is_measured)
     if drug_codes is None:
         return rows
-    drugs = drug_codes.where(F.col("route") == route)
+    drugs = broadcast_if_small(drug_codes).where(F.col("route") == route)
     return rows.join(drugs, "bnf_code").select(*prescribing.columns, "chemical")
 
 
@@ -66,7 +66,7 @@ def hierarchy_rollup(prescribing: DataFrame) -> DataFrame:
 
 def broad_spectrum_share(measured: DataFrame, drug_codes: DataFrame) -> DataFrame:
     """Each practice's yearly share of broad-spectrum items, and how many practices lie below it."""
-    broad = drug_codes.where("broad_spectrum").select("bnf_code", "broad_spectrum")
+    broad = broadcast_if_small(drug_codes.select("bnf_code", "broad_spectrum"))
     rows = measured.where(is_present("practice_code")).join(broad, "bnf_code", "left")
     rows = rows.withColumns({"year": F.year(parse_date("month")), "items": parse_number("items")})
     items = F.when(F.col("year").isNotNull() & (F.col("items") > 0), F.col("items"))

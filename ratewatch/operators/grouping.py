@@ -12,11 +12,24 @@ from ratewatch.functions.months import month_index
 # Valid months lie between 1900 and 9999, so one row per value of these is safe to broadcast.
 CALENDAR_COLUMNS = (("month", "date"), ("load_month", "date"), ("year", "int"))
 
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, from its files. If it has none, the figure is huge."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
 
 def is_broadcastable(table: DataFrame) -> bool:
-    """Whether Spark's size estimate lets it broadcast the table in a join. No data is read."""
-    n_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return n_bytes <= table._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the session would broadcast the table of its own accord."""
+    settings = table._jdf.sparkSession().sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_small(code_list: DataFrame) -> DataFrame:
+    """Hint at broadcasting a table that should not grow; if it has, it is joined by shuffle."""
+    is_small = estimated_bytes(code_list) <= SMALL_TABLE_BYTES
+    return F.broadcast(code_list) if is_small else code_list
 
 
 def join_null_safe(

@@ -126,21 +126,12 @@ def dated_counts(measured: DataFrame, list_sizes: DataFrame, *carried: Column |
 
 def dated_items(measured: DataFrame, *carried: Column | str) -> DataFrame:
     """The countable rows with a calendar ``month``, and numeric ``items`` if that is valid."""
-    dated = countable_rows(measured).withColumn("month", calendar_month("month"))
-    # Blanking the items is cheaper than a filter, which would parse every month a second time.
-    items = F.when(F.col("month").isNotNull(), number_or_zero("items"))
-    return dated.select(*PRACTICE_MONTH, items.alias("items"), *carried)
+    return _dated(drop_null_items(measured), "items", number_or_zero("items"), carried)
 
 
 def dated_sizes(list_sizes: DataFrame, *carried: Column | str) -> DataFrame:
-    """The list sizes that have a practice, a valid ``month`` and a numeric ``list_size``."""
-    typed = list_sizes.where(is_present("practice_code")).select(
-        "practice_code",
-        calendar_month("month").alias("month"),
-        parse_number("list_size").alias("list_size"),
-        *carried,
-    )
-    return typed.where(F.col("month").isNotNull() & F.col("list_size").isNotNull())
+    """The practices' rows with a calendar ``month``, and a numeric ``list_size`` if it is valid."""
+    return _dated(list_sizes, "list_size", parse_number("list_size"), carried)
 
 
 def practice_months(measured: DataFrame, list_sizes: DataFrame) -> DataFrame:
@@ -181,3 +172,12 @@ def monthly_totals(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         rate_per_1000(F.sum("items"), F.sum("list_size")).alias("rate_per_1000"),
         F.avg("rate_per_1000").alias("mean_practice_rate"),
     )
+
+
+def _dated(
+    rows: DataFrame, name: str, number: Column, carried: Sequence[Column | str]
+) -> DataFrame:
+    dated = rows.where(is_present("practice_code")).withColumn("month", calendar_month("month"))
+    # Blanking the number is cheaper than a filter, which would parse every month a second time.
+    number = F.when(F.col("month").isNotNull(), number)
+    return dated.select(*PRACTICE_MONTH, number.alias(name), *carried)

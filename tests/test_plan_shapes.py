@@ -111,3 +111,16 @@ def test_a_hot_practice_is_split_in_every_join_of_drug_rows(spark, session_conf)
 def test_tidy_is_the_same_when_no_lookup_can_be_broadcast(spark, awkward_dir, session_conf):
     with session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(inputs.tidy(spark, awkward_dir), definition("tidy"), awkward_dir)
+
+
+def test_the_drug_list_is_broadcast_only_while_it_is_small(
+    spark, awkward_dir, session_conf, monkeypatch
+):
+    def is_broadcast():
+        plan = executed_steps(drugs.oral_measure_rows(spark, awkward_dir))
+        return any("Broadcast" in step for step in plan)
+
+    with session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert is_broadcast()
+        monkeypatch.setattr("ratewatch.operators.grouping.SMALL_TABLE_BYTES", 100)
+        assert not is_broadcast()
