@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from ratewatch.functions.values import or_zero
 from ratewatch.models.neighbours import nearest_neighbours
 from ratewatch.operators.grouping import broadcast_if_small
+from ratewatch.sources.tables import control_rows
 from ratewatch.workspace import materialize
 
 BAND = ("age_band", "sex")
+MAX_BANDS = 500
 
 
 def patient_profiles(population: DataFrame, weights: DataFrame) -> DataFrame:
     """Each practice's ``profile``: the share of its patients in each band that has a weight."""
-    bands = sorted(set(weights.select(*BAND).collect()))
+    bands = sorted(set(control_rows(weights.select(*BAND), "The table of weights", MAX_BANDS)))
     weighted = population.join(broadcast_if_small(weights), list(BAND), "left_semi")
     patients = weighted.where(F.col("patients") > 0)
     in_band = [(F.col("age_band") == age_band) & (F.col("sex") == sex) for age_band, sex in bands]

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewatch.sources.filesystem import FileSystem, is_plain_name
-from ratewatch.sources.manifest import Entry
-from ratewatch.sources.tables import literal_table
+from ratewatch.sources.manifest import MAX_ENTRIES, Entry
+from ratewatch.sources.tables import control_rows, literal_table
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,8 @@ class Publisher:
 
     def file_names(self) -> list[str]:
         """The names on offer, in order of arrival, without any that are unsafe as paths."""
-        rows = sorted(self.raw_files.select("landed_at", "file_name").collect())
+        offer = self.raw_files.select("landed_at", "file_name")
+        rows = sorted(control_rows(offer, "The list of published files", MAX_ENTRIES))
         return [row.file_name for row in rows if row.file_name and is_plain_name(row.file_name)]
 
     def land(self, raw_dir: str, wanted: Collection[str] | None = None) -> dict[str, FileSize]:

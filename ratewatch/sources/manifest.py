@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratewatch.functions.values import marker_to_null
 from ratewatch.sources.filesystem import FileSystem, MissingInputError
-from ratewatch.sources.tables import SCHEMAS, literal_table
+from ratewatch.sources.tables import SCHEMAS, control_rows, literal_table
 
 PRESCRIBING, LIST_SIZE = "prescribing", "list_size"
 
@@ -43,21 +43,14 @@ def manifest_entries(manifest: DataFrame) -> list[Entry]:
     """The entries of a manifest table. An entry whose month starts with '#' is a comment."""
     listed = manifest.where(F.col("month").isNull() | ~F.col("month").startswith("#"))
     columns = "entry_no", marker_to_null("month"), "url", "file_name", "type"
-    entries = [Entry(*row) for row in _collect_bounded(listed.select(*columns))]
-    return sorted(entries, key=lambda entry: entry.entry_no)
+    rows = control_rows(listed.select(*columns), "A manifest", MAX_ENTRIES)
+    return sorted((Entry(*row) for row in rows), key=lambda entry: entry.entry_no)
 
 
 def _read_csv_manifest(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).where(F.col("value").rlike(r"\A[^#]"))
-    records = list(csv.reader(row.value for row in _collect_bounded(lines)))
+    records = list(csv.reader(row.value for row in control_rows(lines, "A manifest", MAX_ENTRIES)))
     names = records.pop(0) if records and "file_name" in records[0] else CSV_COLUMNS
     fields = [dict(zip(names, record)) for record in records]
     rows = [(entry_no, *map(field.get, CSV_COLUMNS)) for entry_no, field in enumerate(fields, 1)]
     return literal_table(spark, rows, SCHEMAS["manifest"])
-
-
-def _collect_bounded(manifest: DataFrame) -> list:
-    rows = manifest.take(MAX_ENTRIES + 1)
-    if len(rows) > MAX_ENTRIES:
-        raise ValueError(f"A manifest may have at most {MAX_ENTRIES:,} entries; split this one.")
-    return rows

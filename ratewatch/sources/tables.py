@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,3 +61,11 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def control_rows(table: DataFrame, what: str, max_rows: int) -> list[Row]:
+    """All rows of a table that steers a job. One that is too long is refused, never cut short."""
+    rows = table.take(max_rows + 1)
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} may have at most {max_rows:,} rows.")
+    return rows
