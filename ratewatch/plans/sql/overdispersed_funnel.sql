@@ -5,7 +5,8 @@ WITH scored AS (
   FROM practice_metrics_by_month
   WHERE rate_per_1000 IS NOT NULL AND mean_rate > 0
 ), clamped AS (
-  SELECT *, least(greatest(z, quantile_cont(z, 0.1) OVER ()), quantile_cont(z, 0.9) OVER ()) AS tamed
+  SELECT *,
+         least(greatest(z, quantile_cont(z, 0.1) OVER ()), quantile_cont(z, 0.9) OVER ()) AS tamed
   FROM scored
 )
 SELECT practice_code, rate_per_1000, z, avg(tamed * tamed) OVER () AS phi,

@@ -1,7 +1,8 @@
 -- uses: monthly_funnel
 WITH marked AS (
-  SELECT *, lag((month + INTERVAL 1 MONTH, outlier)) OVER (PARTITION BY practice_code ORDER BY month)
-              IS DISTINCT FROM (month::TIMESTAMP, outlier) AS starts_run
+  SELECT *,
+         lag((month + INTERVAL 1 MONTH, outlier)) OVER (PARTITION BY practice_code ORDER BY month)
+           IS DISTINCT FROM (month::TIMESTAMP, outlier) AS starts_run
   FROM monthly_funnel
 )
 SELECT practice_code, min(month) AS first_month, max(month) AS last_month,

@@ -10,8 +10,9 @@ WITH points AS (
          CASE WHEN count(*) FILTER (step > 1e-9) OVER next_five = 5 THEN 'up'
               WHEN count(*) FILTER (step < -1e-9) OVER next_five = 5 THEN 'down' END AS slope
   FROM points
-  WINDOW nine AS (PARTITION BY practice_code ORDER BY month ROWS BETWEEN CURRENT ROW AND 8 FOLLOWING),
-    next_five AS (PARTITION BY practice_code ORDER BY month ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING)
+  WINDOW series AS (PARTITION BY practice_code ORDER BY month),
+         nine AS (series ROWS BETWEEN CURRENT ROW AND 8 FOLLOWING),
+         next_five AS (series ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING)
 )
 SELECT practice_code, month, rate_per_1000, centre,
        coalesce(max(side) FILTER (point_no - first_no BETWEEN 0 AND 8), '') AS shift,

@@ -101,7 +101,7 @@ def _history(
     copy = f"{job.output_dir}/history/{name}"
     if is_complete(job.spark, copy):
         folder = copy
-    elif len(table.inputFiles()) < N_BATCHES:
+    elif len(table.inputFiles()) < 2 * N_BATCHES:
         rows_per_file = _share_of(table.count(), _N_FILES_OF_COPY)
         write_parquet(table.select(*columns), copy, maxRecordsPerFile=rows_per_file)
         folder = copy
