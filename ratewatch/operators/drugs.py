@@ -13,7 +13,15 @@ from ratewatch.functions.rates import HIGH, ratio
 from ratewatch.functions.values import is_finite, is_present, number_or_zero, or_zero, parse_number
 from ratewatch.operators.grouping import broadcast_if_small, with_group_values
 from ratewatch.operators.ordering import with_count_below
-from ratewatch.operators.totals import dated_items, drop_null_items, rated
+from ratewatch.operators.tidy import PRACTICE_MONTH
+from ratewatch.operators.totals import (
+    combine_dated_counts,
+    dated_items,
+    dated_sizes,
+    drop_null_items,
+    rated,
+)
+from ratewatch.workspace import materialize
 
 
 def measure_rows(
@@ -82,7 +90,18 @@ def broad_spectrum_share(measured: DataFrame, drug_codes: DataFrame) -> DataFram
     return compared.select(*shares.columns, *national, "n_lower")
 
 
-def excess_by_class(measured: DataFrame, metrics: DataFrame, n_classes: int = 3) -> DataFrame:
+def months_and_classes(measured: DataFrame, list_sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The practice-months and each practice's ``items`` per ``drug_class``, from a single scan."""
+    rows = dated_items(measured, codes.code_at("bnf_code", "class").alias("drug_class"))
+    groupings = [PRACTICE_MONTH, ("practice_code", "drug_class")]
+    sums = rows.groupingSets(groupings, *PRACTICE_MONTH, "drug_class")
+    sums = materialize(sums.agg(F.sum("items").alias("items")).dropna(subset="items"))
+    is_class = F.col("drug_class").isNotNull()
+    counts = sums.where(~is_class).unionByName(dated_sizes(list_sizes), allowMissingColumns=True)
+    return combine_dated_counts(counts), sums.where(is_class).drop("month")
+
+
+def excess_by_class(classes: DataFrame, metrics: DataFrame, n_classes: int = 3) -> DataFrame:
     """The drug classes that add most to the excess of each high outlier in ``metrics``.
 
     A practice is expected to use the same share of each class's items as it has of all patients.
@@ -91,13 +110,7 @@ def excess_by_class(measured: DataFrame, metrics: DataFrame, n_classes: int = 3)
     practices = with_group_values(rated(metrics), [], all_patients).select(
         "practice_code", "outlier", ratio("total_list_size", "all_patients").alias("share")
     )
-    by_class = (
-        dated_items(measured, codes.code_at("bnf_code", "class").alias("drug_class"))
-        .groupBy("practice_code", "drug_class")
-        .agg(F.sum("items").alias("items"))
-        .where(F.col("items").isNotNull())
-        .join(practices, "practice_code")
-    )
+    by_class = classes.join(practices, "practice_code")
     by_class = with_group_values(by_class, ["drug_class"], {"class_items": F.sum("items")})
     expected = F.col("class_items") * F.col("share")
     excess = by_class.where(F.col("outlier") == HIGH).withColumns(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewatch.operators import drugs
 from ratewatch.operators.funnel import funnel
 from ratewatch.operators.tidy import markers_to_null
+from ratewatch.operators.totals import pooled
 from ratewatch.plans import inputs
 from ratewatch.sources.tables import read_table, read_tables
 from ratewatch.workspace import materialize
@@ -32,8 +33,9 @@ def broad_spectrum_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_drug_drivers(spark: SparkSession, data_dir: str, n_classes: int = 3) -> DataFrame:
     """Target stewardship: the drug classes that add most to each high outlier's excess."""
-    metrics = funnel(materialize(inputs.totals_per_month(spark, data_dir)))
-    return drugs.excess_by_class(inputs.antibacterials(spark, data_dir), metrics, n_classes)
+    list_sizes = read_table(spark, data_dir, "list_sizes")
+    months, classes = drugs.months_and_classes(inputs.antibacterials(spark, data_dir), list_sizes)
+    return drugs.excess_by_class(classes, funnel(materialize(pooled(months))), n_classes)
 
 
 def approx_drug_reach(spark: SparkSession, data_dir: str) -> DataFrame:
