@@ -1,9 +1,16 @@
-"""What a practice's patients would lead one to expect: a Poisson regression on case mix."""
+"""What a practice's patients would lead one to expect: a Poisson regression on case mix.
+
+MLlib's Poisson regression takes every Newton step in full. One remote practice with a huge rate
+makes it diverge, at times without an error, so the steps are damped here instead. Each is one
+aggregation over the practices.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewatch.functions.rates import ratio
@@ -12,6 +19,9 @@ from ratewatch.models.features import Standardiser, age_mix, linear_predictor
 
 FEATURES = ("imd_score", "young", "old")
 
+_MAX_PASSES = 500
+_LONGEST_STEP = 5.0
+
 
 def case_mix(
     totals: DataFrame, practices: DataFrame, lsoa_scores: DataFrame, population: DataFrame
@@ -29,16 +39,10 @@ def case_mix(
 def fit(cases: DataFrame) -> dict[str, float]:
     """Maximum-likelihood coefficients of the log rate per patient. Pass stored rows."""
     scale = Standardiser.fit(cases, FEATURES)
-    if scale.means:
-        regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="total_items", offsetCol="offset", tol=1e-8, maxIter=100
-        )
-        inputs = {"features": scale.vector(), "offset": F.log("total_list_size")}
-        model = regression.fit(cases.withColumns(inputs))
-        fitted = scale.unscale(model.intercept, model.coefficients)
-    else:
-        pooled_rate = ratio(F.sum("total_items"), F.sum("total_list_size"))
-        fitted = {"intercept": cases.agg(F.log(pooled_rate)).first()[0] or 0.0}
+    fitted = {}
+    if scale.n_rows:
+        intercept, *slopes = _maximise_likelihood(cases, [F.lit(1.0), *scale.columns()]).tolist()
+        fitted = scale.unscale(intercept, slopes)
     return {term: fitted.get(term, 0.0) for term in ("intercept", *FEATURES)}
 
 
@@ -47,3 +51,32 @@ def compare(cases: DataFrame, coefficients: dict[str, float]) -> DataFrame:
     expected = F.col("total_list_size") * F.exp(linear_predictor(coefficients))
     compared = cases.select("practice_code", "total_items", expected.alias("expected_items"))
     return compared.withColumn("ratio", ratio("total_items", "expected_items"))
+
+
+def _maximise_likelihood(cases: DataFrame, columns: Sequence[Column]) -> np.ndarray:
+    """Newton's method from the pooled rate. A step that lowers the likelihood is halved."""
+    items, size = F.col("total_items"), F.col("total_list_size")
+    all_items, all_patients = cases.agg(F.sum(items), F.sum(size)).first()
+    accepted, step = np.zeros(len(columns)), np.zeros(len(columns))
+    accepted[0], best = np.log(all_items / all_patients), -np.inf
+
+    log_rate, expected = F.col("log_rate"), F.col("expected")
+    sums = (
+        F.sum(items * log_rate - expected),
+        F.array(*(F.sum((items - expected) * column) for column in columns)),
+        F.array(*(F.array(*(F.sum(expected * a * b) for a in columns)) for b in columns)),
+    )
+    for _ in range(_MAX_PASSES):
+        trial = accepted + step
+        linear = sum(column * slope for column, slope in zip(columns, trial.tolist()))
+        fitted = cases.withColumns({"log_rate": linear, "expected": size * F.exp(linear)})
+        likelihood, gradient, information = fitted.agg(*sums).first()
+        if not likelihood >= best - 1e-12 * abs(best):
+            step /= 2
+            continue
+        accepted, best = trial, likelihood
+        step = np.linalg.lstsq(information, gradient, rcond=None)[0]
+        if step @ gradient < 1e-16 * all_items:
+            return accepted + step
+        step /= max(1.0, np.abs(step).max() / _LONGEST_STEP)
+    raise ArithmeticError(f"The coefficients did not settle in {_MAX_PASSES} passes")

@@ -7,6 +7,7 @@ first and the flag of the second, and is then applied to the latest past year.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,7 +79,8 @@ def _fit_risk(examples: DataFrame) -> Column:
     if not scale.means or n_high in (0, scale.n_rows):
         return F.lit((n_high + 1) / (scale.n_rows + 2))
     regression = LogisticRegression(regParam=_PRIOR_PRECISION / scale.n_rows, tol=1e-9)
-    model = regression.fit(examples.withColumn("features", scale.vector()))
+    features = array_to_vector(F.array(*scale.columns()))
+    model = regression.fit(examples.withColumn("features", features))
     return 1 / (1 + F.exp(-linear_predictor(scale.unscale(model.intercept, model.coefficients))))
 
 

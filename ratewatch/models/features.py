@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,12 +92,11 @@ class Standardiser:
             spreads[name] = float(np.sqrt(products[no, no] / n_rows - means[name] ** 2))
         return cls(int(n_rows), means, spreads)
 
-    def vector(self) -> Column:
-        scaled = [(F.col(name) - mean) / self.spreads[name] for name, mean in self.means.items()]
-        return array_to_vector(F.array(*scaled))
+    def columns(self) -> list[Column]:
+        return [(F.col(name) - mean) / self.spreads[name] for name, mean in self.means.items()]
 
     def unscale(self, intercept: float, slopes: Sequence[float]) -> dict[str, float]:
-        """Coefficients fitted on :meth:`vector`, by name and in the features' own units."""
+        """Coefficients fitted on :meth:`columns`, by name and in the features' own units."""
         own = {name: float(slope) / self.spreads[name] for name, slope in zip(self.means, slopes)}
         return {"intercept": intercept - sum(own[name] * self.means[name] for name in own), **own}
 

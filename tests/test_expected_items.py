@@ -67,6 +67,22 @@ def test_case_mix_with_one_practice_that_has_a_third_of_all_items(spark):
     assert expected @ design == pytest.approx(items @ design, rel=1e-9)
 
 
+@pytest.mark.parametrize(
+    "n_practices, remote_size", [(6, 1.0), (50, 100.0), (3000, 1.0), (3000, 1e4)]
+)
+def test_case_mix_settles_despite_a_rate_far_above_all_others(spark, n_practices, remote_size):
+    random = np.random.default_rng(n_practices)
+    features = random.random((n_practices, 3)) * [60, 0.1, 0.2]
+    sizes = 10 ** random.uniform(2, 6, n_practices)
+    items = np.ceil(0.04 * sizes * random.lognormal(0, 1, n_practices))
+    items[0], sizes[0] = items.sum() / 2, remote_size
+    rows = [(f"P{no:04d}", items[no], sizes[no], *features[no]) for no in range(n_practices)]
+    coefficients = case_mix.fit(literal_table(spark, rows, CASE_SCHEMA))
+    design = np.column_stack([np.ones(n_practices), features])
+    expected = sizes * np.exp(design @ list(coefficients.values()))
+    assert expected @ design == pytest.approx(items @ design, rel=1e-9)
+
+
 def test_case_mix_of_delivered_data(spark, any_dir, tmp_path):
     cases = query(
         f"""SELECT practice_code, total_items, total_list_size, 1 AS intercept, imd_score,
