@@ -8,6 +8,7 @@ practices share few months, where plain scaling crawls.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable
 
 import numpy as np
@@ -19,6 +20,7 @@ from ratewatch.functions.rates import ratio
 from ratewatch.workspace import materialize
 
 _MIXED_PASSES = 40
+_LONGEST_LEAP = 2.0
 
 
 def practice_month_effects(
@@ -78,18 +80,24 @@ def _fixed_point(
     tolerance: float,
     max_passes: int,
 ) -> np.ndarray:
-    """Iterate until the correction vanishes. A mix that lowers the likelihood is discarded."""
-    corrections, corrected, best = [], [], -np.inf
+    """Correct the guess until the correction vanishes, and leap ahead by mixing past passes.
+
+    A leap may overshoot or point the wrong way. One that lowers the likelihood is shortened and
+    reversed; in the end that leaves the plain correction, which never lowers it.
+    """
+    corrections, guesses = deque(maxlen=_MIXED_PASSES), deque(maxlen=_MIXED_PASSES)
+    leap, best = np.zeros_like(guess), -np.inf
     for _ in range(max_passes):
-        correction, likelihood = step(guess)
-        if len(corrections) > 1 and not likelihood >= best - 1e-12 * abs(best):
-            corrections, corrected = corrections[-1:], corrected[-1:]
-            guess = corrected[-1]
+        correction, likelihood = step(guess + leap)
+        if not likelihood >= best - 1e-12 * abs(best) and np.abs(leap).max() > tolerance:
+            leap /= -4
             continue
+        guess, best = guess + leap + correction, likelihood
         if np.abs(correction).max(initial=0) < tolerance:
-            return guess + correction
-        corrections = [*corrections, correction][-_MIXED_PASSES:]
-        corrected = [*corrected, guess + correction][-_MIXED_PASSES:]
+            return guess
+        corrections.append(correction)
+        guesses.append(guess)
         mix = np.linalg.lstsq(np.diff(corrections, axis=0).T, correction, rcond=None)[0]
-        guess, best = corrected[-1] - mix @ np.diff(corrected, axis=0), likelihood
+        leap = -mix @ np.diff(guesses, axis=0)
+        leap /= max(1.0, np.abs(leap).max() / _LONGEST_LEAP)
     raise ArithmeticError(f"The month factors did not settle in {max_passes} passes")

@@ -1,6 +1,7 @@
 """The two models of expected items meet the equations that define their fits."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -130,3 +131,21 @@ def test_two_way_fit_of_practices_that_share_few_months(spark):
         for step in range(2)
     ]
     assert_is_the_two_way_fit(months_table(spark, cells), max_passes=100)
+
+
+def test_the_month_factors_settle_on_sparse_tables_with_one_huge_practice():
+    def scale(items, sizes, log_factors):
+        expected = sizes * np.exp(log_factors)
+        expected *= items.sum(axis=1, keepdims=True) / expected.sum(axis=1, keepdims=True)
+        likelihood = items[items > 0] @ np.log(expected[items > 0])
+        return np.log(items.sum(axis=0) / expected.sum(axis=0)), likelihood
+
+    random = np.random.default_rng(0)
+    for _ in range(300):
+        is_filled = random.random((random.integers(10, 80), random.integers(3, 13))) < 0.15
+        is_filled = is_filled[is_filled.any(axis=1)][:, is_filled.any(axis=0)]
+        items, sizes = 10 ** random.uniform(0, 4, (2, *is_filled.shape)) * is_filled
+        items[:1] *= 1e7
+        step = partial(scale, items, sizes)
+        log_factors = two_way._fixed_point(step, np.zeros(items.shape[1]), 1e-11, 1000)
+        assert step(log_factors)[0] == pytest.approx(0, abs=1e-10)
