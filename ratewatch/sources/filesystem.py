@@ -89,11 +89,14 @@ class FileSystem:
             return next(filter(None, (line.removeprefix(_BYTE_ORDER_MARK) for line in lines)), "")
 
     def write_line(self, path: str, line: str) -> None:
-        """Write a one-line file under a hidden name first, so it is never seen half-written."""
+        self.write_bytes(path, line.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file under a hidden name first, so it is never seen half-written."""
         draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
         system, target = self._locate(draft)
         with closing(system.create(target)) as stream:
-            stream.write(line.encode())
+            stream.write(content)
         self.move(draft, path)
 
     def move(self, source: str, destination: str) -> None:
