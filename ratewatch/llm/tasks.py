@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
-from importlib.resources import files
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewatch.executors import ship_package
 from ratewatch.llm.arrays import slices_of_total
 from ratewatch.llm.frames import or_empty
-from ratewatch.sources.filesystem import FileSystem
-from ratewatch.workspace import output_folder
 
 BLOCK_BYTES = 4 * 1024 * 1024
 
@@ -37,7 +32,7 @@ def text_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this package on the executors."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -45,30 +40,10 @@ def map_texts(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str, name: str
 ) -> Column:
     """A column made by a function that takes a block of texts and returns one value for each."""
-    _ship_package(spark)
+    ship_package(spark)
 
     def apply(texts):
         blocks = text_blocks([pa.record_batch({"text": texts})])
         return pa.concat_arrays([function(block["text"]) for block in blocks])
 
     return F.arrow_udf(apply, result_type)(text_bytes(name))
-
-
-@lru_cache(maxsize=1)
-def _ship_package(spark: SparkSession) -> None:
-    """Make the package importable in tasks, even if the executors do not have it installed."""
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as package:
-        for name, source in _python_files(files("ratewatch"), "ratewatch"):
-            package.writestr(name, source)
-    path = f"{output_folder(spark)}.zip"
-    FileSystem(spark).write_bytes(path, archive.getvalue())
-    spark.sparkContext.addPyFile(path)
-
-
-def _python_files(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for child in folder.iterdir():
-        if child.is_dir():
-            yield from _python_files(child, f"{prefix}/{child.name}")
-        elif child.name.endswith(".py"):
-            yield f"{prefix}/{child.name}", child.read_bytes()

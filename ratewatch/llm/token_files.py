@@ -8,7 +8,6 @@ a document. The folder may be on any file system that PyArrow can reach.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -16,11 +15,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewatch.executors import locate
 from ratewatch.llm.arrays import byte_strings, slices_of_total
 from ratewatch.llm.bit_packing import bits_for
 from ratewatch.llm.encoding import Encoder, shared_encoder
@@ -51,7 +50,7 @@ def write_token_files(
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def write(batches: Batches) -> Batches:
-        system, base = _locate(folder)
+        system, base = locate(folder)
         blocks = text_blocks(batches)
         for file_no, first in enumerate(blocks):
             encoder = shared_encoder(definition.value)
@@ -78,7 +77,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     """
 
     def read(batches: Batches) -> Batches:
-        system, base = _locate(folder)
+        system, base = locate(folder)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with system.open_input_file(f"{base}/{entry['file_name']}") as stream:
                 yield from _documents(ShardReader(stream), entry["start"], as_bytes)
@@ -112,11 +111,3 @@ def _documents(shard: ShardReader, ids_before: int, as_bytes: bool) -> Batches:
             [shard.doc_ids[some], ids_before + offsets[:-1], lengths[some], ids],
             names=["doc_id", "start", "n_tokens", "ids"],
         )
-
-
-def _locate(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """PyArrow's file system and path for a folder that is spelled in Hadoop's way."""
-    path = re.sub(r"^file:(//)?", "", folder)
-    if not re.match(r"\w+:", path):
-        return pyarrow.fs.LocalFileSystem(), path
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
