@@ -61,6 +61,9 @@ _SUMS = ("log_probability", "n_predicted", "n_tokens")
 _UNIT = 2.0**-24
 _NO_ID = -(1 << 63)
 
+_DOCUMENTS_PER_SAMPLED = 32
+_QUESTIONS_PER_TASK = 1 << 24
+
 
 @dataclass(frozen=True)
 class LowerOrders:
@@ -173,30 +176,34 @@ def _vocabulary(word_counts: DataFrame, min_count: int, max_size: int) -> pa.Arr
 
 
 def _trigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
-    """Text number and ids ``u v w`` for one start mark, every token and the end mark of each text."""
+    """Each text's offset, and the ids ``u v w`` at a start mark, every token and an end mark."""
     words = split_words(texts, ALPHANUMERIC_AND_PUNCTUATION)
     places = pc.index_in(vocabulary, words.distinct).fill_null(-1).to_numpy()
-    ids = np.full(len(words.distinct), UNKNOWN)
+    ids = np.full(len(words.distinct), UNKNOWN, np.uint32)
     ids[places[places >= 0]] = FIRST_WORD + np.flatnonzero(places >= 0)
 
+    marks = np.tile([START, END], len(texts))
+    w = np.insert(ids.take(words.codes), np.repeat(words.offsets, 2)[1:-1], marks)
     offsets = offsets_of(words.counts + 2)
-    w = np.full(offsets[-1], END)
-    w[ranges(offsets[:-1] + 1, words.counts)] = ids[words.codes]
-    w[offsets[:-1]] = START
-    v = np.where(w == START, START, np.roll(w, 1))
-    u = np.where(v == START, START, np.roll(v, 1))
-    return owners_of(words.counts + 2), u, v, w
+    v = np.roll(w, 1)
+    v[offsets[:-1]] = START
+    u = np.roll(v, 1)
+    u[offsets[:-1]] = START
+    return offsets, u, v, w
 
 
-def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard of the first two words of each key."""
-    return (scrambled(keys >> FIELD_BITS) % np.uint64(n_shards)).astype(np.int64)
+def _shard_of(first: np.ndarray, second: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of each word pair, by multiplicative hashing."""
+    pair = first.astype(np.uint32) * np.uint32(0x85EBCA6B) ^ second.astype(np.uint32)
+    return (pair * np.uint32(0x9E3779B1) >> 1) // np.uint32(2**31 // n_shards + 1)
 
 
 def _parcels(kind: int, keys: np.ndarray, values: np.ndarray, n_shards: int) -> Batches:
+    """The records, packed for the shards of the first two words of their keys."""
+    first, second, _ = fields_of(keys)
     rows = [
         {"shard": shard, "kind": kind, "payload": pack_records(keys[own], values[own])}
-        for shard, own in split_by_shard(_shard_of(keys, n_shards), keys)
+        for shard, own in split_by_shard(_shard_of(first, second, n_shards), keys)
     ]
     return [pa.RecordBatch.from_pylist(rows)] if rows else []
 
@@ -297,24 +304,25 @@ def _unigram_probabilities(continuations: np.ndarray) -> np.ndarray:
 
 
 def _copies_per_shard(texts: DataFrame, model: KneserNeyModel) -> np.ndarray:
-    """Among how many tasks each shard's questions are divided, should a word pair be very common.
+    """Among how many tasks each shard's questions are divided, should they be very many.
 
-    One document in 32 shows the load. It only places the work and cannot change a score.
+    A sample of the documents shows the load. It only places the work and cannot change a score.
     """
     vocabulary, n_shards = model.vocabulary, model.n_shards
 
     def count(batches: Batches) -> Batches:
         for block in text_blocks(batches):
-            _, u, v, w = _trigrams(block["text"], vocabulary.value)
-            shards, counts = np.unique(_shard_of(key_of(v, w, u), n_shards), return_counts=True)
-            yield pa.record_batch({"shard": shards, "n": counts})
+            *_, v, w = _trigrams(block["text"], vocabulary.value)
+            shards, counts = np.unique(_shard_of(v, w, n_shards), return_counts=True)
+            yield pa.record_batch({"shard": shards.astype(np.int64), "n": counts})
 
-    sample = texts.where(F.xxhash64("doc_id") % 32 == 0)
+    sample = texts.where(F.xxhash64("doc_id") % _DOCUMENTS_PER_SAMPLED == 0)
     loads = map_batches(sample, count, "shard bigint, n bigint").groupBy("shard").sum("n").collect()
     n_copies = np.ones(n_shards, np.int64)
     usual_load = sum(load for _, load in loads) / n_shards
+    max_load = min(2 * usual_load, _QUESTIONS_PER_TASK / _DOCUMENTS_PER_SAMPLED)
     for shard, load in loads:
-        n_copies[shard] = math.ceil(load / (2 * usual_load))
+        n_copies[shard] = math.ceil(load / max_load)
     return n_copies
 
 
@@ -324,11 +332,11 @@ def _answers(texts: DataFrame, model: KneserNeyModel, n_copies: np.ndarray) -> D
 
     def ask(batches: Batches) -> Batches:
         for block in text_blocks(batches):
-            text, u, v, w = _trigrams(block["text"], vocabulary.value)
-            keys = key_of(v, w, u)
-            shard = _shard_of(keys, n_shards)
-            asked = np.flatnonzero(n_copies[shard])
-            keys, shard, doc_id = keys[asked], shard[asked], block["doc_id"].to_numpy()[text[asked]]
+            offsets, u, v, w = _trigrams(block["text"], vocabulary.value)
+            shard = _shard_of(v, w, n_shards)
+            asked = np.flatnonzero((n_copies > 0).take(shard))
+            keys, shard = key_of(v[asked], w[asked], u[asked]), shard[asked]
+            doc_id = np.repeat(block["doc_id"].to_numpy(), np.diff(asked.searchsorted(offsets)))
             copy = scrambled(doc_id).view(np.int64) % n_copies[shard]
             rows = [
                 (lane % n_shards, _QUESTIONS, pack_records(keys[own], doc_id[own]), lane // n_shards)

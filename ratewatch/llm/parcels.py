@@ -20,39 +20,47 @@ from ratewatch.llm.tasks import Batches, map_batches
 FIELD_BITS = 21
 FIELD_MASK = (1 << FIELD_BITS) - 1
 
-_SHAPE = struct.Struct("<QQ")
+# The number of records, the least value, and how many bytes each of the four columns needs.
+_HEADER = struct.Struct("<Qq4B")
 _MERGE_AT = 1 << 21
 
 
 def key_of(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
     """Three numbers of ``FIELD_BITS`` bits as one key, which sorts as they would."""
-    return (first << FIELD_BITS | second) << FIELD_BITS | third
+    return (np.int64(first) << FIELD_BITS | second) << FIELD_BITS | third
 
 
 def fields_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys >> 2 * FIELD_BITS, keys >> FIELD_BITS & FIELD_MASK, keys & FIELD_MASK
 
 
-def pack_records(keys: np.ndarray, *values: np.ndarray) -> bytes:
-    """Compress sorted keys and their integer values, as differences and one byte plane at a time."""
+def pack_records(keys: np.ndarray, values: np.ndarray) -> bytes:
+    """Compress sorted keys, as differences, and their values, one byte plane after another."""
     first, second, third = fields_of(keys)
     first_step = np.diff(first, prepend=0)
     second_step = np.where(first_step == 0, np.diff(second, prepend=0), second)
-    columns = np.array([first_step, second_step, third, *values], "<i8")
-    planes = columns.view(np.uint8).reshape(*columns.shape, 8).transpose(0, 2, 1)
-    return _SHAPE.pack(*columns.shape) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    least = int(values.min()) if len(values) else 0
+    planes, widths = [], []
+    for column in (first_step, second_step, third, values.astype("<i8") - least):
+        widths.append((int(column.view("<u8").max(initial=1)).bit_length() + 7) // 8)
+        planes += [column.view(np.uint8)[no::8] for no in range(widths[-1])]
+    compressed = pa.compress(np.concatenate(planes), "zstd", asbytes=True)
+    return _HEADER.pack(len(keys), least, *widths) + compressed
 
 
-def unpack_records(payload: bytes) -> list[np.ndarray]:
+def unpack_records(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The keys and the values that were given to :func:`pack_records`."""
-    n_columns, n_records = _SHAPE.unpack_from(payload)
-    planes = pa.decompress(payload[_SHAPE.size :], n_columns * n_records * 8, "zstd")
-    planes = np.frombuffer(planes, np.uint8).reshape(n_columns, 8, n_records)
-    first_step, second_step, third, *values = planes.transpose(0, 2, 1).copy().view("<i8")[..., 0]
+    n_records, least, *widths = _HEADER.unpack_from(payload)
+    content = pa.decompress(payload[_HEADER.size :], sum(widths) * n_records, "zstd")
+    planes = iter(np.frombuffer(content, np.uint8).reshape(sum(widths), n_records))
+    first_step, second_step, third, values = columns = np.zeros((len(widths), n_records), "<i8")
+    for column, width in zip(columns, widths):
+        for no in range(width):
+            column.view(np.uint8)[no::8] = next(planes)
     first, climbed = first_step.cumsum(), second_step.cumsum()
     starts, lengths = runs(first)
-    second = climbed - np.repeat((climbed - second_step)[starts], lengths)
-    return [key_of(first, second, third), *(column.copy() for column in values)]
+    second = climbed - np.repeat(climbed[starts] - second_step[starts], lengths)
+    return key_of(first, second, third), values + least
 
 
 def split_by_shard(shards: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
