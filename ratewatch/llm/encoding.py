@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from tokenizers import Tokenizer
 from ratewatch.llm.words import NON_SPACE, split_words
 
 _CACHE_BYTES = 48 * 1024 * 1024
+_WORDS_PER_CALL = 256
+_SEPARATOR = b" ~ "
 
 # A tokenizer that gives this text the ids of its words, one after another, ignores white space.
 _PROBE = " It's  a\tb\vc\fd\r\n\nNew York, 12 345 . ΟΔΟΣ e ́ <|endoftext|> x\n"
@@ -60,7 +63,7 @@ class Encoder:
         new_words = words.filter(entry < 0)
         entry[entry < 0] = len(self._words) + np.arange(len(new_words))
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._each(new_words)])
+        self._ids = pa.concat_arrays([self._ids, *self._together(new_words)])
         ids = self._ids.take(entry)
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
@@ -68,9 +71,28 @@ class Encoder:
             self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
         return ids
 
+    def _together(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """Encode many words per call, each followed by a separator whose id marks its end.
+
+        If that id does not occur exactly once per word, the words are encoded one by one.
+        """
+        mark = self._each(pa.array([_SEPARATOR])).flatten().to_numpy()
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            joined = _SEPARATOR.join([*some.to_pylist(), b""])
+            ids = self._each(pa.array([joined])).flatten().to_numpy()
+            ends = np.flatnonzero(ids == mark) if len(mark) == 1 else []
+            if len(ends) == len(some):
+                offsets = np.append(0, ends - np.arange(len(ends)))
+                yield pa.ListArray.from_arrays(offsets, ids[ids != mark])
+            else:
+                yield self._each(some)
+
     def _each(self, texts: pa.Array) -> pa.ListArray:
         decoded = (text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist())
-        ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded)
+        # Only the batch call skips the offsets. With one text at a time it keeps to one core.
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = (encode([text])[0].ids for text in decoded)
         return pa.array(ids, pa.list_(pa.uint32()), size=len(texts))
 
 

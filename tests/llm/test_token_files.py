@@ -19,7 +19,7 @@ from ratewatch.llm.token_files import read_token_files, write_token_files
 from ratewatch.llm.token_shard import ShardReader, ShardWriter
 from tests.llm.corpus import AWKWARD_DOCUMENTS, LONG_TEXT, bag, documents_of, prose, sample_rows
 
-TRICKY_PARTS = [*" \t\n\v\x1c\x85\u00a0\u0301'sS1.Σİé日😀", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TRICKY_PARTS = [*" \t\n\v\x1c\x85\u00a0\u0301'sS1.~Σİé日😀", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
