@@ -35,7 +35,7 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices_of_total(sizes: np.ndarray, max_total: int) -> Iterator[slice]:
-    """Cover all items with slices whose sizes sum to at most ``max_total``, or that hold one item."""
+    """Cover all items with slices whose sizes sum to at most ``max_total``, or of one item."""
     offsets = offsets_of(sizes)
     start = 0
     while start < len(sizes):

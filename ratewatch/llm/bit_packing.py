@@ -23,7 +23,8 @@ def pack(values: np.ndarray, width: int) -> bytes:
     packed = np.zeros(packed_size(len(values), width) + 8, np.uint8)
     for lane, first_byte, shift in _lanes(len(values), width):
         shifted = values[lane::8].astype("<u8") << shift
-        for no, byte in enumerate(shifted.view(np.uint8).reshape(-1, 8).T[: (shift + width + 7) // 8]):
+        byte_planes = shifted.view(np.uint8).reshape(-1, 8).T
+        for no, byte in enumerate(byte_planes[: packed_size(1, shift + width)]):
             packed[first_byte + no :: width][: len(byte)] |= byte
     return packed[:-8].tobytes()
 

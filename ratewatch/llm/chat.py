@@ -51,12 +51,12 @@ class ChatTemplate:
     def __post_init__(self):
         for control in self.control_strings:
             if not control or control.isdigit() or _OPEN in control or _CLOSE in control:
-                raise ValueError(f"{control!r} cannot be escaped, so it cannot be a control string.")
+                raise ValueError(f"{control!r} cannot be a control string: it has no escape.")
         markers = self.control_strings[:3]
         tails = [marker[cut:] for marker in markers for cut in range(1, len(marker))]
         nested = sum(one in other for one in markers for other in markers) > len(markers)
         if nested or any(marker.startswith(tuple(tails)) for marker in markers):
-            raise ValueError("Markers that overlap could not be told apart when they are read back.")
+            raise ValueError("Markers that overlap could not be told apart when read back.")
 
     @property
     def control_strings(self) -> tuple[str, ...]:
@@ -73,7 +73,9 @@ class ChatTemplate:
         return text
 
 
-def chat_segments(turns: DataFrame, template: ChatTemplate, turns_per_part: int = 4096) -> DataFrame:
+def chat_segments(
+    turns: DataFrame, template: ChatTemplate, turns_per_part: int = 4096
+) -> DataFrame:
     """Three segments for each row of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Returns ``conv_id``, ``segment_no`` from 0, ``role``, the escaped ``text``, ``loss``, and the
@@ -90,10 +92,11 @@ def chat_segments(turns: DataFrame, template: ChatTemplate, turns_per_part: int
     for earlier, later in template.transitions.items():
         may_follow = may_follow.when(state == earlier, role.isin(*later))
     is_misplaced = ~may_follow.otherwise(False)
+    is_cut_short = F.col("is_last") & ~role.isin(*template.last_roles)
     problem = (
         F.when(is_misplaced & state.isNull(), F.format_string("starts with '%s'", role))
         .when(is_misplaced, F.format_string("'%s' follows '%s'", role, state))
-        .when(F.col("is_last") & ~role.isin(*template.last_roles), F.format_string("ends with '%s'", role))
+        .when(is_cut_short, F.format_string("ends with '%s'", role))
     )
 
     is_trained = role.isin(*template.trained_roles)
@@ -103,7 +106,7 @@ def chat_segments(turns: DataFrame, template: ChatTemplate, turns_per_part: int
         (template.escape(F.col("text")), is_trained),
         (F.lit(template.turn_end), is_trained & F.lit(template.trains_turn_end)),
     ]
-    segments = F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in emitted))
+    segments = F.array([F.struct(text.alias("text"), loss.alias("loss")) for text, loss in emitted])
     exploded = walked.select("*", F.posexplode(segments).alias("place", "segment"))
     return exploded.select(
         "conv_id",
@@ -117,8 +120,9 @@ def chat_segments(turns: DataFrame, template: ChatTemplate, turns_per_part: int
 def format_conversations(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """One training example per conversation, put together from its :func:`chat_segments`.
 
-    Returns ``conv_id``, the formatted ``text``, its ``segments`` with their loss flags, ``is_valid``
-    and the first ``problem``. Conversations too large for one row are better kept as segments.
+    Returns ``conv_id``, the formatted ``text``, its ``segments`` with their loss flags,
+    ``is_valid`` and the first ``problem``. Conversations too large for one row are better kept as
+    segments.
     """
     in_order = F.sort_array(F.collect_list(F.struct("segment_no", "text", "loss")))
     numbered_problem = F.when(F.col("problem").isNotNull(), F.struct("segment_no", "problem"))
@@ -140,9 +144,10 @@ def parse_turns(formatted: Column, template: ChatTemplate) -> Column:
     """The array of original ``role`` and ``text`` that a formatted conversation stands for."""
 
     def turn(written: Column) -> Column:
-        heading, text = (F.split_part(written, F.lit(template.role_end), F.lit(no)) for no in (1, 2))
+        heading, text = (F.split_part(written, F.lit(template.role_end), F.lit(n)) for n in (1, 2))
         role = F.substr(heading, F.lit(len(template.turn_start) + 1))
-        return F.struct(template.unescape(role).alias("role"), template.unescape(text).alias("text"))
+        role, text = template.unescape(role), template.unescape(text)
+        return F.struct(role.alias("role"), text.alias("text"))
 
     return F.transform(F.array_remove(F.split(formatted, re.escape(template.turn_end)), ""), turn)
 

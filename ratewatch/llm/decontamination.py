@@ -20,8 +20,9 @@ def contamination(
     least ``min_percent`` of them. :func:`find_passages` describes ``window`` and ``slop``.
 
     There is one row for each indexed row. Rows that share an id, or have none, are each judged by
-    their own text. A null or empty text has no words and is clean, as is everything if the benchmark
-    is empty. Benchmark rows that share an id count as one item; a null id hits but is not listed.
+    their own text. A null or empty text has no words and is clean, as is everything if the
+    benchmark is empty. Benchmark rows that share an id count as one item; a null id hits but is not
+    listed.
     """
     passages = find_passages(index, benchmark, window, slop).drop("is_exact").distinct()
     in_order = Window.partitionBy("key").orderBy("start", "end")
@@ -30,7 +31,7 @@ def contamination(
     hits = (
         passages.withColumn("n_new", n_new)
         .groupBy("key")
-        .agg(F.sum("n_new").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(F.sum("n_new").alias("n_hit"), F.collect_set("item_id").alias("item_ids"))
     )
     n_hit = F.coalesce("n_hit", F.lit(0))
     return (
@@ -41,7 +42,7 @@ def contamination(
             "key",
             "n_words",
             n_hit.alias("n_hit"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
+            F.sort_array(F.coalesce("item_ids", F.array())).alias("item_ids"),
             ((n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))).alias("contaminated"),
         )
     )

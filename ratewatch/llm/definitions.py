@@ -23,7 +23,7 @@ WITH texts AS (
             AS phrase
     FROM split JOIN lengths ON NOT is_item OR n = least(len(words), 13)
 ), hit_words AS (
-    SELECT doc.id, CAST(item.id AS VARCHAR) AS item_id, unnest(range(doc.start, doc.start + n)) AS no
+    SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.start, doc.start + n)) AS no
     FROM phrases AS doc JOIN phrases AS item USING (phrase, n)
     WHERE item.is_item AND NOT doc.is_item
 ), hits AS (

@@ -35,7 +35,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 @contextmanager
 def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

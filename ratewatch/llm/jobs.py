@@ -141,5 +141,5 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation as a training example, with its loss mask and any fault in its turn order."""
+    """Each conversation as a training example, with its loss mask and any fault in its order."""
     return format_conversations(read_corpus_table(spark, data_dir, "conversations"), ChatTemplate())

@@ -7,8 +7,9 @@ With counts c, discounts D, and ``backoff(u v)`` the share of a context's count
 
 Counts are sharded by a hash of two words, so that no single word makes a shard large. The shard of
 ``v w`` holds ``boost(u v w)`` for every ``u``, hence also the continuation count of ``v w``, and
-``backoff(v w)``, which the next word needs. A text is scored by sending each of its trigrams to that
-one shard and adding up the answers. Only figures per word of the bounded vocabulary are broadcast.
+``backoff(v w)``, which the next word needs. A text is scored by sending each of its trigrams to
+that one shard and adding up the answers. Only figures per word of the bounded vocabulary are
+broadcast.
 
 Tokens are runs of letters and digits, with A to Z lower-cased, and runs of ASCII punctuation.
 """
@@ -103,9 +104,9 @@ def fit_kneser_ney(
 ) -> KneserNeyModel:
     """Count every trigram of every whole ``text``; null and empty texts count as empty documents.
 
-    The vocabulary is the tokens that occur at least ``min_count`` times, a limit that rises until at
-    most ``vocabulary_size`` are left. All others, and tokens of over ``MAX_WORD_BYTES`` bytes, are
-    counted as one unknown word. They share its probability evenly with one never seen, so that
+    The vocabulary is the tokens that occur at least ``min_count`` times, a limit that rises until
+    at most ``vocabulary_size`` are left. All others, and tokens of over ``MAX_WORD_BYTES`` bytes,
+    are counted as one unknown word. They share its probability evenly with one never seen, so that
     gibberish is not cheap. Without any text, every token is equally likely.
     """
     if vocabulary_size + FIRST_WORD > 1 << FIELD_BITS:
@@ -131,8 +132,8 @@ def perplexities(documents: DataFrame, model: KneserNeyModel, n_passes: int = 4)
     """Each ``doc_id`` with its ``n_tokens`` and the ``perplexity`` of those and an end mark.
 
     A null or empty text is just the end mark. Rows that share an id, null included, are scored
-    together as one document. The shards are visited in ``n_passes`` turns, which divides the shuffle
-    space that is needed at a time, but reads the texts once for each.
+    together as one document. The shards are visited in ``n_passes`` turns, which divides the
+    shuffle space that is needed at a time, but reads the texts once for each.
     """
     texts = documents.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), text_bytes())
     n_copies = _copies_per_shard(texts, model)
@@ -339,11 +340,11 @@ def _answers(texts: DataFrame, model: KneserNeyModel, n_copies: np.ndarray) -> D
             doc_id = np.repeat(block["doc_id"].to_numpy(), np.diff(asked.searchsorted(offsets)))
             copy = scrambled(doc_id).view(np.int64) % n_copies[shard]
             rows = [
-                (lane % n_shards, _QUESTIONS, pack_records(keys[own], doc_id[own]), lane // n_shards)
+                (*divmod(lane, n_shards), _QUESTIONS, pack_records(keys[own], doc_id[own]))
                 for lane, own in split_by_shard(copy * n_shards + shard, keys)
             ]
             if rows:
-                yield pa.record_batch(list(zip(*rows)), names=["shard", "kind", "payload", "copy"])
+                yield pa.record_batch(list(zip(*rows)), names=["copy", "shard", "kind", "payload"])
 
     def answer(_: int, rows: Iterator[dict]) -> Batches:
         tables = {kind: np.zeros((2, 0), np.int64) for kind in (_BOOSTS, _BACKOFFS)}
@@ -359,13 +360,15 @@ def _answers(texts: DataFrame, model: KneserNeyModel, n_copies: np.ndarray) -> D
 
     copies = zip(owners_of(n_copies).tolist(), ranges(0, n_copies).tolist())
     copies = literal_table(texts.sparkSession, copies, "shard bigint, copy bigint")
-    questions = map_batches(texts, ask, f"{_PARCEL}, copy bigint")
+    questions = map_batches(texts, ask, f"copy bigint, {_PARCEL}")
     parcels = model.shards.join(F.broadcast(copies), "shard").unionByName(questions)
     schema = ", ".join(f"{name} bigint" for name in ("doc_id", *_SUMS))
     return _summed_by_document(map_shards(parcels, answer, schema, ["shard", "copy"], ["kind"]))
 
 
-def _log_terms(keys: np.ndarray, boosts: Sequence, backoffs: Sequence, lower: LowerOrders) -> np.ndarray:
+def _log_terms(
+    keys: np.ndarray, boosts: Sequence, backoffs: Sequence, lower: LowerOrders
+) -> np.ndarray:
     """``log(boost(u v w) + P(w | v)) + log(backoff(v w))`` in units, for each key ``v w u``."""
     v, w, _ = fields_of(keys)
     pairs = key_of(v, w, 0)

@@ -65,7 +65,7 @@ def mix(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     of a source that the plan lacks are not emitted.
     """
     source, rate, copy_no = (spare_name(documents, name) for name in ("origin", "rate", "copy_no"))
-    rates = broadcast_if_small(plan).select(F.col("source").alias(source), F.col("rate").alias(rate))
+    rates = broadcast_if_small(plan).select("source", "rate").toDF(source, rate)
     rated = documents.join(rates, F.col("source").eqNullSafe(F.col(source)))
 
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
@@ -84,7 +84,8 @@ def _size_per_weight(sources: DataFrame, ceiling: Column, total_share: float) ->
     while True:
         is_full = F.col("weight") * level >= ceiling
         left = F.sum("source_size") * total_share - F.sum(F.when(is_full, ceiling).otherwise(0))
-        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        raised = sources.agg(F.try_divide(left, open_weight)).first()[0]
         if raised is None or raised <= level:
             return level
         level = raised

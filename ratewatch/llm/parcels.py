@@ -107,4 +107,5 @@ def map_shards(
         for key, rows in groupby(rows_of(batches), lambda row: [row[name] for name in by]):
             yield from function(key[0], rows)
 
-    return map_batches(parcels.repartition(*by).sortWithinPartitions(*by, *order_by), each_shard, schema)
+    grouped = parcels.repartition(*by).sortWithinPartitions(*by, *order_by)
+    return map_batches(grouped, each_shard, schema)

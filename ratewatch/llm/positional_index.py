@@ -89,7 +89,7 @@ def find_passages(
     items = with_total_before(items, ["item_id", "text"], F.length("text") + 8, "bytes_before")
     items = stored(items.withColumn("block_no", F.floor(F.col("bytes_before") / block_bytes)))
     block_numbers = sorted(no for (no,) in items.select("block_no").distinct().collect()) or [0]
-    blocks = (items.where(F.col("block_no") == no).select("item_id", "text") for no in block_numbers)
+    blocks = (items.where(items.block_no == no).select("item_id", "text") for no in block_numbers)
     return reduce(DataFrame.union, (_search(index, block, window, slop) for block in blocks))
 
 
@@ -208,7 +208,9 @@ class _Segment:
             phrase, start = phrase[in_place], start[in_place]
         return phrase, start
 
-    def _earliest_ends(self, terms: np.ndarray, length: np.ndarray, start: np.ndarray) -> np.ndarray:
+    def _earliest_ends(
+        self, terms: np.ndarray, length: np.ndarray, start: np.ndarray
+    ) -> np.ndarray:
         """Where each phrase ends if every word is taken at its first place after the one before."""
         end = start
         for offset, term in enumerate(terms.T):

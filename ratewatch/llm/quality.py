@@ -20,19 +20,21 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def judge_quality(
     documents: DataFrame, model: KneserNeyModel, keep_percent: int = 90, **options
 ) -> DataFrame:
-    """Keep the documents whose perplexity is at most the ``keep_percent`` percentile of their language.
+    """Keep the documents up to the ``keep_percent`` percentile of perplexity in their language.
 
-    Returns ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, the exact percentile as ``threshold``,
-    and ``keep``. Each language has its own threshold, as some have far more trusted text than others.
+    Returns ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, the exact percentile as
+    ``threshold``, and ``keep``. Each language has its own threshold, as some have far more trusted
+    text than others.
 
-    There is one row for each input row. A null language is a language of its own, and a tie with the
-    threshold is kept. A text without tokens is never kept and has no part in the percentiles. Rows
-    that share an id, null included, are scored together. Other columns are ignored.
+    There is one row for each input row. A null language is a language of its own, and a tie with
+    the threshold is kept. A text without tokens is never kept and has no part in the percentiles.
+    Rows that share an id, null included, are scored together. Other columns are ignored.
     """
     scores = perplexities(documents, model, **options)
     scored = stored(join_null_safe(documents.select("doc_id", "lang"), scores, ["doc_id"]))
     has_tokens = F.col("n_tokens") > 0
-    limits = exact_percentiles(scored.where(has_tokens), "perplexity", "doc_id", [keep_percent], ["lang"])
+    counted = scored.where(has_tokens)
+    limits = exact_percentiles(counted, "perplexity", "doc_id", [keep_percent], ["lang"])
     limits = stored(limits.select("lang", F.col("perplexity").alias("threshold")))
     judged = join_null_safe(scored, broadcast_if_small(limits), ["lang"])
     return judged.withColumn("keep", has_tokens & (F.col("perplexity") <= F.col("threshold")))

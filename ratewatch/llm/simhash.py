@@ -94,7 +94,7 @@ def simhash(text: bytes, shingle_words: int = 3) -> int:
     n_shingles = len(words) - length + 1 if words else 0
     n_set = np.zeros(64, np.int64)
     for start in range(0, n_shingles, _SHINGLES_AT_ONCE):
-        columns = (words[first : first + _SHINGLES_AT_ONCE] for first in range(start, start + length))
+        columns = (words[at : at + _SHINGLES_AT_ONCE] for at in range(start, start + length))
         shingles = map(b" ".join, zip(*columns))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
         bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)

@@ -50,8 +50,8 @@ def spot_fingerprint(
 
     A chain takes every ``spot_distance``-th word after its anchor, skipping other anchors, until it
     has ``chain_length`` words. A repeated signature is numbered, so the set stands for a multiset.
-    A text with fewer than ``min_spots`` chains, such as a list or one in another language, also gets
-    a signature for each word. Texts without words, null among them, share the empty set.
+    A text with fewer than ``min_spots`` chains, such as a list or one in another language, also
+    gets a signature for each word. Texts without words, null among them, share the empty set.
     """
     if chain_length < 1 or spot_distance < 1:
         raise ValueError("The chain length and the spot distance must be positive.")
@@ -66,13 +66,14 @@ def spot_fingerprint(
         signatures = scrambled(hashes + repeat_no).view("<i8")
         offsets = offsets_of(np.bincount(text, minlength=len(texts)))
         digests = [xxh3_128_hexdigest(own) for own in np.split(signatures, offsets[1:-1])]
-        return struct_of(fingerprint=digests, signatures=pa.ListArray.from_arrays(offsets, signatures))
+        sets = pa.ListArray.from_arrays(offsets, signatures)
+        return struct_of(fingerprint=digests, signatures=sets)
 
     return map_texts(spark, fingerprints, "fingerprint string, signatures array<bigint>", column)
 
 
 def with_fingerprint(documents: DataFrame, **options) -> DataFrame:
-    """Add both fields of :func:`spot_fingerprint` to every row, replacing columns of their names."""
+    """Add both fields of :func:`spot_fingerprint` to every row, replacing like-named columns."""
     return with_fields(documents, spot_fingerprint(documents.sparkSession, **options))
 
 
@@ -115,7 +116,8 @@ def similar_fingerprints(fingerprinted: DataFrame, threshold: float = 0.8) -> Da
         )
     )
 
-    probes = postings.withColumn("partition", F.explode(F.array("partition", F.col("partition") + 1)))
+    own_and_next = F.array("partition", F.col("partition") + 1)
+    probes = postings.withColumn("partition", F.explode(own_and_next))
     smaller, larger = (F.struct(f"{side}.size", f"{side}.fingerprint") for side in ("a", "b"))
     n_needed = threshold / (1 + threshold) * (F.col("a.size") + F.col("b.size")) - _TOLERANCE
     pair = F.col("a.fingerprint"), F.col("b.fingerprint")
@@ -135,8 +137,8 @@ def similar_fingerprints(fingerprinted: DataFrame, threshold: float = 0.8) -> Da
 def similarity_classes(documents: DataFrame, threshold: float = 0.8, **options) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``class_id``: the least id that it is linked to.
 
-    Equal fingerprints and :func:`similar_fingerprints` are linked, directly or through others. Every
-    row is kept; a class has a null id only if none of its members has one.
+    Equal fingerprints and :func:`similar_fingerprints` are linked, directly or through others.
+    Every row is kept; a class has a null id only if none of its members has one.
     """
     rows = stored(with_fingerprint(documents.select("doc_id", "text"), **options).drop("text"))
     roots = component_roots(similar_fingerprints(rows, threshold).select("one", "other"))

@@ -39,8 +39,8 @@ _SPACE, _LINE_FEED = b" \n"
 class UnigramVocabulary:
     """The pieces as an automaton over bytes. State 1 is the start, and 0 is a dead end.
 
-    ``edges`` holds ``state << 8 | byte`` in order, and ``targets`` where each edge leads. ``scores``
-    has the log-probability of the piece that ends in each state, or minus infinity.
+    ``edges`` holds ``state << 8 | byte`` in order, and ``targets`` where each edge leads.
+    ``scores`` has the log-probability of the piece that ends in each state, or minus infinity.
     """
 
     edges: np.ndarray

@@ -38,9 +38,9 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every whole ``text``, append ``end_id``, and write the ids in order of ``doc_id``.
 
-    Each id takes the fewest bits that hold the vocabulary and ``end_id``. A file ends with the block
-    of texts that brings it to ``ids_per_file``. Returns the manifest: each file's name, first and
-    last document, counts, and ``start``, the number of ids in the files before it.
+    Each id takes the fewest bits that hold the vocabulary and ``end_id``. A file ends with the
+    block of texts that brings it to ``ids_per_file``. Returns the manifest: each file's name, first
+    and last document, counts, and ``start``, the number of ids in the files before it.
 
     A null or empty text is just the end id. Every row is written: rows that share an id lie side by
     side, ordered by a hash of their texts, and null ids come last. An empty table gives an empty
@@ -92,7 +92,8 @@ def _fill(stream, blocks: Iterator, encoder: Encoder, end_id: int, ids_per_file:
     writer = ShardWriter(stream, bits_for(max(encoder.n_ids, end_id + 1)))
     for block in blocks:
         ids, lengths = encoder.encode(block["text"])
-        writer.add(block["doc_id"].to_pylist(), np.insert(ids, lengths.cumsum(), end_id), lengths + 1)
+        ended = np.insert(ids, lengths.cumsum(), end_id)
+        writer.add(block["doc_id"].to_pylist(), ended, lengths + 1)
         if writer.n_ids >= ids_per_file:
             break
     return writer.finish()

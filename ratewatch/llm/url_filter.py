@@ -53,7 +53,7 @@ class UrlModel:
 
 
 def with_rule(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add the ``host`` and ``path`` of ``url``, and the longest fitting ``rule`` and its ``verdict``.
+    """Add the ``host`` and ``path`` of ``url``, the longest fitting ``rule`` and its ``verdict``.
 
     The host follows the first "://" and has A to Z lower-cased; the path ends at "?" or "#". Both
     are empty for a null URL or one without "://". Of equally long rules, a block wins. Without a
@@ -78,7 +78,7 @@ def with_rule(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def fit_url_model(examples: DataFrame, order: int = 5) -> UrlModel:
-    """Learn from every distinct ``url`` that has a ``verdict``; ``order`` counts the context plus 1.
+    """Learn from every distinct ``url`` with a ``verdict``, in grams of up to ``order`` characters.
 
     A fifth of the URLs, chosen by hash, is left out of the counts and calibrates the scores.
     """
@@ -134,7 +134,7 @@ def judge_urls(
     model: UrlModel | None = None,
     max_block_probability: float = 0.5,
 ) -> DataFrame:
-    """Add the columns of :func:`with_rule`, ``score`` and ``block_probability``, and fill ``verdict``.
+    """As :func:`with_rule`, with a ``score``, ``block_probability`` and ``verdict`` for all rows.
 
     Where no rule fits, a URL is blocked if its probability is above the limit; a tie is allowed.
     Without a ``model``, one is fitted on the pages that the rules decide. If there is nothing to
@@ -164,7 +164,7 @@ def _context_of(gram: Column) -> Column:
 
 
 def _interpolated(verdict: str) -> Column:
-    """Witten-Bell: the more kinds of character follow a context, the more the shorter one counts."""
+    """Witten-Bell: the more kinds of character follow a context, the more a shorter one counts."""
     count = F.coalesce(f"{verdict}_count", F.lit(0))
     total, kinds, shorter = F.col(f"{verdict}_total"), F.col(f"{verdict}_kinds"), F.col(verdict)
     return F.coalesce(F.try_divide(count + kinds * shorter, total + kinds), shorter).alias(verdict)

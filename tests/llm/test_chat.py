@@ -54,7 +54,7 @@ def test_the_state_machine_names_the_first_fault(spark):
         "user narrator assistant": "'narrator' follows 'user'",
         "user assistant user": "ends with 'user'",
     }
-    rows = [(no, turn, role, "x") for no, c in enumerate(cases) for turn, role in enumerate(c.split())]
+    rows = [(no, *turn, "x") for no, case in enumerate(cases) for turn in enumerate(case.split())]
     formatted = format_conversations(turns_of(spark, rows), TEMPLATE).orderBy("conv_id").collect()
     assert [row.problem for row in formatted] == list(cases.values())
     assert all(row.is_valid == (row.problem is None) for row in formatted)
@@ -66,7 +66,7 @@ def test_control_strings_are_escaped_reversibly(spark, template):
     controls = template.control_strings
     parts = [*controls, *(c[:2] for c in controls), *(c[2:] for c in controls), *"⟦⟧01\n", "⟦1⟧"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(400)]
-    rows = [(no, t, role, x) for no, x in enumerate(texts) for t, role in enumerate([x, "assistant"])]
+    rows = [(no, *turn, x) for no, x in enumerate(texts) for turn in enumerate([x, "assistant"])]
     assert read_back(turns_of(spark, rows), template) == {
         no: ([(text, text), ("assistant", text)], text) for no, text in enumerate(texts)
     }
@@ -107,10 +107,11 @@ def test_every_sample_conversation_is_formatted(spark, sample_dir):
     for row in sorted(sample_rows(sample_dir, "conversations"), key=lambda row: row["turn"]):
         written = f"<|im_start|>{row['role']}<|im_sep|>{row['text']}<|im_end|>"
         expected[row["conv_id"]] = expected.get(row["conv_id"], "") + written
-    assert dict(bag(formatted_conversations(spark, sample_dir), "conv_id", "text").keys()) == expected
+    formatted = formatted_conversations(spark, sample_dir)
+    assert dict(formatted.select("conv_id", "text").collect()) == expected
 
 
-@pytest.mark.parametrize("markers", [("", "b", "c"), ("1", "b", "c"), ("a", "b", "##"), ("a", "a", "c")])
+@pytest.mark.parametrize("markers", [("", "b", "c"), "1bc", ("a", "b", "##"), "aac"])
 def test_templates_that_could_not_be_read_back_are_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(*markers)

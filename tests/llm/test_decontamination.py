@@ -42,7 +42,7 @@ def test_report_matches_its_sql(spark, sample_dir):
     assert bag(contamination_report(spark, sample_dir)) == expected
 
 
-@pytest.mark.parametrize(("window", "slop", "block_bytes"), [(4, 0, 150), (4, 2, 999), (13, 1, 999)])
+@pytest.mark.parametrize("window, slop, block_bytes", [(4, 0, 150), (4, 2, 999), (13, 1, 999)])
 def test_passages_match_a_plain_scan(spark, window, slop, block_bytes):
     draw = random.Random(window + slop)
     texts = [draw.choices("abcd", k=draw.randrange(60)) for _ in range(60)]

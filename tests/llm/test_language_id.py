@@ -90,7 +90,8 @@ def test_awkward_rows(awkward, model):
 
     kept = keep_identified(awkward, model)
     assert not bag(kept) - bag(awkward)
-    assert bag(kept, "doc_id", "text") == bag(predicted.where(~F.col("is_ambiguous")), "doc_id", "text")
+    unambiguous = predicted.where(~F.col("is_ambiguous"))
+    assert bag(kept, "doc_id", "text") == bag(unambiguous, "doc_id", "text")
 
 
 def test_the_fit_ignores_row_order_and_survives_awkward_rows(awkward):

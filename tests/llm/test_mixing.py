@@ -44,7 +44,8 @@ def test_report_matches_plain_resharing(spark, sample_dir):
     rows = words_taken_by_mix(spark, sample_dir).collect()
     assert len(rows) == len(documents)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.n_copies * row.size
         assert abs(row.n_copies - row.target / row.source_size) < 1
     assert sum(row.taken for row in rows) == pytest.approx(sum(sizes.values()), rel=0.1)

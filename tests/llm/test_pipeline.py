@@ -22,7 +22,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir):
         (-2, prose(4000, 1) + " more", "en", "src1"),
         (-4, f"{passage} and a little more", "en", "src1"),
     ]
-    documents = read_corpus_table(spark, sample_dir, "documents").union(documents_of(spark, planted))
+    documents = read_corpus_table(spark, sample_dir, "documents")
+    documents = documents.union(documents_of(spark, planted))
     identified, unique, clean, mixed, tokens = after_each_stage(spark, documents, sample_dir)
 
     stages = (identified, unique, clean)

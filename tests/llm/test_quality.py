@@ -63,7 +63,8 @@ class TextbookModel:
 
     def perplexity(self, *texts):
         grams = [gram for text in texts for gram in self.trigrams(text)]
-        chances = [self.probability((u, v), w) / (1 + self.n_unknown * (w == "?")) for u, v, w in grams]
+        shares = {"?": 1 / (self.n_unknown + 1)}
+        chances = [self.probability((u, v), w) * shares.get(w, 1) for u, v, w in grams]
         return math.exp(-np.log(chances).mean())
 
 
@@ -81,7 +82,8 @@ def test_sharded_scores_match_the_textbook_model_despite_a_hot_word_pair(spark):
     everything = [*expected.known, "?", "</s>"]
     assert sum(expected.probability((b"of", b"the"), w) for w in everything) == pytest.approx(1)
 
-    model = fit_kneser_ney(documents_of(spark, enumerate(trusted)), tokens_per_shard=900, min_shards=1)
+    training = documents_of(spark, enumerate(trusted))
+    model = fit_kneser_ney(training, tokens_per_shard=900, min_shards=1)
     assert model.n_shards == 18
     scores = perplexities(documents_of(spark, enumerate(texts)), model, n_passes=2)
     found = [row.perplexity for row in scores.orderBy("doc_id").collect()]

@@ -53,14 +53,15 @@ def test_components_of_the_sample_match_all_pairs(spark, large_dir):
 
 
 def test_a_single_shingle_has_sparks_own_hash(spark):
-    assert simhash("Two\tWÖRDS".encode()) == spark.range(1).select(F.xxhash64(F.lit("two wÖrds"))).first()[0]
+    (expected,) = spark.range(1).select(F.xxhash64(F.lit("two wÖrds"))).first()
+    assert simhash("Two\tWÖRDS".encode()) == expected
 
 
 @pytest.mark.parametrize(("max_distance", "slice_size"), [(2, 8), *((d, 256) for d in range(8))])
 def test_the_byte_index_loses_no_link_and_adds_none(spark, max_distance, slice_size):
     draw = random.Random(max_distance)
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(20))]
-    flips = (sum(1 << bit for bit in draw.sample(range(64), draw.randrange(9))) for _ in range(1200))
+    flips = (sum(2**bit for bit in draw.sample(range(64), draw.randrange(9))) for _ in range(1200))
     values = sorted({(draw.choice(centres[:2] * 20 + centres) ^ flip) - 2**63 for flip in flips})
     table = literal_table(spark, [(value,) for value in values], "fingerprint bigint")
     links = close_fingerprints(table, max_distance, slice_size).collect()

@@ -79,10 +79,11 @@ def test_the_pruned_search_finds_every_similar_pair(spark, threshold):
 
 
 def test_copies_in_the_sample_share_a_class(spark, sample_dir):
-    classes = {row.doc_id: row.class_id for row in spot_signature_classes(spark, sample_dir).collect()}
+    classes = dict(spot_signature_classes(spark, sample_dir).drop("fingerprint").collect())
     class_of_text = {}
     for row in sample_rows(sample_dir, "documents"):
-        assert class_of_text.setdefault(row["text"], classes[row["doc_id"]]) == classes[row["doc_id"]]
+        own = classes[row["doc_id"]]
+        assert class_of_text.setdefault(row["text"], own) == own
     assert 0.8 * len(class_of_text) < len(set(classes.values())) < len(class_of_text)
 
 

@@ -31,8 +31,8 @@ def plain_viterbi(pieces):
     def segment(word):
         word, best = word.encode(), [(0.0, 0)]
         for end in range(1, len(word) + 1):
-            starts = [start for start in range(max(end - longest, 0), end) if word[start:end] in scores]
-            ways = [(best[start][0] + scores[word[start:end]], best[start][1] + 1) for start in starts]
+            starts = [at for at in range(max(end - longest, 0), end) if word[at:end] in scores]
+            ways = [(best[at][0] + scores[word[at:end]], best[at][1] + 1) for at in starts]
             best.append(max(ways, key=lambda way: way[0]))
         return best[-1]
 
@@ -50,7 +50,8 @@ def pieces():
     st.lists(st.text("abéc", max_size=12)),
 )
 def test_shared_prefixes_give_what_each_word_gives_alone(pieces, words):
-    n_tokens, scores = best_segmentations(pa.array(words, pa.string()), UnigramVocabulary.of(pieces))
+    vocabulary = UnigramVocabulary.of(pieces)
+    n_tokens, scores = best_segmentations(pa.array(words, pa.string()), vocabulary)
     assert list(zip(scores, n_tokens)) == list(map(plain_viterbi(pieces), words))
 
 

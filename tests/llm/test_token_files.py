@@ -106,7 +106,7 @@ def test_report_of_the_sample(spark, sample_dir, tokenizer):
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_awkward_rows_round_trip_through_many_files(spark, awkward, session_conf, tmp_path, name):
     with session_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        manifest = write_token_files(awkward, tmp_path.as_uri(), tokenizer_file(name), end_id=70_000)
+        manifest = write_token_files(awkward, tmp_path.as_uri(), tokenizer_file(name), 70_000)
     assert manifest.count() > 3
     (tmp_path / "00000000-00000-from-a-lost-executor.tokens").write_bytes(b"half a file")
 
@@ -122,7 +122,8 @@ def test_awkward_rows_round_trip_through_many_files(spark, awkward, session_conf
 
 def test_a_large_partition_is_cut_into_files(spark, tmp_path):
     documents = documents_of(spark, [(1, LONG_TEXT)] * 6)
-    manifest = write_token_files(documents, str(tmp_path), tokenizer_file(TOKENIZER), 1, ids_per_file=9)
+    path = tokenizer_file(TOKENIZER)
+    manifest = write_token_files(documents, str(tmp_path), path, end_id=1, ids_per_file=9)
     assert [row.n_documents for row in manifest.orderBy("start").collect()] == [4, 2]
 
 

@@ -20,7 +20,7 @@ def pages_of(spark, urls):
 
 def made_up_urls(n, seed):
     draw = random.Random(seed)
-    parts = {"allow": ["news", "wiki", "docs", "café", "site"], "block": ["bet", "pills", "win", "site"]}
+    parts = {"allow": "news wiki docs café site".split(), "block": "bet pills win site".split()}
     verdicts = draw.choices(["allow", "block"], [2, 1], k=n)
     return [
         (f"http://{'-'.join(draw.choices(parts[v], k=2))}.test/{draw.randrange(10**6)}", v)
@@ -42,19 +42,22 @@ def witten_bell(urls, order):
     def probability(gram):
         shorter = probability(gram[1:]) if len(gram) > 1 else 1 / 256
         after = followers[gram[:-1]]
-        return (after[gram[-1]] + len(after) * shorter) / (after.total() + len(after)) if after else shorter
+        if not after:
+            return shorter
+        return (after[gram[-1]] + len(after) * shorter) / (after.total() + len(after))
 
     return lambda url: np.mean([math.log(probability(gram)) for gram in grams_of(url, order)])
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_url_model(literal_table(spark, made_up_urls(2000, 1), "url string, verdict string"), 4)
+    examples = literal_table(spark, made_up_urls(2000, 1), "url string, verdict string")
+    return fit_url_model(examples, order=4)
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
-        "https://WWW.Example.ORG/es/x?a#b": ("www.example.org", "/es/x", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/x?a#b": ("m.example.org", "/es/x", "example.org/es/", "block"),
         "http://example.org/en/19": ("example.org", "/en/19", "example.org/en/1", "block"),
         "http://example.org/EN/1": ("example.org", "/EN/1", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
@@ -81,7 +84,8 @@ def test_scores_match_plain_markov_models(spark, model):
         return int(np.uint64(xxh64_intdigest(url, 42)).astype(np.int64)) % 5 != 0
 
     counted = [(url, verdict) for url, verdict in set(made_up_urls(2000, 1)) if is_counted(url)]
-    allowed, blocked = (witten_bell([u for u, v in counted if v == c], 4) for c in ("allow", "block"))
+    classes = ([url for url, own in counted if own == verdict] for verdict in ("allow", "block"))
+    allowed, blocked = (witten_bell(urls, 4) for urls in classes)
     urls = [url for url, _ in made_up_urls(30, 2)] + ["", "😀\n😀😀😀😀", "http://" + "ab" * 50_000]
     found = dict(score_urls(pages_of(spark, urls), model).collect())
     assert found == pytest.approx({url: blocked(url) - allowed(url) for url in urls}, abs=1e-7)
@@ -102,7 +106,8 @@ def test_rules_overrule_the_model_on_the_sample(spark, sample_dir):
     assert len(rows) == len(sample_rows(sample_dir, "pages"))
     by_rule = {rule.host + rule.path: rule.verdict for rule in URL_RULES}
     for row in rows:
-        assert row.verdict == by_rule.get(row.rule, "block" if row.block_probability > 0.5 else "allow")
+        by_model = "block" if row.block_probability > 0.5 else "allow"
+        assert row.verdict == by_rule.get(row.rule, by_model)
     assert {row.verdict for row in rows if row.rule is None} == {"allow", "block"}
 
 
