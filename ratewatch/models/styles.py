@@ -2,14 +2,12 @@
 
 MLlib's k-means starts from centres that depend on how the rows happen to be partitioned, and takes
 no starting centres of its own. A practice should not change style because a file was split
-differently, so the start is drawn here by hashing. Lloyd's passes then run in Spark over all
-practices, one aggregation each.
+differently, so the starts are drawn here by hashing. Many starts are tried side by side, and every
+draw and every one of Lloyd's passes is one aggregation over all practices.
 """
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +16,10 @@ from ratewatch.functions.columns import literal_array
 from ratewatch.functions.drug_codes import ANTIBACTERIAL_CLASSES, code_at
 from ratewatch.functions.values import is_present, or_zero, parse_number
 
-log = logging.getLogger(__name__)
+# After this many passes, only the start with the least squared error goes on.
+_TRIAL_PASSES = 10
 
-_SEED_PROFILES = 2000
-_SEED_TRIALS = 30
+_CLASS_NUMBERS = range(len(ANTIBACTERIAL_CLASSES))
 
 
 def class_profiles(measured: DataFrame, min_items: float = 100) -> DataFrame:
@@ -44,90 +42,91 @@ def class_profiles(measured: DataFrame, min_items: float = 100) -> DataFrame:
 
 
 def fit_clusters(
-    profiles: DataFrame, n_clusters: int = 4, tolerance: float = 1e-5, max_passes: int = 300
+    profiles: DataFrame,
+    n_clusters: int = 4,
+    n_starts: int = 30,
+    tolerance: float = 1e-5,
+    max_passes: int = 300,
 ) -> tuple[DataFrame, np.ndarray]:
     """Cluster stored profiles. Returns them with ``cluster`` and ``distance``, and the means.
 
-    The passes end when no mean moves by more than ``tolerance`` times the typical distance.
+    The passes end when no mean moves by more than ``tolerance`` times the typical distance. It is
+    an error if that takes more than ``max_passes``.
+    """
+    centres = _starting_centres(profiles, n_clusters, n_starts)
+    if not centres.size:
+        return profiles.withColumns({"cluster": F.lit(1), "distance": F.lit(0.0)}), centres[0]
+    for pass_no in range(1, max_passes + 1):
+        means, errors = _lloyd_pass(profiles, centres)
+        moved = np.linalg.norm(means - centres, axis=2).max(axis=1)
+        is_settled = moved <= tolerance * np.sqrt(errors) + 1e-12
+        if pass_no >= _TRIAL_PASSES or is_settled.all():
+            best = np.flatnonzero(errors <= errors.min() * (1 + 1e-9))[0]
+            if is_settled[best]:
+                return _numbered_clusters(profiles, centres[best], means[best])
+            means = means[[best]]
+        centres = means
+    raise RuntimeError(f"The clusters were still moving after {max_passes} passes.")
+
+
+def _starting_centres(profiles: DataFrame, n_clusters: int, n_starts: int) -> np.ndarray:
+    """k-means++ for every start: a profile's chance grows with its squared distance from the rest.
+
+    Each distinct profile gets an exponential waiting time from its hash, and the earliest is drawn.
     """
-    centres = _starting_centres(profiles, n_clusters)
-    if not len(centres):
-        return profiles.withColumns({"cluster": F.lit(1), "distance": F.lit(0.0)}), centres
-    mean_profile = F.array(*(F.avg(F.col("profile")[no]) for no in range(centres.shape[1])))
-    for _ in range(max_passes):
-        assigned = _with_nearest(profiles, centres)
-        clusters = assigned.groupBy("cluster").agg(mean_profile, F.avg("distance")).collect()
-        means = np.full_like(centres, np.nan)
-        for cluster, mean, _ in clusters:
-            means[cluster - 1] = mean
-        if len(clusters) < len(centres):
-            worst_served = assigned.agg(F.max(F.struct("distance", "profile")).profile).first()[0]
-            means[np.isnan(means[:, 0])] = worst_served
-        moved, centres = np.linalg.norm(means - centres, axis=1).max(), means
-        if moved <= tolerance * max(distance for _, _, distance in clusters) + 1e-12:
+    distinct = profiles.groupBy("profile").count()
+    centres = np.empty((n_starts, 0, len(_CLASS_NUMBERS)))
+    candidates = distinct.withColumns(
+        {"start": F.explode(F.sequence(F.lit(0), F.lit(n_starts - 1))), "error": F.lit(1.0)}
+    )
+    for centre_no in range(n_clusters):
+        hashed = F.xxhash64("profile", "start", F.lit(centre_no))
+        uniform = (F.pmod(hashed, F.lit(2**52)) + 1) / 2**52
+        wait = -F.log(uniform) / (F.col("count") * F.col("error"))
+        drawn = candidates.where(F.col("error") > 0).groupBy("start").agg(F.min_by("profile", wait))
+        chosen = [profile for _, profile in sorted(drawn.collect())]
+        if len(chosen) < n_starts:
             break
-    else:
-        log.warning("The clusters were still moving after %d passes", max_passes)
-    own_mean = literal_array(centres)[F.col("cluster") - 1]
-    return assigned.withColumn("distance", _distance_to(own_mean)), centres
+        centres = np.concatenate([centres, np.array(chosen)[:, None]], axis=1)
+        candidates = _with_nearest(distinct, centres)
+    return centres
+
+
+def _lloyd_pass(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each start's new means and mean squared error. An empty cluster gets the farthest profile."""
+    assigned = _with_nearest(profiles, centres)
+    mean = F.expr(f"array({', '.join(f'avg(profile[{no}])' for no in _CLASS_NUMBERS)})")
+    clusters = assigned.groupBy("start", "cluster").agg(mean, F.sum("error"), F.count("*"))
+    means, totals = np.full_like(centres, np.nan), np.zeros((len(centres), 2))
+    for start, cluster, own_mean, *own_totals in clusters.collect():
+        means[start, cluster - 1] = own_mean
+        totals[start] += own_totals
+    if np.isnan(means).any():
+        farthest = assigned.groupBy("start").agg(F.max(F.struct("error", "profile")).profile)
+        for start, profile in farthest.collect():
+            means[start, np.isnan(means[start, :, 0])] = profile
+    return means, totals[:, 0] / totals[:, 1]
+
+
+def _numbered_clusters(
+    profiles: DataFrame, centres: np.ndarray, means: np.ndarray
+) -> tuple[DataFrame, np.ndarray]:
+    order = np.lexsort(np.round(means, 9).T[::-1])
+    assigned = _with_nearest(profiles, centres[None, order])
+    assigned = assigned.withColumn("mean", literal_array(means[order])[F.col("cluster") - 1])
+    distance = F.sqrt(_squared_distance("mean")).alias("distance")
+    return assigned.select(*profiles.columns, "cluster", distance), means[order]
 
 
 def _with_nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    def candidate(centre: Column, no: Column) -> Column:
-        return F.struct(_distance_to(centre).alias("distance"), (no + 1).alias("cluster"))
-
-    candidates = F.transform(literal_array(centres), candidate)
-    nearest = profiles.withColumn("nearest", F.array_min(candidates))
-    return nearest.select(*profiles.columns, "nearest.cluster", "nearest.distance")
-
-
-def _distance_to(centre: Column) -> Column:
-    gaps = F.zip_with("profile", centre, lambda share, mean: share - mean)
-    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-
+    """One row per profile and ``start``, with its nearest ``cluster`` and the squared ``error``."""
+    starts = profiles.select("*", F.posexplode(literal_array(centres)).alias("start", "centres"))
+    errors = F.array(*(_squared_distance(f"centres[{no}]") for no in range(centres.shape[1])))
+    least = F.array_min("errors")
+    return starts.withColumn("errors", errors).withColumns(
+        {"cluster": F.array_position("errors", least).cast("int"), "error": least}
+    )
 
-def _starting_centres(profiles: DataFrame, n_clusters: int) -> np.ndarray:
-    """The best of several k-means++ runs on a weighted sample of bounded size.
 
-    Profiles far from the mean are favoured, so that a rare style is not missed (Bachem, Lucic and
-    Krause, "Scalable k-means clustering via lightweight coresets", 2018).
-    """
-    shares = [F.col("profile")[no] for no in range(len(ANTIBACTERIAL_CLASSES))]
-    mean, variance = profiles.agg(F.array(*map(F.avg, shares)), sum(map(F.var_pop, shares))).first()
-    if variance is None:
-        return np.empty((0, len(shares)))
-    importance = F.col("count") * (variance + _distance_to(F.lit(mean)) ** 2 + 1e-300)
-    uniform = (F.pmod(F.xxhash64("profile"), F.lit(2**52)) + 1) / 2**52
-    candidates = profiles.groupBy("profile").count().withColumn("importance", importance)
-    candidates = candidates.withColumn("priority", F.col("importance") / uniform)
-    sample = candidates.orderBy(F.desc("priority"), "profile").take(_SEED_PROFILES)
-
-    cutoff = sample[-1].priority if len(sample) == _SEED_PROFILES else 0.0
-    points = np.array([row.profile for row in sample])
-    weights = np.array([row["count"] * max(1.0, cutoff / row.importance) for row in sample])
-    random = np.random.default_rng(0)
-    trials = [
-        _trial(points, weights, min(n_clusters, len(points)), random) for _ in range(_SEED_TRIALS)
-    ]
-    _, centres = min(trials, key=lambda trial: trial[0])
-    return centres[np.lexsort(np.round(centres, 9).T[::-1])]
-
-
-def _trial(
-    points: np.ndarray, weights: np.ndarray, n_clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    centres, odds = np.empty((0, points.shape[1])), weights
-    while len(centres) < n_clusters:
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * squared_distances(centres).min(axis=1)
-    nearest = None
-    for _ in range(100):
-        nearest, before = squared_distances(centres).argmin(axis=1), nearest
-        if np.array_equal(nearest, before):
-            break
-        for no in np.unique(nearest):
-            centres[no] = np.average(points[nearest == no], axis=0, weights=weights[nearest == no])
-    return weights @ squared_distances(centres).min(axis=1), centres
+def _squared_distance(centre: str) -> Column:
+    return F.expr(" + ".join(f"pow(profile[{no}] - {centre}[{no}], 2)" for no in _CLASS_NUMBERS))

@@ -76,3 +76,9 @@ def test_clusters_do_not_depend_on_partitioning(spark):
     assert_same_rows(
         styles.fit_clusters(profiles)[0], styles.fit_clusters(profiles.repartition(3))[0]
     )
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    profiles = profile_table(spark, np.random.default_rng(1).dirichlet(np.ones(13), 600))
+    with pytest.raises(RuntimeError, match="still moving"):
+        styles.fit_clusters(profiles, max_passes=2)
