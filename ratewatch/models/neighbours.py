@@ -1,54 +1,60 @@
 """An exact nearest-neighbour join that compares each vector only with those near it.
 
-1. A sample cuts the space into boxes, the cells, that hold about equally many vectors.
+1. The space is cut into boxes, the cells, until none holds more than a given number of vectors.
 2. Within its own cell, each vector finds a radius that surely holds its nearest neighbours.
-3. It is sent to every cell that this radius reaches, and the best finds from all cells win.
+3. It visits the cells within half of that radius, and what it finds there shortens the radius.
+4. It visits the other cells that the shorter radius reaches, and the best finds from all cells win.
 
-The sample decides only how evenly the work is spread, never the result.
+Samples decide only where the cuts lie, never the result. A crowded cell's visitors are divided
+among several tasks.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewatch.executors import ship_package
 from ratewatch.operators.grouping import join_null_safe
 from ratewatch.workspace import materialize
 
-# The tasks then carry this module's code, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _SAMPLED_PER_CELL = 48
-_MAX_SAMPLE = 1_000_000
+_PARTS_PER_PASS = 1024
 _DISTANCES_PER_BLOCK = 250_000
 _ROUNDING = 1e-12
 
-_LOCATED_SCHEMA = "key string, vector array<double>, copy_no int, cell bigint"
-_VISIT_SCHEMA = "seeker string, vector array<double>, radius double, cell bigint"
+_LOCATED_SCHEMA = "key string, vector array<double>, copy_no int, cell string"
+_CUT_SCHEMA = "node string, axis bigint, threshold double"
+_SEEKER_SCHEMA = "seeker string, vector array<double>, radius double"
 _FIND_SCHEMA = "seeker string, neighbour string, distance double"
 
 
 def nearest_neighbours(
-    rows: DataFrame, key: str, vector: str, n_neighbours: int, max_cell_size: int = 2048
+    rows: DataFrame,
+    key: str,
+    vector: str,
+    n_neighbours: int,
+    max_cell_size: int = 2048,
+    visitors_per_task: int = 50_000,
 ) -> DataFrame:
     """For each row, its nearest other rows: ``neighbour_no``, ``neighbour`` and ``distance``.
 
     ``key`` is a unique string that also settles ties. The distance is Euclidean.
     """
+    ship_package(rows.sparkSession)
     n_found = n_neighbours + 1
     rows = materialize(rows.select(F.col(key).alias("key"), F.col(vector).alias("vector")))
     # Of many equal vectors, one searches for all, and only the first few can be anyone's neighbour.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("key"))
     points = materialize(rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= n_found))
-    finds = _search_cells(points, _cut_into_cells(points, n_found, max_cell_size), n_found)
+    cells, located = cut_into_cells(points, max(max_cell_size, 4 * n_found))
+    finds = _search_cells(located, cells, n_found, visitors_per_task)
 
     seekers = points.where(F.col("copy_no") == 1).select("vector", F.col("key").alias("seeker"))
     nearest = _keep_nearest(finds, "seeker", n_found)
@@ -57,19 +63,58 @@ def nearest_neighbours(
     return others.select(F.col("key").alias(key), "neighbour_no", "neighbour", "distance")
 
 
-def _search_cells(points: DataFrame, cells: _Cells, n_found: int) -> DataFrame:
+def cut_into_cells(points: DataFrame, max_cell_size: int) -> tuple[Cells, DataFrame]:
+    """The cells, and the points with their ``cell``. Each pass cuts oversized cells in tasks."""
+    cells = Cells(_principal_axes(points), {})
+    while True:
+        located = materialize(points.mapInArrow(cells.locate, _LOCATED_SCHEMA))
+        oversized = located.groupBy("cell").count().where(F.col("count") > max_cell_size)
+        n_parts = F.least(1.5 * F.col("count") / max_cell_size, F.lit(_PARTS_PER_PASS))
+        oversized = oversized.withColumn("n_parts", n_parts)
+        members = join_null_safe(located, oversized, ["cell"], "inner")
+        draw = F.pmod(F.xxhash64("key", "cell"), "count")
+        sample = members.where(draw < F.col("n_parts") * _SAMPLED_PER_CELL).groupBy("cell")
+        cuts = sample.applyInArrow(lambda rows: cells.cut(rows), _CUT_SCHEMA).collect()
+        if not cuts:
+            return cells, located
+        cells = Cells(cells.axes, cells.cuts | {node: tuple(cut) for node, *cut in cuts})
+
+
+def divide_visitors(visits: DataFrame, located: DataFrame, per_task: int) -> list[DataFrame]:
+    """Give each visitor a ``share`` of about that size, and each share a copy of its cell."""
+    counts = visits.groupBy("cell").agg(F.ceil(F.count("*") / per_task).alias("n_shares"))
+    own_share = F.pmod(F.xxhash64("seeker"), "n_shares")
+    every_share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
+    return [
+        join_null_safe(side, counts, ["cell"], "inner").withColumn("share", share).drop("n_shares")
+        for side, share in ((visits, own_share), (located, every_share))
+    ]
+
+
+def _search_cells(located: DataFrame, cells: Cells, n_found: int, per_task: int) -> DataFrame:
     """Every seeker's best finds in each cell that could hold one of its nearest points."""
 
-    def plan(cell: pa.Table) -> pa.Table:
-        return _plan_visits(cell, cells, n_found)
+    def first_radii(cell: pa.Table) -> pa.Table:
+        return _first_radii(cell, n_found)
 
     def search(visitors: pa.Table, cell: pa.Table) -> pa.Table:
         return _search(visitors, cell, n_found)
 
-    located = points.mapInArrow(cells.locate, _LOCATED_SCHEMA)
-    visits = located.groupBy("cell").applyInArrow(plan, _VISIT_SCHEMA)
-    meetings = visits.groupBy("cell").cogroup(located.groupBy("cell"))
-    return meetings.applyInArrow(search, _FIND_SCHEMA)
+    def visit(seekers: DataFrame) -> DataFrame:
+        visits = materialize(seekers.mapInArrow(cells.visits, f"{_SEEKER_SCHEMA}, cell string"))
+        sides = divide_visitors(visits, located, per_task)
+        guests, hosts = (side.groupBy("cell", "share") for side in sides)
+        return guests.cogroup(hosts).applyInArrow(search, _FIND_SCHEMA)
+
+    seekers = materialize(located.groupBy("cell").applyInArrow(first_radii, _SEEKER_SCHEMA))
+    half = F.col("radius") / 2
+    near = visit(seekers.withColumns({"beyond": F.lit(-1.0), "within": half}))
+    near = materialize(_keep_nearest(near, "seeker", n_found))
+    farthest = near.where(F.col("neighbour_no") == n_found).select("seeker", "distance")
+    shorter = F.least("radius", "distance")
+    seekers = seekers.join(farthest, "seeker", "left")
+    far = visit(seekers.withColumns({"beyond": half, "within": shorter, "radius": shorter}))
+    return near.drop("neighbour_no").unionByName(far)
 
 
 def _keep_nearest(candidates: DataFrame, of: str, n_kept: int) -> DataFrame:
@@ -78,86 +123,87 @@ def _keep_nearest(candidates: DataFrame, of: str, n_kept: int) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Cells:
-    """A k-d tree on the principal axes. Node n, if it is cut, has the children 2n and 2n + 1."""
-
-    axes: np.ndarray | None
-    cuts: dict[int, tuple[int, float]]
-
-    def within_reach(
-        self, vectors: np.ndarray, radii: np.ndarray | None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a vector's row and a cell within its radius; without radii, its own cell."""
-        turned = vectors @ self.axes if self.cuts else vectors
-        rows, cells = [], []
-        pending = [(1, np.arange(len(vectors)), np.zeros_like(turned))]
+class Cells:
+    """A k-d tree on the principal axes. A node is named by its path from the root, such as "01"."""
+
+    axes: np.ndarray
+    cuts: dict[str, tuple[int, float]]
+
+    def locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cell, rows, _ in self._within_reach(_vectors(batch), None):
+                yield batch.take(rows).append_column("cell", pa.repeat(cell, len(rows)))
+
+    def visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each seeker, for every cell farther than its ``beyond`` but not than its ``within``."""
+        for batch in batches:
+            beyond, within = batch["beyond"].to_numpy(), batch["within"].to_numpy()
+            seekers = batch.select(["seeker", "vector", "radius"])
+            for cell, rows, gaps in self._within_reach(_vectors(batch), within):
+                rows = rows[gaps > beyond[rows] + _ROUNDING]
+                yield seekers.take(rows).append_column("cell", pa.repeat(cell, len(rows)))
+
+    def cut(self, sample: pa.Table) -> pa.Table:
+        """Halve one cell's sample along its widest axis until there are ``n_parts`` parts."""
+        part_size = len(sample) / sample["n_parts"][0].as_py()
+        cuts, pending = [], [(sample["cell"][0].as_py(), _vectors(sample) @ self.axes)]
+        while pending:
+            node, part = pending.pop()
+            axis = int(part.std(axis=0).argmax())
+            values = np.unique(part[:, axis])
+            if len(part) > part_size and len(values) > 1:
+                threshold = values[len(values) // 2]
+                cuts.append({"node": node, "axis": axis, "threshold": threshold})
+                is_below = part[:, axis] < threshold
+                pending += [(f"{node}0", part[is_below]), (f"{node}1", part[~is_below])]
+        schema = pa.schema({"node": pa.string(), "axis": pa.int64(), "threshold": pa.float64()})
+        return pa.Table.from_pylist(cuts, schema)
+
+    def _within_reach(self, vectors: np.ndarray, radii: np.ndarray | None) -> Iterator[tuple]:
+        """Each cell, the rows whose radius reaches it (or else its own rows), and their gaps."""
+        turned = vectors @ self.axes
+        pending = [("", np.arange(len(vectors)), np.zeros_like(turned))]
         while pending:
             node, members, gaps = pending.pop()
-            if node not in self.cuts or not len(members):
-                rows.append(members)
-                cells.append(np.full(len(members), node, dtype=np.int64))
+            if node not in self.cuts:
+                yield node, members, np.linalg.norm(gaps, axis=1)
                 continue
             axis, threshold = self.cuts[node]
             beyond = turned[members, axis] - threshold
-            for child, is_inside in ((2 * node, beyond < 0), (2 * node + 1, beyond >= 0)):
+            for child, is_inside in ((f"{node}0", beyond < 0), (f"{node}1", beyond >= 0)):
                 to_child = gaps.copy()
                 to_child[~is_inside, axis] = beyond[~is_inside]
                 if radii is not None:
                     is_inside = np.linalg.norm(to_child, axis=1) <= radii[members] + _ROUNDING
-                pending.append((child, members[is_inside], to_child[is_inside]))
-        return np.concatenate(rows), np.concatenate(cells)
+                if is_inside.any():
+                    pending.append((child, members[is_inside], to_child[is_inside]))
 
-    def locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _principal_axes(points: DataFrame) -> np.ndarray:
+    """The eigenvectors of the covariance of all vectors."""
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, cells = self.within_reach(_vectors(batch), None)
-            yield batch.take(rows).append_column("cell", pa.array(cells))
-
-
-def _cut_into_cells(points: DataFrame, min_points: int, max_cell_size: int) -> _Cells:
-    """Halve a sample along its widest axis until each part stands for one cell of points."""
-    n_points = points.count()
-    n_cells = max(n_points / max_cell_size, points.sparkSession.sparkContext.defaultParallelism)
-    per_cell = max(_SAMPLED_PER_CELL, 2 * min_points)
-    fraction = min(1.0, min(n_cells * per_cell, _MAX_SAMPLE) / max(n_points, 1))
-    sample = points.select("vector").sample(fraction, seed=0).toArrow()
-    if len(sample) <= per_cell:
-        return _Cells(None, {})
-
-    vectors = _vectors(sample)
-    _, axes = np.linalg.eigh(np.atleast_2d(np.cov(vectors.T)))
-    cuts, pending = {}, [(1, vectors @ axes)]
-    while pending:
-        node, part = pending.pop()
-        if len(part) <= per_cell or node >= 2**62:
-            continue
-        for axis in np.argsort(-part.std(axis=0)):
-            threshold = np.median(part[:, axis])
-            is_below = part[:, axis] < threshold
-            if is_below.sum() >= min_points:
-                cuts[node] = int(axis), float(threshold)
-                pending += [(2 * node, part[is_below]), (2 * node + 1, part[~is_below])]
-                break
-    return _Cells(axes, cuts)
-
-
-def _plan_visits(cell: pa.Table, cells: _Cells, n_found: int) -> pa.Table:
-    """For each seeker of a cell: a radius that holds enough points, and the cells it reaches."""
+            with_ones = np.insert(_vectors(batch), 0, 1.0, axis=1)
+            products = (with_ones.T @ with_ones).ravel()
+            yield pa.record_batch({"place": np.arange(len(products)), "product": products})
+
+    partial = points.select("vector").mapInArrow(moments, "place bigint, product double")
+    summed = partial.groupBy("place").sum("product").collect()
+    sums = [total for _, total in sorted(summed)] or [1.0]
+    means = np.reshape(sums, (-1, round(len(sums) ** 0.5))) / sums[0]
+    return np.linalg.eigh(means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:]))[1]
+
+
+def _first_radii(cell: pa.Table, n_found: int) -> pa.Table:
+    """For each seeker of a cell, a radius that holds enough points; infinite if it has too few."""
     seekers = cell.filter(cell["copy_no"].to_numpy() == 1)
-    vectors, radii = _vectors(seekers), np.full(len(seekers), np.inf)
-    blocks = _nearest(vectors, _vectors(cell), radii.copy(), n_found)
+    radii = np.full(len(seekers), np.inf)
+    blocks = _nearest(_vectors(seekers), _vectors(cell), radii.copy(), n_found)
     for seeker_nos, _, distances, places in blocks:
         is_last = places == n_found - 1
         radii[seeker_nos[is_last]] = distances[is_last]
-    rows, reached = cells.within_reach(vectors, radii)
-    visitors = seekers.take(rows)
-    return pa.table(
-        {
-            "seeker": visitors["key"],
-            "vector": visitors["vector"],
-            "radius": radii[rows],
-            "cell": reached,
-        }
-    )
+    return pa.table({"seeker": seekers["key"], "vector": seekers["vector"], "radius": radii})
 
 
 def _search(visitors: pa.Table, cell: pa.Table, n_found: int) -> pa.Table:

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from ratewatch.definitions import definition
-from ratewatch.models.neighbours import nearest_neighbours
+from ratewatch.executors import ship_package
+from ratewatch.models.neighbours import cut_into_cells, divide_visitors, nearest_neighbours
 from ratewatch.plans.models import similar_practices
 from ratewatch.sources.tables import literal_table
 from tests import brute_force
@@ -27,10 +28,26 @@ CLOUDS = {
 def test_neighbours_are_exact(spark, name):
     vectors = {f"P{no}": vector.tolist() for no, vector in enumerate(CLOUDS[name])}
     rows = literal_table(spark, vectors.items(), "code string, vector array<double>")
-    found = nearest_neighbours(rows, "code", "vector", 10, max_cell_size=100)
+    found = nearest_neighbours(rows, "code", "vector", 10, max_cell_size=100, visitors_per_task=500)
     assert_same_rows(found, brute_force.nearest_neighbours(vectors, 10))
 
 
+def test_cells_and_their_visitors_stay_bounded_under_skew(spark):
+    ship_package(spark)
+    vectors = CLOUDS["clumps with strays"].tolist()
+    rows = [(f"P{no}", vector, 1) for no, vector in enumerate(vectors)]
+    points = literal_table(spark, rows, "key string, vector array<double>, copy_no int")
+    _, located = cut_into_cells(points, max_cell_size=50)
+    assert max(size for _, size in located.groupBy("cell").count().collect()) <= 50
+
+    crowded = located.first().cell
+    visits = spark.range(20_000).selectExpr("string(id) AS seeker", f"'{crowded}' AS cell")
+    sides = divide_visitors(visits, located, per_task=1000)
+    guests, hosts = (dict(side.groupBy("share").count().collect()) for side in sides)
+    assert max(guests.values()) < 1200 and sum(guests.values()) == 20_000
+    assert hosts == dict.fromkeys(guests, located.where(located.cell == crowded).count())
+
+
 def test_peers_of_delivered_data(spark, any_dir):
     patients = query("FROM population JOIN age_sex_weights USING (age_band, sex)", any_dir)
     counts = patients[patients.patients > 0].pivot_table(
