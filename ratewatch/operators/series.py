@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratewatch.functions.months import month_index
 from ratewatch.functions.rates import rate_per_1000, ratio
 from ratewatch.operators.ordering import exact_percentiles
-from ratewatch.operators.totals import pooled, rated
+from ratewatch.operators.totals import dated_counts, pooled, rated
 
 PRACTICE = ("practice_code",)
 RATE = "rate_per_1000"
@@ -39,6 +39,41 @@ def with_rolling_rate(
     )
 
 
+def months_with_filled_sizes(measured: DataFrame, list_sizes: DataFrame) -> DataFrame:
+    """Practice-months in which a missing or unusable list size is estimated from the known ones.
+
+    ``source`` is 'reported', 'interpolated' between the nearest known sizes, 'carried' from the
+    nearest if all lie on one side, or 'none'. Months without prescribing count as known too.
+    """
+    counts = dated_counts(measured, list_sizes).groupBy(*PRACTICE, "month")
+    size = F.max(F.when(F.col("list_size") > 0, F.col("list_size")))
+    months = counts.agg(F.sum("items").alias("items"), size.alias("size"))
+
+    now, in_order = month_index("month"), Window.partitionBy(*PRACTICE).orderBy
+    known = F.last(F.when(F.col("size").isNotNull(), F.struct(now.alias("at"), "size")), True)
+    months = months.withColumns(
+        {"before": known.over(in_order("month")), "after": known.over(in_order(F.desc("month")))}
+    )
+    before, after = F.col("before"), F.col("after")
+    share = F.try_divide(now - before["at"], after["at"] - before["at"])
+    between = before["size"] + (after["size"] - before["size"]) * share
+    nearest = F.coalesce(before["size"], after["size"])
+    source = (
+        F.when(F.col("size").isNotNull(), "reported")
+        .when(between.isNotNull(), "interpolated")
+        .when(nearest.isNotNull(), "carried")
+        .otherwise("none")
+    )
+    filled = months.where(F.col("items").isNotNull()).select(
+        *PRACTICE,
+        "month",
+        "items",
+        F.coalesce(between, nearest).alias("list_size"),
+        source.alias("source"),
+    )
+    return filled.withColumn(RATE, rate_per_1000("items", "list_size"))
+
+
 def year_on_year(months: DataFrame, by: Sequence[str] = PRACTICE) -> DataFrame:
     """Each month's pooled rate over the last twelve months, against that of the twelve before."""
     this_year = in_calendar_order(by).rangeBetween(-11, 0)

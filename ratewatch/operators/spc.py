@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratewatch.functions.rates import NO_FLAG, flag, limits_around, ratio
-from ratewatch.operators.series import PRACTICE, RATE
+from ratewatch.functions.rates import NO_FLAG, flag, limits_around
+from ratewatch.operators.series import PRACTICE, RATE, with_rolling_rate
 from ratewatch.operators.totals import rated
 
 # Three standard deviations, in units of the mean moving range.
@@ -25,6 +25,12 @@ TOLERANCE = 1e-9
 
 BASELINE_POINTS, SHIFT_POINTS, TREND_POINTS = 12, 9, 6
 
+# The median moving range of normal noise, in standard deviations.
+MEDIAN_RANGE = 0.954
+
+# By simulation, 3.5% of stable series pass this in the two years after a one-year baseline.
+CUSUM_THRESHOLD = 8.5
+
 
 def control_chart(
     series: DataFrame, by: Sequence[str] = PRACTICE, baseline_points: int | None = None
@@ -34,24 +40,15 @@ def control_chart(
     The limits come from the whole series, or from its first ``baseline_points``; only later points
     can then signal. A series of one point has no limits.
     """
-    whole, ordered = Window.partitionBy(*by), _ordered(by)
-    in_baseline = F.lit(True)
-    if baseline_points is not None:
-        in_baseline = F.row_number().over(ordered) <= baseline_points
-    points = rated(series).withColumns(
-        {"moving_range": F.abs(F.col(RATE) - F.lag(RATE).over(ordered)), "in_baseline": in_baseline}
-    )
+    return _chart(rated(series), by, baseline_points)
 
-    def baseline_mean(name: str) -> Column:
-        return F.avg(F.when(F.col("in_baseline"), F.col(name))).over(whole)
 
-    centre = baseline_mean(RATE)
-    ucl, lcl = limits_around(centre, XMR_FACTOR * baseline_mean("moving_range"))
-    signal = flag(RATE, "ucl", "lcl", TOLERANCE)
-    if baseline_points is not None:
-        signal = F.when(F.col("in_baseline"), NO_FLAG).otherwise(signal)
-    chart = points.withColumns({"centre": centre, "ucl": ucl, "lcl": lcl})
-    return chart.withColumn("signal", signal).drop("moving_range", "in_baseline")
+def smoothed_chart(series: DataFrame, by: Sequence[str] = PRACTICE, n_months: int = 3) -> DataFrame:
+    """Every month with its ``rolling_rate`` and, if it has a rate, its :func:`control_chart`."""
+    smoothed = with_rolling_rate(series, by, n_months).drop("n_months")
+    # The months without a rate are charted as a series of their own, which can have no limits.
+    flagged = smoothed.withColumn("has_rate", F.col(RATE).isNotNull())
+    return _chart(flagged, [*by, "has_rate"], None).drop("has_rate")
 
 
 def run_rules(
@@ -99,29 +96,44 @@ def cusum(
     by: Sequence[str] = PRACTICE,
     baseline_points: int = BASELINE_POINTS,
     allowance: float = 0.5,
-    threshold: float = 5.0,
+    max_deviation: float = 2.0,
+    threshold: float = CUSUM_THRESHOLD,
 ) -> DataFrame:
     """The cumulative sums ``upward`` and ``downward`` of the points after each series' baseline.
 
     They catch a drift too small to leave the limits in any one month (Page, "Continuous inspection
     schemes", Biometrika, 1954). Each adds up the deviations from the baseline's centre beyond an
-    ``allowance``, never falls below 0, and gives a ``signal`` above the ``threshold``, all in
-    standard deviations. That recursion equals a running sum minus its running minimum, so it needs
-    no loop. A baseline that does not vary gives no rows.
+    ``allowance`` and never falls below 0. Above the ``threshold`` it gives a ``signal``, and both
+    start again. All of these are in standard deviations, estimated from the whole series' median
+    moving range. No month counts for more than ``max_deviation``, in the centre or in a sum, so one
+    keying error gives no signal. A series that hardly varies gives no rows.
     """
-    so_far = _ordered(by)
-    sigma = (F.col("ucl") - F.col("centre")) / 3
-    chart = control_chart(series, by, baseline_points).withColumn("no", F.row_number().over(so_far))
-    watched = chart.where((F.col("no") > baseline_points) & (sigma > TOLERANCE))
+    whole, ordered = Window.partitionBy(*by), _ordered(by)
+    rate, sigma, in_baseline = F.col(RATE), F.col("sigma"), F.col("no") <= baseline_points
+
+    def deviation_from(level: str) -> Column:
+        deviation = (rate - F.col(level)) / sigma
+        return F.greatest(F.least(deviation, F.lit(max_deviation)), F.lit(-max_deviation))
 
-    z = ratio(F.col(RATE) - F.col("centre"), sigma)
-    steps = {"upward": z - allowance, "downward": -z - allowance}
-    sums = watched.withColumns({name: F.sum(step).over(so_far) for name, step in steps.items()})
-    floors = {name: F.least(F.min(name).over(so_far), F.lit(0.0)) for name in steps}
-    sums = sums.withColumns({name: F.col(name) - floor for name, floor in floors.items()})
-    stronger = F.when(F.col("upward") >= F.col("downward"), "up").otherwise("down")
-    signal = F.when(F.greatest(*steps) > threshold, stronger).otherwise(NO_FLAG)
-    return sums.select(*series.columns, "centre", *steps, signal.alias("signal"))
+    def add(sums: Column, deviation: Column) -> Column:
+        carried = (F.array_max(sums) <= threshold).cast("int")
+        steps = (sums[0] * carried + deviation, sums[1] * carried - deviation)
+        return F.array(*(F.greatest(step - allowance, F.lit(0.0)) for step in steps))
+
+    points = rated(series).withColumns(
+        {"no": F.row_number().over(ordered), "range": F.abs(rate - F.lag(rate).over(ordered))}
+    )
+    spread = F.median("range").over(whole) / MEDIAN_RANGE
+    middle = F.median(F.when(in_baseline, rate)).over(whole)
+    points = points.withColumns({"sigma": spread, "middle": middle}).where(sigma > TOLERANCE)
+    shift = F.avg(F.when(in_baseline, deviation_from("middle"))).over(whole)
+    watched = points.withColumn("centre", F.col("middle") + sigma * shift).where(~in_baseline)
+
+    so_far = F.collect_list(deviation_from("centre")).over(ordered)
+    summed = watched.withColumn("sums", F.aggregate(so_far, F.lit([0.0, 0.0]), add))
+    upward, downward = F.col("sums")[0].alias("upward"), F.col("sums")[1].alias("downward")
+    signal = F.when(upward > threshold, "up").when(downward > threshold, "down").otherwise(NO_FLAG)
+    return summed.select(*series.columns, "centre", upward, downward, signal.alias("signal"))
 
 
 def phases(
@@ -174,6 +186,27 @@ def phases(
     )
 
 
+def _chart(points: DataFrame, by: Sequence[str], baseline_points: int | None) -> DataFrame:
+    whole, ordered = Window.partitionBy(*by), _ordered(by)
+    in_baseline = F.lit(True)
+    if baseline_points is not None:
+        in_baseline = F.row_number().over(ordered) <= baseline_points
+    points = points.withColumns(
+        {"moving_range": F.abs(F.col(RATE) - F.lag(RATE).over(ordered)), "in_baseline": in_baseline}
+    )
+
+    def baseline_mean(name: str) -> Column:
+        return F.avg(F.when(F.col("in_baseline"), F.col(name))).over(whole)
+
+    centre = baseline_mean(RATE)
+    ucl, lcl = limits_around(centre, XMR_FACTOR * baseline_mean("moving_range"))
+    signal = flag(RATE, "ucl", "lcl", TOLERANCE)
+    if baseline_points is not None:
+        signal = F.when(F.col("in_baseline"), NO_FLAG).otherwise(signal)
+    chart = points.withColumns({"centre": centre, "ucl": ucl, "lcl": lcl})
+    return chart.withColumn("signal", signal).drop("moving_range", "in_baseline")
+
+
 def _ordered(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy("month")
 

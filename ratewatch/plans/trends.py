@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewatch.operators import series, spc, totals
 from ratewatch.plans import inputs
+from ratewatch.sources.tables import read_table
 
 
 def practice_month_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +15,12 @@ def practice_month_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.months(spark, data_dir)
 
 
+def fill_list_size_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate missing or unusable list sizes from each practice's other months."""
+    list_sizes = read_table(spark, data_dir, "list_sizes")
+    return series.months_with_filled_sizes(inputs.antibacterials(spark, data_dir), list_sizes)
+
+
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """National items, list size, pooled rate and mean practice rate for each month."""
     return totals.monthly_totals(inputs.months(spark, data_dir))
@@ -65,7 +72,9 @@ def spc_rebaselined_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     return spc.phases(inputs.months(spark, data_dir))
 
 
-def cusum_signals(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+def cusum_signals(
+    spark: SparkSession, data_dir: str, threshold: float = spc.CUSUM_THRESHOLD
+) -> DataFrame:
     """Catch a slow drift from each practice's first year, on rates that are free of season."""
     adjusted = series.seasonally_adjusted(inputs.months(spark, data_dir))
     rates = adjusted.select("practice_code", "month", F.col("adjusted_rate").alias(series.RATE))

@@ -50,15 +50,31 @@ def test_six_points_in_one_direction_are_a_trend(spark, rates, trend):
     assert column(spc.run_rules(series_table(spark, A=rates)), "trend") == trend
 
 
-def test_cumulative_sums_catch_a_drift_inside_the_limits(spark):
-    months = series_table(spark, drifting=[9, 11] * 6 + [8] + [13] * 5, constant=[5] * 12 + [6])
+def test_cumulative_sums_catch_a_drift_inside_the_limits_and_start_again(spark):
+    months = series_table(spark, drifting=[9, 11] * 6 + [12, 14] * 6, constant=[5] * 12 + [6])
     assert "high" not in column(
         spc.control_chart(months, baseline_points=12).where("centre > 5"), "signal"
     )
     sums = spc.cusum(months)
-    gain = 3 / (2.66 * 2 / 3) - 0.5
-    assert column(sums, "upward") == pytest.approx([n_months * gain for n_months in range(6)])
-    assert column(sums, "signal") == [""] * 5 + ["up"]
+    low, high = ((rate - 10) / (2 / 0.954) - 0.5 for rate in (12, 14))
+    climb = [(no + 1) // 2 * low + no // 2 * high for no in range(1, 11)]
+    assert column(sums, "upward") == pytest.approx(climb + climb[:2])
+    assert column(sums, "signal") == [""] * 9 + ["up", "", ""]
+
+
+def test_cumulative_sums_tell_a_small_shift_from_noise_and_keying_errors(spark):
+    def share_with_signal(change):
+        random = Random(11)
+        rates = {
+            f"P{no}": [change(no, step, random.gauss(50, 4)) for step in range(36)]
+            for no in range(1500)
+        }
+        signals = spc.cusum(series_table(spark, **rates)).where("signal != ''")
+        return signals.select("practice_code").distinct().count() / len(rates)
+
+    assert share_with_signal(lambda no, step, rate: rate) <= 0.05
+    assert share_with_signal(lambda no, step, rate: rate * (10 if step == no % 36 else 1)) <= 0.05
+    assert share_with_signal(lambda no, step, rate: rate + 6 * (step >= 12)) >= 0.9
 
 
 def assert_phases_match_brute_force(months):
