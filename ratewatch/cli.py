@@ -23,7 +23,7 @@ from ratewatch.plans import (
     steps,
     trends,
 )
-from ratewatch.plans.project import STAGES, Project
+from ratewatch.plans.project import DEFAULT_STAGES, STAGES, Project
 from ratewatch.session import build_session
 from ratewatch.settings import load_settings
 from ratewatch.sources.filesystem import MissingInputError
@@ -60,13 +60,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run_stages(options: argparse.Namespace) -> None:
-    for output in _project(options).run(options.stage or STAGES, options.resume):
+    for output in _project(options).run(options.stage or DEFAULT_STAGES, options.resume):
         print(f"{output.name}: {output.n_rows} rows{' (reused)' if output.reused else ''}")
 
 
 def _import_files(options: argparse.Namespace) -> None:
-    for name, n_rows in _project(options).export_tables(options.data_dir).items():
-        print(f"{name}: {n_rows} rows")
+    for name, counts in _project(options).import_files(options.data_dir).items():
+        print(f"{name}: {counts}")
 
 
 def _run_job(options: argparse.Namespace) -> None:
@@ -115,6 +115,8 @@ def _project(options: argparse.Namespace) -> Project:
         publisher=files.publisher_of(spark, options.publisher) if options.publisher else None,
         raw_dir=options.raw_dir,
         tidy=options.tidy,
+        list_size_manifest=options.list_size_manifest,
+        practices=options.practices,
         settings=load_settings(spark, options.column_map, options.parameters),
     )
 
@@ -127,6 +129,8 @@ def _parser() -> argparse.ArgumentParser:
     project = argparse.ArgumentParser(add_help=False)
     project.add_argument("--work-dir", required=True, help="folder for the stages' outputs")
     project.add_argument("--manifest", help="list of files (default: WORK_DIR/manifest.csv)")
+    project.add_argument("--list-size-manifest", help="separate list of month, url and file_name")
+    project.add_argument("--practices", help="Parquet register of practices, for the report stage")
     project.add_argument("--raw-dir", help="folder of the CSV files (default: WORK_DIR/raw)")
     project.add_argument("--publisher", help="folder of raw_files and raw_lines to land files from")
     project.add_argument("--lookup", help="table of practice_code and imd_quintile")
@@ -135,11 +139,11 @@ def _parser() -> argparse.ArgumentParser:
     project.add_argument("--tidy", help="CSV or Parquet tidy table (default: WORK_DIR/tidy.csv)")
 
     run = commands.add_parser("run", parents=[project], help="run the stages over CSV files")
-    run.add_argument("--stage", action="append", choices=STAGES, help="default: all of them")
+    run.add_argument("--stage", action="append", choices=STAGES, help="default: all but report")
     run.add_argument("--resume", action="store_true", help="start at the first unfinished stage")
     run.set_defaults(command=_run_stages)
 
-    load = commands.add_parser("import", parents=[project], help="turn CSV files into input tables")
+    load = commands.add_parser("import", parents=[project], help="add CSV files to input tables")
     load.add_argument("--data-dir", required=True, help="folder for prescribing and list_sizes")
     load.set_defaults(command=_import_files)
 

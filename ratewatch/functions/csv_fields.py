@@ -14,6 +14,7 @@ from ratewatch.functions.columns import ColumnOrName, as_column
 
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _COMMA_AND_FIELD = rf',(?:"({_INSIDE_QUOTES})"(?=,|\z)|([^,]*+))'
+_LAST_FIELD_OPEN = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
 def split_fields(line: ColumnOrName) -> Column:
@@ -28,8 +29,16 @@ def split_fields(line: ColumnOrName) -> Column:
     return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))
 
 
-def count_fields(line: ColumnOrName) -> Column:
-    """The number of fields in a line. Without quotes, it need not be split for that."""
-    line = as_column(line)
-    n_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(line.contains('"'), F.size(split_fields(line))).otherwise(n_commas + 1)
+def split_record(record: ColumnOrName) -> Column:
+    """As :func:`split_fields`, but slower, for a record that may hold line feeds."""
+    with_comma, pattern = F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD)
+    return F.zip_with(
+        F.regexp_extract_all(with_comma, pattern, 1),
+        F.regexp_extract_all(with_comma, pattern, 2),
+        lambda quoted, plain: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain),
+    )
+
+
+def ends_inside_quotes(line: ColumnOrName) -> Column:
+    """Whether a line's last field opens a quote that the line does not close."""
+    return as_column(line).contains('"') & as_column(line).rlike(_LAST_FIELD_OPEN)

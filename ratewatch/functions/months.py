@@ -31,6 +31,11 @@ def calendar_month(text: ColumnOrName) -> Column:
     return F.when(is_usual, text.try_cast("date")).otherwise(F.trunc(parse_date(text), "month"))
 
 
+def period_of(text: ColumnOrName) -> Column:
+    """A label to partition rows by: "YYYY-MM" for a valid month, and "undated" for all others."""
+    return F.coalesce(F.date_format(calendar_month(text), "yyyy-MM"), F.lit("undated"))
+
+
 def month_of(moment: ColumnOrName) -> Column:
     """The first day of the month in which a timestamp lies."""
     return F.trunc(as_column(moment).cast("date"), "month")

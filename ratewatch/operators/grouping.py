@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.functions.months import month_index
+from ratewatch.workspace import materialize
 
 # Valid months lie between 1900 and 9999, so one row per value of these is safe to broadcast.
 CALENDAR_COLUMNS = (("month", "date"), ("load_month", "date"), ("year", "int"))
@@ -32,6 +33,25 @@ def broadcast_if_small(code_list: DataFrame) -> DataFrame:
     return F.broadcast(code_list) if is_small else code_list
 
 
+class KeySet:
+    """The distinct values of one column of a batch, for picking their rows out of large tables.
+
+    Their range reaches the scan. While their measured size is small they are broadcast, so that the
+    other rows are never shuffled.
+    """
+
+    def __init__(self, batch: DataFrame, column: str):
+        self.rows = materialize(batch.select(column).distinct())
+        n_bytes = F.sum(F.octet_length(F.col(column).cast("string")) + 16)
+        least, greatest, size = self.rows.agg(F.min(column), F.max(column), n_bytes).first()
+        self._column, self._in_range = column, F.col(column).between(least, greatest)
+        self._keys = F.broadcast(self.rows) if (size or 0) <= SMALL_TABLE_BYTES else self.rows
+
+    def pick_from(self, table: DataFrame) -> DataFrame:
+        picked = table.where(self._in_range).join(self._keys, self._column, "left_semi")
+        return picked.select(*table.columns)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewatch.functions.columns import named
 from ratewatch.functions.drug_codes import ANTIBACTERIALS
-from ratewatch.functions.values import marker_to_null
+from ratewatch.functions.values import marker_to_null, number_or_zero, or_zero
 from ratewatch.operators.grouping import is_broadcastable, join_null_safe
+from ratewatch.sources.tables import HAS_CODE_COLUMN
+from ratewatch.workspace import materialize
 
 PRACTICE_MONTH = ("practice_code", "month")
 
@@ -25,9 +27,15 @@ def markers_to_null(delivered: DataFrame, columns: Sequence[str] = ()) -> DataFr
     return delivered.withColumns({name: marker_to_null(named(name)) for name in texts})
 
 
+def is_measured(rows: DataFrame, prefix: str = ANTIBACTERIALS) -> Column:
+    """Whether a row's untrimmed code has the prefix, or its file is known to have had no codes."""
+    has_prefix = F.col("bnf_code").startswith(prefix)
+    return has_prefix | ~F.col(HAS_CODE_COLUMN) if HAS_CODE_COLUMN in rows.columns else has_prefix
+
+
 def antibacterial_rows(prescribing: DataFrame, prefix: str = ANTIBACTERIALS) -> DataFrame:
-    """Keep the rows whose untrimmed code has the prefix. The test reaches the Parquet scan."""
-    return prescribing.where(F.col("bnf_code").startswith(prefix))
+    """Keep the rows for which :func:`is_measured` holds. The test reaches the Parquet scan."""
+    return prescribing.where(is_measured(prescribing, prefix)).drop(HAS_CODE_COLUMN)
 
 
 def join_list_size(rows: DataFrame, list_sizes: DataFrame | None) -> DataFrame:
@@ -63,7 +71,48 @@ def tidy_rows(
     return join_null_safe(rows, looked_up, PRACTICE_MONTH)
 
 
-def join_practice_totals(tidy: DataFrame, totals: DataFrame) -> DataFrame:
+def with_join_effects(
+    keys: DataFrame, list_sizes: DataFrame, lookup: DataFrame | None
+) -> DataFrame:
+    """Add what both joins would do to one drug row of each practice and month.
+
+    ``n_copies`` is the number of tidy rows that it becomes, and ``summed_sizes`` their list sizes.
+    """
+    sizes = markers_to_null(list_sizes, PRACTICE_MONTH).groupBy(*PRACTICE_MONTH)
+    summed = F.sum(number_or_zero("list_size"))
+    sizes = sizes.agg(F.count("*").alias("n_copies"), summed.alias("summed_sizes"))
+    keys = join_null_safe(keys, sizes, PRACTICE_MONTH)
+    effects = dict(n_copies=F.coalesce("n_copies", F.lit(1)), summed_sizes=or_zero("summed_sizes"))
+    if lookup is None:
+        return keys.withColumns(effects)
+    listings = markers_to_null(lookup).groupBy("practice_code")
+    listings = listings.agg(F.count("*").alias("n_listings"))
+    n_listings = F.coalesce("n_listings", F.lit(1))
+    keys = join_null_safe(keys, listings, ["practice_code"])
+    multiplied = {name: effect * n_listings for name, effect in effects.items()}
+    return keys.withColumns(multiplied).drop("n_listings")
+
+
+def join_practice_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the ``total_list_size`` of each row's practice, which neither drops nor adds rows."""
     sizes = totals.select("practice_code", "total_list_size")
-    return join_null_safe(tidy, sizes, ["practice_code"])
+    return join_null_safe(rows, sizes, ["practice_code"])
+
+
+def tidy_rows_with_totals(
+    measured: DataFrame, list_sizes: DataFrame, lookup: DataFrame | None
+) -> DataFrame:
+    """The rows as often as :func:`tidy_rows` has them, with their practice's ``total_list_size``.
+
+    Totals and copies are worked out on the stored join keys. The drug rows are then joined once,
+    by practice and month, and never by the practice alone.
+    """
+    rows = markers_to_null(measured)
+    keys = rows.groupBy(*PRACTICE_MONTH).agg(F.count("items").alias("n_counted"))
+    keys = materialize(with_join_effects(keys, list_sizes, lookup))
+    counted = keys.where(F.col("practice_code").isNotNull() & (F.col("n_counted") > 0))
+    total = F.sum(F.col("n_counted") * F.col("summed_sizes")).alias("total_list_size")
+    keys = join_practice_totals(keys, counted.groupBy("practice_code").agg(total))
+    copies = F.explode(F.sequence(F.lit(1), "n_copies"))
+    joined = join_null_safe(rows, keys, PRACTICE_MONTH).withColumn("copy_no", copies)
+    return joined.select(*rows.columns, "total_list_size")

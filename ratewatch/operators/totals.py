@@ -73,8 +73,7 @@ def practice_totals(tidy: DataFrame, denominator: str = PER_ROW) -> DataFrame:
     if denominator == PER_ROW:
         return pooled(zero_missing_counts(parse_counts(countable_rows(tidy))))
     if denominator == PER_MONTH:
-        counts = dated_items(tidy, parse_number("list_size").alias("list_size"))
-        return pooled(combine_dated_counts(counts))
+        return pooled(months_from_tidy(tidy))
     raise ValueError(f"The denominator is {PER_ROW!r} or {PER_MONTH!r}, not {denominator!r}")
 
 
@@ -144,6 +143,11 @@ def practice_months(measured: DataFrame, list_sizes: DataFrame) -> DataFrame:
     return combine_dated_counts(dated_counts(measured, list_sizes))
 
 
+def months_from_tidy(tidy: DataFrame) -> DataFrame:
+    """Practice-months from tidy rows, in which the copies that the joins made count too."""
+    return combine_dated_counts(dated_items(tidy, parse_number("list_size").alias("list_size")))
+
+
 def months_from_key_sums(key_sums: DataFrame) -> DataFrame:
     """The :func:`practice_months` from :func:`join_key_sums`, for jobs that need both."""
     dated = key_sums.withColumn("month", calendar_month("month"))

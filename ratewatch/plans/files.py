@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewatch.operators import audits
 from ratewatch.plans.inputs import STANDARD_COLUMNS
 from ratewatch.plans.project import Project
 from ratewatch.sources.delivery import DETAIL_COLUMNS, Delivery, profile_columns
 from ratewatch.sources.landing import Publisher, land_listed_files
+from ratewatch.sources.lookup import read_lookup
 from ratewatch.sources.manifest import Entry, read_manifest
 from ratewatch.sources.outputs import store
-from ratewatch.sources.tables import literal_table, read_tables, table_path
+from ratewatch.sources.tables import literal_table, read_table, read_tables, table_path
 from ratewatch.workspace import output_folder
 
 
@@ -31,7 +33,7 @@ def landed_delivery(
     """Land the files of all manifest entries, or of those of one type, and check them."""
     entries = [entry for entry in entries_of(spark, data_dir) if file_type in (None, entry.type)]
     publisher_of(spark, data_dir).land(f"{work_dir}/raw", {entry.file_name for entry in entries})
-    return Delivery(spark, entries, f"{work_dir}/raw")
+    return Delivery(spark, entries, f"{work_dir}/raw", staging_dir=f"{work_dir}/staging")
 
 
 def project_of(spark: SparkSession, data_dir: str, output_dir: str | None) -> Project:
@@ -42,6 +44,7 @@ def project_of(spark: SparkSession, data_dir: str, output_dir: str | None) -> Pr
         lookup=table_path(data_dir, "imd_lookup"),
         publisher=publisher_of(spark, data_dir),
         mirror=True,
+        practices=table_path(data_dir, "practices"),
     )
 
 
@@ -58,9 +61,9 @@ def file_column_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Show header drift before loading: each file's columns, their standard names and fill."""
-    raw_dir = f"{output_folder(spark, output_dir)}/raw"
-    publisher_of(spark, data_dir).land(raw_dir)
-    return profile_columns(spark, raw_dir)
+    folder = output_folder(spark, output_dir)
+    publisher_of(spark, data_dir).land(f"{folder}/raw")
+    return profile_columns(spark, f"{folder}/raw", staging_dir=f"{folder}/staging")
 
 
 def file_load_report(
@@ -117,3 +120,21 @@ def resume_stopped_run(
     tables = [output for output in report if not output.name.endswith("_report")]
     rows = [(output.name, output.n_rows, output.reused) for output in tables]
     return literal_table(spark, rows, "stage string, n_rows bigint, reused boolean")
+
+
+def reconcile_reissued_months(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List every practice, month and drug whose items a re-issue of that month would change."""
+    delivery = landed_delivery(spark, data_dir, output_folder(spark, output_dir), "prescribing")
+    history = read_table(spark, data_dir, "prescribing")
+    return audits.reissue_changes(history, delivery.prescribing(extras={}))
+
+
+def trace_metrics_to_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Show what each file adds to each practice's totals, and where rows were lost or copied."""
+    delivery = landed_delivery(spark, data_dir, output_folder(spark, output_dir))
+    lookup = read_lookup(spark, table_path(data_dir, "imd_lookup"))
+    return audits.trace_to_entries(delivery.prescribing(extras={}), delivery.list_sizes(), lookup)

@@ -9,7 +9,6 @@ from ratewatch.functions.rates import NO_FLAG, Z95, Z998
 from ratewatch.operators import reviews, robust_funnels, totals
 from ratewatch.operators.funnel import INNER_LIMITS, OUTER_LIMITS, funnel, yearly_funnels
 from ratewatch.plans import inputs
-from ratewatch.sources.tables import read_tables
 from ratewatch.workspace import materialize
 
 
@@ -22,7 +21,7 @@ def practice_metrics_by_month(
 
 def denominator_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which flags depend on counting the list size per drug row rather than per month."""
-    list_sizes, lookup = read_tables(spark, data_dir, "list_sizes", "imd_lookup")
+    list_sizes, lookup = inputs.lookups(spark, data_dir)
     key_sums = materialize(totals.join_key_sums(inputs.antibacterials(spark, data_dir), list_sizes))
     by_row = totals.totals_as_if_joined(key_sums, lookup)
     by_month = totals.pooled(totals.months_from_key_sums(key_sums))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewatch.operators import reviews
 from ratewatch.operators.funnel import funnel
-from ratewatch.operators.tidy import PRACTICE_MONTH, join_practice_totals
+from ratewatch.operators.tidy import PRACTICE_MONTH, tidy_rows_with_totals
 from ratewatch.operators.totals import COUNTS
 from ratewatch.plans import inputs
 from ratewatch.plans.project import TREND_SCHEMA, Project
@@ -47,18 +47,16 @@ def trend_series(
 
 def funnel_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the table behind the funnel chart: points, limits and centre line in order of size."""
-    project = _analysed_project(spark, data_dir, output_dir)
+    project = Project(spark, output_folder(spark, output_dir))
+    project.store_metrics(inputs.totals_per_row(spark, data_dir))
     project.funnel_figure()
     return project.read_funnel()
 
 
-def tidy_with_practice_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Give each tidy row the total list size of its practice from the stored metrics."""
-    metrics = _analysed_project(spark, data_dir, output_dir).read_metrics()
-    joined = join_practice_totals(inputs.tidy(spark, data_dir), metrics)
-    return joined.select(*inputs.STANDARD_COLUMNS, "total_list_size")
+def tidy_with_practice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each tidy row the total list size that its practice has in the metrics."""
+    measured = inputs.antibacterials(spark, data_dir).select(*inputs.STANDARD_COLUMNS)
+    return tidy_rows_with_totals(measured, *inputs.lookups(spark, data_dir))
 
 
 def outlier_review_list(
@@ -82,14 +80,8 @@ def _cleaned_project(
     spark: SparkSession, data_dir: str, output_dir: str | None, tidy: str | None
 ) -> Project:
     """A project on the given tidy table, or on a working copy with just the analysed columns."""
+    folder = output_folder(spark, output_dir)
     if tidy is None:
-        tidy = f"{output_folder(spark)}/tidy.parquet"
+        tidy = f"{folder}/staging/tidy.parquet"
         write_tidy(inputs.tidy(spark, data_dir).select(*PRACTICE_MONTH, *COUNTS), tidy)
-    return Project(spark, output_folder(spark, output_dir), tidy=tidy)
-
-
-def _analysed_project(spark: SparkSession, data_dir: str, output_dir: str | None) -> Project:
-    """A project whose metrics have been stored straight from the history, without a tidy table."""
-    project = Project(spark, output_folder(spark, output_dir))
-    project.store_metrics(inputs.totals_per_row(spark, data_dir))
-    return project
+    return Project(spark, folder, tidy=tidy)

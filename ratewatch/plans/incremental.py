@@ -14,31 +14,53 @@ from ratewatch.operators.tidy import PRACTICE_MONTH
 from ratewatch.operators.totals import pooled, practice_months
 from ratewatch.plans import inputs, stores
 from ratewatch.plans.files import landed_delivery
+from ratewatch.plans.history_tables import HISTORIES, HistoryTable, import_delivery
+from ratewatch.sources.delivery import Delivery
+from ratewatch.sources.lookup import read_lookup
 from ratewatch.sources.tables import read_table, read_tables
 from ratewatch.workspace import materialize, output_folder
 
 
 def refresh_from_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "files"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str | None = None
 ) -> DataFrame:
     """Merge a delivery of files, with re-issued and new months, into the stored practice-months.
 
-    An empty store is first filled from the delivered history.
+    An empty store is first filled from the delivered history. The actions are those of the
+    ``delivery`` of this name, which by default is derived from its entries and their contents.
     """
     folder = output_folder(spark, output_dir)
     store = stores.PracticeMonthStore(spark, f"{folder}/practice_months")
     if store.table.is_new():
         store.apply(inputs.months(spark, data_dir), "history")
-    store.apply(_delivered_months(spark, data_dir, folder), delivery)
+    landed = landed_delivery(spark, data_dir, folder)
+    delivery = delivery or landed.name()
+    store.apply(_months_of(landed), delivery)
     return store.read_with_actions(delivery)
 
 
+def import_into_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lookup: str | None = None
+) -> DataFrame:
+    """Import the delivery into a stored copy of the history, and analyse the whole of it.
+
+    ``lookup`` is the path of a deprivation lookup, which the metrics can do without.
+    """
+    folder = output_folder(spark, output_dir)
+    tables = f"{folder}/history"
+    for name in HISTORIES:
+        HistoryTable(spark, tables, name).start_from(read_table(spark, data_dir, name))
+    delivery = landed_delivery(spark, data_dir, folder)
+    import_delivery(spark, tables, delivery, read_lookup(spark, lookup))
+    return funnel(inputs.totals_per_row(spark, tables)).drop("ucl95", "lcl95", "ucl998", "lcl998")
+
+
 def flag_changes_after_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Tell which practices become or stop being outliers when the delivery is merged."""
     old = materialize(inputs.months(spark, data_dir))
-    delivered = _delivered_months(spark, data_dir, output_folder(spark, output_dir))
+    delivered = _months_of(landed_delivery(spark, data_dir, output_folder(spark, output_dir)))
     sides = {"old": old, "new": overlay(old, delivered, PRACTICE_MONTH)}
     compared = side_by_side(
         {name: funnel(materialize(pooled(rows))) for name, rows in sides.items()}
@@ -83,7 +105,6 @@ def incremental_metrics_history(
     return store.table.read()
 
 
-def _delivered_months(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
-    delivery = landed_delivery(spark, data_dir, work_dir)
+def _months_of(delivery: Delivery) -> DataFrame:
     measured = delivery.measured_prescribing(extras={})
     return materialize(practice_months(measured, delivery.list_sizes()))

@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewatch.operators import totals
 from ratewatch.operators.drugs import measure_rows
 from ratewatch.operators.tidy import antibacterial_rows, tidy_rows
-from ratewatch.sources.tables import read_table, read_tables
+from ratewatch.sources.filesystem import MissingInputError
+from ratewatch.sources.tables import SCHEMAS, literal_table, read_drug_rows, read_table, read_tables
+
+log = logging.getLogger(__name__)
 
 STANDARD_COLUMNS = ("practice_code", "month", "bnf_code", "items")
 
 
 def antibacterials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered prescribing rows of antibacterial drugs."""
-    return antibacterial_rows(read_table(spark, data_dir, "prescribing"))
+    return antibacterial_rows(read_drug_rows(spark, data_dir))
+
+
+def lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The list sizes and the quintiles. Rates need no quintiles, so that table may be absent."""
+    list_sizes = read_table(spark, data_dir, "list_sizes")
+    try:
+        return list_sizes, read_table(spark, data_dir, "imd_lookup")
+    except MissingInputError:
+        log.warning("Going on without quintiles: %s has no imd_lookup", data_dir)
+        return list_sizes, literal_table(spark, [], SCHEMAS["imd_lookup"])
 
 
 def tidy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The antibacterial rows joined to their list sizes and quintiles."""
-    lookups = read_tables(spark, data_dir, "list_sizes", "imd_lookup")
-    return tidy_rows(antibacterials(spark, data_dir).drop("received_at"), *lookups)
+    return tidy_rows(antibacterials(spark, data_dir).drop("received_at"), *lookups(spark, data_dir))
 
 
 def totals_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Practice totals and rates, with the list size counted once per tidy row."""
-    list_sizes, lookup = read_tables(spark, data_dir, "list_sizes", "imd_lookup")
+    list_sizes, lookup = lookups(spark, data_dir)
     key_sums = totals.join_key_sums(antibacterials(spark, data_dir), list_sizes)
     return totals.totals_as_if_joined(key_sums, lookup)
 

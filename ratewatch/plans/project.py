@@ -1,4 +1,4 @@
-"""The staged run: ingest, clean, analysis and figures, each reading what the one before wrote."""
+"""The staged run: ingest, clean, analysis, figures and report, each from earlier outputs."""
 
 from __future__ import annotations
 
@@ -10,24 +10,35 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.functions.values import parse_number
+from ratewatch.functions.rates import NO_FLAG
 from ratewatch.operators import charts
 from ratewatch.operators.funnel import funnel
+from ratewatch.operators.reviews import regional_brief
+from ratewatch.operators.spc import smoothed_chart
 from ratewatch.operators.tidy import tidy_rows
-from ratewatch.operators.totals import practice_totals
+from ratewatch.operators.totals import COUNTS, months_from_tidy, pooled, practice_totals
+from ratewatch.plans.history_tables import ImportCounts, import_delivery
 from ratewatch.settings import Settings
 from ratewatch.sources import outputs
-from ratewatch.sources.delivery import DETAIL_COLUMNS, ORIGIN_COLUMNS, Delivery
+from ratewatch.sources.delivery import ORIGIN_COLUMNS, Delivery
 from ratewatch.sources.filesystem import FileSystem, MissingInputError
 from ratewatch.sources.landing import Publisher, land_listed_files
 from ratewatch.sources.lookup import read_lookup
-from ratewatch.sources.manifest import read_manifest
-from ratewatch.sources.tables import table_path
+from ratewatch.sources.manifest import Entry, read_manifest, with_list_size_manifest
+from ratewatch.sources.tables import SCHEMAS, literal_table
+from ratewatch.workspace import digest, materialize
 
 log = logging.getLogger(__name__)
 
-STAGES = ("ingest", "clean", "analysis", "figures")
+DEFAULT_STAGES = ("ingest", "clean", "analysis", "figures")
+STAGES = (*DEFAULT_STAGES, "report")
+_FILE_STAGES = {"ingest", "clean"}
 
+SERIES_SCHEMA = (
+    "practice_code string, month date, total_items double, total_list_size double, "
+    "rate_per_1000 double, rolling_rate double, centre double, ucl double, lcl double, "
+    "signal string"
+)
 TREND_SCHEMA = "month date, rate_per_1000 double"
 FUNNEL_SCHEMA = (
     "point_no bigint, practice_code string, total_list_size double, rate_per_1000 double, "
@@ -51,7 +62,8 @@ class Project:
     """A working folder and the inputs from which its tables are built.
 
     Without a ``publisher``, the files are expected to lie in the raw folder already. ``manifest``,
-    ``raw_dir`` and ``tidy`` are paths that default to the working folder.
+    ``raw_dir`` and ``tidy`` are paths that default to the working folder. ``list_size_manifest``
+    may list the list-size files apart, and ``practices`` is the register that the report uses.
     """
 
     spark: SparkSession
@@ -62,6 +74,8 @@ class Project:
     mirror: bool = False
     raw_dir: str | None = None
     tidy: str | None = None
+    list_size_manifest: str | None = None
+    practices: str | None = None
     settings: Settings = field(default_factory=Settings)
 
     def path(self, output: str) -> str:
@@ -75,47 +89,51 @@ class Project:
             "metrics": f"{self.work_dir}/metrics.csv",
             "trend": f"{self.work_dir}/figures/trend.csv",
             "funnel": f"{self.work_dir}/figures/funnel.csv",
+            "national_series": f"{self.work_dir}/report/national_series.csv",
+            "practice_series": f"{self.work_dir}/report/practice_series.csv",
+            "manager_brief": f"{self.work_dir}/report/manager_brief.csv",
+            "staging": f"{self.work_dir}/staging",
             "progress": f"{self.work_dir}/progress.json",
         }[output]
 
-    def run(self, stages: Sequence[str] = STAGES, resume: bool = False) -> list[StageOutput]:
+    def run(
+        self, stages: Sequence[str] = DEFAULT_STAGES, resume: bool = False
+    ) -> list[StageOutput]:
         """Run the given stages in their natural order and report the rows of their outputs.
 
-        With ``resume``, the run starts at the first stage that is not recorded as complete.
-        Starting a stage withdraws its record and those of all later stages.
+        With ``resume``, the run starts at the first stage that is not recorded as complete, or
+        whose entries, files or settings have changed since. Starting a stage withdraws its record
+        and those of all later stages.
         """
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
         progress, report = self._read_progress(), []
+        needs_entries = not _FILE_STAGES.isdisjoint(stages)
+        entries = self._entries(required="ingest" in stages) if needs_entries else []
         for stage in sorted(set(stages), key=STAGES.index):
-            reused = resume and stage in progress and self._are_complete(progress[stage])
+            inputs, record = self._inputs_of(stage, entries), progress.get(stage, {})
+            is_current = resume and record.get("inputs") == inputs
+            reused = is_current and self._are_complete(record["rows"])
             if not reused:
                 earlier = STAGES[: STAGES.index(stage)]
                 progress = {name: progress[name] for name in earlier if name in progress}
                 self._write_progress(progress)
-                progress[stage] = getattr(self, stage)()
+                arguments = [entries] if stage in _FILE_STAGES else []
+                progress[stage] = {"inputs": inputs, "rows": getattr(self, stage)(*arguments)}
                 self._write_progress(progress)
-            report += [
-                StageOutput(name, n_rows, reused) for name, n_rows in progress[stage].items()
-            ]
+            report += [StageOutput(*output, reused) for output in progress[stage]["rows"].items()]
         return report
 
-    def ingest(self) -> RowCounts:
-        """Land the listed files in the raw folder. Fails without a manifest."""
-        entries = read_manifest(self.spark, self.path("manifest"))
+    def ingest(self, entries: Sequence[Entry]) -> RowCounts:
+        """Land the listed files in the raw folder."""
         if self.publisher is None:
             return {}
         report = land_listed_files(self.publisher, entries, self.path("raw"), self.mirror)
         return self._write("landing_report", report.coalesce(1))
 
-    def clean(self) -> RowCounts:
+    def clean(self, entries: Sequence[Entry]) -> RowCounts:
         """Turn the listed files into the tidy table. It is empty if nothing loads."""
-        try:
-            entries = read_manifest(self.spark, self.path("manifest"))
-        except MissingInputError as error:
-            log.warning("%s The tidy table will be empty.", error)
-            entries = []
-        delivery = Delivery(self.spark, entries, self.path("raw"), self.settings.column_map)
+        delivery = self._delivery(entries)
         measured = delivery.measured_prescribing(self.settings.code_prefix).drop(*ORIGIN_COLUMNS)
         lookup = read_lookup(self.spark, self.lookup)
         counts = self._write("load_report", delivery.outcomes().coalesce(1))
@@ -130,20 +148,27 @@ class Project:
         funnel_counts = self.funnel_figure()
         return self.trend_figure() | funnel_counts
 
-    def export_tables(self, data_dir: str) -> RowCounts:
-        """Store the listed files as the input tables that all other jobs read.
-
-        Files do not say when their rows were received, so the time of this call stands in.
-        """
-        entries = read_manifest(self.spark, self.path("manifest"))
-        delivery = Delivery(self.spark, entries, self.path("raw"), self.settings.column_map)
-        amounts = {name: parse_number(name) for name in ("quantity", "cost")}
-        drugs = delivery.prescribing(DETAIL_COLUMNS).drop(*ORIGIN_COLUMNS).withColumns(amounts)
+    def report(self) -> RowCounts:
+        """Write the charted monthly series and the manager brief. Fails without tidy or metrics."""
+        brief = regional_brief(self.read_metrics(), self._register())
+        months = materialize(months_from_tidy(self.read_tidy()))
+        nation = months.withColumn("practice_code", F.lit(None).cast("string"))
+        totals = {
+            "national_series": pooled(nation, ["practice_code", "month"]),
+            "practice_series": months.withColumnsRenamed({n: f"total_{n}" for n in COUNTS}),
+        }
         counts = {}
-        for name, rows in (("prescribing", drugs), ("list_sizes", delivery.list_sizes())):
-            stamped = rows.withColumn("received_at", F.localtimestamp())
-            counts[name] = outputs.write_parquet(stamped, table_path(data_dir, name))
-        return counts
+        for output, series in totals.items():
+            chart = smoothed_chart(series, n_months=self.settings.rolling_window)
+            counts |= self._write(output, chart)
+        return counts | self._write("manager_brief", brief)
+
+    def import_files(self, data_dir: str) -> dict[str, ImportCounts]:
+        """Merge the listed files into the tables that all other jobs read, and store any lookup."""
+        entries = self._entries(required=True)
+        self.ingest(entries)
+        lookup = read_lookup(self.spark, self.lookup)
+        return import_delivery(self.spark, data_dir, self._delivery(entries), lookup)
 
     def store_tidy(self, tidy: DataFrame) -> RowCounts:
         return {"tidy": outputs.write_tidy(tidy, self.path("tidy"))}
@@ -174,15 +199,58 @@ class Project:
     def read_funnel(self) -> DataFrame:
         return outputs.read_csv(self.spark, self.path("funnel"), FUNNEL_SCHEMA)
 
+    def read_series(self) -> DataFrame:
+        """The report's series of all practices and of the nation, whose practice code is null."""
+        practices, nation = (
+            outputs.read_csv(self.spark, self.path(output), SERIES_SCHEMA)
+            for output in ("practice_series", "national_series")
+        )
+        return practices.union(nation).fillna({"signal": NO_FLAG})
+
+    def _entries(self, required: bool) -> list[Entry]:
+        try:
+            entries = read_manifest(self.spark, self.path("manifest"))
+        except MissingInputError as error:
+            if required:
+                raise
+            log.warning("%s The tidy table will be empty.", error)
+            return []
+        if self.list_size_manifest is None:
+            return entries
+        return with_list_size_manifest(self.spark, entries, self.list_size_manifest)
+
+    def _delivery(self, entries: Sequence[Entry]) -> Delivery:
+        column_map = self.settings.column_map
+        return Delivery(self.spark, entries, self.path("raw"), column_map, self.path("staging"))
+
+    def _register(self) -> DataFrame:
+        if self.practices is None:
+            return literal_table(self.spark, [], SCHEMAS["practices"])
+        return self.spark.read.schema(SCHEMAS["practices"]).parquet(self.practices)
+
+    def _inputs_of(self, stage: str, entries: Sequence[Entry]) -> str:
+        """A digest of all that a stage depends on, other than the stages before it."""
+        files, settings = FileSystem(self.spark), self.settings
+        if stage == "ingest":
+            return digest(entries, self.path("raw"), self.publisher is None, self.mirror)
+        if stage == "clean":
+            raw_files = sorted(files.files_in(self.path("raw")).items())
+            lookup = self.lookup and (self.lookup, files.modified_at(self.lookup))
+            return digest(entries, raw_files, lookup, settings.column_map, settings.code_prefix)
+        if stage == "report":
+            register = self.practices and (self.practices, files.modified_at(self.practices))
+            return digest(register, settings.rolling_window)
+        return digest(self.path("tidy"), settings.denominator, settings.z95, settings.z998)
+
     def _write(self, output: str, rows: DataFrame) -> RowCounts:
         return {output: outputs.write_csv(rows, self.path(output))}
 
     def _are_complete(self, names: RowCounts) -> bool:
         return all(outputs.is_complete(self.spark, self.path(name)) for name in names)
 
-    def _read_progress(self) -> dict[str, RowCounts]:
+    def _read_progress(self) -> dict[str, dict]:
         files, path = FileSystem(self.spark), self.path("progress")
         return json.loads(files.first_line(path)) if files.exists(path) else {}
 
-    def _write_progress(self, progress: dict[str, RowCounts]) -> None:
+    def _write_progress(self, progress: dict[str, dict]) -> None:
         FileSystem(self.spark).write_line(self.path("progress"), json.dumps(progress))

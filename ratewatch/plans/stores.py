@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 from ratewatch.functions.months import month_of
 from ratewatch.operators import history
 from ratewatch.operators.funnel import funnel
+from ratewatch.operators.grouping import KeySet
 from ratewatch.operators.organisations import effective_moves, membership_periods
 from ratewatch.operators.tidy import PRACTICE_MONTH, antibacterial_rows
 from ratewatch.sources.outputs import PRACTICE_MONTH_SCHEMA
-from ratewatch.sources.stored_table import StoredTable
-from ratewatch.sources.tables import SCHEMAS
+from ratewatch.sources.stored_table import RevisedTable, StoredTable
 from ratewatch.workspace import materialize
 
 
 class PracticeMonthStore:
-    """The practice-month rates. Each row names the deliveries that added it and last set it."""
+    """The practice-month rates. Each row names the delivery that last set it, and how."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{PRACTICE_MONTH_SCHEMA}, added_by string, set_by string"
+        schema = f"{PRACTICE_MONTH_SCHEMA}, set_by string, action string"
         self.table = StoredTable(spark, path, schema, partition_by="month")
 
     def apply(self, months: DataFrame, delivery: str) -> None:
@@ -33,22 +33,23 @@ class PracticeMonthStore:
 
         def replace(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             figures = F.struct("items", "list_size", "rate_per_1000", "set_by")
-            old = stored.select(*PRACTICE_MONTH, figures.alias("old"), "added_by")
+            old = stored.select(*PRACTICE_MONTH, figures.alias("old"), "action")
             new = incoming.select(*PRACTICE_MONTH, figures.alias("new"))
-            both = old.join(new, list(PRACTICE_MONTH), "full").fillna({"added_by": delivery})
+            action = (
+                F.when(F.col("old").isNull(), "inserted")
+                .when(F.col("old.set_by") != F.col("new.set_by"), "updated")
+                .otherwise(F.col("action"))
+            )
+            both = old.join(new, list(PRACTICE_MONTH), "full")
             merged = both.withColumn("figures", F.coalesce("new", "old"))
-            return merged.select(*PRACTICE_MONTH, "figures.*", "added_by")
+            return merged.select(*PRACTICE_MONTH, "figures.*", action.alias("action"))
 
         self.table.merge(months.withColumn("set_by", F.lit(delivery)), replace)
 
     def read_with_actions(self, delivery: str) -> DataFrame:
         """The rows, with the ``action`` of the latest delivery: inserted, updated or kept."""
-        action = (
-            F.when(F.col("added_by") == delivery, "inserted")
-            .when(F.col("set_by") == delivery, "updated")
-            .otherwise("kept")
-        )
-        return self.table.read().withColumn("action", action).drop("added_by", "set_by")
+        action = F.when(F.col("set_by") == delivery, F.col("action")).otherwise("kept")
+        return self.table.read().withColumn("action", action).drop("set_by")
 
 
 class ListSizeStore:
@@ -69,27 +70,28 @@ class MembershipStore:
     """The dated history of each practice's network and region.
 
     A change that alters nothing today can start a period once a late change arrives before it, so
-    the effective changes are stored beside the periods. Both are partitioned into ``n_buckets`` by
-    practice, which must stay the same for the life of the store.
+    the effective changes are stored beside the periods. A batch writes only its own practices.
     """
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str):
         periods = (
             "practice_code string, valid_from date, valid_to date, pcn_code string, icb_code string"
         )
-        moves = SCHEMAS["practice_moves"]
-        self._moves = StoredTable(spark, f"{path}/moves", f"{moves}, bucket int", "bucket")
-        self._periods = StoredTable(spark, f"{path}/periods", f"{periods}, bucket int", "bucket")
-        self._bucket = F.pmod(F.xxhash64("practice_code"), F.lit(n_buckets)).cast("int")
+        moves = (
+            "practice_code string, change_id bigint, effective_on date, pcn_code string, "
+            "icb_code string, recorded_at timestamp_ntz"
+        )
+        self._moves = RevisedTable(spark, f"{path}/moves", moves)
+        self._periods = RevisedTable(spark, f"{path}/periods", periods)
 
     def apply(self, moves: DataFrame) -> None:
-        changes = moves.withColumn("bucket", self._bucket)
-        self._moves.merge(changes, lambda stored, new: effective_moves(stored.unionByName(new)))
-        periods = membership_periods(self._moves.read_partitions_of(changes))
-        self._periods.overwrite(periods.withColumn("bucket", self._bucket))
+        practices = KeySet(moves, "practice_code")
+        known = self._moves.read(practices).unionByName(moves)
+        self._moves.revise(practices, effective_moves(known))
+        self._periods.revise(practices, membership_periods(self._moves.read(practices)))
 
     def read(self) -> DataFrame:
-        return self._periods.read().drop("bucket")
+        return self._periods.read()
 
 
 class MetricsHistoryStore:

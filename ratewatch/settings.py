@@ -20,6 +20,11 @@ class Settings:
     denominator: str = PER_ROW
     z95: float = Z95
     z998: float = Z998
+    rolling_window: int = 3
+
+    def __post_init__(self):
+        if self.rolling_window < 1:
+            raise ValueError("The rolling window must be at least one month.")
 
 
 def load_settings(
@@ -28,7 +33,7 @@ def load_settings(
     """Read the given files and take the defaults for everything else.
 
     The column map has the form ``{file type: {standard name: header}}``. The parameters may hold
-    ``code_prefix``, ``denominator`` and ``control_limits: {z95: ..., z998: ...}``.
+    ``code_prefix``, ``denominator``, ``rolling_window`` and ``control_limits`` (``z95``, ``z998``).
     """
     parameters = _read_document(spark, parameters_path) if parameters_path else {}
     limits = parameters.get("control_limits") or {}
@@ -40,6 +45,7 @@ def load_settings(
         denominator=parameters.get("denominator", PER_ROW),
         z95=float(limits.get("z95", Z95)),
         z998=float(limits.get("z998", Z998)),
+        rolling_window=int(parameters.get("rolling_window", Settings.rolling_window)),
     )
 
 

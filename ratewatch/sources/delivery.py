@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from ratewatch.functions.drug_codes import ANTIBACTERIALS
 from ratewatch.functions.values import marker_to_null, or_zero
+from ratewatch.operators.tidy import is_measured
 from ratewatch.sources.manifest import LIST_SIZE, PRESCRIBING, Entry
 from ratewatch.sources.raw_files import READABLE, check_files, scan_rows
 from ratewatch.sources.tables import literal_table
+from ratewatch.workspace import digest
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +49,10 @@ def standard_names(headers: Sequence[str], renames: Mapping[str, str]) -> list[s
 
 
 class Delivery:
-    """Checks the listed files on construction and warns about each entry that cannot load."""
+    """Checks the listed files on construction and warns about each entry that cannot load.
+
+    Their records are staged in ``staging_dir``, by default a new folder in the shared space.
+    """
 
     def __init__(
         self,
@@ -55,10 +60,12 @@ class Delivery:
         entries: Sequence[Entry],
         raw_dir: str,
         column_map: ColumnMap = DEFAULT_COLUMN_MAP,
+        staging_dir: str | None = None,
     ):
         self._spark = spark
         self._column_map = column_map
-        self._files = check_files(spark, raw_dir, {e.file_name for e in entries if e.file_name})
+        names = {entry.file_name for entry in entries if entry.file_name}
+        self._files = check_files(spark, raw_dir, names, staging_dir)
         self.entries = list(entries)
         for entry in self.skipped():
             log.warning(
@@ -76,9 +83,22 @@ class Delivery:
     def skipped(self) -> list[Entry]:
         return [entry for entry in self.entries if self.status(entry) != LOADED]
 
-    def list_sizes(self) -> DataFrame:
+    def source_ids(self) -> dict[int, str]:
+        """For each loaded ``entry_no``, a name that changes with the entry and its records."""
+        loaded = (entry for entry in self.entries if self.status(entry) == LOADED)
+        return {
+            e.entry_no: digest(e.type, e.month, e.file_name, self._files[e.file_name].checksum)
+            for e in loaded
+        }
+
+    def name(self) -> str:
+        """A name that two deliveries share only if they load the same."""
+        return digest(sorted(self.source_ids().values()))
+
+    def list_sizes(self, with_origin: bool = False) -> DataFrame:
         """``practice_code``, ``month`` and ``list_size`` of all list-size entries, as text."""
-        return self._stack(LIST_SIZE, {}).drop(*ORIGIN_COLUMNS)
+        rows = self._stack(LIST_SIZE, {})
+        return rows if with_origin else rows.drop(*ORIGIN_COLUMNS)
 
     def prescribing(self, extras: Mapping[str, str] | None = None) -> DataFrame:
         """The origin and standard columns of all prescribing entries, as text.
@@ -95,8 +115,8 @@ class Delivery:
 
         A file without a code column is taken to be filtered already, and passes whole.
         """
-        is_kept = ~F.col("has_code_column") | F.col("bnf_code").startswith(prefix)
-        return self.prescribing(extras).where(is_kept)
+        rows = self.prescribing(extras)
+        return rows.where(is_measured(rows, prefix))
 
     def outcomes(self) -> DataFrame:
         """Each entry's ``status`` and the ``n_rows`` that it adds. This needs no further scan."""
@@ -169,10 +189,14 @@ def _value_at(position: Column) -> Column:
 
 
 def profile_columns(
-    spark: SparkSession, raw_dir: str, column_map: ColumnMap = DEFAULT_COLUMN_MAP
+    spark: SparkSession,
+    raw_dir: str,
+    column_map: ColumnMap = DEFAULT_COLUMN_MAP,
+    staging_dir: str | None = None,
 ) -> DataFrame:
     """Every column of every readable file: the standard name it maps to and how full it is."""
-    files = [file for file in check_files(spark, raw_dir).values() if file.status == READABLE]
+    checked = check_files(spark, raw_dir, staging_dir=staging_dir)
+    files = [file for file in checked.values() if file.status == READABLE]
     standard = {name: name for renames in DEFAULT_COLUMN_MAP.values() for name in renames}
     for renames in column_map.values():
         standard |= {header: name for name, header in renames.items()}

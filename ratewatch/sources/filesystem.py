@@ -6,6 +6,7 @@ written by Spark.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -15,6 +16,11 @@ from pyspark.sql import SparkSession
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# Spark passes over names that start with "_" or "." or end in "._COPYING_", and Hadoop cannot
+# address those with ":" or a backslash. A "%" is escaped only where it would look like an escape.
+_ESCAPE = "%(25|2E|3A|5C|5F)"
+_NEEDS_ESCAPE = rf"\A[_.]|[:\\]|\.(?=_COPYING_\Z)|(?={_ESCAPE})%"
+
 
 class MissingInputError(FileNotFoundError):
     """A job's input is absent, or the job that writes it has not finished."""
@@ -22,18 +28,31 @@ class MissingInputError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Listed:
-    """One child of a folder. ``uri`` is spelled as in Spark's ``_metadata.file_path``."""
+    """One file of a folder. ``uri`` is spelled as in Spark's ``_metadata.file_path``."""
 
     name: str
     path: str
     uri: str
     n_bytes: int
-    is_folder: bool
+    modified_at: int
+
+
+def stays_in_folder(name: str) -> bool:
+    return name not in ("", ".", "..") and "/" not in name
+
+
+def stored_name(name: str) -> str:
+    """The name under which Spark can read a file. Nearly every name stays as it is."""
+    return re.sub(_NEEDS_ESCAPE, lambda found: f"%{ord(found[0]):02X}", name)
+
+
+def original_name(stored: str) -> str:
+    return re.sub(_ESCAPE, lambda found: chr(int(found[1], 16)), stored)
 
 
-def is_plain_name(name: str) -> bool:
-    """Whether a name stays inside its folder and is one that Spark's file sources read."""
-    return not name.startswith(("_", ".")) and not any(mark in name for mark in "/\\:")
+def literal_pattern(path: str) -> str:
+    """The path as a glob pattern that matches only itself."""
+    return re.sub(r"([*?\[\]{}])", r"\\\1", path)
 
 
 class FileSystem:
@@ -69,13 +88,23 @@ class FileSystem:
             system, target = self._locate(path)
             system.delete(target, True)
 
-    def children(self, folder: str) -> dict[str, Listed]:
-        """The folder's visible children in name order; none if the folder is absent."""
-        return {child.name: child for child in self._listed(folder)}
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, so that it means the same on any machine."""
+        system, target = self._locate(path)
+        return system.makeQualified(target).toString()
+
+    def modified_at(self, path: str) -> int | None:
+        system, target = self._locate(path)
+        return system.getFileStatus(target).getModificationTime() if system.exists(target) else None
 
-    def parts(self, path: str) -> Iterator[Listed]:
-        """The non-empty pieces of a file, in order: itself, or its children if it is a folder."""
-        return (piece for piece in self._listed(path) if not piece.is_folder and piece.n_bytes > 0)
+    def files_in(self, folder: str) -> dict[str, Listed]:
+        """The folder's own files, hidden ones included; none if the folder is absent."""
+        return {file.name: file for file in self._listed(folder)}
+
+    def any_part(self, path: str) -> str:
+        """A file itself, or one non-empty part of a folder, found without fetching the others."""
+        parts = (file for file in self._listed(path) if file.n_bytes and file.name[0] not in "_.")
+        return next((part.path for part in parts), path)
 
     def first_line(self, path: str) -> str:
         """The first non-empty line of a UTF-8 file, which may be compressed; '' without one."""
@@ -126,9 +155,13 @@ class FileSystem:
 
     def _listed(self, path: str) -> Iterator[Listed]:
         system, target = self._locate(path)
-        statuses = system.listStatus(target) if system.exists(target) else []
-        by_path = {status.getPath().toString(): status for status in statuses}
-        for child, status in sorted(by_path.items()):
-            name, uri = child.rpartition("/")[2], self._path(child).toUri().toString()
-            if is_plain_name(name):
-                yield Listed(name, child, uri, status.getLen(), status.isDirectory())
+        if not system.exists(target):
+            return
+        statuses = system.listStatusIterator(target)
+        while statuses.hasNext():
+            status = statuses.next()
+            if status.isFile():
+                child = status.getPath().toString()
+                uri = self._path(child).toUri().toString()
+                details = status.getLen(), status.getModificationTime()
+                yield Listed(child.rpartition("/")[2], child, uri, *details)

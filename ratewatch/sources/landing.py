@@ -1,111 +1,52 @@
 """Landing published files in the raw folder.
 
 The publisher is a pair of tables: ``raw_files`` holds each file's name and header, and
-``raw_lines`` its other lines. A file of up to ``part_bytes`` lands as one plain file. A larger one
-is written by many tasks and lands under its name as a folder of parts, which give the file when
-read in name order. Every reader in this package accepts both forms.
+``raw_lines`` its other lines. Many tasks write a file, but it lands as one, whole or not at all.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewatch.sources.filesystem import FileSystem, is_plain_name
-from ratewatch.sources.manifest import MAX_ENTRIES, Entry
-from ratewatch.sources.tables import control_rows, literal_table
+from ratewatch.sources.filesystem import stays_in_folder, stored_name
+from ratewatch.sources.manifest import Entry
+from ratewatch.sources.tables import literal_table
+from ratewatch.sources.whole_files import FileSize, write_text_files
 
 log = logging.getLogger(__name__)
 
-PART_BYTES = 128 * 1024 * 1024
-
 REPORT_SCHEMA = "entry_no bigint, file_name string, status string, n_lines bigint, n_bytes bigint"
 
 
-@dataclass(frozen=True)
-class FileSize:
-    n_lines: int = 0
-    n_bytes: int = 0
-
-
 @dataclass(frozen=True)
 class Publisher:
     """The files on offer, held as tables."""
 
     raw_files: DataFrame
     raw_lines: DataFrame
-    part_bytes: int = PART_BYTES
-
-    def file_names(self) -> list[str]:
-        """The names on offer, in order of arrival, without any that are unsafe as paths."""
-        offer = self.raw_files.select("landed_at", "file_name")
-        rows = sorted(control_rows(offer, "The list of published files", MAX_ENTRIES))
-        return [row.file_name for row in rows if row.file_name and is_plain_name(row.file_name)]
 
     def land(self, raw_dir: str, wanted: Collection[str] | None = None) -> dict[str, FileSize]:
-        """Write the wanted files, by default all, over any earlier ones and return their sizes."""
-        files = FileSystem(self.raw_files.sparkSession)
-        files.make_folder(raw_dir)
-        names = [name for name in self.file_names() if wanted is None or name in wanted]
-        lines = self._numbered_lines(names)
-        sizes = _measure(lines)
-        earlier = files.children(raw_dir)
-
-        renamable = {}
-        for file_no, name in enumerate(names):
-            size = sizes.setdefault(file_no, FileSize())
-            path = f"{raw_dir}/{name}"
-            if name in earlier and (earlier[name].is_folder or size.n_bytes > self.part_bytes):
-                # A rename can only replace a plain file with a plain file.
-                own_lines = lines.where(F.col("file_name") == name).orderBy("line_id")
-                own_lines.select("line").write.mode("overwrite").text(path)
-            elif size.n_bytes == 0:
-                files.write_line(path, "")
-            else:
-                renamable[file_no] = path
-        if renamable:
-            self._write_and_rename(files, lines, sizes, renamable, raw_dir)
-        return {name: sizes[file_no] for file_no, name in enumerate(names)}
-
-    def _numbered_lines(self, names: Sequence[str]) -> DataFrame:
-        """All lines of the named files. A header's ``line_id`` is null, so it sorts first."""
-        spark = self.raw_files.sparkSession
-        numbers = literal_table(spark, enumerate(names), "file_no int, file_name string")
-        headed = self.raw_files.where(F.col("header") != "").join(F.broadcast(numbers), "file_name")
-        headers = headed.select("file_name", "file_no", F.col("header").alias("line"))
-        body = self.raw_lines.join(F.broadcast(headers.drop("line")), "file_name")
-        return body.unionByName(headers, allowMissingColumns=True)
-
-    def _write_and_rename(
-        self,
-        files: FileSystem,
-        lines: DataFrame,
-        sizes: dict[int, FileSize],
-        paths: dict[int, str],
-        raw_dir: str,
-    ) -> None:
-        """Write many files in one job, out of sight, so that each then appears whole."""
-        large = [file_no for file_no in paths if sizes[file_no].n_bytes > self.part_bytes]
-        lines = lines.where(F.col("file_no").isin(list(paths))).drop("file_name")
-        if large:
-            n_parts = sum(math.ceil(sizes[file_no].n_bytes / self.part_bytes) for file_no in paths)
-            place_in_large_file = F.when(F.col("file_no").isin(large), F.col("line_id"))
-            lines = lines.repartitionByRange(n_parts, "file_no", place_in_large_file)
-        else:
-            lines = lines.repartition("file_no")
-        ordered = lines.sortWithinPartitions("file_no", "line_id").select("file_no", "line")
-        with files.scratch_folder(raw_dir) as scratch:
-            ordered.write.partitionBy("file_no").option("maxRecordsPerFile", 0).text(scratch)
-            for file_no, path in paths.items():
-                folder = f"{scratch}/file_no={file_no}"
-                first, *more = islice(files.parts(folder), 2)
-                files.move(folder if more else first.path, path)
+        """Write the wanted files, by default all, over any earlier ones and return their sizes.
+
+        A name that would lead out of the folder is refused.
+        """
+        offer = self.raw_files.select("landed_at", "file_name", "header").collect()
+        headers = {
+            name: header
+            for _, name, header in sorted(offer, key=lambda row: row[:2])
+            if stays_in_folder(name) and (wanted is None or name in wanted)
+        }
+        headed = [(no, name, header) for no, (name, header) in enumerate(headers.items()) if header]
+        schema = "file_no int, file_name string, line string"
+        first_lines = literal_table(self.raw_files.sparkSession, headed, schema)
+        body = self.raw_lines.join(F.broadcast(first_lines.drop("line")), "file_name")
+        lines = body.unionByName(first_lines, allowMissingColumns=True)
+        return dict(zip(headers, write_text_files(lines, raw_dir, list(map(stored_name, headers)))))
 
 
 def land_listed_files(

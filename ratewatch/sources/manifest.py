@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 import csv
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.functions.values import marker_to_null
 from ratewatch.sources.filesystem import FileSystem, MissingInputError
-from ratewatch.sources.tables import SCHEMAS, control_rows, literal_table
+from ratewatch.sources.tables import SCHEMAS, literal_table
 
 PRESCRIBING, LIST_SIZE = "prescribing", "list_size"
 
 # The columns of a CSV manifest, in the order that applies when it has no header.
 CSV_COLUMNS = ("month", "url", "file_name", "type")
 
-# Entries steer the scans and are broadcast with them, so a longer list is refused.
-MAX_ENTRIES = 100_000
-
 
 @dataclass(frozen=True)
 class Entry:
@@ -39,17 +36,24 @@ def read_manifest(spark: SparkSession, path: str) -> list[Entry]:
     return manifest_entries(spark.read.schema(SCHEMAS["manifest"]).parquet(path))
 
 
+def with_list_size_manifest(spark: SparkSession, entries: list[Entry], path: str) -> list[Entry]:
+    """Append the entries of a manifest that lists only list-size files, and so needs no type."""
+    last_no = max((entry.entry_no for entry in entries), default=0)
+    further = enumerate(read_manifest(spark, path), last_no + 1)
+    return entries + [replace(entry, entry_no=no, type=LIST_SIZE) for no, entry in further]
+
+
 def manifest_entries(manifest: DataFrame) -> list[Entry]:
     """The entries of a manifest table. An entry whose month starts with '#' is a comment."""
     listed = manifest.where(F.col("month").isNull() | ~F.col("month").startswith("#"))
     columns = "entry_no", marker_to_null("month"), "url", "file_name", "type"
-    rows = control_rows(listed.select(*columns), "A manifest", MAX_ENTRIES)
+    rows = listed.select(*columns).collect()
     return sorted((Entry(*row) for row in rows), key=lambda entry: entry.entry_no)
 
 
 def _read_csv_manifest(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).where(F.col("value").rlike(r"\A[^#]"))
-    records = list(csv.reader(row.value for row in control_rows(lines, "A manifest", MAX_ENTRIES)))
+    records = list(csv.reader(row.value for row in lines.collect()))
     names = records.pop(0) if records and "file_name" in records[0] else CSV_COLUMNS
     fields = [dict(zip(names, record)) for record in records]
     rows = [(entry_no, *map(field.get, CSV_COLUMNS)) for entry_no, field in enumerate(fields, 1)]

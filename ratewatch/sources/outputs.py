@@ -82,13 +82,12 @@ def write_tidy(tidy: DataFrame, path: str) -> int:
 
 
 def read_tidy(spark: SparkSession, path: str) -> DataFrame:
-    """Read the tidy table with whichever extra columns it was written with."""
+    """Read the tidy table with whichever extra columns it has. A malformed record is an error."""
     require_complete(spark, path, "Run the clean stage first.")
     if not path.endswith(".csv"):
         return spark.read.parquet(path)
     schema = StructType([StructField(name, StringType()) for name in _csv_columns(spark, path)])
-    # Its values come from single CSV lines, so the scan may split files at any line break.
-    tidy = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    tidy = read_csv(spark, path, schema)
     if "imd_quintile" in tidy.columns:
         tidy = tidy.withColumn("imd_quintile", parse_whole_number("imd_quintile"))
     if "list_size" not in tidy.columns:
@@ -118,4 +117,4 @@ def _overwrite(rows: DataFrame, path: str, file_format: str, options: dict) -> i
 
 def _csv_columns(spark: SparkSession, path: str) -> list[str]:
     files = FileSystem(spark)
-    return next(csv.reader([files.first_line(next(files.parts(path)).path)]))
+    return next(csv.reader([files.first_line(files.any_part(path))]))

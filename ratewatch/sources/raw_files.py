@@ -1,31 +1,42 @@
-"""Checking and scanning the CSV files of a raw folder, whatever their layouts.
+"""Checking and loading the CSV files of a raw folder, whatever their layouts.
 
-All files share one splittable text scan, so neither the number of layouts nor the size of a
-single file limits parallelism. They are read twice: one bad line disqualifies its whole file,
-and that is only known at the end of the first pass.
+All files share one splittable text scan, so neither the number of layouts nor the size of a single
+file limits parallelism. Each line is split once, into a Parquet staging table. One bad line
+disqualifies its whole file, so the checks and then the rows are both taken from that table.
 """
 
 from __future__ import annotations
 
-import re
+import logging
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.functions.csv_fields import count_fields, split_fields
-from ratewatch.sources.filesystem import FileSystem, Listed
+from ratewatch.functions.csv_fields import ends_inside_quotes, split_fields, split_record
+from ratewatch.sources.filesystem import FileSystem, Listed, original_name, stored_name
+from ratewatch.sources.records import scan_lines, scan_records
 from ratewatch.sources.tables import literal_table
+from ratewatch.sources.whole_files import copy_into
+from ratewatch.workspace import output_folder
+
+log = logging.getLogger(__name__)
 
 ABSENT, ZERO_BYTE, MALFORMED, READABLE = "absent", "zero_byte", "malformed", "readable"
 
+_ROW_SCHEMA = "file_no int, fields array<string>"
+
 
 @dataclass(frozen=True)
 class RawFile:
     """What is known of a file after checking it. Its rows carry its ``file_no``.
 
-    ``n_rows`` counts its non-empty lines after the header, of which ``n_header_copies`` repeat it.
+    ``n_rows`` counts its records after the header, of which ``n_header_copies`` repeat it. The
+    ``checksum`` changes with its records, and ``staged_at`` is the table that holds them.
     """
 
     file_no: int
@@ -36,70 +47,147 @@ class RawFile:
     columns: tuple[str, ...] = ()
     n_rows: int = 0
     n_header_copies: int = 0
+    checksum: int = 0
+    has_open_quote: bool = False
+    staged_at: str | None = None
 
 
 def check_files(
-    spark: SparkSession, raw_dir: str, names: Iterable[str] | None = None
+    spark: SparkSession,
+    raw_dir: str,
+    names: Iterable[str] | None = None,
+    staging_dir: str | None = None,
 ) -> dict[str, RawFile]:
-    """Check the named files, by default all in the folder.
+    """Check the named files, by default all in the folder that are not hidden.
 
-    A file is malformed if a line has more fields than the header or is not valid UTF-8.
+    A file is malformed if it cannot be read to its end, is not valid UTF-8, or has a record with
+    more fields than the header. ``staging_dir`` is overwritten, and is needed for
+    :func:`scan_rows`.
     """
-    system = FileSystem(spark)
-    present = system.children(raw_dir)
-    files = []
-    for file_no, name in enumerate(sorted(set(present if names is None else names))):
-        first_part = next(system.parts(present[name].path), None) if name in present else None
-        header = system.first_line(first_part.path) if first_part else ""
-        status = READABLE if header else ZERO_BYTE if name in present else ABSENT
-        files.append(RawFile(file_no, name, status, present.get(name), header))
-
-    headed = [file for file in files if file.header]
-    columns = dict(_headers(spark, headed).select("file_no", split_fields("header")).collect())
-    summaries = _scan_lines(spark, headed).groupBy("file_no").agg(
-        F.count("*"),
-        F.count_if(F.col("line") == F.col("header")),
-        F.max(count_fields("line")),
-        F.every(F.is_valid_utf8("line")),
-    )
-    for file_no, n_lines, n_headers, most_fields, is_utf8 in summaries.collect():
-        files[file_no] = replace(
-            files[file_no],
-            status=READABLE if is_utf8 and most_fields <= len(columns[file_no]) else MALFORMED,
-            columns=tuple(columns[file_no]),
-            n_rows=n_lines - 1,
-            n_header_copies=n_headers - 1,
-        )
-    return {file.name: file for file in files}
+    staging_dir = output_folder(spark, staging_dir)
+    system, found = FileSystem(spark), _find(spark, raw_dir, names, staging_dir)
+    files = {
+        name: _with_header(system, RawFile(file_no, name, ABSENT, location))
+        for file_no, (name, location) in enumerate(found.items())
+    }
+    files |= _stage_lines(spark, [f for f in files.values() if f.header], f"{staging_dir}/lines")
+
+    # Only a line that leaves a quote open can be part of a longer record.
+    if unsettled := [file for file in files.values() if file.has_open_quote]:
+        records = scan_records(spark, {file.file_no: file.location for file in unsettled})
+        files |= _stage(records, split_record("line"), unsettled, f"{staging_dir}/records")
+    for file in files.values():
+        if file.has_open_quote:
+            log.warning("%r has a quote that never closes; each line counts as a record", file.name)
+    return files
 
 
 def scan_rows(spark: SparkSession, files: Collection[RawFile]) -> DataFrame:
-    """``file_no`` and the ``fields`` of every non-empty line after a header."""
-    rows = _scan_lines(spark, files).where(F.col("line") != F.col("header")).drop("header")
+    """``file_no`` and the ``fields`` of every record after a header."""
+    pieces = []
+    for path in sorted({file.staged_at for file in files}):
+        staged = spark.read.schema(f"{_ROW_SCHEMA}, is_header boolean").parquet(path)
+        is_wanted = F.col("file_no").isin([f.file_no for f in files if f.staged_at == path])
+        pieces.append(staged.where(is_wanted & ~F.col("is_header")).drop("is_header"))
     # A split scan cannot tell the first line from later copies of it, so those are put back.
     for file in files:
         if file.n_header_copies > 0:
             copies = spark.range(file.n_header_copies)
-            rows = rows.union(copies.select(F.lit(file.file_no), F.lit(file.header)))
-    # Filters cannot move below a generator, where each use of a field would split the line again.
-    return rows.select("file_no", F.explode(F.array(split_fields("line"))).alias("fields"))
-
-
-def _headers(spark: SparkSession, files: Collection[RawFile]) -> DataFrame:
-    known = [(file.location.uri, file.file_no, file.header) for file in files]
-    return literal_table(spark, known, "uri string, file_no int, header string")
-
-
-def _scan_lines(spark: SparkSession, files: Collection[RawFile]) -> DataFrame:
-    """``file_no``, ``header`` and ``line`` for the non-empty lines of files in one folder."""
-    if not files:
-        return literal_table(spark, [], "file_no int, header string, line string")
-    # Cutting a part's path at this depth gives the path of the file that it belongs to.
-    depth = next(iter(files)).location.uri.count("/") + 1
-    paths = [re.sub(r"([*?\[\]{}])", r"\\\1", file.location.path) for file in files]
-    lines = spark.read.text(paths).select(
-        F.substring_index("_metadata.file_path", "/", depth).alias("uri"),
-        F.col("value").alias("line"),
+            pieces.append(copies.select(F.lit(file.file_no), F.lit(list(file.columns))))
+    return reduce(DataFrame.union, pieces) if pieces else literal_table(spark, [], _ROW_SCHEMA)
+
+
+def _find(
+    spark: SparkSession, raw_dir: str, names: Iterable[str] | None, staging_dir: str
+) -> dict[str, Listed | None]:
+    """Where Spark can read each file. One placed by hand under a name that it cannot is copied."""
+    system = FileSystem(spark)
+    present = system.files_in(raw_dir)
+    if names is None:
+        names = [original_name(name) for name in present if not name.startswith(".")]
+    found = {name: present.get(stored_name(name)) for name in sorted(set(names))}
+    by_hand = [name for name in found if name in present and found[name] is None]
+    if by_hand:
+        folder = f"{staging_dir}/renamed"
+        copy_into(spark, folder, {stored_name(name): present[name].path for name in by_hand})
+        copies = system.files_in(folder)
+        found |= {name: copies[stored_name(name)] for name in by_hand}
+    return found
+
+
+def _with_header(system: FileSystem, file: RawFile) -> RawFile:
+    if file.location is None:
+        return file
+    try:
+        header = system.first_line(file.location.path) if file.location.n_bytes else ""
+    except (PySparkException, Py4JJavaError):
+        return _unreadable(file)
+    return replace(file, status=READABLE if header else ZERO_BYTE, header=header)
+
+
+def _unreadable(file: RawFile) -> RawFile:
+    log.warning("%r cannot be read to its end; it may be cut short or wrongly named", file.name)
+    return replace(file, status=MALFORMED)
+
+
+def _stage_lines(spark: SparkSession, files: list[RawFile], path: str) -> dict[str, RawFile]:
+    """Stage the files together. If Spark fails to read one, stage the others without it."""
+    failed = {}
+    while files := [file for file in files if file.name not in failed]:
+        lines = scan_lines(spark, {file.file_no: file.location for file in files})
+        try:
+            return failed | _stage(lines, split_fields("line"), files, path)
+        except (PySparkException, Py4JJavaError) as error:
+            message = str(error)
+            blamed = [f for f in files if f"/{f.location.uri.rpartition('/')[2]}. " in message]
+            if "FAILED_READ_FILE" not in message or not blamed:
+                raise
+            failed |= {file.name: _unreadable(file) for file in blamed}
+            # Tasks of the failed job may still be writing, so the next attempt goes elsewhere.
+            path = f"{path.rpartition('/')[0]}/lines-{len(failed)}"
+    return failed
+
+
+def _stage(
+    records: DataFrame, fields: Column, files: Collection[RawFile], path: str
+) -> dict[str, RawFile]:
+    """Store the non-empty records as fields, and return what that shows about each file."""
+    spark, by_number = records.sparkSession, {file.file_no: file for file in files}
+    known = [(file.file_no, file.header) for file in files]
+    headers = literal_table(spark, known, "file_no int, header string")
+    records = records.where(F.col("line") != "").join(F.broadcast(headers), "file_no")
+    staged = records.withColumn("fields", fields).select(
+        "file_no",
+        "fields",
+        (F.col("line") == F.col("header")).alias("is_header"),
+        F.when(F.col("line") == F.col("header"), F.col("fields")).alias("columns"),
+        F.size("fields").alias("n_fields"),
+        F.is_valid_utf8("line").alias("is_utf8"),
+        F.crc32("line").alias("checksum"),
+        ends_inside_quotes("line").alias("has_open_quote"),
     )
-    lines = lines.where(F.col("line") != "").join(F.broadcast(_headers(spark, files)), "uri")
-    return lines.select("file_no", "header", "line")
+    staged.write.mode("overwrite").parquet(path)
+
+    summaries = spark.read.schema(staged.schema).parquet(path).groupBy("file_no").agg(
+        F.count("*").alias("n_records"),
+        F.count_if("is_header").alias("n_headers"),
+        F.flatten(F.collect_set("columns")).alias("columns"),
+        F.max("n_fields").alias("most_fields"),
+        F.every("is_utf8").alias("is_utf8"),
+        F.sum(F.col("checksum").cast("decimal(10, 0)")).alias("checksum"),
+        F.some("has_open_quote").alias("has_open_quote"),
+    )
+    checked = [
+        replace(
+            by_number[row.file_no],
+            status=READABLE if row.is_utf8 and row.most_fields <= len(row.columns) else MALFORMED,
+            columns=tuple(row.columns),
+            n_rows=row.n_records - 1,
+            n_header_copies=row.n_headers - 1,
+            checksum=int(row.checksum),
+            has_open_quote=row.has_open_quote,
+            staged_at=path,
+        )
+        for row in summaries.collect()
+    ]
+    return {file.name: file for file in checked}

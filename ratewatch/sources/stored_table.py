@@ -9,9 +9,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from ratewatch.operators.grouping import overlay
+from ratewatch.operators.grouping import KeySet, overlay
 from ratewatch.sources.filesystem import FileSystem, MissingInputError
 from ratewatch.sources.tables import literal_table
 
@@ -26,16 +26,22 @@ class StoredTable:
     staging folder, from which the next writer can finish the work.
 
     ``partition_by`` names a non-null column with a bounded number of values, such as a month.
+    ``rows_path`` is another place for the rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        rows_path: str | None = None,
     ):
         self._spark = spark
         self._files = FileSystem(spark)
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
-        self._current, self._staged = f"{path}/current", f"{path}/staged"
+        self._current, self._staged = rows_path or f"{path}/current", f"{path}/staged"
         self._state = f"{path}/state"
 
     def read(self) -> DataFrame:
@@ -119,11 +125,57 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before a given one."""
+        return self.read_numbered(before).drop("batch_no")
+
+    def read_numbered(self, before: int | None = None) -> DataFrame:
+        """The same rows, each with its ``batch_no``."""
         FileSystem(self._spark).make_folder(self._path)
         rows = self._spark.read.schema(f"{self._schema}, batch_no bigint").parquet(self._path)
         if before is not None:
             rows = rows.where(F.col("batch_no") < before)
-        return rows.select(*self._columns)
+        return rows.select(*self._columns, "batch_no")
+
+
+class RevisedTable:
+    """A table of small groups of rows, one per value of its first column, each replaced whole.
+
+    A revision writes only the groups that it changes, and readers take each group's latest version.
+    Every ``compact_after`` revisions, one holds all groups, so that readers can start from there.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, compact_after: int = 64):
+        key, *values = StructType.fromDDL(schema)
+        grouped = StructType([key]).add("rows", ArrayType(StructType(values)))
+        self._key, self._values = key.name, [value.name for value in values]
+        self._revisions = BatchTable(spark, f"{path}/revisions", grouped.toDDL())
+        self._files, self._state = FileSystem(spark), f"{path}/state"
+        self._compact_after = compact_after
+
+    def read(self, keys: KeySet | None = None) -> DataFrame:
+        """The current rows, of all groups or of those with the given keys."""
+        return self._latest_groups(keys).select(self._key, F.inline("rows"))
+
+    def revise(self, keys: KeySet, rows: DataFrame) -> None:
+        """Replace the groups of the given keys with the rows. A key without rows keeps none."""
+        groups = rows.groupBy(self._key).agg(F.collect_list(F.struct(*self._values)).alias("rows"))
+        groups = keys.rows.join(groups, self._key, "left")
+        first, unused = self._live_revisions()
+        if unused - first >= self._compact_after:
+            first, groups = unused, overlay(self._latest_groups(None), groups, [self._key])
+        self._revisions.write(groups.sortWithinPartitions(self._key), unused)
+        self._files.write_line(self._state, f"{first} {unused + 1}")
+
+    def _live_revisions(self) -> tuple[int, ...]:
+        """The first revision that counts, and the first that has not been finished."""
+        state = self._files.first_line(self._state) if self._files.exists(self._state) else "0 0"
+        return tuple(map(int, state.split()))
+
+    def _latest_groups(self, keys: KeySet | None) -> DataFrame:
+        first, unused = self._live_revisions()
+        versions = self._revisions.read_numbered(before=unused).where(F.col("batch_no") >= first)
+        if keys is not None:
+            versions = keys.pick_from(versions)
+        return versions.groupBy(self._key).agg(F.max_by("rows", "batch_no").alias("rows"))
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: str | None, overwrite_mode: str) -> None:

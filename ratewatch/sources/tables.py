@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ratewatch.sources.filesystem import FileSystem, MissingInputError
+from ratewatch.sources.filesystem import FileSystem, MissingInputError, literal_pattern
 
 # Codes, months and counts stay text, as delivered: a missing value and bad text mean different
 # things, and a number would lose a code's leading zero.
@@ -39,6 +39,9 @@ SCHEMAS = {
     ),
 }
 
+# An imported table is partitioned by PERIOD, and its drug rows say whether their file had codes.
+PERIOD, HAS_CODE_COLUMN = "period", "has_code_column"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies, as one Parquet file or as a folder of them."""
@@ -46,10 +49,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = table_path(data_dir, name)
-    if not FileSystem(spark).exists(path):
-        raise MissingInputError(f"This job needs the table {name}, but {path} is absent.")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return _scan(spark, data_dir, name, SCHEMAS[name]).drop(PERIOD)
+
+
+def read_drug_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prescribing table, with ``has_code_column`` if files were imported into it."""
+    schema = f"{SCHEMAS['prescribing']}, {HAS_CODE_COLUMN} boolean"
+    rows = _scan(spark, data_dir, "prescribing", schema)
+    return rows.drop(PERIOD if PERIOD in rows.columns else HAS_CODE_COLUMN)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -63,9 +70,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def control_rows(table: DataFrame, what: str, max_rows: int) -> list[Row]:
-    """All rows of a table that steers a job. One that is too long is refused, never cut short."""
-    rows = table.take(max_rows + 1)
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} may have at most {max_rows:,} rows.")
-    return rows
+def _scan(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    path = table_path(data_dir, name)
+    if not FileSystem(spark).exists(path):
+        raise MissingInputError(f"This job needs the table {name}, but {path} is absent.")
+    return spark.read.schema(schema).parquet(literal_pattern(path))

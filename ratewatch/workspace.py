@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -32,6 +33,11 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/ratewatch-{uuid.uuid4().hex}"
 
 
+def digest(*values) -> str:
+    """A short name that stands for plain values, the same in every run."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:32]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared space, where they outlive any executor."""
     shared_folder(rows.sparkSession)

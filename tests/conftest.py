@@ -8,6 +8,12 @@ from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
 
+def samples(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     conf = {
@@ -42,13 +48,13 @@ def session_conf(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Sample tables of about a hundred practices."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Sample tables of about a thousand practices, enough to measure a model's accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

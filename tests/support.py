@@ -106,6 +106,16 @@ def column(rows, name, order_by="month"):
     return [row[name] for row in rows.orderBy(order_by).collect()]
 
 
+def rows_shuffled(spark):
+    """How many rows each recent stage wrote to a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    latest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).take(200)
+    stages = (latest_first.apply(no) for no in range(latest_first.size()))
+    return {stage.stageId(): stage.shuffleWriteRecords() for stage in stages}
+
+
 def _sorted_rows(rows):
     def key(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -29,6 +29,10 @@ DEFINITIONS = {
     files.load_list_size_files: "loaded_list_sizes",
     files.file_load_report: "file_load_report",
     files.file_column_profile: "file_column_profile",
+    files.reconcile_reissued_months: "reissue_changes",
+    files.trace_metrics_to_files: "totals_by_entry",
+    incremental.import_into_history: "metrics_after_import",
+    trends.fill_list_size_gaps: "filled_list_sizes",
     headline.build_tidy: "tidy",
     headline.practice_metrics: "practice_metrics",
     headline.trend_series: "trend_series",

@@ -1,6 +1,9 @@
 """Loading listed CSV files. The broken files in here are made up for the tests."""
 
+import csv
 import gzip
+import io
+from random import Random
 
 import pytest
 
@@ -74,12 +77,55 @@ def test_windows_line_ends_byte_order_marks_and_compression(deliver):
     assert_same_rows(measured(deliver(files)), [("A", "2024-01", "0501", "1")] * 3)
 
 
-def test_a_file_split_over_many_tasks_loses_only_its_header(deliver, session_conf):
+def test_unreadable_files_add_no_rows_and_stop_nothing(deliver):
+    packed = gzip.compress((HEADER + "".join(f"B,{no},0501,1\n" for no in range(50_000))).encode())
+    files = {
+        "cut short.csv.gz": packed[: len(packed) // 2],
+        "not packed.csv.gz": HEADER + "C,2024-01,0501,1\n",
+        "good.csv": HEADER + "A,2024-01,0501,1\n",
+    }
+    delivery = deliver(files)
+    assert list(map(delivery.status, delivery.entries)) == ["malformed", "malformed", "loaded"]
+    assert_same_rows(measured(delivery), [("A", "2024-01", "0501", "1")])
+
+
+def test_any_name_loads_when_placed_by_hand(deliver):
+    files = dict.fromkeys(["_b.csv", ".c.csv", "rx 10:30.csv"], HEADER + "A,2024-01,0501,1\n")
+    assert_same_rows(deliver(files).prescribing().select("file_name"), zip(files))
+
+
+def test_a_file_split_over_many_tasks_loses_only_its_header(deliver, session_conf, tmp_path):
     text = HEADER + "A,2024-01,0501,1\n" * 300 + HEADER * 2 + "A,2024-01,0501,1\n" * 300
     with session_conf({"spark.sql.files.maxPartitionBytes": "500"}):
-        rows = deliver({"big.csv": text}).prescribing()
-        assert rows.rdd.getNumPartitions() > 10
-        assert_same_rows(rows.groupBy("practice_code").count(), [("A", 600), ("Practice", 2)])
+        rows = deliver({"big.csv": text}, staging_dir=str(tmp_path / "staging")).prescribing()
+    assert len(list(tmp_path.glob("staging/lines/part-*"))) > 10
+    assert_same_rows(rows.groupBy("practice_code").count(), [("A", 600), ("Practice", 2)])
+
+
+def test_quoted_line_breaks_survive_any_split(deliver, session_conf):
+    draw = Random(5)
+    parts = ["\n", "\r\n", "\n\n", '"', ",", '",', "plain text\n" * 30]
+    notes = ["é" + "".join(draw.choices(parts, k=draw.randrange(6))) for _ in range(60)]
+    rows = [(note, "2024-01", "0501", str(no), notes[-no]) for no, note in enumerate(notes)]
+    files = {}
+    for name, line_end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
+        text = io.StringIO()
+        header = [*HEADER.strip().split(","), "Note"]
+        csv.writer(text, lineterminator=line_end).writerows([header, *rows])
+        files[name] = text.getvalue()
+    with session_conf({"spark.sql.files.maxPartitionBytes": "700"}):
+        delivery = deliver(files)
+    assert_same_rows(delivery.outcomes().select("status", "n_rows"), [("loaded", 60)] * 2)
+    assert_same_rows(measured(delivery), rows * 2)
+
+
+def test_stray_quotes_swallow_no_line(deliver, caplog):
+    files = {
+        "inches.csv": HEADER + 'A 5" wide,2024-01,0501,1\nB 6" wide,2024-01,0501,2\n',
+        "unclosed.csv": HEADER + '"C,2024-01,0501,3\nD,2024-01,0501,4\n',
+    }
+    assert_same_rows(measured(deliver(files)).select("items"), zip("1234"))
+    assert "unclosed.csv" in caplog.text and "inches.csv" not in caplog.text
 
 
 def test_other_columns_pass_through_for_prescribing_only(deliver):
@@ -120,13 +166,11 @@ def test_csv_manifest_with_or_without_a_header(spark, tmp_path, text):
     assert read_manifest(spark, str(tmp_path / "list.csv")) == expected
 
 
-def test_an_absent_or_oversized_manifest_is_refused(spark, tmp_path, monkeypatch):
+def test_a_manifest_must_exist_but_may_have_any_length(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no manifest"):
         read_manifest(spark, str(tmp_path / "list.csv"))
-    (tmp_path / "list.csv").write_text("2024-01,,a.csv,prescribing\n" * 3)
-    monkeypatch.setattr("ratewatch.sources.manifest.MAX_ENTRIES", 2)
-    with pytest.raises(ValueError, match="at most 2"):
-        read_manifest(spark, str(tmp_path / "list.csv"))
+    (tmp_path / "list.csv").write_text("2024-01,,a.csv,prescribing\n" * 100_001)
+    assert len(read_manifest(spark, str(tmp_path / "list.csv"))) == 100_001
 
 
 def test_lookup_with_comments_and_other_columns(spark, tmp_path):

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ratewatch.functions import drug_codes, months, rates, values
-from ratewatch.functions.csv_fields import count_fields, split_fields
+from ratewatch.functions.csv_fields import ends_inside_quotes, split_fields, split_record
 from ratewatch.functions.poisson import poisson_tails
 from ratewatch.sources.tables import literal_table
 from tests import brute_force
@@ -114,7 +114,8 @@ def test_fields_round_trip_through_csv_lines(spark, records):
     csv.writer(text, lineterminator="\n").writerows(records)
     lines = text.getvalue().split("\n")[:-1]
     assert evaluate(spark, split_fields, lines) == records
-    assert evaluate(spark, count_fields, lines) == [len(record) for record in records]
+    assert evaluate(spark, split_record, lines) == records
+    assert not any(evaluate(spark, ends_inside_quotes, lines))
 
 
 def test_a_very_long_quoted_field(spark):

@@ -2,14 +2,12 @@
 
 import shutil
 from collections import Counter
-from functools import partial
 
 import pytest
 
 from ratewatch.definitions import definition
 from ratewatch.plans import deprivation, files, quality
 from ratewatch.sources.filesystem import MissingInputError
-from ratewatch.sources.landing import Publisher
 from ratewatch.sources.lookup import read_lookup
 from ratewatch.sources.outputs import read_csv, read_tidy
 from ratewatch.sources.tables import read_table, table_path
@@ -50,12 +48,17 @@ def test_a_second_run_over_landed_files_leaves_the_same_outputs(spark, awkward_d
     assert 'syrup "Kids", sugar free' in {row.Description for row in tidy_tables[0]}
 
 
-def test_jobs_over_files_that_land_in_parts(spark, sample_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(files, "Publisher", partial(Publisher, part_bytes=10_000))
+def test_streaming_the_same_files_again_adds_nothing(spark, awkward_dir, tmp_path):
     for _ in range(2):
-        streamed = replay.stream_files_to_tidy(spark, sample_dir, str(tmp_path))
-        assert_matches_sql(streamed, definition("tidy_by_file"), sample_dir)
-    assert any(tmp_path.rglob("landing/*.csv/part-*"))
+        streamed = replay.stream_files_to_tidy(spark, awkward_dir, str(tmp_path))
+        assert_matches_sql(streamed, definition("tidy_by_file"), awkward_dir)
+    assert {path.is_file() for path in tmp_path.rglob("landing/*")} == {True}
+
+
+def test_the_report_stage_matches_its_definition(spark, awkward_dir, tmp_path):
+    project = files.project_of(spark, awkward_dir, str(tmp_path))
+    project.run(["ingest", "clean", "analysis", "report"])
+    assert_matches_sql(project.read_series(), definition("report_series"), awkward_dir)
 
 
 def test_tidy_from_files_is_empty_without_a_manifest_or_lookup(spark, awkward_dir, tmp_path):

@@ -1,22 +1,23 @@
-from ratewatch.sources.landing import FileSize, Publisher, land_listed_files
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+
+from ratewatch.sources.filesystem import FileSystem, original_name, stored_name
+from ratewatch.sources.landing import Publisher, land_listed_files
 from ratewatch.sources.manifest import Entry
 from ratewatch.sources.raw_files import check_files
+from ratewatch.sources.whole_files import FileSize
 from tests.support import RECEIVED, assert_same_rows, input_table
 
 LONG_FILE = ["Practice,Items", *(f"é{no},{no}" for no in range(3000))]
 
 
-def publisher_with(spark, files, **options):
+def publisher_with(spark, files):
     headers = [(name, header, RECEIVED) for name, (header, *_) in files.items()]
     lines = [(name, line) for name, (_, *body) in files.items() for line in body]
     numbered = [(no * no - 50, *line) for no, line in enumerate(lines)]
     raw_lines = input_table(spark, "raw_lines", numbered).repartition(5)
-    return Publisher(input_table(spark, "raw_files", headers), raw_lines, **options)
-
-
-def content(path):
-    parts = sorted(path.glob("part-*")) if path.is_dir() else [path]
-    return b"".join(part.read_bytes() for part in parts)
+    return Publisher(input_table(spark, "raw_files", headers), raw_lines)
 
 
 def as_bytes(lines):
@@ -37,26 +38,40 @@ def test_files_land_byte_for_byte(spark, tmp_path):
         assert sizes[name] == FileSize(len(lines), len(as_bytes(lines)))
 
 
-def test_a_large_file_lands_as_ordered_parts_and_reads_as_one(spark, tmp_path):
-    files = {"long.csv": LONG_FILE, "short.csv": ["h", "1"]}
-    publisher_with(spark, files, part_bytes=5000).land(str(tmp_path))
-    assert len(list((tmp_path / "long.csv").glob("part-*"))) > 4
-    assert content(tmp_path / "long.csv") == as_bytes(LONG_FILE)
-    assert (tmp_path / "short.csv").is_file()
-    checked = check_files(spark, str(tmp_path))["long.csv"]
-    assert (checked.status, checked.columns, checked.n_rows) == (
-        "readable", ("Practice", "Items"), 3000
-    )
-
-
-def test_landing_again_overwrites_whatever_form_the_file_had(spark, tmp_path):
+def test_a_file_written_by_many_tasks_lands_as_one_each_time(spark, tmp_path, session_conf):
     (tmp_path / "by hand.csv").write_text("stays")
-    for lines in (["h", "1", "2"], ["h", "3"], [""], LONG_FILE, LONG_FILE[:2000], ["h"], [""]):
-        publisher_with(spark, {"f.csv": lines}, part_bytes=5000).land(str(tmp_path))
-        assert content(tmp_path / "f.csv") == as_bytes(lines if lines[0] else [])
+    with session_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for lines in (["h", "1"], LONG_FILE, LONG_FILE, ["h"], [""]):
+            publisher_with(spark, {"f.csv": lines}).land(str(tmp_path))
+            assert (tmp_path / "f.csv").read_bytes() == as_bytes(lines if lines[0] else [])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["by hand.csv", "f.csv"]
     assert (tmp_path / "by hand.csv").read_text() == "stays"
 
 
+def test_a_stop_leaves_the_earlier_file_whole(spark, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise RuntimeError("stopped")
+
+    publisher_with(spark, {"f.csv": ["h", "1"]}).land(str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(FileSystem, "move", stop)
+        publisher_with(spark, {"f.csv": LONG_FILE}).land(str(tmp_path))
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"h\n1\n"]
+
+
+def test_names_that_spark_would_pass_over_land_and_load(spark, tmp_path):
+    names = ["_b.csv", "%5Fb.csv", ".c.csv", "rx 10:30.csv", "a\\b.csv", "d._COPYING_"]
+    files = {name: ["h", *"1" * no] for no, name in enumerate(names)}
+    assert set(publisher_with(spark, files).land(str(tmp_path))) == set(names)
+    checked = check_files(spark, str(tmp_path))
+    assert [checked[name].n_rows for name in names] == list(range(len(checked)))
+
+
+@given(st.lists(st.sampled_from([*"%_.:\\a", "25", "2E", "3A", "5F"])).map("".join))
+def test_stored_names_are_reversible(name):
+    assert original_name(stored_name(name)) == name
+
+
 def test_every_entry_is_reported_and_a_failure_stops_nothing(spark, tmp_path, caplog):
     publisher = publisher_with(spark, {"a.csv": ["h", "1"], "b.csv": ["h"], "../escape.csv": ["h"]})
     listed = [

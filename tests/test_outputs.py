@@ -26,7 +26,8 @@ def lines_of(folder):
 
 @pytest.mark.parametrize("name", ["tidy.csv", "tidy.parquet"])
 def test_tidy_round_trip_also_when_columns_are_skipped(spark, tmp_path, name):
-    rows = [(text, text, " 1 ", "007", 3) for text in texts('a ,"\\#é\t\0\ufeff')] + [(None,) * 5]
+    rows = [(text, text, " 1 ", "007", 3) for text in texts('a ,"\\#é\t\0\ufeff\r\n')]
+    rows.append((None,) * 5)
     tidy, path = literal_table(spark, rows, TIDY_SCHEMA), str(tmp_path / name)
     assert outputs.write_tidy(tidy, path) == len(rows)
     stored = outputs.read_tidy(spark, path)
@@ -69,3 +70,10 @@ def test_a_single_tidy_file_from_elsewhere_can_be_read(spark, tmp_path):
     (tmp_path / "tidy.csv").write_text("practice_code,month,items\nA,2024-01,1\n")
     tidy = outputs.read_tidy(spark, str(tmp_path / "tidy.csv"))
     assert_same_rows(tidy, [("A", "2024-01", "1", None)])
+
+
+@pytest.mark.parametrize("record", ["A,2024-01", "A,2024-01,1,surplus", 'A,"2024-01,1'])
+def test_a_malformed_tidy_record_is_an_error(spark, tmp_path, record):
+    (tmp_path / "tidy.csv").write_text(f"practice_code,month,items\n{record}\nB,2024-01,2\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        outputs.read_tidy(spark, str(tmp_path / "tidy.csv")).select("practice_code").collect()

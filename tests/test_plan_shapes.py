@@ -12,6 +12,7 @@ from ratewatch.plans import (
     deprivation,
     drugs,
     funnels,
+    headline,
     inputs,
     models,
     quality,
@@ -108,6 +109,20 @@ def test_a_hot_practice_is_split_in_every_join_of_drug_rows(spark, session_conf)
     assert ["skew=true" in step for step in plan if "Join" in step] == [True, True, False, False]
 
 
+def test_practice_totals_reach_the_drug_rows_in_one_shuffle(spark, sample_dir, session_conf):
+    # Neither a broadcast nor a Bloom filter is made from a large table.
+    as_on_large_data = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "0",
+    }
+    with session_conf(as_on_large_data):
+        plan = executed_steps(headline.tidy_with_practice_totals(spark, sample_dir))
+    # The drug rows are the left input throughout, so the steps before their scan are all above it.
+    (scan_no,) = [no for no, step in enumerate(plan) if "bnf_code" in step and "FileScan" in step]
+    (exchange,) = [step for step in plan[:scan_no] if step.startswith("Exchange")]
+    assert "practice_code" in exchange and "month" in exchange
+
+
 def test_tidy_is_the_same_when_no_lookup_can_be_broadcast(spark, awkward_dir, session_conf):
     with session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(inputs.tidy(spark, awkward_dir), definition("tidy"), awkward_dir)

@@ -1,12 +1,14 @@
 """The staged run and the command line around it."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
 from ratewatch import cli
 from ratewatch.definitions import definition
 from ratewatch.plans import headline
+from ratewatch.plans.history_tables import ImportCounts
 from ratewatch.plans.project import Project
 from ratewatch.settings import Settings, load_settings
 from ratewatch.sources.filesystem import MissingInputError
@@ -30,6 +32,12 @@ def project(spark, work_dir):
     return Project(spark, str(work_dir), lookup=str(work_dir / "imd.csv"))
 
 
+def add_file(work_dir, month_text, name, text):
+    (work_dir / "raw" / name).write_text(text)
+    with (work_dir / "manifest.csv").open("a") as manifest:
+        manifest.write(f"{month_text},,{name},prescribing\n")
+
+
 def counts(report):
     return {output.name: output.n_rows for output in report}
 
@@ -77,6 +85,61 @@ def test_running_a_stage_again_makes_the_later_ones_stale(project):
     assert rewritten(project.run(resume=True)) == {"metrics", "trend", "funnel"}
 
 
+def test_a_resumed_run_redoes_the_stages_whose_inputs_changed(project, work_dir):
+    project.run()
+    add_file(work_dir, "2024-02", "more.csv", "Practice,Items\nA,7\n")
+    report = project.run(resume=True)
+    assert "tidy" in rewritten(report) and counts(report)["tidy"] == 3
+    wider = replace(project, settings=Settings(z998=20))
+    assert rewritten(wider.run(resume=True)) == {"metrics", "trend", "funnel"}
+
+
+def test_the_report_follows_the_window_and_a_list_size_manifest(project, work_dir):
+    add_file(work_dir, "2024-02", "more.csv", "Practice,Items\nA,100\nB,1\n")
+    (work_dir / "raw" / "later.csv").write_text("Practice,ListSize\nA,2000\n")
+    (work_dir / "sizes.csv").write_text("month,url,file_name\n2024-02,,later.csv\n")
+    project = replace(project, list_size_manifest=str(work_dir / "sizes.csv"))
+    project.run(["clean", "analysis"])
+    for window, expected in ((1, [150, 50, 50, None]), (2, [150, 100, 50, 50])):
+        report = replace(project, settings=Settings(rolling_window=window)).run(["report"])
+        assert counts(report) == {"national_series": 2, "practice_series": 4, "manager_brief": 1}
+        own = project.read_series().dropna(subset="practice_code")
+        assert column(own, "rolling_rate", ["practice_code", "month"]) == expected
+
+
+@pytest.mark.parametrize("has_lookup", [False, True])
+def test_imported_tables_give_the_metrics_of_the_staged_run(spark, project, work_dir, has_lookup):
+    add_file(work_dir, "2024-01", "no codes.csv", "Practice,Items\nA,100\n")
+    (work_dir / "imd.csv").write_text("practice_code,imd_quintile\nA,2\nA,3\n")
+    project = project if has_lookup else replace(project, lookup=None)
+    project.import_files(str(work_dir / "tables"))
+    metrics = headline.practice_metrics(spark, str(work_dir / "tables"))
+    assert column(metrics, "total_items", "practice_code") == [1400 if has_lookup else 700, 200]
+    project.run(["clean", "analysis"])
+    assert_same_rows(metrics, project.read_metrics())
+
+
+def test_an_import_replaces_reissued_months_and_can_be_repeated(spark, project, work_dir):
+    tables = work_dir / "tables"
+    add_file(work_dir, "", "odd.csv", "Practice,Month,Items\n,2024-01,1\nA,soon,2\nA,2023-12,3\n")
+    project.import_files(str(tables))
+    first = spark.read.parquet(str(tables / "prescribing.parquet")).collect()
+    assert project.import_files(str(tables))["prescribing"] == ImportCounts(0, 6, 6)
+    assert_same_rows(spark.read.parquet(str(tables / "prescribing.parquet")), first)
+
+    untouched = set(tables.glob("prescribing.parquet/period=2023-12/*"))
+    (work_dir / "manifest.csv").write_text("")
+    add_file(work_dir, "202401", "again.csv", "Practice,Items\nB,9\n")
+    assert project.import_files(str(tables))["prescribing"] == ImportCounts(4, 2, 1)
+    assert set(tables.glob("prescribing.parquet/period=2023-12/*")) == untouched != set()
+
+
+def test_an_import_never_overwrites_a_table_from_elsewhere(project, work_dir):
+    (work_dir / "prescribing.parquet").write_text("precious")
+    with pytest.raises(FileExistsError):
+        project.import_files(str(work_dir))
+
+
 def test_stages_fail_clearly_without_their_input(spark, tmp_path):
     project = Project(spark, str(tmp_path))
     for stage, advice in (("ingest", "manifest"), ("analysis", "clean"), ("figures", "analysis")):

@@ -5,10 +5,11 @@ from itertools import permutations
 
 import pytest
 
-from ratewatch.plans import stores
+from ratewatch.operators.grouping import KeySet
+from ratewatch.plans import incremental, stores
 from ratewatch.sources import stored_table
 from ratewatch.sources.filesystem import MissingInputError
-from ratewatch.sources.stored_table import BatchTable, StoredTable
+from ratewatch.sources.stored_table import BatchTable, RevisedTable, StoredTable
 from ratewatch.sources.tables import literal_table
 from tests.support import (
     assert_same_rows,
@@ -18,6 +19,7 @@ from tests.support import (
     month,
     series_table,
     size_row,
+    write_tables,
 )
 
 SCHEMA = "key string, part int, value int"
@@ -81,6 +83,42 @@ def test_a_repeated_batch_replaces_its_first_attempt(spark, tmp_path):
     assert_same_rows(table.read(before=2), [("a", 1, 1)])
 
 
+def test_a_revision_writes_only_its_groups_until_one_gathers_them_all(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), SCHEMA, compact_after=3)
+
+    def revise(keys, rows):
+        changed = KeySet(literal_table(spark, zip(keys), "key string"), "key")
+        table.revise(changed, literal_table(spark, rows, SCHEMA))
+
+    revise("abc", [("a", 1, 1), ("a", 2, 1), ("b", 1, 1), ("c", 1, 1)])
+    literal_table(spark, [("left by a stop",)], "key string").write.parquet(
+        f"{tmp_path}/revisions/batch_no=1"
+    )
+    assert table.read().count() == 4
+    revise("a", [("a", 3, 3)])
+    revise("b", [])
+    revise("d", [("d", 4, 4)])
+    assert_same_rows(table.read(), [("a", 3, 3), ("c", 1, 1), ("d", 4, 4)])
+    written = spark.read.parquet(f"{tmp_path}/revisions").groupBy("batch_no").count()
+    assert column(written, "count", "batch_no") == [3, 1, 1, 4]
+
+
+def test_successive_deliveries_get_their_own_actions_without_being_named(spark, tmp_path):
+    def actions_after(*lines):
+        tables = write_tables(
+            tmp_path / "tables",
+            manifest=[(1, "2024-01", None, "f.csv", "prescribing")],
+            raw_files=[("f.csv", "Practice,Items", at(3))],
+            raw_lines=[(no, "f.csv", line) for no, line in enumerate(lines)],
+        )
+        merged = incremental.refresh_from_files(spark, tables, str(tmp_path / "output"))
+        return column(merged, "action", "practice_code")
+
+    assert actions_after("A,1", "B,1") == ["inserted", "inserted"]
+    for _ in range(2):
+        assert actions_after("A,2", "C,1") == ["updated", "kept", "inserted"]
+
+
 def test_a_delivery_replaces_only_its_own_practice_months(spark, tmp_path):
     store = stores.PracticeMonthStore(spark, str(tmp_path))
     store.apply(series_table(spark, A=[1, 2], B=[None, 3]), "history")
