@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.functions.months import calendar_month
+from ratewatch.functions.months import period_of
+from ratewatch.operators.grouping import KeySet
 from ratewatch.operators.tidy import antibacterial_rows, markers_to_null
 from ratewatch.sources.stored_table import BatchTable
 from ratewatch.streaming.job import StreamingJob
 
 _SCHEMA = (
     "practice_code string, month string, bnf_code string, items string, description string, "
-    "quantity double, cost double, period string"
+    "quantity double, cost double, row_hash bigint, period string"
 )
 
 
 class DistinctRows(StreamingJob):
     """Appends the rows that differ, in anything but ``received_at``, from all stored ones.
 
-    The stored table is the only memory. A copy names the same month as its original, so a batch is
-    compared with just the months in it. Streaming ``dropDuplicates`` would keep a second copy of
-    every row as state, and would send all copies of a much-repeated row to one task.
+    The stored table is the only memory. A batch is first compared with the hashes stored for its
+    months, and full values are compared only where a hash matches. Streaming ``dropDuplicates``
+    would keep every row again as state, and send all copies of a much-repeated row to one task.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -32,14 +33,17 @@ class DistinctRows(StreamingJob):
         return markers_to_null(antibacterial_rows(prescribing)).drop("received_at")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        period = F.coalesce(F.date_format(calendar_month("month"), "yyyy-MM"), F.lit("undated"))
+        period, row_hash = period_of("month"), F.xxhash64(*batch.columns).alias("row_hash")
         periods = batch.select("month").distinct().agg(F.collect_set(period)).first()[0]
         stored = self._rows.read(before=batch_no).where(F.col("period").isin(periods))
+        matches = KeySet(batch.select(row_hash), "row_hash").pick_from(stored.select("row_hash"))
+        suspects = KeySet(matches, "row_hash").pick_from(stored)
+
         # One grouping removes both the copies within the batch and those of stored rows.
         arrived = batch.withColumn("is_new", F.lit(True))
-        both = arrived.union(stored.select(*batch.columns, F.lit(False)))
+        both = arrived.union(suspects.select(*batch.columns, F.lit(False)))
         unseen = both.groupBy(*batch.columns).agg(F.every("is_new").alias("is_new")).where("is_new")
-        self._rows.write(unseen.withColumn("period", period), batch_no)
+        self._rows.write(unseen.select("*", row_hash, period.alias("period")), batch_no)
 
     def result(self) -> DataFrame:
-        return self._rows.read().drop("period")
+        return self._rows.read().drop("row_hash", "period")

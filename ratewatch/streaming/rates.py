@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ratewatch.functions.rates import NO_FLAG
 from ratewatch.operators import spc, totals
 from ratewatch.operators.funnel import funnel
+from ratewatch.operators.grouping import KeySet, overlay
 from ratewatch.operators.tidy import PRACTICE_MONTH, antibacterial_rows
-from ratewatch.sources.outputs import METRICS_SCHEMA, PRACTICE_MONTH_SCHEMA
-from ratewatch.sources.stored_table import StoredTable
+from ratewatch.sources.outputs import METRICS_SCHEMA, PRACTICE_MONTH_SCHEMA, store
+from ratewatch.sources.stored_table import RevisedTable, StoredTable
 from ratewatch.streaming.job import StreamingJob, add_once
 
 
@@ -40,14 +41,17 @@ class PracticeMonthRates(StreamingJob):
 class PracticeMetrics(StreamingJob):
     """The headline funnel from a stream of prescribing rows and fixed lookups.
 
-    Totals add up across batches. Each batch moves the mean, so all limits are drawn anew.
+    Totals add up across batches. Each batch moves the mean, so all limits are drawn anew. The
+    lookups are stored once in practice order, and a batch reads only what its practices need.
     """
 
     def __init__(
         self, spark: SparkSession, output_dir: str, list_sizes: DataFrame, lookup: DataFrame
     ):
         super().__init__(spark, output_dir)
-        self._list_sizes, self._lookup = list_sizes, lookup
+        sizes = list_sizes.select(*PRACTICE_MONTH, "list_size")
+        self._list_sizes = _store_by_practice(sizes, f"{output_dir}/list_sizes")
+        self._lookup = _store_by_practice(lookup, f"{output_dir}/lookup")
         self._metrics = StoredTable(
             spark, f"{output_dir}/metrics", f"{METRICS_SCHEMA}, batch_no bigint"
         )
@@ -56,8 +60,9 @@ class PracticeMetrics(StreamingJob):
         return antibacterial_rows(prescribing).select(*PRACTICE_MONTH, "items")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        key_sums = totals.join_key_sums(batch, self._list_sizes)
-        gained = totals.totals_as_if_joined(key_sums, self._lookup)
+        practices = KeySet(batch, "practice_code")
+        key_sums = totals.join_key_sums(batch, practices.pick_from(self._list_sizes))
+        gained = totals.totals_as_if_joined(key_sums, practices.pick_from(self._lookup))
         summed = add_once(self._metrics, gained.drop("rate_per_1000"), ["practice_code"], batch_no)
         self._metrics.overwrite(funnel(totals.with_rate(summed)))
 
@@ -69,7 +74,7 @@ class ControlChartAlerts(StreamingJob):
     """The months in which a practice leaves the limits of its baseline, its earliest rated months.
 
     A late row can change any month, in the baseline too, so the charts of the practices in a batch
-    are drawn again and their alerts are revised or withdrawn.
+    are drawn again and their alerts are revised or withdrawn. Nothing is written for the others.
     """
 
     is_stateful = True
@@ -87,25 +92,29 @@ class ControlChartAlerts(StreamingJob):
             "lcl double, signal string"
         )
         items_schema = "practice_code string, month date, items double"
-        self._sizes = totals.dated_sizes(list_sizes)
+        sizes = totals.dated_sizes(list_sizes).groupBy(*PRACTICE_MONTH)
+        largest = sizes.agg(F.max("list_size").alias("list_size"))
+        self._sizes = _store_by_practice(largest, f"{output_dir}/list_sizes")
         self._baseline_points = baseline_points
-        self._items = StoredTable(spark, f"{output_dir}/items", items_schema, "month")
-        self._alerts = StoredTable(spark, f"{output_dir}/alerts", alert_schema)
+        self._items = RevisedTable(spark, f"{output_dir}/items", items_schema)
+        self._alerts = RevisedTable(spark, f"{output_dir}/alerts", alert_schema)
 
     def changes(self, prescribing: DataFrame) -> DataFrame:
         months = totals.dated_items(antibacterial_rows(prescribing)).groupBy(*PRACTICE_MONTH)
         return months.agg(F.sum("items").alias("items")).where(F.col("items").isNotNull())
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self._items.upsert(batch, PRACTICE_MONTH)
-        self._alerts.merge(batch.select("practice_code").distinct(), self._redraw)
+        practices = KeySet(batch, "practice_code")
+        self._items.revise(practices, overlay(self._items.read(practices), batch, PRACTICE_MONTH))
+        sizes = practices.pick_from(self._sizes)
+        counts = self._items.read(practices).unionByName(sizes, allowMissingColumns=True)
+        months = totals.combine_dated_counts(counts)
+        chart = spc.control_chart(months, baseline_points=self._baseline_points)
+        self._alerts.revise(practices, chart.where(F.col("signal") != NO_FLAG))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
-    def _redraw(self, alerts: DataFrame, practices: DataFrame) -> DataFrame:
-        counts = self._items.read().unionByName(self._sizes, allowMissingColumns=True)
-        months = totals.combine_dated_counts(counts.join(practices, "practice_code", "left_semi"))
-        chart = spc.control_chart(months, baseline_points=self._baseline_points)
-        redrawn = chart.where(F.col("signal") != NO_FLAG).select(*alerts.columns)
-        return alerts.join(practices, "practice_code", "left_anti").unionByName(redrawn)
+
+def _store_by_practice(rows: DataFrame, path: str) -> DataFrame:
+    return store(rows.sortWithinPartitions("practice_code"), path)

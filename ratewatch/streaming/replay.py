@@ -1,7 +1,7 @@
 """Replaying the stored history through the streaming jobs, to backfill them or to try them out.
 
 The history is taken in several batches. Running a replay again with the same ``output_dir``
-continues where it stopped.
+continues where it stopped, and takes in any files that have been added to the tables since.
 """
 
 from __future__ import annotations
@@ -10,26 +10,28 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ratewatch.operators.grouping import estimated_bytes
+from ratewatch.operators.tidy import is_measured
+from ratewatch.plans import inputs
 from ratewatch.plans.files import entries_of, publisher_of
-from ratewatch.plans.inputs import STANDARD_COLUMNS
 from ratewatch.sources.delivery import Delivery
+from ratewatch.sources.filesystem import literal_pattern
 from ratewatch.sources.lookup import read_lookup
 from ratewatch.sources.manifest import LIST_SIZE
-from ratewatch.sources.outputs import is_complete, write_parquet
-from ratewatch.sources.tables import read_table, read_tables, table_path
+from ratewatch.sources.tables import read_drug_rows, read_table, table_path
 from ratewatch.streaming.distinct_rows import DistinctRows
-from ratewatch.streaming.job import StreamingJob, read_arrivals
+from ratewatch.streaming.job import StreamingJob, file_stream
 from ratewatch.streaming.monthly_close import MonthlyClose
 from ratewatch.streaming.rates import ControlChartAlerts, PracticeMetrics, PracticeMonthRates
 from ratewatch.streaming.tidy_files import FilesToTidy
-from ratewatch.workspace import materialize, output_folder
+from ratewatch.workspace import output_folder
 
 N_BATCHES = 3
-_N_FILES_OF_COPY = 4 * N_BATCHES
 
-# No rate needs the descriptions and costs.
-_COUNTED_COLUMNS = (*STANDARD_COLUMNS, "received_at")
+# No rate needs these columns.
+_DETAILS = ("description", "quantity", "cost")
 
 
 def stream_practice_month_rates(
@@ -37,17 +39,17 @@ def stream_practice_month_rates(
 ) -> DataFrame:
     """Keep practice-month rates current while drug rows and list sizes arrive months apart."""
     job = PracticeMonthRates(spark, _own_folder(spark, output_dir, "practice_month_rates"))
-    prescribing = _history(job, data_dir, "prescribing", _COUNTED_COLUMNS)
-    return job.catch_up(prescribing, _history(job, data_dir, "list_sizes"))
+    list_sizes = _new_files(read_table(spark, data_dir, "list_sizes"), data_dir, "list_sizes")
+    return job.catch_up(_drug_rows(job, data_dir), _in_batches(job, list_sizes, "list_sizes"))
 
 
 def stream_practice_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the headline funnel current as prescribing rows arrive."""
-    lookups = read_tables(spark, data_dir, "list_sizes", "imd_lookup")
+    lookups = inputs.lookups(spark, data_dir)
     job = PracticeMetrics(spark, _own_folder(spark, output_dir, "practice_metrics"), *lookups)
-    return job.catch_up(_history(job, data_dir, "prescribing", _COUNTED_COLUMNS))
+    return job.catch_up(_drug_rows(job, data_dir))
 
 
 def stream_spc_alerts(
@@ -56,7 +58,7 @@ def stream_spc_alerts(
     """Raise an alert when a practice's month leaves the control limits of its baseline year."""
     list_sizes = read_table(spark, data_dir, "list_sizes")
     job = ControlChartAlerts(spark, _own_folder(spark, output_dir, "spc_alerts"), list_sizes)
-    return job.catch_up(_history(job, data_dir, "prescribing", _COUNTED_COLUMNS))
+    return job.catch_up(_drug_rows(job, data_dir))
 
 
 def stream_monthly_close(
@@ -65,7 +67,7 @@ def stream_monthly_close(
     """Total each region's month as it stood at the deadline, and account for the later rows."""
     practices = read_table(spark, data_dir, "practices")
     job = MonthlyClose(spark, _own_folder(spark, output_dir, "monthly_close"), practices)
-    return job.catch_up(_history(job, data_dir, "prescribing", _COUNTED_COLUMNS))
+    return job.catch_up(_drug_rows(job, data_dir))
 
 
 def stream_deduplicated_rows(
@@ -73,7 +75,7 @@ def stream_deduplicated_rows(
 ) -> DataFrame:
     """Store arriving antibacterial rows once each, although copies come at any time."""
     job = DistinctRows(spark, _own_folder(spark, output_dir, "distinct_rows"))
-    return job.catch_up(_history(job, data_dir, "prescribing"))
+    return job.catch_up(_drug_rows(job, data_dir, without=()))
 
 
 def stream_files_to_tidy(
@@ -82,36 +84,44 @@ def stream_files_to_tidy(
     """Append each prescribing file to the tidy table as it lands; the list sizes come first."""
     folder = _own_folder(spark, output_dir, "files_to_tidy")
     landing_dir, entries = f"{folder}/landing", entries_of(spark, data_dir)
-    publisher_of(spark, data_dir).land(landing_dir)
-    sizes = Delivery(spark, [entry for entry in entries if entry.type == LIST_SIZE], landing_dir)
+    landed = publisher_of(spark, data_dir).land(landing_dir)
+    size_entries = [entry for entry in entries if entry.type == LIST_SIZE]
+    sizes = Delivery(spark, size_entries, landing_dir, staging_dir=f"{folder}/list_sizes")
     lookup = read_lookup(spark, table_path(data_dir, "imd_lookup"))
-    job = FilesToTidy(spark, folder, landing_dir, entries, materialize(sizes.list_sizes()), lookup)
-    return job.catch_up(job.watch(_files_per_batch(spark, landing_dir)))
+    job = FilesToTidy(spark, folder, landing_dir, entries, sizes.list_sizes(), lookup)
+    return job.catch_up(job.watch(math.ceil(len(landed) / N_BATCHES) or 1))
 
 
 def _own_folder(spark: SparkSession, output_dir: str | None, job_name: str) -> str:
     return f"{output_folder(spark, output_dir)}/streams/{job_name}"
 
 
-def _history(
-    job: StreamingJob, data_dir: str, name: str, columns: Sequence[str] = ("*",)
-) -> DataFrame:
-    """An input table as a stream. It is read in place, unless it has too few files to divide."""
-    table, folder = read_table(job.spark, data_dir, name), table_path(data_dir, name)
-    copy = f"{job.output_dir}/history/{name}"
-    if is_complete(job.spark, copy):
-        folder = copy
-    elif len(table.inputFiles()) < 2 * N_BATCHES:
-        rows_per_file = _share_of(table.count(), _N_FILES_OF_COPY)
-        write_parquet(table.select(*columns), copy, maxRecordsPerFile=rows_per_file)
-        folder = copy
-    return read_arrivals(job.spark, folder, name, _files_per_batch(job.spark, folder))
+def _drug_rows(job: StreamingJob, data_dir: str, without: Sequence[str] = _DETAILS) -> DataFrame:
+    rows = _new_files(read_drug_rows(job.spark, data_dir).drop(*without), data_dir, "prescribing")
+    return _in_batches(job, rows.where(is_measured(rows)), "prescribing")
+
+
+def _new_files(table: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream. Only as a pattern may its path name a single file."""
+    pattern = table_path(literal_pattern(data_dir), f"{{{name}}}")
+    reader = file_stream(table.sparkSession, table.schema.toDDL(), None)
+    return reader.parquet(pattern, recursiveFileLookup=True)
 
 
-def _files_per_batch(spark: SparkSession, folder: str) -> int:
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    return _share_of(len(files.inputFiles()), N_BATCHES)
+def _in_batches(job: StreamingJob, rows: DataFrame, name: str) -> DataFrame:
+    """Deal the rows that are new to the job into slices, and stream those a few files at a time.
 
+    The slices are written by a stream of their own, which takes each source file exactly once.
+    """
+    folder = f"{job.output_dir}/history/{name}"
+    slice_no = F.pmod(F.hash("practice_code", "received_at"), F.lit(N_BATCHES))
+    sliced = rows.withColumn("slice_no", slice_no)
+    writer = sliced.writeStream.partitionBy("slice_no").trigger(availableNow=True)
+    writer.start(folder, "parquet", checkpointLocation=f"{folder}-checkpoint").awaitTermination()
 
-def _share_of(total: int, n_shares: int) -> int:
-    return max(1, math.ceil(total / n_shares))
+    schema = sliced.schema.toDDL()
+    n_bytes = estimated_bytes(job.spark.read.schema(schema).parquet(folder))
+    # A batch ends before the file that would overfill it, so it gets a little more than its share.
+    batch_bytes = math.ceil(1.2 * n_bytes / N_BATCHES) or 1
+    reader = file_stream(job.spark, schema, None).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder).drop("slice_no")

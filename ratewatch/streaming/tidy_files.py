@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratewatch.operators.tidy import tidy_rows
 from ratewatch.settings import Settings
 from ratewatch.sources.delivery import LOADED, Delivery
-from ratewatch.sources.filesystem import FileSystem
+from ratewatch.sources.filesystem import FileSystem, original_name, stored_name
 from ratewatch.sources.manifest import LIST_SIZE, Entry
 from ratewatch.sources.stored_table import BatchTable
 from ratewatch.sources.tables import literal_table
@@ -57,7 +57,7 @@ class FilesToTidy(StreamingJob):
         self._files.make_folder(self._landing_dir)
         schema = "path string, modificationTime timestamp, length bigint, content binary"
         reader = file_stream(self.spark, schema, max_files_per_batch)
-        return reader.load(self._landing_dir, format="binaryFile", recursiveFileLookup=True)
+        return reader.load(self._landing_dir, format="binaryFile")
 
     def changes(self, files: DataFrame) -> DataFrame:
         return files.select("path")
@@ -71,7 +71,8 @@ class FilesToTidy(StreamingJob):
 
         listed = [entry for entry in self._entries if entry.file_name in names]
         entries = [entry for entry in listed if entry.type != LIST_SIZE]
-        delivery = Delivery(self.spark, entries, self._landing_dir, self._settings.column_map)
+        column_map, staging_dir = self._settings.column_map, f"{self.output_dir}/staging"
+        delivery = Delivery(self.spark, entries, self._landing_dir, column_map, staging_dir)
         measured = delivery.measured_prescribing(self._settings.code_prefix, extras={})
         self._tidy.write(tidy_rows(measured, *self._lookups), batch_no)
 
@@ -90,10 +91,12 @@ class FilesToTidy(StreamingJob):
         return self._outcomes.read().where(F.col("status") != LOADED)
 
     def _names_of(self, paths: set[str]) -> set[str]:
-        """The files with a part among the paths, and the empty ones, which the stream omits."""
-        holders = paths | {path.rpartition("/")[0] for path in paths}
-        return {
-            name
-            for name, file in self._files.children(self._landing_dir).items()
-            if file.path in holders or (file.n_bytes == 0 and not file.is_folder)
-        }
+        """The files at the paths, and those that the stream omits: empty, or listed but hidden."""
+        listed = {entry.file_name for entry in self._entries}
+        names = set()
+        for name, file in self._files.files_in(self._landing_dir).items():
+            if name in listed and stored_name(name) != name:
+                names.add(name)
+            elif file.path in paths or (file.n_bytes == 0 and not name.startswith(("_", "."))):
+                names.add(original_name(name))
+        return names

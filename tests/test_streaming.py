@@ -23,6 +23,7 @@ from tests.support import (
     drug_row,
     input_table,
     month,
+    rows_shuffled,
     size_row,
     write_rows,
 )
@@ -132,7 +133,7 @@ def test_a_month_closes_at_midnight_and_late_rows_are_kept_aside(spark, tmp_path
 
 def test_files_are_appended_once_and_bad_ones_reported(spark, tmp_path, monkeypatch):
     landing = tmp_path / "landing"
-    names = ["first one.csv", "parts.csv", "long.csv", "empty.csv"]
+    names = ["first one.csv", "_b.csv", "false.csv.gz", "long.csv", "empty.csv"]
     entries = [Entry(no, "2024-01", None, name, "prescribing") for no, name in enumerate(names)]
     sizes = input_table(spark, "list_sizes", [size_row("A", "2024-01", "900")])
     job = FilesToTidy(spark, str(tmp_path / "output"), str(landing), entries, sizes)
@@ -140,28 +141,52 @@ def test_files_are_appended_once_and_bad_ones_reported(spark, tmp_path, monkeypa
 
     (landing / "first one.csv").write_text("Practice,Items\nA,1\n")
     stop_after_writing(job, monkeypatch, 0, stream)
-    (landing / "parts.csv").mkdir()
-    (landing / "parts.csv" / "part-0").write_text("Items,Practice\n2,A\n")
-    (landing / "parts.csv" / "part-1").write_text("3,B\n")
+    (landing / "_b.csv").write_text("Items,Practice\n2,A\n3,B\n")
+    (landing / "false.csv.gz").write_text("Practice,Items\nA,1\n")
     (landing / "long.csv").write_text("Practice,Items\nA,1\nA,1,surplus\n")
     (landing / "empty.csv").write_text("")
     (landing / "stray.csv").write_text("Practice,Items\nA,1\n")
     job.catch_up(stream)
 
-    expected = [("first one.csv", "1", "900"), ("parts.csv", "2", "900"), ("parts.csv", "3", None)]
+    expected = [("first one.csv", "1", "900"), ("_b.csv", "2", "900"), ("_b.csv", "3", None)]
     assert_same_rows(job.result().select("file_name", "items", "list_size"), expected)
     skipped = {"long.csv": "malformed", "empty.csv": "zero_byte", "stray.csv": "unlisted"}
-    assert_same_rows(job.skipped_files(), skipped.items())
+    assert_same_rows(job.skipped_files(), [*skipped.items(), ("false.csv.gz", "malformed")])
 
 
 @pytest.mark.parametrize("n_files", [1, 6])
-def test_a_replay_takes_several_batches_and_can_be_repeated(spark, awkward_dir, tmp_path, n_files):
-    data_dir, output_dir = str(tmp_path / "tables"), tmp_path / "output"
-    for name in ("prescribing", "practices"):
-        rows = read_table(spark, awkward_dir, name).repartition(n_files)
-        rows.write.parquet(table_path(data_dir, name))
-    for _ in range(2):
-        result = replay.stream_monthly_close(spark, data_dir, str(output_dir))
-        assert_matches_sql(result, definition("monthly_close"), awkward_dir)
+def test_a_replay_takes_several_batches_and_then_only_new_files(spark, tmp_path, n_files):
+    tables, output_dir = tmp_path / "tables [1]", tmp_path / "output"
+    write_rows(table_path(tables, "practices"), "practices", [])
+    rows = [drug_row(f"P{no}", "2024-01", "1") for no in range(60)]
+    for no in range(n_files):
+        part = tables / "prescribing.parquet" / f"{no}.parquet"
+        write_rows(part, "prescribing", rows[no::n_files])
+
+    def total_after_replay():
+        (totals,) = replay.stream_monthly_close(spark, str(tables), str(output_dir)).collect()
+        return totals.on_time_items
+
+    assert total_after_replay() == 60
     assert len(list(output_dir.rglob("late_rows/batch_no=*"))) == 3
-    assert any(output_dir.rglob("history")) == (n_files == 1)
+    late_file = tables / "prescribing.parquet" / "late.parquet"
+    write_rows(late_file, "prescribing", [drug_row("A", "2024-01", "100")])
+    assert total_after_replay() == 160
+    assert total_after_replay() == 160
+
+
+@pytest.mark.parametrize("job_type", [PracticeMetrics, ControlChartAlerts, DistinctRows])
+def test_a_one_row_batch_does_not_shuffle_the_history(spark, tmp_path, job_type):
+    keys = [(f"P{no}", f"{month(step):%Y-%m}") for no in range(20) for step in range(1, 201)]
+    fixed = {"list_sizes": [size_row(*key, "1000") for key in keys], "imd_lookup": []}
+    lookups = [input_table(spark, name, fixed[name]) for name in JOBS[job_type][1]]
+    job = job_type(spark, str(tmp_path / "output"), *lookups)
+    drugs = Landing(spark, tmp_path, "prescribing")
+    months = ["2024-01"] * len(keys) if job_type is DistinctRows else [text for _, text in keys]
+    drugs.deliver([drug_row(keys[no][0], text, str(no)) for no, text in enumerate(months)])
+    job.catch_up(drugs.stream)
+
+    drugs.deliver([drug_row("P1", "2024-01", "5")])
+    before = rows_shuffled(spark)
+    job.catch_up(drugs.stream)
+    assert 0 < sum(n for stage, n in rows_shuffled(spark).items() if stage not in before) < 2000
