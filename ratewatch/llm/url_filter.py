@@ -107,7 +107,9 @@ def fit_url_model(examples: DataFrame, order: int = 5) -> UrlModel:
 def score_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
     """Each distinct ``url`` with its ``score``, which is positive if it looks more like a block."""
     urls = pages.select(or_empty("url").alias("url")).distinct()
-    places = urls.select("url", _grams(model.order))
+    # A digest stands in for the URL, which would otherwise be copied once per character.
+    urls = urls.withColumn("digest", F.unhex(F.sha2("url", 256)))
+    places = urls.select("digest", _grams(model.order))
 
     # Both probabilities are worked out once per distinct gram, from the shortest context upwards.
     ratios = places.select(F.col("gram").alias("whole")).distinct()
@@ -124,8 +126,9 @@ def score_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
     # Decimals add up exactly, so a score does not depend on the order of its terms.
     log_ratio = F.log(F.col(BLOCK) / F.col(ALLOW)).cast("decimal(12, 8)").alias("log_ratio")
     ratios = stored(ratios.select(F.col("whole").alias("gram"), log_ratio))
-    scored = places.join(broadcast_if_small(ratios), "gram").groupBy("url")
-    return scored.agg(F.avg("log_ratio").cast("double").alias("score"))
+    scored = places.join(broadcast_if_small(ratios), "gram").groupBy("digest")
+    scores = scored.agg(F.avg("log_ratio").cast("double").alias("score"))
+    return urls.join(scores, "digest").drop("digest")
 
 
 def judge_urls(

@@ -86,7 +86,7 @@ def test_scores_match_plain_markov_models(spark, model):
     counted = [(url, verdict) for url, verdict in set(made_up_urls(2000, 1)) if is_counted(url)]
     classes = ([url for url, own in counted if own == verdict] for verdict in ("allow", "block"))
     allowed, blocked = (witten_bell(urls, 4) for urls in classes)
-    urls = [url for url, _ in made_up_urls(30, 2)] + ["", "😀\n😀😀😀😀", "http://" + "ab" * 50_000]
+    urls = [url for url, _ in made_up_urls(30, 2)] + ["", "😀\n😀😀😀😀", "http://" + "ab" * 100_000]
     found = dict(score_urls(pages_of(spark, urls), model).collect())
     assert found == pytest.approx({url: blocked(url) - allowed(url) for url in urls}, abs=1e-7)
 
