@@ -32,6 +32,9 @@ from ratewatch.llm.words import Words
 # A byte that no piece covers is a token of its own, this much less likely than the rarest piece.
 BYTE_PENALTY = 10.0
 
+# Longer runs without white space, such as encoded images, are cut into several pre-tokens.
+MAX_PRE_TOKEN_BYTES = 8192
+
 _SPACE, _LINE_FEED = b" \n"
 
 
@@ -108,10 +111,22 @@ def pre_tokens(texts: pa.Array) -> Words:
     content = np.insert(content, offsets[:-1][has_text], _SPACE)
     is_break = content == _LINE_FEED
     starts = np.flatnonzero((content == _SPACE) | is_break | np.roll(is_break, 1))
+    starts = _with_long_runs_cut(content, starts)
     pieces = byte_strings(content, np.append(starts, len(content)))
     return Words.of(pieces, np.searchsorted(starts, offsets + offsets_of(has_text)))
 
 
+def _with_long_runs_cut(content: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Add a start after every ``MAX_PRE_TOKEN_BYTES`` of a run, which bounds the trie's depth."""
+    n_cuts = (np.diff(starts, append=len(content)) - 1) // MAX_PRE_TOKEN_BYTES
+    run = owners_of(n_cuts)
+    cuts = starts[run] + ranges(1, n_cuts) * MAX_PRE_TOKEN_BYTES
+    # A cut inside a character moves back over its continuation bytes.
+    for _ in range(3):
+        cuts -= content[cuts] >> 6 == 0b10
+    return np.insert(starts, run + 1, cuts)
+
+
 def best_segmentations(
     words: pa.Array, vocabulary: UnigramVocabulary
 ) -> tuple[np.ndarray, np.ndarray]:

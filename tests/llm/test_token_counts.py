@@ -12,6 +12,7 @@ from ratewatch.llm.jobs import PIECE_MODEL, token_counts
 from ratewatch.llm.token_counts import (
     UnigramVocabulary,
     best_segmentations,
+    pre_tokens,
     read_pieces,
     with_token_counts,
 )
@@ -64,6 +65,14 @@ def test_scores_match_the_unigram_model_of_the_tokenizers_library(pieces, sample
     assert scores.tolist() == pytest.approx(expected)
 
 
+def test_a_very_long_run_is_cut_between_characters_and_loses_nothing():
+    texts = ["a" * 8191, "日😀" * 300_000 + " end", "", "b" * 8192]
+    words = pre_tokens(pa.array(texts))
+    pieces = [piece.decode() for piece in words.distinct.take(words.codes).to_pylist()]
+    assert words.counts.tolist() == [1, 258, 0, 2]
+    assert "".join(pieces) == "".join(f" {text}" for text in texts if text)
+
+
 def test_counts_of_the_sample(spark, sample_dir, pieces):
     segment = plain_viterbi(pieces)
     assert {row.doc_id: row.n_tokens for row in token_counts(spark, sample_dir).collect()} == {
