@@ -6,6 +6,8 @@ tables. All but the last return rows with the columns of ``documents``, unchange
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewatch.llm import mixing
@@ -15,6 +17,8 @@ from ratewatch.llm.jobs import write_and_verify_tokens
 from ratewatch.llm.language_id import fit_language_model, keep_identified
 from ratewatch.llm.simhash import drop_near_duplicates
 from ratewatch.llm.tables import read_corpus_table
+from ratewatch.session import build_session
+from ratewatch.workspace import output_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +42,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs, mixing.plan_mix(sizes, mixing.cycling_weights(sizes)))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
+) -> DataFrame:
     """Write every row, copies included, to token files, and return what is read back of each."""
-    return write_and_verify_tokens(docs)
+    return write_and_verify_tokens(docs, token_dir)
 
 
 STAGES = [
@@ -52,9 +58,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each one's result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, storing each one's result as Parquet for the next.
+
+    The results go to a new folder, under the stages' names, and the token files to its ``tokens``.
+    """
+    folder = output_folder(spark, output_dir)
+    options = {write_tokens: {"token_dir": f"{folder}/tokens"}}
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir, **options.get(stage, {})), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder of the documents and benchmark tables")
+    parser.add_argument("output_dir", help="new folder for the stages' results and the token files")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir)

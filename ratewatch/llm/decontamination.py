@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewatch.llm.frames import document_key, spare_name, stored
+from ratewatch.llm.frames import document_key, scratch_space, spare_name, stored
 from ratewatch.llm.positional_index import build_index, find_passages, indexed_documents
 from ratewatch.operators.grouping import broadcast_if_small
 
@@ -50,7 +50,8 @@ def contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows, unchanged, that :func:`contamination` finds clean with the same options."""
-    report = contamination(build_index(documents), benchmark, **options)
     key = spare_name(documents, "key")
-    flagged = stored(report.where("contaminated").select(F.col("key").alias(key)).distinct())
+    with scratch_space(documents.sparkSession) as scratch:
+        report = contamination(build_index(documents, f"{scratch}/index"), benchmark, **options)
+        flagged = stored(report.where("contaminated").select(F.col("key").alias(key)).distinct())
     return documents.join(broadcast_if_small(flagged), document_key() == F.col(key), "left_anti")

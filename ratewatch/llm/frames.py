@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewatch.workspace import materialize, output_folder
+from ratewatch.sources.filesystem import FileSystem
+from ratewatch.workspace import materialize, output_folder, shared_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -33,6 +34,11 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def scratch_space(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared space for large working tables, removed when the block ends."""
+    return FileSystem(spark).scratch_folder(shared_folder(spark))
+
+
 @contextmanager
 def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewatch.llm.arrays import look_up, offsets_of, owners_of, ranges, runs, scrambled
-from ratewatch.llm.frames import stored
+from ratewatch.llm.frames import scratch_space, stored
 from ratewatch.llm.parcels import (
     FIELD_BITS,
     fields_of,
@@ -44,9 +44,7 @@ from ratewatch.llm.parcels import (
 )
 from ratewatch.llm.tasks import Batches, map_batches, text_blocks, text_bytes
 from ratewatch.llm.words import ALPHANUMERIC_AND_PUNCTUATION, split_words
-from ratewatch.sources.filesystem import FileSystem
 from ratewatch.sources.tables import literal_table
-from ratewatch.workspace import shared_folder
 
 START, END, UNKNOWN, FIRST_WORD = range(4)
 MAX_WORD_BYTES = 64
@@ -112,7 +110,7 @@ def fit_kneser_ney(
     if vocabulary_size + FIRST_WORD > 1 << FIELD_BITS:
         raise ValueError(f"The vocabulary's ids must fit into {FIELD_BITS} bits.")
     spark = trusted.sparkSession
-    with FileSystem(spark).scratch_folder(shared_folder(spark)) as scratch:
+    with scratch_space(spark) as scratch:
         texts = stored(trusted.select(text_bytes()), f"{scratch}/texts")
         word_counts = stored(_word_counts(texts), f"{scratch}/words")
         words = _vocabulary(word_counts, min_count, vocabulary_size)

@@ -184,7 +184,7 @@ class _Segment:
         for some in slices_of_total(frequency.min(axis=1) * (slop + 1), _CANDIDATES_AT_ONCE):
             phrase, start = self._possible_starts(terms[some], rarest_first[some], slop)
             phrase += some.start
-            end = self._earliest_ends(terms[phrase], length[phrase], start)
+            end = self._earliest_ends(terms, length, phrase, start)
             inserted = end - start - length[phrase]
             fits = (inserted <= slop) & (self._document_at(start) == self._document_at(end - 1))
             yield np.stack([item[phrase], start, end, inserted == 0])[:, fits]
@@ -209,12 +209,12 @@ class _Segment:
         return phrase, start
 
     def _earliest_ends(
-        self, terms: np.ndarray, length: np.ndarray, start: np.ndarray
+        self, terms: np.ndarray, length: np.ndarray, phrase: np.ndarray, start: np.ndarray
     ) -> np.ndarray:
         """Where each phrase ends if every word is taken at its first place after the one before."""
         end = start
         for offset, term in enumerate(terms.T):
-            end = np.where(offset < length, self._next_position(term, end) + 1, end)
+            end = np.where(offset < length[phrase], self._next_position(term[phrase], end) + 1, end)
         return end
 
     def _next_position(self, term: np.ndarray, position: np.ndarray) -> np.ndarray:

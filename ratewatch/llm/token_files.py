@@ -26,6 +26,7 @@ from ratewatch.llm.encoding import Encoder, shared_encoder
 from ratewatch.llm.frames import stored, with_total_before
 from ratewatch.llm.tasks import Batches, map_batches, text_blocks, text_bytes
 from ratewatch.llm.token_shard import ShardReader, ShardWriter
+from ratewatch.sources.filesystem import FileSystem
 
 _FILE_SUMMARY = (
     "file_name string, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_ids bigint"
@@ -47,6 +48,10 @@ def write_token_files(
     manifest. A folder that already has a manifest is refused.
     """
     spark = documents.sparkSession
+    files = FileSystem(spark)
+    folder = files.qualified(folder)
+    if files.exists(f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} already holds token files.")
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def write(batches: Batches) -> Batches:
@@ -75,6 +80,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
     The ids are an array, or with ``as_bytes`` a string of little-endian unsigned 32-bit integers.
     """
+    folder = FileSystem(spark).qualified(folder)
 
     def read(batches: Batches) -> Batches:
         system, base = locate(folder)

@@ -3,6 +3,7 @@ from itertools import accumulate
 import corpus_pipeline
 from ratewatch.llm.frames import stored
 from ratewatch.llm.tables import read_corpus_table
+from ratewatch.llm.token_files import read_token_files
 from tests.llm.corpus import bag, documents_of, prose, sample_rows
 
 
@@ -36,8 +37,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir):
     assert bag(tokens, "doc_id") == bag(mixed, "doc_id")
 
 
-def test_a_run_gives_contiguous_ids_in_document_order(spark, sample_dir):
-    rows = corpus_pipeline.run(spark, sample_dir).orderBy("start").collect()
+def test_a_run_gives_contiguous_ids_in_document_order(spark, sample_dir, tmp_path):
+    rows = corpus_pipeline.run(spark, sample_dir, str(tmp_path)).orderBy("start").collect()
+    assert read_token_files(spark, str(tmp_path / "tokens")).count() == len(rows) > 0
     assert [row.doc_id for row in rows] == sorted(row.doc_id for row in rows)
     assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows[:-1])]
 
