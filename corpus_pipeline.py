@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewatch.llm import mixing
 from ratewatch.llm.decontamination import drop_contaminated
 from ratewatch.llm.frames import stored
-from ratewatch.llm.jobs import write_and_verify_tokens
+from ratewatch.llm.jobs import cycling_mix_plan, write_and_verify_tokens
 from ratewatch.llm.language_id import fit_language_model, keep_identified
 from ratewatch.llm.simhash import drop_near_duplicates
 from ratewatch.llm.tables import read_corpus_table
@@ -38,8 +38,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin each source, null included, to its target. Copies keep their ``doc_id``."""
-    sizes = mixing.source_sizes(docs, mixing.word_count())
-    return mixing.mix(docs, mixing.plan_mix(sizes, mixing.cycling_weights(sizes)))
+    return mixing.mix(docs, cycling_mix_plan(mixing.document_sizes(docs, mixing.word_count())))
 
 
 def write_tokens(

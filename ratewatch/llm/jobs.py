@@ -9,7 +9,6 @@ from ratewatch.llm import mixing
 from ratewatch.llm.chat import ChatTemplate, format_conversations
 from ratewatch.llm.decontamination import contamination
 from ratewatch.llm.encoding import tokenizer_file
-from ratewatch.llm.frames import stored
 from ratewatch.llm.kneser_ney import fit_kneser_ney
 from ratewatch.llm.language_id import fit_language_model, with_language
 from ratewatch.llm.positional_index import build_index
@@ -52,9 +51,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def words_taken_by_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words, repeats counted, a mix with weights 1, 2, 3 takes."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    sized = stored(documents.select("doc_id", "source", mixing.word_count().alias("size")))
-    sizes = mixing.source_sizes(sized, F.col("size"))
-    plan = mixing.plan_mix(sizes, mixing.cycling_weights(sizes))
+    sized = mixing.document_sizes(documents, mixing.word_count())
+    plan = cycling_mix_plan(sized)
     copies = mixing.mix(sized.distinct(), plan).groupBy(*sized.columns).count()
 
     report = join_null_safe(sized, copies, sized.columns)
@@ -71,6 +69,12 @@ def words_taken_by_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cycling_mix_plan(sized: DataFrame) -> DataFrame:
+    """Sources weigh 1, 2, 3 in turn and share the corpus size; none is repeated over 3 times."""
+    sizes = mixing.source_sizes(sized)
+    return mixing.with_closest_seeds(mixing.plan_mix(sizes, mixing.cycling_weights(sizes)), sized)
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in 13-word passages of the benchmark."""
     index = build_index(read_corpus_table(spark, data_dir, "documents"))

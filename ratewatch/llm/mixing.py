@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewatch.functions.values import or_zero
 from ratewatch.llm.frames import or_empty, spare_name, stored, with_total_before
 from ratewatch.operators.grouping import broadcast_if_small, join_null_safe
 
@@ -21,10 +22,14 @@ def word_count(name: str = "text") -> Column:
     return F.regexp_count(or_empty(name), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
-def source_sizes(documents: DataFrame, size: Column) -> DataFrame:
+def document_sizes(documents: DataFrame, size: Column) -> DataFrame:
+    """Each row's ``doc_id``, ``source`` and ``size``, stored so that texts are measured once."""
+    return stored(documents.select("doc_id", "source", or_zero(size).cast("long").alias("size")))
+
+
+def source_sizes(sized: DataFrame) -> DataFrame:
     """One stored row per ``source``, null being one of them, with its summed ``source_size``."""
-    total = F.coalesce(F.sum(size), F.lit(0)).cast("long")
-    return stored(documents.groupBy("source").agg(total.alias("source_size")))
+    return stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
 
 
 def cycling_weights(sizes: DataFrame, cycle: Sequence[float] = (1.0, 2.0, 3.0)) -> DataFrame:
@@ -36,9 +41,13 @@ def cycling_weights(sizes: DataFrame, cycle: Sequence[float] = (1.0, 2.0, 3.0))
 
 
 def plan_mix(
-    sizes: DataFrame, weights: DataFrame, total_share: float = 1.0, max_repeats: float = 3.0
+    sizes: DataFrame,
+    weights: DataFrame,
+    total_share: float = 1.0,
+    max_repeats: float = 3.0,
+    seed: int = 0,
 ) -> DataFrame:
-    """Add each source's ``weight``, ``target`` size and repetition ``rate`` to its size.
+    """Add each source's ``weight``, ``target`` size, repetition ``rate`` and ``seed`` to its size.
 
     The sources share ``total_share`` times the corpus size by weight. No target exceeds
     ``max_repeats`` times its source; the excess goes to the other sources, again by weight. The
@@ -54,25 +63,42 @@ def plan_mix(
     ceiling = F.col("source_size") * float(max_repeats)
     target = F.least(F.col("weight") * _size_per_weight(sources, ceiling, total_share), ceiling)
     rate = F.coalesce(F.try_divide(target, F.col("source_size")), F.lit(0.0))
-    return sources.withColumns({"target": target, "rate": F.least(rate, F.lit(float(max_repeats)))})
+    rate = F.least(rate, F.lit(float(max_repeats)))
+    return sources.withColumns({"target": target, "rate": rate, "seed": F.lit(seed)})
 
 
-def mix(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def with_closest_seeds(plan: DataFrame, sized: DataFrame, n_seeds: int = 32) -> DataFrame:
+    """Give each source the one of its next ``n_seeds`` seeds that brings it nearest to its target.
+
+    Any one seed meets a target on average, but may miss it widely if a source has few documents.
+    ``sized`` is the :func:`document_sizes` of the documents that will be mixed.
+    """
+    rated = join_null_safe(sized, broadcast_if_small(plan), ["source"])
+    trials = (_n_copies(F.col("rate"), F.col("seed") + no) * F.col("size") for no in range(n_seeds))
+    misses = F.array([F.abs(F.sum(taken) - F.max("target")) for taken in trials])
+    step = (F.array_position(misses, F.array_min(misses)) - 1).alias("step")
+    chosen = join_null_safe(plan, rated.groupBy("source").agg(step), ["source"])
+    return stored(chosen.withColumn("seed", F.col("seed") + or_zero("step")).drop("step"))
+
+
+def mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Emit every row, with its columns unchanged, as often as the rate of its ``source`` says.
 
     The extra copy is drawn from a hash of ``doc_id`` and the seed, so reruns and retried tasks
     agree, and rows that share an id, null included, share the draw. Texts play no part here. Rows
     of a source that the plan lacks are not emitted.
     """
-    source, rate, copy_no = (spare_name(documents, name) for name in ("origin", "rate", "copy_no"))
-    rates = broadcast_if_small(plan).select("source", "rate").toDF(source, rate)
+    working = [spare_name(documents, name) for name in ("origin", "rate", "seed", "copy")]
+    source, rate, seed, copy = working
+    rates = broadcast_if_small(plan).select("source", "rate", "seed").toDF(source, rate, seed)
     rated = documents.join(rates, F.col("source").eqNullSafe(F.col(source)))
+    copies = F.array_repeat(F.lit(0), _n_copies(F.col(rate), F.col(seed)))
+    return rated.withColumn(copy, F.explode(copies)).drop(*working)
+
 
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
-    whole = F.floor(rate)
-    n_copies = (whole + (draw < F.col(rate) - whole).cast("int")).cast("int")
-    copies = rated.withColumn(copy_no, F.explode(F.array_repeat(F.lit(0), n_copies)))
-    return copies.drop(source, rate, copy_no)
+def _n_copies(rate: Column, seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed.cast("long"), "doc_id"), 11) / float(1 << 53)
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 
 def _size_per_weight(sources: DataFrame, ceiling: Column, total_share: float) -> float:

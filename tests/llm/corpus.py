@@ -40,7 +40,7 @@ AWKWARD_DOCUMENTS = [
 ]
 
 CLASHING_NAMES = [
-    "key", "Result", "place", "rate", "origin", "copy_no", "size", "count", "score", "weight",
+    "key", "Result", "place", "rate", "origin", "seed", "copy", "size", "count", "score", "weight",
     "fingerprint", "n_tokens", "root", "start", "part", "gram", "scored_url", "a.b",
 ]
 

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from ratewatch.llm import mixing
-from ratewatch.llm.jobs import words_taken_by_mix
+from ratewatch.llm.jobs import cycling_mix_plan, words_taken_by_mix
 from ratewatch.sources.tables import literal_table
 from tests.llm.corpus import AWKWARD_DOCUMENTS, bag, documents_of, sample_rows
 
@@ -48,7 +48,8 @@ def test_report_matches_plain_resharing(spark, sample_dir):
         assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.n_copies * row.size
         assert abs(row.n_copies - row.target / row.source_size) < 1
-    assert sum(row.taken for row in rows) == pytest.approx(sum(sizes.values()), rel=0.1)
+    taken = {source: sum(row.taken for row in rows if row.source == source) for source in sizes}
+    assert taken == pytest.approx(targets, rel=0.05)
 
 
 def test_excess_is_reshared_until_no_source_is_above_its_ceiling(spark):
@@ -65,19 +66,20 @@ def test_targets_stop_at_the_ceilings_if_the_total_cannot_be_reached(spark):
 
 def test_copies_follow_the_rate_whatever_the_partitioning(spark):
     documents = documents_of(spark, [(no, "x", None, "ab"[no % 2]) for no in range(8000)])
-    plan = literal_table(spark, [("a", 2.25), ("b", 0.1)], "source string, rate double")
+    rates = [("a", 2.25, 0), ("b", 0.1, 0)]
+    plan = literal_table(spark, rates, "source string, rate double, seed int")
     copies = bag(mixing.mix(documents, plan), "source", "doc_id")
     n_with = Counter((source, n) for (source, _), n in copies.items())
     assert set(n_with) == {("a", 2), ("a", 3), ("b", 1)}
     assert n_with["a", 3] == pytest.approx(1000, abs=90)
     assert n_with["b", 1] == pytest.approx(400, abs=60)
     assert copies == bag(mixing.mix(documents.repartition(5), plan), "source", "doc_id")
-    assert copies != bag(mixing.mix(documents, plan, seed=1), "source", "doc_id")
+    reseeded = plan.withColumn("seed", plan.seed + 1)
+    assert copies != bag(mixing.mix(documents, reseeded), "source", "doc_id")
 
 
 def test_awkward_rows(awkward):
-    sizes = mixing.source_sizes(awkward, mixing.word_count())
-    plan = mixing.plan_mix(sizes, mixing.cycling_weights(sizes))
+    plan = cycling_mix_plan(mixing.document_sizes(awkward, mixing.word_count()))
     expected = targets_by_resharing(sizes_of((row[3], row[1]) for row in AWKWARD_DOCUMENTS))
     assert dict(bag(plan, "source", "target").keys()) == pytest.approx(expected)
     mixed = mixing.mix(awkward, plan)
@@ -86,6 +88,5 @@ def test_awkward_rows(awkward):
 
 
 def test_empty_table(no_documents):
-    sizes = mixing.source_sizes(no_documents, mixing.word_count())
-    plan = mixing.plan_mix(sizes, mixing.cycling_weights(sizes))
+    plan = cycling_mix_plan(mixing.document_sizes(no_documents, mixing.word_count()))
     assert mixing.mix(no_documents, plan).collect() == []
