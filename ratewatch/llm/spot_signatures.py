@@ -92,61 +92,76 @@ def likeness(one: Column, other: Column, threshold: float = 0.0) -> Column:
     )
 
 
-def similar_fingerprints(fingerprinted: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """All pairs of different fingerprints, ``one`` < ``other``, of at least that ``likeness``.
+def similarity_classes(documents: DataFrame, threshold: float = 0.8, **options) -> DataFrame:
+    """Each row's ``doc_id``, ``fingerprint`` and ``class_id``: the least id that it is linked to.
+
+    Documents are linked, directly or through others, if their likeness is at least ``threshold``.
+    No link is lost, yet a large group of near copies is not compared pair by pair: each set first
+    meets only the leaders of its posting lists, and after that only sets of other classes.
 
-    The sets are partitioned by size, so that a match lies in the same or the next partition. Two
-    sets can only be alike if they share one of their few rarest signatures, so only those are
-    indexed, and a signature that many documents have brings no candidates.
+    Every row is kept, repeats included, and other columns are ignored. A class has a null id only
+    if none of its members has one. An empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    sets = fingerprinted.select("fingerprint", "signatures").dropDuplicates(["fingerprint"])
-    sets = stored(sets.withColumn("size", F.size("signatures")))
+    rows = stored(with_fingerprint(documents.select("doc_id", "text"), **options).drop("text"))
+    sets = stored(rows.drop("doc_id").dropDuplicates(["fingerprint"]))
+    postings = stored(_postings(sets, threshold))
+    roots = component_roots(_verified(_pairs_with_leaders(postings), sets, threshold))
+    further = _pairs_across_classes(stored(_with_root(postings, roots)), threshold)
+    rooted = _with_root(rows, component_roots(roots.union(_verified(further, sets, threshold))))
+    classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    return join_null_safe(rooted, classes, ["root"]).select("doc_id", "fingerprint", "class_id")
+
 
-    members = sets.select("fingerprint", "size", F.explode("signatures").alias("signature"))
+def _postings(sets: DataFrame, threshold: float) -> DataFrame:
+    """Put each set on a few posting lists, so that any two sets that are alike share one.
+
+    Such sets share one of their rarest signatures, so only those are listed. The lists are
+    partitioned by set size, and sets that are alike lie in the same or in adjacent partitions.
+    """
+    size = F.size("signatures").alias("size")
+    members = sets.select("fingerprint", size, F.explode("signatures").alias("signature"))
     shared = members.groupBy("signature").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("fingerprint").orderBy(F.desc("count"), "signature")
     ranked = join_null_safe(members, shared, ["signature"], "inner")
     ranked = ranked.withColumn("n_from_here", F.row_number().over(commonest_first))
-    partition = F.floor(F.log("size") / (1e-6 - math.log(threshold)))
-    postings = stored(
-        ranked.where(F.col("n_from_here") >= threshold * F.col("size") - _TOLERANCE).select(
-            "signature", partition.alias("partition"), "size", "fingerprint", "n_from_here"
-        )
-    )
 
-    own_and_next = F.array("partition", F.col("partition") + 1)
-    probes = postings.withColumn("partition", F.explode(own_and_next))
-    smaller, larger = (F.struct(f"{side}.size", f"{side}.fingerprint") for side in ("a", "b"))
+    own = F.floor(F.log("size") / (1e-6 - math.log(threshold)))
+    lists = F.array([F.struct("signature", (own + step).alias("partition")) for step in (0, 1)])
+    rarest = ranked.where(F.col("n_from_here") >= threshold * F.col("size") - _TOLERANCE)
+    return rarest.select(F.explode(lists).alias("list"), "fingerprint", "size", "n_from_here")
+
+
+def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
+    """Each set, and the one on its list that has the fewest signatures of its own."""
+    centrality = F.struct(F.col("n_from_here") / F.col("size"), "fingerprint")
+    leaders = postings.groupBy("list").agg(F.max(centrality)["fingerprint"].alias("one"))
+    pairs = postings.withColumnRenamed("fingerprint", "other").join(stored(leaders), "list")
+    return pairs.where(F.col("one") != F.col("other")).select("one", "other")
+
+
+def _pairs_across_classes(postings: DataFrame, threshold: float) -> DataFrame:
+    """Sets of different classes on one list, if both have enough signatures left to be alike."""
+    classes = stored(postings.select("list", F.col("root").alias("wanted")).distinct())
+    seekers = postings.join(classes, "list").where(F.col("root") < F.col("wanted")).alias("a")
+    met = seekers.join(postings.withColumnRenamed("root", "wanted").alias("b"), ["list", "wanted"])
     n_needed = threshold / (1 + threshold) * (F.col("a.size") + F.col("b.size")) - _TOLERANCE
-    pair = F.col("a.fingerprint"), F.col("b.fingerprint")
-    candidates = (
-        probes.alias("a")
-        .join(postings.alias("b"), ["signature", "partition"])
-        .where((smaller < larger) & (F.least("a.n_from_here", "b.n_from_here") >= n_needed))
-        .select(F.least(*pair).alias("one"), F.greatest(*pair).alias("other"))
-        .distinct()
-    )
-    for side in ("one", "other"):
-        candidates = candidates.join(sets.drop("size").toDF(side, f"{side}_set"), side)
-    measured = likeness(F.col("one_set"), F.col("other_set"), threshold).alias("likeness")
-    return candidates.select("one", "other", measured).where(F.col("likeness") >= threshold)
+    possible = met.where(F.least("a.n_from_here", "b.n_from_here") >= n_needed)
+    return possible.select("a.fingerprint", "b.fingerprint").toDF("one", "other")
 
 
-def similarity_classes(documents: DataFrame, threshold: float = 0.8, **options) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint`` and ``class_id``: the least id that it is linked to.
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    pairs = pairs.distinct()
+    for side in ("one", "other"):
+        pairs = pairs.join(sets.toDF(side, f"{side}_set"), side)
+    is_alike = likeness(F.col("one_set"), F.col("other_set"), threshold) >= threshold
+    return pairs.where(is_alike).select("one", "other")
 
-    Equal fingerprints and :func:`similar_fingerprints` are linked, directly or through others.
-    Every row is kept; a class has a null id only if none of its members has one.
-    """
-    rows = stored(with_fingerprint(documents.select("doc_id", "text"), **options).drop("text"))
-    roots = component_roots(similar_fingerprints(rows, threshold).select("one", "other"))
-    rooted = rows.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "doc_id", "fingerprint", F.coalesce("root", "fingerprint").alias("root")
-    )
-    classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return join_null_safe(rooted, classes, ["root"]).drop("root")
+
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return joined.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _spots(

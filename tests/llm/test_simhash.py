@@ -16,7 +16,7 @@ from ratewatch.llm.simhash import (
     simhash,
 )
 from ratewatch.sources.tables import literal_table
-from tests.llm.corpus import AWKWARD_DOCUMENTS, bag, sample_rows
+from tests.llm.corpus import AWKWARD_DOCUMENTS, bag, least_reachable, sample_rows
 
 
 def plain_simhash(text):
@@ -27,15 +27,6 @@ def plain_simhash(text):
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
-def least_reachable(nodes, links):
-    groups = {node: {node} for node in nodes}
-    for one, other in links:
-        if groups[one] is not groups[other]:
-            merged = groups[one] | groups[other]
-            groups.update(dict.fromkeys(merged, merged))
-    return {node: min(group) for node, group in groups.items()}
-
-
 def close_pairs(values, max_distance):
     bits = np.array([value % 2**64 for value in values], np.uint64)
     near = (np.flatnonzero(np.bitwise_count(bits ^ own) <= max_distance) for own in bits)

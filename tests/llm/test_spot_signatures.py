@@ -10,13 +10,20 @@ from ratewatch.llm.jobs import spot_signature_classes
 from ratewatch.llm.spot_signatures import (
     COMMON_WORDS,
     likeness,
-    similar_fingerprints,
     similarity_classes,
     spot_fingerprint,
     with_fingerprint,
 )
 from ratewatch.sources.tables import literal_table
-from tests.llm.corpus import AWKWARD_DOCUMENTS, LONG_TEXT, bag, documents_of, prose, sample_rows
+from tests.llm.corpus import (
+    AWKWARD_DOCUMENTS,
+    LONG_TEXT,
+    bag,
+    documents_of,
+    least_reachable,
+    prose,
+    sample_rows,
+)
 
 ANCHORS = {word.encode() for word in COMMON_WORDS}
 
@@ -68,14 +75,14 @@ def test_menus_do_not_change_a_fingerprint_and_sizes_prune(spark):
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
-def test_the_pruned_search_finds_every_similar_pair(spark, threshold):
-    texts = [text for seed in range(12) for text in variants(seed, 10)] + ["", "of", "of of"]
-    rows = with_fingerprint(documents_of(spark, enumerate(texts)))
-    spots = {row.fingerprint: plain_spots(row.text) for row in rows.collect()}
-    pairs = [(a, b, jaccard(spots[a], spots[b])) for a, b in combinations(sorted(spots), 2)]
-    expected = Counter(pair for pair in pairs if pair[2] >= threshold)
-    assert expected or threshold == 1
-    assert bag(similar_fingerprints(rows, threshold)) == expected
+def test_the_pruned_search_gives_the_classes_of_all_pairs(spark, threshold):
+    texts = [text for seed in range(12) for text in variants(seed, 25)] + ["", "of", "of of", "OF"]
+    texts = random.Random(0).sample(texts[:-4], 150) + texts[-4:]
+    spots, numbers = list(map(plain_spots, texts)), range(len(texts))
+    pairs = combinations(numbers, 2)
+    links = [(a, b) for a, b in pairs if jaccard(spots[a], spots[b]) >= threshold]
+    classes = similarity_classes(documents_of(spark, enumerate(texts)), threshold)
+    assert links and dict(classes.drop("fingerprint").collect()) == least_reachable(numbers, links)
 
 
 def test_copies_in_the_sample_share_a_class(spark, sample_dir):
