@@ -1,7 +1,9 @@
 """From raw documents to token files: identify, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return rows with the columns of ``documents``, unchanged.
+tables. All but the last return rows with the columns of ``documents`` and any others, unchanged.
+Every stage reads whole texts, treats repeated rows alike unless it says otherwise, and turns an
+empty table into an empty one.
 """
 
 from __future__ import annotations

@@ -83,8 +83,9 @@ def chat_segments(
     goes on from that role; so is a last turn that may not be last. Nothing is dropped for it.
 
     Turns are ordered by number, null last, then by role and text, and repeated rows stay. A null
-    role or text is empty, and null ids form one conversation. Other columns are ignored. Long
-    conversations are handled in parts of ``turns_per_part`` turn numbers, in different tasks.
+    role or text is empty, and null ids form one conversation. Texts are never cut, other columns
+    are ignored, and an empty table gives no rows. Long conversations are handled in parts of
+    ``turns_per_part`` turn numbers, in different tasks.
     """
     walked = _with_neighbours(turns, turns_per_part)
     role, state = F.col("role"), F.col("previous_role")

@@ -19,10 +19,10 @@ def contamination(
     the sorted ``item_ids`` that match, and ``contaminated``: whether some words are hit, and at
     least ``min_percent`` of them. :func:`find_passages` describes ``window`` and ``slop``.
 
-    There is one row for each indexed row. Rows that share an id, or have none, are each judged by
-    their own text. A null or empty text has no words and is clean, as is everything if the
-    benchmark is empty. Benchmark rows that share an id count as one item; a null id hits but is not
-    listed.
+    There is one row for each indexed row, so none for an empty table. Long texts count in full, and
+    other columns are ignored. Rows that share an id, or have none, are each judged by their own
+    text. A null or empty text has no words and is clean, as is everything if the benchmark is
+    empty. Benchmark rows that share an id count as one item; a null id hits but is not listed.
     """
     passages = find_passages(index, benchmark, window, slop).drop("is_exact").distinct()
     in_order = Window.partitionBy("key").orderBy("start", "end")

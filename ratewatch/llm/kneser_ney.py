@@ -44,6 +44,7 @@ from ratewatch.llm.parcels import (
 )
 from ratewatch.llm.tasks import Batches, map_batches, text_blocks, text_bytes
 from ratewatch.llm.words import ALPHANUMERIC_AND_PUNCTUATION, split_words
+from ratewatch.operators.grouping import broadcast_if_small
 from ratewatch.sources.tables import literal_table
 
 START, END, UNKNOWN, FIRST_WORD = range(4)
@@ -359,7 +360,7 @@ def _answers(texts: DataFrame, model: KneserNeyModel, n_copies: np.ndarray) -> D
     copies = zip(owners_of(n_copies).tolist(), ranges(0, n_copies).tolist())
     copies = literal_table(texts.sparkSession, copies, "shard bigint, copy bigint")
     questions = map_batches(texts, ask, f"copy bigint, {_PARCEL}")
-    parcels = model.shards.join(F.broadcast(copies), "shard").unionByName(questions)
+    parcels = model.shards.join(broadcast_if_small(copies), "shard").unionByName(questions)
     schema = ", ".join(f"{name} bigint" for name in ("doc_id", *_SUMS))
     return _summed_by_document(map_shards(parcels, answer, schema, ["shard", "copy"], ["kind"]))
 

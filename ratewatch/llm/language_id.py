@@ -102,8 +102,9 @@ def with_language(documents: DataFrame, model: LanguageModel, min_lead: float =
 
     A prediction is ambiguous if its score leads the runner-up's by less than ``min_lead``; an exact
     tie goes to the language that sorts first. A null or empty text, a text without a letter, and
-    any text under a model that saw no example, get "und" with score 0 and count as ambiguous. Every
-    row is kept, repeated ones too, and columns of these three names are replaced.
+    any text under a model that saw no example, get "und" with score 0 and count as ambiguous. A
+    long text counts in full. Every row is kept, repeated ones too, and columns of these three names
+    are replaced. No other column is read, and an empty table gives no rows.
     """
     return with_fields(documents, _prediction(documents, model, min_lead))
 

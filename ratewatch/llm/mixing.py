@@ -70,8 +70,9 @@ def plan_mix(
 def with_closest_seeds(plan: DataFrame, sized: DataFrame, n_seeds: int = 32) -> DataFrame:
     """Give each source the one of its next ``n_seeds`` seeds that brings it nearest to its target.
 
-    Any one seed meets a target on average, but may miss it widely if a source has few documents.
-    ``sized`` is the :func:`document_sizes` of the documents that will be mixed.
+    Any one seed meets a target on average, but may miss it widely if a source has few documents. A
+    tie goes to the first seed. ``sized`` is the :func:`document_sizes` of the documents that will
+    be mixed.
     """
     rated = join_null_safe(sized, broadcast_if_small(plan), ["source"])
     trials = (_n_copies(F.col("rate"), F.col("seed") + no) * F.col("size") for no in range(n_seeds))
@@ -86,7 +87,8 @@ def mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
 
     The extra copy is drawn from a hash of ``doc_id`` and the seed, so reruns and retried tasks
     agree, and rows that share an id, null included, share the draw. Texts play no part here. Rows
-    of a source that the plan lacks are not emitted.
+    of a source that the plan lacks are not emitted, and an empty table gives no rows. Other columns
+    may have any name.
     """
     working = [spare_name(documents, name) for name in ("origin", "rate", "seed", "copy")]
     source, rate, seed, copy = working

@@ -26,9 +26,10 @@ def judge_quality(
     ``threshold``, and ``keep``. Each language has its own threshold, as some have far more trusted
     text than others.
 
-    There is one row for each input row. A null language is a language of its own, and a tie with
-    the threshold is kept. A text without tokens is never kept and has no part in the percentiles.
-    Rows that share an id, null included, are scored together. Other columns are ignored.
+    There is one row for each input row, so none for an empty table, and long texts count in full. A
+    null language is a language of its own, and a tie with the threshold is kept. A text without
+    tokens is never kept and has no part in the percentiles. Rows that share an id, null included,
+    are scored together. Other columns are ignored.
     """
     scores = perplexities(documents, model, **options)
     scored = stored(join_null_safe(documents.select("doc_id", "lang"), scores, ["doc_id"]))

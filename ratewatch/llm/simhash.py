@@ -40,9 +40,10 @@ def near_duplicate_groups(
     Returns ``doc_id``, ``key``, ``fingerprint`` as a signed number, ``component_id`` (the least
     ``doc_id`` of the group) and ``is_first``, which marks that document.
 
-    There is one row for each input row, repeats included. Null, empty and blank texts have
-    fingerprint 0 and are linked like any other. Rows that share an id are placed by their own
-    texts. A null id comes after all others, so it names a group only if no member has an id.
+    There is one row for each input row, repeats included, so none for an empty table. Long texts
+    count in full, and other columns are ignored. Null, empty and blank texts have fingerprint 0 and
+    are linked like any other. Rows that share an id are placed by their own texts. A null id comes
+    after all others, so it names a group only if no member has an id.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:

@@ -86,9 +86,10 @@ def with_token_counts(documents: DataFrame, vocabulary: UnigramVocabulary) -> Da
     """Add ``n_pre_tokens``, and the ``n_tokens`` and ``log_probability`` of the best segmentation.
 
     The whole ``text`` counts, with a space put before it. A pre-token starts at every space, and a
-    line feed is one of its own. A null or empty text gives three zeros. Of equally likely
-    segmentations, the one whose last piece is longest wins. Every row is kept, repeated ones too,
-    and columns of these three names are replaced.
+    line feed is one of its own; a run of over ``MAX_PRE_TOKEN_BYTES`` bytes makes several. A null
+    or empty text gives three zeros. Of equally likely segmentations, the one whose last piece is
+    longest wins. Every row is kept, repeated ones too, and columns of these three names are
+    replaced. An empty table gives no rows.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)

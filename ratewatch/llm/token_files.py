@@ -43,9 +43,10 @@ def write_token_files(
     block of texts that brings it to ``ids_per_file``. Returns the manifest: each file's name, first
     and last document, counts, and ``start``, the number of ids in the files before it.
 
-    A null or empty text is just the end id. Every row is written: rows that share an id lie side by
-    side, ordered by a hash of their texts, and null ids come last. An empty table gives an empty
-    manifest. A folder that already has a manifest is refused.
+    A null or empty text is just the end id, a long one is never cut, and other columns are ignored.
+    Every row is written: rows that share an id lie side by side, ordered by a hash of their texts,
+    and null ids come last. An empty table gives an empty manifest. A folder that already has a
+    manifest is refused.
     """
     spark = documents.sparkSession
     files = FileSystem(spark)

@@ -142,7 +142,8 @@ def judge_urls(
     Where no rule fits, a URL is blocked if its probability is above the limit; a tie is allowed.
     Without a ``model``, one is fitted on the pages that the rules decide. If there is nothing to
     calibrate it on, every probability is one half. A null URL is scored as the empty one, and long
-    URLs count in full. Every row is kept, and columns of the added names are replaced.
+    URLs count in full. Every row is kept, repeated ones too, and columns of the added names are
+    replaced. An empty table gives no rows.
     """
     ruled = with_rule(pages, rules)
     model = model or fit_url_model(ruled)
