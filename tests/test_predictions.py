@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratewatch.definitions import definition
 from ratewatch.models import early_warning, forecast
 from ratewatch.plans import inputs, models
-from tests.support import assert_same_rows, column, month, query, series_table
+from tests.support import assert_same_rows, column, month, months_table, query, series_table
 
 HELD_BACK = dt.date(2024, 11, 1)
 
@@ -75,6 +75,19 @@ def test_risks_rank_well_and_beat_any_constant(spark, request, folder):
     assert ((result.risk - result.was_high) ** 2).mean() < result.was_high.var(ddof=0)
 
 
+def test_risks_hold_up_on_freshly_generated_practices(spark):
+    random, shape = np.random.default_rng(2027), (800, 36)
+    sizes = random.integers(1500, 15_000, (800, 1)) * np.ones(shape)
+    drift = random.normal(0, 0.02, shape).cumsum(axis=1)
+    items = random.poisson(sizes * 0.04 * np.exp(random.normal(0, 0.2, (800, 1)) + drift))
+    sizes *= random.choice([1, 10, 0], shape, p=[0.97, 0.01, 0.02])
+    cells = [(f"P{no}", month(m + 1), items[no, m], sizes[no, m]) for no, m in np.ndindex(shape)]
+
+    result = early_warning.backtest(months_table(spark, cells), 2026).toPandas()
+    assert area_under_curve(result.risk, result.was_high) > 0.85
+    assert ((result.risk - result.was_high) ** 2).mean() < 0.7 * result.was_high.var(ddof=0)
+
+
 def test_risks_ignore_the_year_they_predict(spark, any_dir):
     months = inputs.oral_months(spark, any_dir)
     half_closed = months.where("month < '2024-01-01' OR hash(practice_code) > 0")
