@@ -74,7 +74,7 @@ class ChatTemplate:
 
 
 def chat_segments(
-    turns: DataFrame, template: ChatTemplate, turns_per_part: int = 4096
+    turns: DataFrame, template: ChatTemplate, turns_per_part: int | None = 4096
 ) -> DataFrame:
     """Three segments for each row of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -85,9 +85,11 @@ def chat_segments(
     Turns are ordered by number, null last, then by role and text, and repeated rows stay. A null
     role or text is empty, and null ids form one conversation. Texts are never cut, other columns
     are ignored, and an empty table gives no rows. Long conversations are handled in parts of
-    ``turns_per_part`` turn numbers, in different tasks.
+    ``turns_per_part`` turn numbers, in different tasks, unless that is None.
     """
-    walked = _with_neighbours(turns, turns_per_part)
+    order = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"))
+    turns = turns.select("conv_id", order.alias("order"), or_empty("text").alias("text"))
+    walked = _walk_in_parts(turns, turns_per_part) if turns_per_part else _walk(turns, "conv_id")
     role, state = F.col("role"), F.col("previous_role")
     may_follow = F.when(state.isNull(), role.isin(*template.first_roles))
     for earlier, later in template.transitions.items():
@@ -122,13 +124,13 @@ def format_conversations(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """One training example per conversation, put together from its :func:`chat_segments`.
 
     Returns ``conv_id``, the formatted ``text``, its ``segments`` with their loss flags,
-    ``is_valid`` and the first ``problem``. Conversations too large for one row are better kept as
-    segments.
+    ``is_valid`` and the first ``problem``. The texts are shuffled once. Conversations too large for
+    one row are better kept as segments.
     """
     in_order = F.sort_array(F.collect_list(F.struct("segment_no", "text", "loss")))
     numbered_problem = F.when(F.col("problem").isNotNull(), F.struct("segment_no", "problem"))
     whole = (
-        chat_segments(turns, template)
+        chat_segments(turns, template, turns_per_part=None)
         .groupBy("conv_id")
         .agg(in_order.alias("segments"), F.min(numbered_problem)["problem"].alias("problem"))
     )
@@ -159,33 +161,36 @@ def trained_text(segments: Column, template: ChatTemplate) -> Column:
     return template.unescape(F.array_join(covered["text"], ""))
 
 
-def _with_neighbours(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``turn_no``, ``previous_role`` and ``is_last``.
-
-    Each part is first reduced to its size and last role, which is all that later parts need of it.
-    """
-    part_no = F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part))
-    turns = turns.select(
-        F.struct("conv_id", part_no.alias("no")).alias("part"),
-        F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role")).alias("order"),
-        or_empty("text").alias("text"),
+def _walk(turns: DataFrame, group: str) -> DataFrame:
+    """Add each turn's ``role``, ``turn_no``, ``previous_role`` and ``is_last`` within its group."""
+    in_order = Window.partitionBy(group).orderBy("order", "text")
+    return turns.withColumns(
+        {
+            "role": F.col("order.role"),
+            "turn_no": F.row_number().over(in_order).cast("long") - 1,
+            "previous_role": F.lag("order.role").over(in_order),
+            "is_last": F.lead("order.role").over(in_order).isNull(),
+        }
     )
+
+
+def _walk_in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Walk each part alone. Later parts need only its size and its last role."""
+    part_no = F.call_function("div", F.col("order.turn").cast("long"), F.lit(turns_per_part))
+    turns = turns.withColumn("part", F.struct("conv_id", part_no.alias("no")))
     parts = turns.groupBy("part").agg(F.count("*").alias("size"), F.max("order").alias("last"))
     by_part = Window.partitionBy("part.conv_id").orderBy(F.col("part.no").asc_nulls_last())
     parts = parts.select(
         "part",
-        "size",
         (F.sum("size").over(by_part) - F.col("size")).alias("turns_before"),
         F.lag("last.role").over(by_part).alias("entry_role"),
         F.lead("size").over(by_part).isNull().alias("is_last_part"),
     )
-    in_part = Window.partitionBy("part").orderBy("order", "text")
-    place = F.row_number().over(in_part)
-    return turns.join(parts, "part").select(
-        "part.conv_id",
-        "order.role",
-        "text",
-        (F.col("turns_before") + place - 1).alias("turn_no"),
-        F.coalesce(F.lag("order.role").over(in_part), "entry_role").alias("previous_role"),
-        (F.col("is_last_part") & (place == F.col("size"))).alias("is_last"),
+    walked = _walk(turns.join(parts, "part"), "part")
+    return walked.withColumns(
+        {
+            "turn_no": F.col("turns_before") + F.col("turn_no"),
+            "previous_role": F.coalesce("previous_role", "entry_role"),
+            "is_last": F.col("is_last_part") & F.col("is_last"),
+        }
     )

@@ -79,7 +79,7 @@ def test_a_conversation_in_parts_gives_the_same_segments(spark):
     numbers = [None, *range(-30, 200)]
     roles = ["user", "assistant", "tool", None]
     rows = [(no % 2, draw.choice(numbers), draw.choice(roles), str(no)) for no in range(500)]
-    in_parts, whole = (chat_segments(turns_of(spark, rows), TEMPLATE, size) for size in (7, 10_000))
+    in_parts, whole = (chat_segments(turns_of(spark, rows), TEMPLATE, size) for size in (7, None))
     assert bag(in_parts) == bag(whole)
 
 
