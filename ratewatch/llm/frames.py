@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from itertools import accumulate
 
@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from ratewatch.sources.filesystem import FileSystem
 from ratewatch.workspace import materialize, output_folder, shared_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Free the query's shuffle files when it ends, not at a later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes of text at a time, so larger batches would only take memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000k",
+}
 
 # A row may hold megabytes, so the writer must look at the size of its row group after every row.
 _PARQUET_OPTIONS = {
@@ -29,7 +34,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = output_folder(spark, path)
-    with _shuffle_files_released(spark):
+    with _settings(spark, _WHILE_STORING):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -40,14 +45,15 @@ def scratch_space(spark: SparkSession) -> AbstractContextManager[str]:
 
 
 @contextmanager
-def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def or_empty(name: str) -> Column:

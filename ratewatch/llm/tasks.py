@@ -33,7 +33,13 @@ def text_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this package on the executors."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The process outlives the task, and should not sit on memory while it waits for the next.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_texts(
