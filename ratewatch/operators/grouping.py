@@ -34,7 +34,7 @@ def broadcast_if_small(code_list: DataFrame) -> DataFrame:
 
 
 class KeySet:
-    """The distinct values of one column of a batch, for picking their rows out of large tables.
+    """The values of one column of a batch, for picking their rows, never nulls, from large tables.
 
     Their range reaches the scan. While their measured size is small they are broadcast, so that the
     other rows are never shuffled.

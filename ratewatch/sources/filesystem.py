@@ -1,7 +1,7 @@
 """Small file operations on any file system that the Spark session can reach.
 
 Only names, header lines and short control files pass through here. Data is always read and
-written by Spark.
+written on the executors.
 """
 
 from __future__ import annotations

@@ -137,10 +137,11 @@ class BatchTable:
 
 
 class RevisedTable:
-    """A table of small groups of rows, one per value of its first column, each replaced whole.
+    """A table of small groups of rows, one per non-null value of its first column.
 
-    A revision writes only the groups that it changes, and readers take each group's latest version.
-    Every ``compact_after`` revisions, one holds all groups, so that readers can start from there.
+    A revision writes only the groups that it changes, each whole, and readers take each group's
+    latest version. Every ``compact_after`` revisions, one holds all groups, so that readers can
+    start from there.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, compact_after: int = 64):
