@@ -111,15 +111,15 @@ def fit_kneser_ney(
     if vocabulary_size + FIRST_WORD > 1 << FIELD_BITS:
         raise ValueError(f"The vocabulary's ids must fit into {FIELD_BITS} bits.")
     spark = trusted.sparkSession
-    with scratch_space(spark) as scratch:
-        texts = stored(trusted.select(text_bytes()), f"{scratch}/texts")
-        word_counts = stored(_word_counts(texts), f"{scratch}/words")
-        words = _vocabulary(word_counts, min_count, vocabulary_size)
-        vocabulary = spark.sparkContext.broadcast(words)
-        n_tokens, n_kinds = word_counts.agg(F.sum("n"), F.count("*")).first()
-        n_shards = max(min_shards, math.ceil((n_tokens or 0) / tokens_per_shard))
-
-        counts = stored(_trigram_counts(texts, vocabulary, n_shards), f"{scratch}/trigrams")
+    with scratch_space(spark) as for_counts:
+        with scratch_space(spark) as for_texts:
+            texts = stored(trusted.select(text_bytes()), f"{for_texts}/texts")
+            word_counts = stored(_word_counts(texts), f"{for_texts}/words")
+            words = _vocabulary(word_counts, min_count, vocabulary_size)
+            vocabulary = spark.sparkContext.broadcast(words)
+            n_tokens, n_kinds = word_counts.agg(F.sum("n"), F.count("*")).first()
+            n_shards = max(min_shards, math.ceil((n_tokens or 0) / tokens_per_shard))
+            counts = stored(_trigram_counts(texts, vocabulary, n_shards), f"{for_counts}/trigrams")
         n_with_count = counts.agg(*(F.sum(F.col("n_with_count")[no]) for no in range(4))).first()
         discounts = modified_discounts([n or 0 for n in n_with_count])
         shards = stored(_boosts_and_backoffs(counts, discounts, n_shards))
@@ -127,7 +127,7 @@ def fit_kneser_ney(
     return KneserNeyModel(vocabulary, spark.sparkContext.broadcast(lower_orders), shards, n_shards)
 
 
-def perplexities(documents: DataFrame, model: KneserNeyModel, n_passes: int = 4) -> DataFrame:
+def perplexities(documents: DataFrame, model: KneserNeyModel, n_passes: int = 3) -> DataFrame:
     """Each ``doc_id`` with its ``n_tokens`` and the ``perplexity`` of those and an end mark.
 
     A null or empty text is just the end mark. Rows that share an id, null included, are scored
@@ -346,13 +346,13 @@ def _answers(texts: DataFrame, model: KneserNeyModel, n_copies: np.ndarray) -> D
                 yield pa.record_batch(list(zip(*rows)), names=["copy", "shard", "kind", "payload"])
 
     def answer(_: int, rows: Iterator[dict]) -> Batches:
-        tables = {kind: np.zeros((2, 0), np.int64) for kind in (_BOOSTS, _BACKOFFS)}
+        shard = _Shard()
         for row in rows:
             keys, values = unpack_records(row["payload"])
             if row["kind"] != _QUESTIONS:
-                tables[row["kind"]] = keys, values
+                shard.load(row["kind"], keys, values)
                 continue
-            terms = _log_terms(keys, tables[_BOOSTS], tables[_BACKOFFS], lower_orders.value)
+            terms = shard.log_terms(keys, lower_orders.value)
             _, w, _ = fields_of(keys)
             doc_ids, sums = sum_by_key(values, np.stack([terms, w != START, w > END], axis=1))
             yield pa.record_batch([doc_ids, *sums.T], names=["doc_id", *_SUMS])
@@ -365,17 +365,30 @@ def _answers(texts: DataFrame, model: KneserNeyModel, n_copies: np.ndarray) -> D
     return _summed_by_document(map_shards(parcels, answer, schema, ["shard", "copy"], ["kind"]))
 
 
-def _log_terms(
-    keys: np.ndarray, boosts: Sequence, backoffs: Sequence, lower: LowerOrders
-) -> np.ndarray:
-    """``log(boost(u v w) + P(w | v)) + log(backoff(v w))`` in units, for each key ``v w u``."""
-    v, w, _ = fields_of(keys)
-    pairs = key_of(v, w, 0)
-    first, beyond = (np.searchsorted(boosts[0], pairs + (step << FIELD_BITS)) for step in (0, 1))
-    boost = look_up(*boosts, keys).astype(np.int32).view(np.float32)
-    chance = np.where(w == START, 1.0, boost + lower.probability(v, w, beyond - first))
-    chance[w == UNKNOWN] *= lower.unknown_share
-    return _in_units(np.log(chance)) - look_up(*backoffs, pairs)
+class _Shard:
+    """One shard's sorted keys and values. A table stays empty if no parcel comes for it."""
+
+    def __init__(self):
+        self._boosts = self._continuations = self._backoffs = np.zeros((2, 0), np.int64)
+
+    def load(self, kind: int, keys: np.ndarray, values: np.ndarray) -> None:
+        if kind == _BACKOFFS:
+            self._backoffs = keys >> FIELD_BITS, values
+        else:
+            starts, lengths = runs(keys >> FIELD_BITS)
+            self._continuations = keys[starts] >> FIELD_BITS, lengths
+            self._boosts = keys, values.astype(np.int32).view(np.float32)
+
+    def log_terms(self, keys: np.ndarray, lower: LowerOrders) -> np.ndarray:
+        """``log(boost(u v w) + P(w | v)) + log(backoff(v w))`` in units, per sorted ``v w u``."""
+        starts, lengths = runs(keys >> FIELD_BITS)
+        pairs, (v, w, _) = keys[starts] >> FIELD_BITS, fields_of(keys[starts])
+        chance = lower.probability(v, w, look_up(*self._continuations, pairs))
+        chance[w == START] = 1.0
+        penalty = look_up(*self._backoffs, pairs)
+        penalty[w == UNKNOWN] -= _in_units(np.log(lower.unknown_share))
+        chance = look_up(*self._boosts, keys) + np.repeat(chance, lengths)
+        return _in_units(np.log(chance)) - np.repeat(penalty, lengths)
 
 
 def _summed_by_document(answers: DataFrame) -> DataFrame:
