@@ -7,6 +7,13 @@ from ratewatch.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+# The tests run thousands of tiny jobs, for which quick compilation pays more than fast code.
+SHORT_JOB_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+)
+
 
 def samples(name):
     if "TEST_DATA_DIR" not in os.environ:
@@ -19,6 +26,7 @@ def spark():
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": " ".join(SHORT_JOB_OPTIONS),
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -106,14 +107,26 @@ def column(rows, name, order_by="month"):
     return [row[name] for row in rows.orderBy(order_by).collect()]
 
 
-def rows_shuffled(spark):
-    """How many rows each recent stage wrote to a shuffle."""
-    context = spark.sparkContext._jsc.sc()
+def rows_shuffled(spark, log_dir, action):
+    """How many rows an action writes to shuffles, from an event log that is kept while it runs."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    log_dir.mkdir()
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_dir.as_uri()), conf
+    )
+    listener.start()
     context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    latest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).take(200)
-    stages = (latest_first.apply(no) for no in range(latest_first.size()))
-    return {stage.stageId(): stage.shuffleWriteRecords() for stage in stages}
+    context.addSparkListener(listener)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    counts = re.findall(r'"Shuffle Records Written":(\d+)', (log_dir / "events").read_text())
+    return sum(map(int, counts))
 
 
 def _sorted_rows(rows):

@@ -187,6 +187,4 @@ def test_a_one_row_batch_does_not_shuffle_the_history(spark, tmp_path, job_type)
     job.catch_up(drugs.stream)
 
     drugs.deliver([drug_row("P1", "2024-01", "5")])
-    before = rows_shuffled(spark)
-    job.catch_up(drugs.stream)
-    assert 0 < sum(n for stage, n in rows_shuffled(spark).items() if stage not in before) < 2000
+    assert 0 < rows_shuffled(spark, tmp_path / "log", lambda: job.catch_up(drugs.stream)) < 2000
