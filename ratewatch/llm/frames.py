@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ratewatch.sources.filesystem import FileSystem
 from ratewatch.workspace import materialize, output_folder, shared_folder
 
+KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+
 _WHILE_STORING = {
     # Free the query's shuffle files when it ends, not at a later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -63,8 +65,8 @@ def or_empty(name: str) -> Column:
 
 def document_key() -> Column:
     """What tells documents apart: id and text. It is never null, so a plain join matches on it."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(or_empty("text")).alias("text_hash"))
+    # With exactly the type that it has once stored, a join on it can reuse an earlier shuffle.
+    return F.struct("doc_id", F.xxhash64(or_empty("text"))).cast(KEY_TYPE)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

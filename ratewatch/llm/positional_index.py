@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 
 from ratewatch.llm.arrays import offsets_of, owners_of, ranges, runs, slices_of_total
 from ratewatch.llm.bit_packing import bits_for, pack, unpack
-from ratewatch.llm.frames import document_key, stored, with_total_before
+from ratewatch.llm.frames import KEY_TYPE, document_key, stored, with_total_before
 from ratewatch.llm.tasks import BLOCK_BYTES, Batches, map_batches, text_blocks, text_bytes
 from ratewatch.llm.words import Words, split_words
 
-_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 _SEGMENT = (
-    f"keys array<{_KEY}>, n_words array<bigint>, terms binary, frequencies binary, positions binary"
+    f"keys array<{KEY_TYPE}>, n_words array<bigint>, "
+    "terms binary, frequencies binary, positions binary"
 )
 _CANDIDATES_AT_ONCE = 1 << 19
 
@@ -108,7 +108,7 @@ def _search(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataF
                 )
 
     id_type = items.schema["item_id"].dataType.simpleString()
-    schema = f"key {_KEY}, item_id {id_type}, start bigint, end bigint, is_exact boolean"
+    schema = f"key {KEY_TYPE}, item_id {id_type}, start bigint, end bigint, is_exact boolean"
     passages = stored(map_batches(index, search, schema))
     shared.destroy()
     return passages

@@ -81,7 +81,6 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     other_columns = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
     keyed = documents.select("*", document_key().alias(key), other_columns.alias(place))
     numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
-    # An inner join reuses the window's shuffle; a semi join would move below it and get its own.
     return numbered.where(F.col(place) == 1).join(firsts, key).drop(key, place)
 
 
