@@ -37,7 +37,9 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     def apply(batches: Batches) -> Batches:
         yield from function(batches)
         # The process outlives the task, and should not sit on memory while it waits for the next.
-        pa.default_memory_pool().release_unused()
+        # The system pool stands for the C heap, which NumPy and the tokenizer use.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(apply, schema)
 
