@@ -123,7 +123,11 @@ def test_a_large_partition_is_cut_into_files(spark, tmp_path):
     documents = documents_of(spark, [(1, LONG_TEXT)] * 6)
     path = tokenizer_file(TOKENIZER)
     manifest = write_token_files(documents, str(tmp_path), path, end_id=1, ids_per_file=9)
-    assert [row.n_documents for row in manifest.orderBy("start").collect()] == [4, 2]
+    # Each file ends with its first block of texts, and a block holds at most four of these.
+    assert max(row.n_documents for row in manifest.collect()) == 4
+    rows = read_token_files(spark, str(tmp_path), as_bytes=True).orderBy("start").collect()
+    assert [row.start for row in rows] == [no * rows[0].n_tokens for no in range(6)]
+    assert len({bytes(row.ids) for row in rows}) == 1
 
 
 def test_empty_table_and_a_folder_in_use(spark, no_documents, tmp_path):
