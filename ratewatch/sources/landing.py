@@ -75,8 +75,3 @@ def _status(entry: Entry, landed: Collection[str]) -> str:
     if not entry.url:
         return "no_url"
     return "landed" if entry.file_name in landed else "failed"
-
-
-def _measure(lines: DataFrame) -> dict[int, FileSize]:
-    sizes = lines.groupBy("file_no").agg(F.count("*"), F.sum(F.octet_length("line") + 1))
-    return {file_no: FileSize(n_lines, n_bytes) for file_no, n_lines, n_bytes in sizes.collect()}
