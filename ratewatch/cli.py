@@ -55,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("ratewatch").setLevel(logging.INFO)
     try:
         options.command(options)
-    except MissingInputError as error:
+    except (MissingInputError, FileExistsError) as error:
         raise SystemExit(str(error)) from error
 
 

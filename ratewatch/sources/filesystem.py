@@ -21,6 +21,9 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _ESCAPE = "%(25|2E|3A|5C|5F)"
 _NEEDS_ESCAPE = rf"\A[_.]|[:\\]|\.(?=_COPYING_\Z)|(?={_ESCAPE})%"
 
+# The parts of a table, their checksums, and the markers and working folders of Spark's committers.
+_WRITTEN_BY_SPARK = "{part-,.part-,_,._,.spark-}*"
+
 
 class MissingInputError(FileNotFoundError):
     """A job's input is absent, or the job that writes it has not finished."""
@@ -106,6 +109,14 @@ class FileSystem:
         parts = (file for file in self._listed(path) if file.n_bytes and file.name[0] not in "_.")
         return next((part.path for part in parts), path)
 
+    def holds_more_than_a_table(self, path: str) -> bool:
+        """Whether the path is a folder with anything in it that Spark would not write there."""
+        system, target = self._locate(path)
+        if not system.isDirectory(target):
+            return False
+        own = system.globStatus(self._path(f"{literal_pattern(path)}/{_WRITTEN_BY_SPARK}"))
+        return len(system.listStatus(target)) > len(own)
+
     def first_line(self, path: str) -> str:
         """The first non-empty line of a UTF-8 file, which may be compressed; '' without one."""
         system, target = self._locate(path)

@@ -1,4 +1,7 @@
-"""Writing job outputs as CSV or Parquet and reading them back unchanged."""
+"""Writing job outputs as CSV or Parquet and reading them back unchanged.
+
+An output replaces an earlier one at its path. A folder that holds anything else is refused.
+"""
 
 from __future__ import annotations
 
@@ -107,6 +110,8 @@ def read_metrics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _overwrite(rows: DataFrame, path: str, file_format: str, options: dict) -> int:
+    if FileSystem(rows.sparkSession).holds_more_than_a_table(path):
+        raise FileExistsError(f"{path} holds more than an earlier output. Choose another path.")
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("n_rows")).write
     writer.save(path, format=file_format, mode="overwrite", **options, **_MARK_COMPLETE)

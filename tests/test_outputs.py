@@ -59,6 +59,24 @@ def test_an_empty_table_replaces_earlier_rows_with_its_header(spark, tmp_path):
     assert lines_of(tmp_path) == [["code,n"]]
 
 
+@pytest.mark.parametrize("write", [outputs.write_csv, outputs.write_parquet])
+@pytest.mark.parametrize("name", ["manifest.csv", "raw/drugs.csv", ".git/HEAD"])
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path, write, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("mine")
+    with pytest.raises(FileExistsError, match="more than an earlier output"):
+        write(spark.range(1), str(tmp_path))
+    assert (tmp_path / name).read_text() == "mine"
+
+
+def test_a_stopped_write_is_replaced_whatever_its_folder_is_called(spark, tmp_path):
+    folder = tmp_path / "rates [2025] {a,b}*"
+    assert outputs.write_csv(spark.range(5), str(folder)) == 5
+    (folder / "_temporary").mkdir()
+    assert outputs.write_csv(spark.range(1).coalesce(1), str(folder)) == 1
+    assert lines_of(folder) == [["id", "0"]]
+
+
 def test_a_half_written_folder_is_never_read(spark, tmp_path):
     (tmp_path / "tidy.csv").mkdir()
     (tmp_path / "tidy.csv" / "part-0.csv").write_text("practice_code,items\nA,1\n")
