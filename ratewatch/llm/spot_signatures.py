@@ -127,12 +127,17 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     ranked = join_null_safe(members, shared, ["signature"], "inner")
     ranked = ranked.withColumn("n_from_here", F.row_number().over(commonest_first))
 
-    own = F.floor(F.log("size") / (1e-6 - math.log(threshold)))
+    own = _size_partition(threshold)
     lists = F.array([F.struct("signature", (own + step).alias("partition")) for step in (0, 1)])
     rarest = ranked.where(F.col("n_from_here") >= threshold * F.col("size") - _TOLERANCE)
     return rarest.select(F.explode(lists).alias("list"), "fingerprint", "size", "n_from_here")
 
 
+def _size_partition(threshold: float) -> Column:
+    """The sizes of successive partitions grow by a little more than ``1 / threshold``."""
+    return F.floor(F.log("size") / (1e-6 - math.log(threshold)))
+
+
 def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
     """Each set, and the one on its list that has the fewest signatures of its own."""
     centrality = F.struct(F.col("n_from_here") / F.col("size"), "fingerprint")
@@ -142,13 +147,26 @@ def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
 
 
 def _pairs_across_classes(postings: DataFrame, threshold: float) -> DataFrame:
-    """Sets of different classes on one list, if both have enough signatures left to be alike."""
-    classes = stored(postings.select("list", F.col("root").alias("wanted")).distinct())
-    seekers = postings.join(classes, "list").where(F.col("root") < F.col("wanted")).alias("a")
-    met = seekers.join(postings.withColumnRenamed("root", "wanted").alias("b"), ["list", "wanted"])
-    n_needed = threshold / (1 + threshold) * (F.col("a.size") + F.col("b.size")) - _TOLERANCE
-    possible = met.where(F.least("a.n_from_here", "b.n_from_here") >= n_needed)
-    return possible.select("a.fingerprint", "b.fingerprint").toDF("one", "other")
+    """Sets of different classes on one list, if both have enough signatures left to be alike.
+
+    What a set has left bounds the size of its partners; that bound is its ``reach``. The larger set
+    of a pair seeks the smaller, so only a set that reaches its own size need be found. Of the texts
+    that share just a common passage, those are all alike, and the leaders have made them one class.
+    A seeker is held against the bounds of a whole class before it meets any member.
+    """
+    size = F.col("size")
+    reach = F.col("n_from_here") * (1 + 1 / threshold) - size + _TOLERANCE
+    hosts = postings.where(size <= reach).select("list", "root", "fingerprint", size, reach)
+    hosts = hosts.toDF("list", "wanted", "host", "host_size", "host_reach")
+    bounds = F.min("host_size").alias("host_size"), F.max("host_reach").alias("host_reach")
+    classes = stored(hosts.groupBy("list", "wanted").agg(*bounds))
+
+    fits = (F.col("host_size") <= F.least(size, reach)) & (size <= F.col("host_reach"))
+    seekers = postings.where(F.col("list.partition") == _size_partition(threshold))
+    seekers = seekers.join(classes, "list").where(fits & (F.col("root") != F.col("wanted")))
+    met = seekers.drop("host_size", "host_reach").join(hosts, ["list", "wanted"]).where(fits)
+    ends = F.least("fingerprint", "host"), F.greatest("fingerprint", "host")
+    return met.select(*ends).toDF("one", "other")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

@@ -24,6 +24,7 @@ from tests.llm.corpus import (
     prose,
     sample_rows,
 )
+from tests.support import rows_shuffled
 
 ANCHORS = {word.encode() for word in COMMON_WORDS}
 
@@ -85,6 +86,35 @@ def test_the_pruned_search_gives_the_classes_of_all_pairs(spark, threshold):
     assert links and dict(classes.drop("fingerprint").collect()) == least_reachable(numbers, links)
 
 
+def with_common_passage(no, n_own_spots):
+    """A passage of 80 signatures that all texts share, and some that no other text has."""
+    passage = (f"the shared{at} passage{at}" for at in range(80))
+    return " ".join([*passage, *(f"the text{no} own{at}" for at in range(n_own_spots))])
+
+
+def test_a_common_passage_links_exactly_the_texts_that_add_little_to_it(spark):
+    texts = [with_common_passage(no, n_own_spots=6 + no % 20) for no in range(60)]
+    spots, numbers = list(map(plain_spots, texts)), range(len(texts))
+    links = [(a, b) for a, b in combinations(numbers, 2) if jaccard(spots[a], spots[b]) >= 0.8]
+    classes = similarity_classes(documents_of(spark, enumerate(texts)))
+    assert jaccard(spots[0], spots[8]) == 0.8
+    assert dict(classes.drop("fingerprint").collect()) == least_reachable(numbers, links)
+
+
+def test_texts_that_share_only_a_passage_are_not_paired(spark, session_conf, tmp_path):
+    def shuffled_for(n_texts):
+        texts = [with_common_passage(no, n_own_spots=11) for no in range(n_texts)]
+        documents = documents_of(spark, enumerate(texts))
+
+        def search():
+            assert similarity_classes(documents).where("doc_id != class_id").count() == 0
+
+        return rows_shuffled(spark, tmp_path / str(n_texts), search)
+
+    with session_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_for(400) < 5 * shuffled_for(100)
+
+
 def test_copies_in_the_sample_share_a_class(spark, sample_dir):
     classes = dict(spot_signature_classes(spark, sample_dir).drop("fingerprint").collect())
     class_of_text = {}
