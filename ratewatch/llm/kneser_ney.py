@@ -8,8 +8,8 @@ With counts c, discounts D, and ``backoff(u v)`` the share of a context's count
 Counts are sharded by a hash of two words, so that no single word makes a shard large. The shard of
 ``v w`` holds ``boost(u v w)`` for every ``u``, hence also the continuation count of ``v w``, and
 ``backoff(v w)``, which the next word needs. A text is scored by sending each of its trigrams to
-that one shard and adding up the answers. Only figures per word of the bounded vocabulary are
-broadcast.
+that one shard and adding up the answers. The figures per word are broadcast for frequent words
+only; those of all others come from a join and travel with the trigrams.
 
 Tokens are runs of letters and digits, with A to Z lower-cased, and runs of ASCII punctuation.
 """
@@ -18,38 +18,43 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewatch.llm.arrays import look_up, offsets_of, owners_of, ranges, runs, scrambled
+from ratewatch.llm.arrays import owners_of, ranges, runs, scrambled
 from ratewatch.llm.frames import scratch_space, stored
 from ratewatch.llm.parcels import (
-    FIELD_BITS,
-    fields_of,
-    key_of,
+    KeyIndex,
     map_shards,
     pack_records,
     rows_of,
     split_by_shard,
     sum_by_key,
+    sum_records,
     summed_records,
     unpack_records,
 )
-from ratewatch.llm.tasks import Batches, map_batches, text_blocks, text_bytes
-from ratewatch.llm.words import ALPHANUMERIC_AND_PUNCTUATION, split_words
+from ratewatch.llm.tasks import Batches, map_batches, text_bytes
+from ratewatch.llm.trigrams import (
+    END,
+    FIRST_WORD,
+    START,
+    UNKNOWN,
+    Trigrams,
+    Vocabulary,
+    number_words,
+    trigrams_of,
+    word_counts,
+)
 from ratewatch.operators.grouping import broadcast_if_small
 from ratewatch.sources.tables import literal_table
 
-START, END, UNKNOWN, FIRST_WORD = range(4)
-MAX_WORD_BYTES = 64
-
 # Discounts for counts of 1, 2 and more, used where the text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -57,6 +62,11 @@ _PARCEL = "shard bigint, kind bigint, payload binary"
 _COUNTS, _BOOSTS, _BACKOFFS, _QUESTIONS = range(4)
 _SUMS = ("log_probability", "n_predicted", "n_tokens")
 
+# A word's figures: the sum of the continuation counts of the pairs that it starts, how many of
+# those counts are 1, 2 and more, and the number of pairs that it ends.
+_AS_CONTEXT, _AS_NEXT = ("total", "n_once", "n_twice", "n_more"), ("n_ended",)
+_FIGURES = (*_AS_CONTEXT, *_AS_NEXT)
+
 # Fractions travel as whole multiples of this unit, so that their sums do not depend on their order.
 _UNIT = 2.0**-24
 _NO_ID = -(1 << 63)
@@ -67,28 +77,43 @@ _QUESTIONS_PER_TASK = 1 << 24
 
 @dataclass(frozen=True)
 class LowerOrders:
-    """What the bigram and unigram levels need of each word, indexed by its id.
+    """The bigram and unigram levels.
 
+    ``figures`` has a row for each broadcast id, and a last one of zeros for all others.
+    ``even_share`` is what every id but the start mark gets of the unigrams' discounts.
     ``unknown_share`` is the part of the unknown word's probability that any one such token gets.
     """
 
-    discounts: np.ndarray
-    totals: np.ndarray
-    backoffs: np.ndarray
-    unigrams: np.ndarray
+    figures: np.ndarray
+    bigram_discounts: np.ndarray
+    unigram_discounts: np.ndarray
+    n_pairs: int
+    even_share: float
     unknown_share: float
 
-    def probability(self, v: np.ndarray, w: np.ndarray, continuations: np.ndarray) -> np.ndarray:
-        """``P(w | v)``, given how many different words have preceded ``v w``."""
-        kept = continuations - self.discounts[np.minimum(continuations, 3)]
-        return kept / self.totals[v] + self.backoffs[v] * self.unigrams[w]
+    def probability(
+        self, v: np.ndarray, w: np.ndarray, continuations: np.ndarray, joined: np.ndarray
+    ) -> np.ndarray:
+        """``P(w | v)``, given how many different words have preceded ``v w``.
+
+        ``joined`` holds the figures of the words that are not broadcast, if there are any.
+        """
+        of_v, of_w = (self.figures.take(ids, axis=0, mode="clip").T for ids in (v, w))
+        figures = np.array([*of_v[:-1], of_w[-1]], np.int64)
+        total, once, twice, more, n_ended = figures + joined if len(joined) else figures
+        weight = n_ended - self.unigram_discounts[np.minimum(n_ended, 3)] + self.even_share
+        discounts = self.bigram_discounts
+        kept = continuations - discounts[np.minimum(continuations, 3)]
+        freed = discounts[1] * once + discounts[2] * twice + discounts[3] * more
+        unigram = weight / max(self.n_pairs, 1)
+        return np.where(total > 0, (kept + freed * unigram) / np.maximum(total, 1), unigram)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A broadcast vocabulary and :class:`LowerOrders`, and the stored parcels of all shards."""
+    """The words with their figures, broadcast :class:`LowerOrders`, and all shards' parcels."""
 
-    vocabulary: Broadcast
+    vocabulary: Vocabulary
     lower_orders: Broadcast
     shards: DataFrame
     n_shards: int
@@ -97,34 +122,41 @@ class KneserNeyModel:
 def fit_kneser_ney(
     trusted: DataFrame,
     min_count: int = 2,
-    vocabulary_size: int = 1 << 20,
+    *,
     tokens_per_shard: int = 1 << 20,
     min_shards: int = 48,
+    broadcast_words: int = 1 << 20,
 ) -> KneserNeyModel:
     """Count every trigram of every whole ``text``; null and empty texts count as empty documents.
 
-    The vocabulary is the tokens that occur at least ``min_count`` times, a limit that rises until
-    at most ``vocabulary_size`` are left. All others, and tokens of over ``MAX_WORD_BYTES`` bytes,
-    are counted as one unknown word. They share its probability evenly with one never seen, so that
-    gibberish is not cheap. Without any text, every token is equally likely.
+    The vocabulary is all tokens that occur at least ``min_count`` times. The others are counted as
+    one unknown word. They share its probability evenly with one never seen, so that gibberish is
+    not cheap. Without any text, every token is equally likely.
+
+    Up to ``broadcast_words`` frequent words are looked up in memory and the rest by a join. That
+    trades memory for time and cannot change a score.
     """
-    if vocabulary_size + FIRST_WORD > 1 << FIELD_BITS:
-        raise ValueError(f"The vocabulary's ids must fit into {FIELD_BITS} bits.")
     spark = trusted.sparkSession
-    with scratch_space(spark) as for_counts:
-        with scratch_space(spark) as for_texts:
-            texts = stored(trusted.select(text_bytes()), f"{for_texts}/texts")
-            word_counts = stored(_word_counts(texts), f"{for_texts}/words")
-            words = _vocabulary(word_counts, min_count, vocabulary_size)
-            vocabulary = spark.sparkContext.broadcast(words)
-            n_tokens, n_kinds = word_counts.agg(F.sum("n"), F.count("*")).first()
-            n_shards = max(min_shards, math.ceil((n_tokens or 0) / tokens_per_shard))
-            counts = stored(_trigram_counts(texts, vocabulary, n_shards), f"{for_counts}/trigrams")
-        n_with_count = counts.agg(*(F.sum(F.col("n_with_count")[no]) for no in range(4))).first()
-        discounts = modified_discounts([n or 0 for n in n_with_count])
-        shards = stored(_boosts_and_backoffs(counts, discounts, n_shards))
-    lower_orders = _lower_orders(shards, n_shards, len(words), n_kinds - len(words))
-    return KneserNeyModel(vocabulary, spark.sparkContext.broadcast(lower_orders), shards, n_shards)
+    with scratch_space(spark) as for_words:
+        with scratch_space(spark) as for_counts:
+            with scratch_space(spark) as for_texts:
+                texts = trusted.select(F.lit(0).alias("doc_id"), text_bytes())
+                texts = stored(texts, f"{for_texts}/texts")
+                seen = stored(word_counts(texts), f"{for_texts}/words")
+                known = seen.where(F.col("n") >= min_count)
+                vocabulary = number_words(known, broadcast_words, f"{for_words}/ids")
+                n_tokens, n_kinds = seen.agg(F.sum("n"), F.count("*")).first()
+                n_shards = max(min_shards, math.ceil((n_tokens or 0) / tokens_per_shard))
+                trigrams = trigrams_of(texts, vocabulary, f"{for_texts}/joined")
+                counts = stored(_trigram_counts(trigrams, n_shards), f"{for_counts}/trigrams")
+            n_with_count = counts.agg(*(F.sum(F.col("n_with_count")[no]) for no in range(4)))
+            discounts = modified_discounts([n or 0 for n in n_with_count.first()])
+            shards = stored(_boosts_and_backoffs(counts, discounts, n_shards))
+        figures = stored(_word_figures(shards, n_shards), f"{for_words}/figures")
+        n_unknown = n_kinds - (vocabulary.n_ids - FIRST_WORD)
+        lower_orders = spark.sparkContext.broadcast(_lower_orders(figures, vocabulary, n_unknown))
+        rare = stored(vocabulary.rare.join(figures.select("id", *_FIGURES), "id"))
+    return KneserNeyModel(replace(vocabulary, rare=rare), lower_orders, shards, n_shards)
 
 
 def perplexities(documents: DataFrame, model: KneserNeyModel, n_passes: int = 3) -> DataFrame:
@@ -137,7 +169,9 @@ def perplexities(documents: DataFrame, model: KneserNeyModel, n_passes: int = 3)
     texts = documents.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), text_bytes())
     n_copies = _copies_per_shard(texts, model)
     passes = (np.arange(model.n_shards) % n_passes == no for no in range(n_passes))
-    sums = [stored(_answers(texts, model, n_copies * in_pass)) for in_pass in passes]
+    with scratch_space(documents.sparkSession) as scratch:
+        trigrams = trigrams_of(texts, model.vocabulary, scratch, _AS_CONTEXT, _AS_NEXT)
+        sums = [stored(_answers(trigrams, model, n_copies * in_pass)) for in_pass in passes]
     return _summed_by_document(reduce(DataFrame.union, sums)).select(
         F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
         "n_tokens",
@@ -156,54 +190,17 @@ def modified_discounts(n_with_count: Sequence[int]) -> np.ndarray:
     return np.array([0.0, *FALLBACK_DISCOUNTS])
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Batches) -> Batches:
-        for block in text_blocks(batches):
-            words = split_words(block["text"], ALPHANUMERIC_AND_PUNCTUATION)
-            yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes)})
-
-    partial = map_batches(texts, count, "word binary, n bigint")
-    return partial.groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _vocabulary(word_counts: DataFrame, min_count: int, max_size: int) -> pa.Array:
-    """The words that get an id, the most frequent first: small ids compress best."""
-    usable = word_counts.where((F.col("n") >= min_count) & (F.length("word") <= MAX_WORD_BYTES))
-    histogram = usable.groupBy("n").count().orderBy(F.desc("n")).limit(max_size + 1).toArrow()
-    too_rare = histogram["n"].to_numpy()[histogram["count"].to_numpy().cumsum() > max_size]
-    chosen = usable.where(F.col("n") > int(too_rare.max(initial=0))).toArrow()
-    return chosen.sort_by([("n", "descending"), ("word", "ascending")])["word"].combine_chunks()
-
-
-def _trigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
-    """Each text's offset, and the ids ``u v w`` at a start mark, every token and an end mark."""
-    words = split_words(texts, ALPHANUMERIC_AND_PUNCTUATION)
-    places = pc.index_in(vocabulary, words.distinct).fill_null(-1).to_numpy()
-    ids = np.full(len(words.distinct), UNKNOWN, np.uint32)
-    ids[places[places >= 0]] = FIRST_WORD + np.flatnonzero(places >= 0)
-
-    marks = np.tile([START, END], len(texts))
-    w = np.insert(ids.take(words.codes), np.repeat(words.offsets, 2)[1:-1], marks)
-    offsets = offsets_of(words.counts + 2)
-    v = np.roll(w, 1)
-    v[offsets[:-1]] = START
-    u = np.roll(v, 1)
-    u[offsets[:-1]] = START
-    return offsets, u, v, w
-
-
 def _shard_of(first: np.ndarray, second: np.ndarray, n_shards: int) -> np.ndarray:
     """The shard of each word pair, by multiplicative hashing."""
     pair = first.astype(np.uint32) * np.uint32(0x85EBCA6B) ^ second.astype(np.uint32)
     return (pair * np.uint32(0x9E3779B1) >> 1) // np.uint32(2**31 // n_shards + 1)
 
 
-def _parcels(kind: int, keys: np.ndarray, values: np.ndarray, n_shards: int) -> Batches:
-    """The records, packed for the shards of the first two words of their keys."""
-    first, second, _ = fields_of(keys)
+def _parcels(kind: int, records: Sequence[np.ndarray], n_shards: int) -> Batches:
+    """Columns of keys and one of values, packed for the shards of the first two."""
     rows = [
-        {"shard": shard, "kind": kind, "payload": pack_records(keys[own], values[own])}
-        for shard, own in split_by_shard(_shard_of(first, second, n_shards), keys)
+        {"shard": shard, "kind": kind, "payload": pack_records(*(part[own] for part in records))}
+        for shard, own in split_by_shard(_shard_of(*records[:2], n_shards), *records[:-1])
     ]
     return [pa.RecordBatch.from_pylist(rows)] if rows else []
 
@@ -216,43 +213,41 @@ def _n_with_count(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
 
 
-def _trigram_counts(texts: DataFrame, vocabulary: Broadcast, n_shards: int) -> DataFrame:
+def _trigram_counts(trigrams: Trigrams, n_shards: int) -> DataFrame:
     """One parcel per shard, of the keys ``u v w`` and their counts."""
 
-    def count(batches: Batches) -> Batches:
-        for block in text_blocks(batches):
-            _, u, v, w = _trigrams(block["text"], vocabulary.value)
-            keys, counts = np.unique(key_of(u, v, w)[w != START], return_counts=True)
-            yield from _parcels(_COUNTS, keys, counts, n_shards)
+    def count(_: np.ndarray, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> Batches:
+        counted = np.flatnonzero(w != START)
+        records = sum_records(u[counted], v[counted], w[counted], np.ones_like(counted))
+        return _parcels(_COUNTS, records, n_shards)
 
     def add_up(_: int, rows: Iterator[dict]) -> Batches:
-        keys, counts = summed_records(row["payload"] for row in rows)
-        payload = pack_records(keys, counts)
+        *keys, counts = summed_records(row["payload"] for row in rows)
+        payload = pack_records(*keys, counts)
         yield pa.record_batch({"payload": [payload], "n_with_count": [_n_with_count(counts)]})
 
-    partial = map_batches(texts, count, _PARCEL)
+    partial = trigrams.map(count, _PARCEL)
     return map_shards(partial, add_up, "payload binary, n_with_count array<bigint>")
 
 
 def _boosts_and_backoffs(counts: DataFrame, discounts: np.ndarray, n_shards: int) -> DataFrame:
-    """Two parcels per shard: boosts under the keys ``v w u``, and log backoffs under ``v w 0``."""
+    """Up to two parcels per shard: boosts under the keys ``v w u``, log backoffs under ``v w``."""
 
     def estimate(batches: Batches) -> Batches:
         for row in rows_of(batches):
-            keys, count = unpack_records(row["payload"])
-            u, v, w = fields_of(keys)
-            starts, lengths = runs(keys >> FIELD_BITS)
+            u, v, w, count = unpack_records(row["payload"])
+            starts, lengths = runs(u, v)
             discount = discounts[np.minimum(count, 3)]
             freed, total = np.add.reduceat(discount, starts), np.add.reduceat(count, starts)
             boost = ((count - discount) / np.repeat(freed, lengths)).astype(np.float32)
-            yield from _parcels(_BOOSTS, key_of(v, w, u), boost.view(np.int32), n_shards)
-            contexts = key_of(u[starts], v[starts], 0)
-            yield from _parcels(_BACKOFFS, contexts, -_in_units(np.log(freed / total)), n_shards)
+            yield from _parcels(_BOOSTS, (v, w, u, boost.view(np.int32)), n_shards)
+            penalty = -_in_units(np.log(freed / total))
+            yield from _parcels(_BACKOFFS, (u[starts], v[starts], penalty), n_shards)
 
     def gather(shard: int, rows: Iterator[dict]) -> Batches:
-        payloads = {_BOOSTS: [], _BACKOFFS: []}
+        payloads = {}
         for row in rows:
-            payloads[row["kind"]].append(row["payload"])
+            payloads.setdefault(row["kind"], []).append(row["payload"])
         for kind, pieces in payloads.items():
             payload = pack_records(*summed_records(pieces))
             yield pa.record_batch({"shard": [shard], "kind": [kind], "payload": [payload]})
@@ -260,64 +255,75 @@ def _boosts_and_backoffs(counts: DataFrame, discounts: np.ndarray, n_shards: int
     return map_shards(map_batches(counts.select("payload"), estimate, _PARCEL), gather, _PARCEL)
 
 
-def _lower_orders(shards: DataFrame, n_shards: int, n_known: int, n_unknown: int) -> LowerOrders:
-    """Gather seven figures per word from the continuation counts of the word pairs.
+def _word_figures(shards: DataFrame, n_shards: int) -> DataFrame:
+    """Each ``id`` with its figures, from seven ``tallies`` of the pairs' continuation counts.
 
-    Figure 0 sums the counts of the pairs that it starts, and 1 to 5 say how many of those have that
-    count, 5 standing for more. Figure 6 is the number of pairs that it ends.
+    Tally 0 sums the counts of the pairs that it starts, and 1 to 5 say how many of those have that
+    count, 5 standing for more. Tally 6 is the number of pairs that it ends.
     """
 
     def tally(batches: Batches) -> Batches:
         for row in rows_of(batches):
-            keys, _ = unpack_records(row["payload"])
-            starts, continuations = runs(keys >> FIELD_BITS)
-            v, w, _ = fields_of(keys[starts])
+            pairs = unpack_records(row["payload"])[:2]
+            starts, continuations = runs(*pairs)
+            v, w = pairs[:, starts]
             ones = np.ones_like(v)
             tallies = [(v, 0, continuations), (v, np.minimum(continuations, 5), ones), (w, 6, ones)]
-            for word, figure, amount in tallies:
-                yield from _parcels(_COUNTS, *sum_by_key(key_of(0, word, figure), amount), n_shards)
+            for word, no, amount in tallies:
+                records = sum_records(np.zeros_like(word), word, no * ones, amount)
+                yield from _parcels(_COUNTS, records, n_shards)
 
     def add_up(_: int, rows: Iterator[dict]) -> Batches:
-        totals = summed_records(row["payload"] for row in rows)
-        yield pa.record_batch({"payload": [pack_records(*totals)]})
-
-    tallies = map_batches(shards.where(F.col("kind") == _BOOSTS), tally, _PARCEL)
-    figures = np.zeros((7, FIRST_WORD + n_known), np.int64)
-    for (payload,) in map_shards(tallies, add_up, "payload binary").collect():
-        keys, amounts = unpack_records(payload)
-        _, word, figure = fields_of(keys)
-        figures[figure, word] = amounts
-
-    discounts = modified_discounts(figures[1:5].sum(axis=1))
-    totals = np.maximum(figures[0], 1)
-    backoffs = np.where(figures[0] > 0, discounts[[1, 2, 3, 3, 3]] @ figures[1:6] / totals, 1.0)
-    unigrams = _unigram_probabilities(figures[6])
-    return LowerOrders(discounts, totals, backoffs, unigrams, 1 / (n_unknown + 1))
-
-
-def _unigram_probabilities(continuations: np.ndarray) -> np.ndarray:
-    """What is discounted is spread evenly over all ids but the start mark."""
-    discount = modified_discounts(_n_with_count(continuations))[np.minimum(continuations, 3)]
-    weights = continuations - discount + (discount.sum() or 1.0) / (len(continuations) - 1)
-    weights[START] = 0.0
-    return weights / weights.sum()
+        _, word, no, amounts = summed_records(row["payload"] for row in rows)
+        starts, lengths = runs(word)
+        tallies = np.zeros((len(starts), 7), np.int64)
+        tallies[owners_of(lengths), no] = amounts
+        lists = pa.ListArray.from_arrays(np.arange(0, tallies.size + 1, 7), tallies.ravel())
+        yield pa.record_batch({"id": word[starts], "tallies": lists})
+
+    partial = map_batches(shards.where(F.col("kind") == _BOOSTS), tally, _PARCEL)
+    n = F.col("tallies")
+    figures = dict(zip(_FIGURES, [n[0], n[1], n[2], n[3] + n[4] + n[5], n[6]]))
+    return map_shards(partial, add_up, "id bigint, tallies array<bigint>").withColumns(figures)
+
+
+def _lower_orders(figures: DataFrame, vocabulary: Vocabulary, n_unknown: int) -> LowerOrders:
+    """Estimate the discounts from all words, and fetch the figures of the broadcast ones."""
+    n_ended = F.col("n_ended")
+    pairs_with_count, words_with_count, n_pairs = figures.agg(
+        F.array([F.sum(F.col("tallies")[count]) for count in range(1, 5)]),
+        F.array([F.count_if(F.least(n_ended, F.lit(5)) == count) for count in range(1, 6)]),
+        F.sum(n_ended),
+    ).first()
+    bigram_discounts = modified_discounts([n or 0 for n in pairs_with_count])
+    unigram_discounts = modified_discounts(words_with_count[:4])
+    freed = unigram_discounts[[1, 2, 3, 3, 3]] @ words_with_count
+
+    frequent = figures.where(F.col("id") < vocabulary.first_joined).select("id", *_FIGURES)
+    ids, *columns = (column.to_numpy() for column in frequent.toArrow().columns)
+    greatest = max(column.max(initial=0) for column in columns)
+    table = np.zeros((vocabulary.first_joined + 1, len(columns)), np.min_scalar_type(greatest))
+    table[ids] = np.transpose(columns)
+    shares = (freed or 1.0) / (vocabulary.n_ids - 1), 1 / (n_unknown + 1)
+    return LowerOrders(table, bigram_discounts, unigram_discounts, n_pairs or 0, *shares)
 
 
 def _copies_per_shard(texts: DataFrame, model: KneserNeyModel) -> np.ndarray:
     """Among how many tasks each shard's questions are divided, should they be very many.
 
-    A sample of the documents shows the load. It only places the work and cannot change a score.
+    A sample of the documents, read with the broadcast words alone, shows the load. It only places
+    the work and cannot change a score.
     """
-    vocabulary, n_shards = model.vocabulary, model.n_shards
+    n_shards = model.n_shards
 
-    def count(batches: Batches) -> Batches:
-        for block in text_blocks(batches):
-            *_, v, w = _trigrams(block["text"], vocabulary.value)
-            shards, counts = np.unique(_shard_of(v, w, n_shards), return_counts=True)
-            yield pa.record_batch({"shard": shards.astype(np.int64), "n": counts})
+    def count(*columns: np.ndarray) -> Batches:
+        *_, v, w = columns
+        shards, counts = np.unique(_shard_of(v, w, n_shards), return_counts=True)
+        yield pa.record_batch({"shard": shards.astype(np.int64), "n": counts})
 
     sample = texts.where(F.xxhash64("doc_id") % _DOCUMENTS_PER_SAMPLED == 0)
-    loads = map_batches(sample, count, "shard bigint, n bigint").groupBy("shard").sum("n").collect()
+    loads = Trigrams(sample, model.vocabulary.frequent).map(count, "shard bigint, n bigint")
+    loads = loads.groupBy("shard").sum("n").collect()
     n_copies = np.ones(n_shards, np.int64)
     usual_load = sum(load for _, load in loads) / n_shards
     max_load = min(2 * usual_load, _QUESTIONS_PER_TASK / _DOCUMENTS_PER_SAMPLED)
@@ -326,69 +332,74 @@ def _copies_per_shard(texts: DataFrame, model: KneserNeyModel) -> np.ndarray:
     return n_copies
 
 
-def _answers(texts: DataFrame, model: KneserNeyModel, n_copies: np.ndarray) -> DataFrame:
-    """Join the texts' trigrams to the shards that have copies, and sum the answers by document."""
-    vocabulary, lower_orders, n_shards = model.vocabulary, model.lower_orders, model.n_shards
-
-    def ask(batches: Batches) -> Batches:
-        for block in text_blocks(batches):
-            offsets, u, v, w = _trigrams(block["text"], vocabulary.value)
-            shard = _shard_of(v, w, n_shards)
-            asked = np.flatnonzero((n_copies > 0).take(shard))
-            keys, shard = key_of(v[asked], w[asked], u[asked]), shard[asked]
-            doc_id = np.repeat(block["doc_id"].to_numpy(), np.diff(asked.searchsorted(offsets)))
-            copy = scrambled(doc_id).view(np.int64) % n_copies[shard]
-            rows = [
-                (*divmod(lane, n_shards), _QUESTIONS, pack_records(keys[own], doc_id[own]))
-                for lane, own in split_by_shard(copy * n_shards + shard, keys)
-            ]
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), names=["copy", "shard", "kind", "payload"])
+def _answers(trigrams: Trigrams, model: KneserNeyModel, n_copies: np.ndarray) -> DataFrame:
+    """Join the trigrams to the shards that have copies, and sum the answers by document."""
+    lower_orders, n_shards = model.lower_orders, model.n_shards
+
+    def ask(*columns: np.ndarray) -> Batches:
+        shard = _shard_of(*columns[2:4], n_shards)
+        asked = np.flatnonzero((n_copies > 0).take(shard))
+        shard, doc_id, u, v, w, *figures = (column[asked] for column in (shard, *columns))
+        copy = scrambled(doc_id).view(np.int64) % n_copies[shard]
+        records = v, w, u, doc_id, *figures
+        rows = [
+            (*divmod(lane, n_shards), _QUESTIONS, pack_records(*(part[own] for part in records)))
+            for lane, own in split_by_shard(copy * n_shards + shard, v, w, u)
+        ]
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), names=["copy", "shard", "kind", "payload"])
 
     def answer(_: int, rows: Iterator[dict]) -> Batches:
         shard = _Shard()
         for row in rows:
-            keys, values = unpack_records(row["payload"])
+            records = unpack_records(row["payload"])
             if row["kind"] != _QUESTIONS:
-                shard.load(row["kind"], keys, values)
+                shard.load(row["kind"], records)
                 continue
-            terms = shard.log_terms(keys, lower_orders.value)
-            _, w, _ = fields_of(keys)
-            doc_ids, sums = sum_by_key(values, np.stack([terms, w != START, w > END], axis=1))
+            v, w, u, doc_id = records[:4]
+            terms = shard.log_terms(v, w, u, records[4:], lower_orders.value)
+            doc_ids, sums = sum_by_key(doc_id, np.stack([terms, w != START, w > END], axis=1))
             yield pa.record_batch([doc_ids, *sums.T], names=["doc_id", *_SUMS])
 
     copies = zip(owners_of(n_copies).tolist(), ranges(0, n_copies).tolist())
-    copies = literal_table(texts.sparkSession, copies, "shard bigint, copy bigint")
-    questions = map_batches(texts, ask, f"copy bigint, {_PARCEL}")
+    copies = literal_table(model.shards.sparkSession, copies, "shard bigint, copy bigint")
+    questions = trigrams.map(ask, f"copy bigint, {_PARCEL}")
     parcels = model.shards.join(broadcast_if_small(copies), "shard").unionByName(questions)
     schema = ", ".join(f"{name} bigint" for name in ("doc_id", *_SUMS))
     return _summed_by_document(map_shards(parcels, answer, schema, ["shard", "copy"], ["kind"]))
 
 
 class _Shard:
-    """One shard's sorted keys and values. A table stays empty if no parcel comes for it."""
+    """One shard's keys, and their values followed by a 0 for absent ones.
+
+    A table stays empty if no parcel comes for it.
+    """
 
     def __init__(self):
-        self._boosts = self._continuations = self._backoffs = np.zeros((2, 0), np.int64)
+        self.load(_BACKOFFS, np.zeros((3, 0), np.int64))
+        self.load(_BOOSTS, np.zeros((4, 0), np.int64))
 
-    def load(self, kind: int, keys: np.ndarray, values: np.ndarray) -> None:
+    def load(self, kind: int, records: np.ndarray) -> None:
+        index, values = KeyIndex(*records[:-1]), np.append(records[-1], 0)
         if kind == _BACKOFFS:
-            self._backoffs = keys >> FIELD_BITS, values
+            self._contexts, self._backoffs = index, values
         else:
-            starts, lengths = runs(keys >> FIELD_BITS)
-            self._continuations = keys[starts] >> FIELD_BITS, lengths
-            self._boosts = keys, values.astype(np.int32).view(np.float32)
+            self._trigrams, self._boosts = index, values.astype(np.int32).view(np.float32)
+            self._continuations = np.append(runs(*records[:2])[1], 0)
 
-    def log_terms(self, keys: np.ndarray, lower: LowerOrders) -> np.ndarray:
+    def log_terms(
+        self, v: np.ndarray, w: np.ndarray, u: np.ndarray, figures: np.ndarray, lower: LowerOrders
+    ) -> np.ndarray:
         """``log(boost(u v w) + P(w | v)) + log(backoff(v w))`` in units, per sorted ``v w u``."""
-        starts, lengths = runs(keys >> FIELD_BITS)
-        pairs, (v, w, _) = keys[starts] >> FIELD_BITS, fields_of(keys[starts])
-        chance = lower.probability(v, w, look_up(*self._continuations, pairs))
+        starts, lengths = runs(v, w)
+        v, w = v[starts], w[starts]
+        pairs = self._trigrams.find(v, w)
+        chance = lower.probability(v, w, self._continuations[pairs], figures[:, starts])
         chance[w == START] = 1.0
-        penalty = look_up(*self._backoffs, pairs)
+        penalty = self._backoffs[self._contexts.find(v, w)]
         penalty[w == UNKNOWN] -= _in_units(np.log(lower.unknown_share))
-        chance = look_up(*self._boosts, keys) + np.repeat(chance, lengths)
-        return _in_units(np.log(chance)) - np.repeat(penalty, lengths)
+        boost = self._boosts[self._trigrams.rank(2, np.repeat(pairs, lengths), u)]
+        return _in_units(np.log(boost + np.repeat(chance, lengths))) - np.repeat(penalty, lengths)
 
 
 def _summed_by_document(answers: DataFrame) -> DataFrame:

@@ -14,72 +14,98 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ratewatch.llm.arrays import runs
+from ratewatch.llm.arrays import owners_of, runs
 from ratewatch.llm.tasks import Batches, map_batches
 
-FIELD_BITS = 21
-FIELD_MASK = (1 << FIELD_BITS) - 1
-
-# The number of records, the least value, and how many bytes each of the four columns needs.
-_HEADER = struct.Struct("<Qq4B")
+# The number of records and of columns, then each column's least value and the bytes that it needs.
+_HEADER, _COLUMN = struct.Struct("<QB"), struct.Struct("<qB")
 _MERGE_AT = 1 << 21
 
 
-def key_of(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-    """Three numbers of ``FIELD_BITS`` bits as one key, which sorts as they would."""
-    return (np.int64(first) << FIELD_BITS | second) << FIELD_BITS | third
-
-
-def fields_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return keys >> 2 * FIELD_BITS, keys >> FIELD_BITS & FIELD_MASK, keys & FIELD_MASK
-
-
-def pack_records(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Compress sorted keys, as differences, and their values, one byte plane after another."""
-    first, second, third = fields_of(keys)
-    first_step = np.diff(first, prepend=0)
-    second_step = np.where(first_step == 0, np.diff(second, prepend=0), second)
-    least = int(values.min()) if len(values) else 0
-    planes, widths = [], []
-    for column in (first_step, second_step, third, values.astype("<i8") - least):
-        widths.append((int(column.view("<u8").max(initial=1)).bit_length() + 7) // 8)
-        planes += [column.view(np.uint8)[no::8] for no in range(widths[-1])]
-    compressed = pa.compress(np.concatenate(planes), "zstd", asbytes=True)
-    return _HEADER.pack(len(keys), least, *widths) + compressed
-
-
-def unpack_records(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and the values that were given to :func:`pack_records`."""
-    n_records, least, *widths = _HEADER.unpack_from(payload)
-    content = pa.decompress(payload[_HEADER.size :], sum(widths) * n_records, "zstd")
-    planes = iter(np.frombuffer(content, np.uint8).reshape(sum(widths), n_records))
-    first_step, second_step, third, values = columns = np.zeros((len(widths), n_records), "<i8")
-    for column, width in zip(columns, widths):
+def sort_key(*columns: np.ndarray) -> np.ndarray:
+    """One number per record that sorts as its non-negative columns would, however wide they are.
+
+    Keys from different calls cannot be compared.
+    """
+    key = columns[0].astype(np.int64)
+    for column in columns[1:]:
+        if _bits(key) + _bits(column) > 63:
+            key = np.unique(key, return_inverse=True)[1]
+        if _bits(key) + _bits(column) > 63:
+            column = np.unique(column, return_inverse=True)[1]
+        key = key << _bits(column) | column
+    return key
+
+
+def pack_records(*columns: np.ndarray) -> bytes:
+    """Compress two or more columns of 64-bit integers, one byte plane after another.
+
+    The first two are kept as differences, so records that are sorted by them compress best.
+    """
+    records = np.array(columns, "<i8")
+    steps = np.diff(records[:2], prepend=0)
+    records[0], records[1] = steps[0], np.where(steps[0] == 0, steps[1], records[1])
+    header, planes = _HEADER.pack(records.shape[1], len(records)), []
+    for column in records:
+        least = int(column.min()) if len(column) else 0
+        column -= least
+        width = (_bits(column.view("<u8")) + 7) // 8
+        header += _COLUMN.pack(least, width)
+        planes += [column.view(np.uint8)[no::8] for no in range(width)]
+    return header + pa.compress(np.concatenate(planes), "zstd", asbytes=True)
+
+
+def unpack_records(payload: bytes) -> np.ndarray:
+    """The columns that were given to :func:`pack_records`."""
+    n_records, n_columns = _HEADER.unpack_from(payload)
+    start = _HEADER.size + n_columns * _COLUMN.size
+    layout = list(_COLUMN.iter_unpack(payload[_HEADER.size : start]))
+    n_planes = sum(width for _, width in layout)
+    content = pa.decompress(payload[start:], n_planes * n_records, "zstd")
+    planes = iter(np.frombuffer(content, np.uint8).reshape(n_planes, n_records))
+    records = np.zeros((n_columns, n_records), "<i8")
+    for column, (least, width) in zip(records, layout):
         for no in range(width):
             column.view(np.uint8)[no::8] = next(planes)
-    first, climbed = first_step.cumsum(), second_step.cumsum()
+        column += least
+    first, climbed = records[:2].cumsum(axis=1)
     starts, lengths = runs(first)
-    second = climbed - np.repeat(climbed[starts] - second_step[starts], lengths)
-    return key_of(first, second, third), values + least
+    second = climbed - np.repeat(climbed[starts] - records[1, starts], lengths)
+    records[0], records[1] = first, second
+    return records
 
 
-def split_by_shard(shards: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard's number and the places of its records, in order of key."""
+def split_by_shard(shards: np.ndarray, *keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard's number and the places of its records, in order of the key columns."""
+    key = sort_key(*keys)
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     for start, length in zip(*runs(shards[order])):
         places = order[start : start + length]
-        yield int(shards[places[0]]), places[np.argsort(keys[places])]
+        yield int(shards[places[0]]), places[np.argsort(key[places])]
 
 
-def summed_records(payloads: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys and the sums of their values. Memory follows the distinct keys only."""
-    merged, waiting, n_waiting = np.zeros((2, 0), np.int64), [], 0
+def summed_records(payloads: Iterable[bytes]) -> np.ndarray:
+    """The sorted distinct keys of one or more parcels, and the sums of their last column.
+
+    Memory follows the distinct keys only.
+    """
+    pieces, n_waiting = [], 0
     for payload in payloads:
-        waiting.append(np.array(unpack_records(payload)))
-        n_waiting += waiting[-1].shape[1]
+        pieces.append(unpack_records(payload))
+        n_waiting += pieces[-1].shape[1]
         if n_waiting >= _MERGE_AT:
-            merged, waiting, n_waiting = np.array(sum_by_key(*np.hstack([merged, *waiting]))), [], 0
-    return sum_by_key(*np.hstack([merged, *waiting]))
+            pieces, n_waiting = [sum_records(*np.hstack(pieces))], 0
+    return sum_records(*np.hstack(pieces))
+
+
+def sum_records(*columns: np.ndarray) -> np.ndarray:
+    """Sort by all columns but the last, and add that one up where the others agree."""
+    *keys, values = columns
+    key = sort_key(*keys)
+    order = np.argsort(key)
+    starts, _ = runs(key[order])
+    firsts = order[starts]
+    return np.array([*(column[firsts] for column in keys), np.add.reduceat(values[order], starts)])
 
 
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,6 +115,38 @@ def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[starts], np.add.reduceat(values[order], starts)
 
 
+class KeyIndex:
+    """Finds keys among sorted ones of several non-negative columns.
+
+    Each level joins a column to the rank of those before it, so the columns need not fit together
+    into 64 bits.
+    """
+
+    def __init__(self, *columns: np.ndarray):
+        self._levels, rank = [], np.zeros(len(columns[0]), np.int64)
+        for column in columns:
+            # One spare rank and one spare value stand for all that are absent.
+            shape = int(rank.max(initial=-1)) + 2, int(column.max(initial=-1)) + 2
+            keys = np.ravel_multi_index((rank, column), shape)
+            starts, lengths = runs(keys)
+            self._levels.append((np.append(keys[starts], np.iinfo(np.int64).max), shape[1]))
+            rank = owners_of(lengths)
+
+    def rank(self, level: int, before: np.ndarray | int, wanted: np.ndarray) -> np.ndarray:
+        """Go on by one column from the ranks so far. An absent key ranks one past the last."""
+        keys, radix = self._levels[level]
+        wanted = before * radix + np.minimum(wanted, radix - 1)
+        places = keys.searchsorted(wanted)
+        return np.where(keys[places] == wanted, places, len(keys) - 1)
+
+    def find(self, *columns: np.ndarray) -> np.ndarray:
+        """The ranks of keys, or of their first columns, among the distinct ones."""
+        rank = 0
+        for level, column in enumerate(columns):
+            rank = self.rank(level, rank, column)
+        return rank
+
+
 def rows_of(batches: Batches) -> Iterator[dict]:
     """The rows as dictionaries, made one at a time because each may be large."""
     return (row.as_py() for batch in batches for row in batch.to_struct_array())
@@ -109,3 +167,7 @@ def map_shards(
 
     grouped = parcels.repartition(*by).sortWithinPartitions(*by, *order_by)
     return map_batches(grouped, each_shard, schema)
+
+
+def _bits(numbers: np.ndarray) -> int:
+    return int(numbers.max(initial=1)).bit_length()

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ratewatch.llm.jobs import quality_report
 from ratewatch.llm.kneser_ney import fit_kneser_ney, perplexities
-from ratewatch.llm.parcels import pack_records, unpack_records
+from ratewatch.llm.parcels import KeyIndex, pack_records, sum_records, unpack_records
 from ratewatch.llm.quality import judge_quality, trusted_documents
 from ratewatch.llm.tables import read_corpus_table
 from tests.llm.corpus import AWKWARD_DOCUMENTS, bag, documents_of, prose, sample_rows, table_of
@@ -20,7 +21,7 @@ class TextbookModel:
 
     def __init__(self, texts):
         seen = Counter(token for text in texts for token in self.split(text))
-        self.known = {token for token, n in seen.items() if n >= 2 and len(token) <= 64}
+        self.known = {token for token, n in seen.items() if n >= 2}
         self.n_unknown = len(seen) - len(self.known)
         self.followers, self.discounts = defaultdict(dict), {}
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
@@ -74,6 +75,16 @@ def test_parcels_round_trip(records):
     assert np.array_equal(unpack_records(pack_records(*columns)), columns)
 
 
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**21, 2**32, 2**32 + 1, 2**45])] * 3)))
+def test_wide_keys_are_summed_and_found(keys):
+    expected = Counter(keys[::2])
+    columns = np.array(keys, np.int64).reshape(-1, 3).T
+    *distinct, counts = sum_records(*columns[:, ::2], np.ones(len(keys[::2]), np.int64))
+    assert list(zip(*distinct)) == sorted(expected)
+    found = np.append(counts, 0)[KeyIndex(*distinct).find(*columns)]
+    assert found.tolist() == [expected[key] for key in keys]
+
+
 def test_sharded_scores_match_the_textbook_model_despite_a_hot_word_pair(spark):
     trusted = [prose(200, seed, n_kinds=2000) for seed in range(80)]
     texts = trusted[:5] + [prose(seed, seed + 100) for seed in range(40)] + ["of the " * 300] * 200
@@ -91,6 +102,35 @@ def test_sharded_scores_match_the_textbook_model_despite_a_hot_word_pair(spark):
     assert len(set(found[-200:])) == 1
 
 
+def test_scores_do_not_depend_on_which_words_are_broadcast(spark):
+    # Made-up words, one of them too long to be broadcast.
+    trusted = [f"a {'x' * 70} b"] * 2 + [prose(200, seed, n_kinds=2000) for seed in range(80)]
+    texts = [*trusted[:5], "", f"a {'y' * 70} b", *(prose(seed, seed + 100) for seed in range(40))]
+    training, documents = (documents_of(spark, enumerate(own)) for own in (trusted, texts))
+    found = []
+    for broadcast_words in (0, 50):
+        model = fit_kneser_ney(training, min_shards=4, broadcast_words=broadcast_words)
+        assert len(model.vocabulary.frequent.value) == broadcast_words
+        scores = perplexities(documents, model, n_passes=2).orderBy("doc_id")
+        found.append([row.perplexity for row in scores.collect()])
+    assert found[0] == found[1]
+    assert found[0] == pytest.approx(list(map(TextbookModel(trusted).perplexity, texts)), rel=1e-6)
+
+
+def test_millions_of_words_seen_twice_all_keep_their_own_counts(spark):
+    # Made-up texts of 1,000 words each, none shared: more words than 21 bits could number.
+    numbers = F.sequence(F.col("id") * 1000, F.col("id") * 1000 + 999).cast("array<string>")
+    texts = spark.range(2200).select(F.col("id").alias("doc_id"), F.array_join(numbers, " "))
+    texts = texts.toDF("doc_id", "text")
+    model = fit_kneser_ney(texts.union(texts))
+    scores = perplexities(texts.where("doc_id % 111 = 0"), model, n_passes=1).collect()
+    (perplexity,) = {row.perplexity for row in scores}
+    assert perplexity < 2
+    assert [row.n_tokens for row in scores] == [1000] * 20
+    backwards = documents_of(spark, [(1, " ".join(map(str, range(999_999, 999_000, -1))))])
+    assert perplexities(backwards, model, n_passes=1).first().perplexity > 1e6
+
+
 def test_each_language_keeps_its_least_surprising_nine_tenths(spark, sample_dir):
     rows = quality_report(spark, sample_dir).toPandas()
     assert len(rows) == len(sample_rows(sample_dir, "documents"))
