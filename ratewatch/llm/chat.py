@@ -14,7 +14,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewatch.llm.frames import or_empty
+from ratewatch.llm.frames import or_empty, stored
+from ratewatch.operators.grouping import broadcast_if_small, join_null_safe
+from ratewatch.workspace import materialize
 
 # A control string inside a text is replaced by its number between these brackets. Number 0 is the
 # opening bracket itself.
@@ -87,9 +89,69 @@ def chat_segments(
     are ignored, and an empty table gives no rows. Long conversations are handled in parts of
     ``turns_per_part`` turn numbers, in different tasks, unless that is None.
     """
+    turns = _with_order(turns)
+    if not turns_per_part:
+        return _segments(_walk(turns, "conv_id"), template, "conv_id")
+    part_no = F.call_function("div", F.col("order.turn").cast("long"), F.lit(turns_per_part))
+    return _segments(_walk_in_parts(turns, part_no), template, "conv_id")
+
+
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate, split_above: int = 4096
+) -> DataFrame:
+    """One training example per conversation, put together from its :func:`chat_segments`.
+
+    Returns ``conv_id``, the formatted ``text``, its ``segments`` with their loss flags,
+    ``is_valid`` and the first ``problem``. A conversation of over ``split_above`` turns is sorted,
+    checked, escaped and gathered in parts, by different tasks; all other texts are shuffled once.
+    Conversations too large for one row are better kept as segments.
+    """
+    turns = _with_order(turns)
+    sizes = turns.groupBy("conv_id").count()
+    long_ids = stored(sizes.where(F.col("count") > split_above).select("conv_id"))
+    if long_ids.isEmpty():
+        whole = _gather(_walk(turns, "conv_id"), template, "conv_id")
+    else:
+        short, long = (
+            join_null_safe(turns, broadcast_if_small(long_ids), ["conv_id"], how)
+            for how in ("left_anti", "left_semi")
+        )
+        whole = _gather(_walk(short, "conv_id"), template, "conv_id")
+        whole = whole.unionByName(_gather_in_parts(long, template))
+    return whole.select(
+        "conv_id",
+        F.array_join("segments.text", "").alias("text"),
+        F.transform("segments", lambda segment: segment.dropFields("segment_no")).alias("segments"),
+        F.col("problem").isNull().alias("is_valid"),
+        "problem.problem",
+    )
+
+
+def parse_turns(formatted: Column, template: ChatTemplate) -> Column:
+    """The array of original ``role`` and ``text`` that a formatted conversation stands for."""
+
+    def turn(written: Column) -> Column:
+        heading, text = (F.split_part(written, F.lit(template.role_end), F.lit(n)) for n in (1, 2))
+        role = F.substr(heading, F.lit(len(template.turn_start) + 1))
+        role, text = template.unescape(role), template.unescape(text)
+        return F.struct(role.alias("role"), text.alias("text"))
+
+    return F.transform(F.array_remove(F.split(formatted, re.escape(template.turn_end)), ""), turn)
+
+
+def trained_text(segments: Column, template: ChatTemplate) -> Column:
+    """All text under the loss mask, unescaped, in order and with nothing in between."""
+    covered = F.filter(segments, lambda segment: segment["loss"])
+    return template.unescape(F.array_join(covered["text"], ""))
+
+
+def _with_order(turns: DataFrame) -> DataFrame:
     order = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"))
-    turns = turns.select("conv_id", order.alias("order"), or_empty("text").alias("text"))
-    walked = _walk_in_parts(turns, turns_per_part) if turns_per_part else _walk(turns, "conv_id")
+    return turns.select("conv_id", order.alias("order"), or_empty("text").alias("text"))
+
+
+def _segments(walked: DataFrame, template: ChatTemplate, group: str) -> DataFrame:
+    """Check the walked turns and emit their segments, each beside its ``group`` column."""
     role, state = F.col("role"), F.col("previous_role")
     may_follow = F.when(state.isNull(), role.isin(*template.first_roles))
     for earlier, later in template.transitions.items():
@@ -112,7 +174,7 @@ def chat_segments(
     segments = F.array([F.struct(text.alias("text"), loss.alias("loss")) for text, loss in emitted])
     exploded = walked.select("*", F.posexplode(segments).alias("place", "segment"))
     return exploded.select(
-        "conv_id",
+        group,
         (F.col("turn_no") * len(emitted) + F.col("place")).alias("segment_no"),
         "role",
         "segment.*",
@@ -120,45 +182,28 @@ def chat_segments(
     )
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """One training example per conversation, put together from its :func:`chat_segments`.
-
-    Returns ``conv_id``, the formatted ``text``, its ``segments`` with their loss flags,
-    ``is_valid`` and the first ``problem``. The texts are shuffled once. Conversations too large for
-    one row are better kept as segments.
-    """
+def _gather(walked: DataFrame, template: ChatTemplate, group: str) -> DataFrame:
+    """Each group's ``segments`` in order, and its first ``problem`` with that segment's number."""
     in_order = F.sort_array(F.collect_list(F.struct("segment_no", "text", "loss")))
     numbered_problem = F.when(F.col("problem").isNotNull(), F.struct("segment_no", "problem"))
-    whole = (
-        chat_segments(turns, template, turns_per_part=None)
-        .groupBy("conv_id")
-        .agg(in_order.alias("segments"), F.min(numbered_problem)["problem"].alias("problem"))
-    )
-    return whole.select(
-        "conv_id",
-        F.array_join("segments.text", "").alias("text"),
-        F.transform("segments", lambda segment: segment.dropFields("segment_no")).alias("segments"),
-        F.col("problem").isNull().alias("is_valid"),
-        "problem",
-    )
+    groups = _segments(walked, template, group).groupBy(group)
+    return groups.agg(in_order.alias("segments"), F.min(numbered_problem).alias("problem"))
 
 
-def parse_turns(formatted: Column, template: ChatTemplate) -> Column:
-    """The array of original ``role`` and ``text`` that a formatted conversation stands for."""
+def _gather_in_parts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Gather slices of the sorted turns, so that a conversation's last task only chains them.
 
-    def turn(written: Column) -> Column:
-        heading, text = (F.split_part(written, F.lit(template.role_end), F.lit(n)) for n in (1, 2))
-        role = F.substr(heading, F.lit(len(template.turn_start) + 1))
-        role, text = template.unescape(role), template.unescape(text)
-        return F.struct(role.alias("role"), text.alias("text"))
-
-    return F.transform(F.array_remove(F.split(formatted, re.escape(template.turn_end)), ""), turn)
-
-
-def trained_text(segments: Column, template: ChatTemplate) -> Column:
-    """All text under the loss mask, unescaped, in order and with nothing in between."""
-    covered = F.filter(segments, lambda segment: segment["loss"])
-    return template.unescape(F.array_join(covered["text"], ""))
+    Slices stay even where turn numbers repeat or are null. They are checkpointed, because their
+    bounds come from a sample and must not change between uses.
+    """
+    n_slices = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = turns.repartitionByRange(n_slices, "conv_id", "order", "text")
+    sliced = materialize(sliced.withColumn("slice_no", F.spark_partition_id()))
+    parts = _gather(_walk_in_parts(sliced, F.col("slice_no")), template, "part")
+    in_order = F.sort_array(F.collect_list(F.struct("part.no", "segments")))
+    return parts.groupBy(F.col("part.conv_id").alias("conv_id")).agg(
+        F.flatten(in_order["segments"]).alias("segments"), F.min("problem").alias("problem")
+    )
 
 
 def _walk(turns: DataFrame, group: str) -> DataFrame:
@@ -174,9 +219,8 @@ def _walk(turns: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _walk_in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _walk_in_parts(turns: DataFrame, part_no: Column) -> DataFrame:
     """Walk each part alone. Later parts need only its size and its last role."""
-    part_no = F.call_function("div", F.col("order.turn").cast("long"), F.lit(turns_per_part))
     turns = turns.withColumn("part", F.struct("conv_id", part_no.alias("no")))
     parts = turns.groupBy("part").agg(F.count("*").alias("size"), F.max("order").alias("last"))
     by_part = Window.partitionBy("part.conv_id").orderBy(F.col("part.no").asc_nulls_last())

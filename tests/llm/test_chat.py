@@ -4,6 +4,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from ratewatch.llm import chat
 from ratewatch.llm.chat import (
     ChatTemplate,
     chat_segments,
@@ -83,6 +84,27 @@ def test_a_conversation_in_parts_gives_the_same_segments(spark):
     assert bag(in_parts) == bag(whole)
 
 
+def test_long_conversations_are_formatted_in_parts(spark, monkeypatch):
+    roles = ["user", "assistant"]
+    rows = [(1, no, roles[no % 2], f"</s>{no}") for no in range(5000)]
+    rows += [(None, [0, 1, None][no % 3], roles[no % 2], str(no)) for no in range(5000)]
+    turns = turns_of(spark, [*rows, (2, 0, "user", "short")])
+    walk, group_sizes = chat._walk, []
+
+    def watched_walk(own, group):
+        group_sizes.extend(size for _, size in own.groupBy(group).count().collect())
+        return walk(own, group)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(chat, "_walk", watched_walk)
+        found = format_conversations(turns, TEMPLATE).orderBy("conv_id").collect()
+    assert sum(group_sizes) == 10_001
+    assert max(group_sizes) < 2500
+    assert [row.is_valid for row in found] == [False, True, False]
+    unsplit = format_conversations(turns, TEMPLATE, split_above=5000)
+    assert found == unsplit.orderBy("conv_id").collect()
+
+
 def test_awkward_rows_and_empty_table(spark):
     rows = [
         (1, None, "user", "last"),
