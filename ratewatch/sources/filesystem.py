@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
@@ -152,6 +152,23 @@ class FileSystem:
         file_util = self._java("org.apache.hadoop.fs.FileUtil")
         file_util.rename(system, self._path(source), target, overwrite)
 
+    def can_concat(self, path: str) -> bool:
+        """Whether files there can be joined without their bytes passing through this process."""
+        system, target = self._locate(path)
+        # The local file system offers concat too, but only as a copy made by the caller.
+        is_local = system.getUri().getScheme() == "file"
+        return not is_local and system.hasPathCapability(target, "fs.capability.paths.concat")
+
+    def concat(self, path: str, parts: Sequence[str]) -> None:
+        """Make a new file out of non-empty parts in the same folder, which may use them up."""
+        system, target = self._locate(path)
+        # Some file systems append to the target and others overwrite it, so it starts empty.
+        system.create(target, False).close()
+        sources = self._gateway.new_array(self._path, len(parts))
+        for no, part in enumerate(parts):
+            sources[no] = self._path(part)
+        system.concat(target, sources)
+
     def _java(self, class_name: str):
         return getattr(self._gateway.jvm, class_name)
 

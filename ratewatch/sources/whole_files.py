@@ -1,6 +1,7 @@
 """Making single files, of any size, out of what many tasks wrote.
 
-The bytes are streamed by executors, one task per file, and each file then appears by one rename.
+The file system joins the parts itself where it can. Elsewhere the bytes are streamed by executors,
+one task per file. Each file then appears by one rename.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewatch.executors import locate, ship_package
 from ratewatch.sources.filesystem import FileSystem
@@ -31,17 +33,25 @@ def write_text_files(lines: DataFrame, folder: str, names: Sequence[str]) -> lis
     """
     spark, order = lines.sparkSession, ("file_no", "line_id")
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    with FileSystem(spark).scratch_folder(folder) as parts:
+    files = FileSystem(spark)
+    with files.scratch_folder(folder) as parts:
         writer = ordered.select("file_no", "line").write.partitionBy("file_no")
         writer.option("maxRecordsPerFile", 0).text(parts, compression="none")
-        sources = {name: f"{parts}/file_no={no}" for no, name in enumerate(names)}
-        return copy_into(spark, folder, sources)
-
-
-def copy_into(spark: SparkSession, folder: str, sources: Mapping[str, str]) -> list[FileSize]:
+        sizes, to_copy = _sizes(lines), {}
+        for no, name in enumerate(names):
+            source = f"{parts}/file_no={no}"
+            if joined := _concat_parts(files, source):
+                files.move(joined, f"{folder}/{name}")
+            else:
+                to_copy[name] = source
+        copy_into(spark, folder, to_copy)
+    return [sizes.get(no, FileSize(0, 0)) for no in range(len(names))]
+
+
+def copy_into(spark: SparkSession, folder: str, sources: Mapping[str, str]) -> None:
     """Give each name in the folder the bytes of its source: a file, a folder of parts or none."""
     if not sources:
-        return []
+        return
     ship_package(spark)
     files, context = FileSystem(spark), spark.sparkContext
     with files.scratch_folder(files.qualified(folder)) as drafts:
@@ -49,23 +59,42 @@ def copy_into(spark: SparkSession, folder: str, sources: Mapping[str, str]) -> l
         paths = [files.qualified(source) for source in sources.values()]
         tasks = context.parallelize(paths, min(len(paths), context.defaultParallelism))
         copies = tasks.map(lambda source: _copy(source, drafts)).collect()
-        for name, (draft, _) in zip(sources, copies):
+        for name, draft in zip(sources, copies):
             files.move(draft, f"{folder}/{name}")
-    return [size for _, size in copies]
 
 
-def _copy(source: str, folder: str) -> tuple[str, FileSize]:
+def _sizes(lines: DataFrame) -> dict[int, FileSize]:
+    """The size of each ``file_no`` as written: a null line is empty, and a line may hold breaks."""
+    line = F.coalesce("line", F.lit(""))
+    n_bytes = F.octet_length(line) + 1
+    n_lines = n_bytes - F.octet_length(F.replace(line, F.lit("\n"), F.lit("")))
+    totals = lines.groupBy("file_no").agg(F.sum(n_lines), F.sum(n_bytes))
+    return {no: FileSize(*size) for no, *size in totals.collect()}
+
+
+def _concat_parts(files: FileSystem, scratch: str) -> str | None:
+    """Join a scratch folder's parts into one file, if it has any and the file system can."""
+    if not files.can_concat(scratch):
+        return None
+    listed = files.files_in(scratch)
+    names = sorted((name for name in listed if name.startswith("part-")), key=_part_no)
+    if not names:
+        return None
+    joined = f"{scratch}/joined"
+    files.concat(joined, [listed[name].path for name in names])
+    return joined
+
+
+def _copy(source: str, folder: str) -> str:
     """Write a draft that no other attempt of this task shares."""
     draft = f"{folder}/{uuid.uuid4().hex}"
     (origin, path), (destination, draft_path) = locate(source), locate(draft)
-    n_lines = n_bytes = 0
     with destination.open_output_stream(draft_path) as joined:
         for part in _parts_in_order(origin, path):
             with origin.open_input_stream(part, compression=None) as stream:
                 while chunk := stream.read(_BUFFER_BYTES):
-                    n_bytes += joined.write(chunk)
-                    n_lines += chunk.count(b"\n")
-    return draft, FileSize(n_lines, n_bytes)
+                    joined.write(chunk)
+    return draft
 
 
 def _parts_in_order(system: pyarrow.fs.FileSystem, path: str) -> list[str]:
@@ -73,4 +102,8 @@ def _parts_in_order(system: pyarrow.fs.FileSystem, path: str) -> list[str]:
         return [path]
     children = system.get_file_info(pyarrow.fs.FileSelector(path, allow_not_found=True))
     parts = [child for child in children if child.base_name.startswith("part-")]
-    return [part.path for part in sorted(parts, key=lambda part: int(part.base_name.split("-")[1]))]
+    return [part.path for part in sorted(parts, key=lambda part: _part_no(part.base_name))]
+
+
+def _part_no(name: str) -> int:
+    return int(name.split("-")[1])

@@ -2,11 +2,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from ratewatch.sources import whole_files
 from ratewatch.sources.filesystem import FileSystem, original_name, stored_name
 from ratewatch.sources.landing import Publisher, land_listed_files
 from ratewatch.sources.manifest import Entry
 from ratewatch.sources.raw_files import check_files
-from ratewatch.sources.whole_files import FileSize
+from ratewatch.sources.whole_files import FileSize, write_text_files
 from tests.support import RECEIVED, assert_same_rows, input_table
 
 LONG_FILE = ["Practice,Items", *(f"é{no},{no}" for no in range(3000))]
@@ -48,6 +49,33 @@ def test_a_file_written_by_many_tasks_lands_as_one_each_time(spark, tmp_path, se
     assert (tmp_path / "by hand.csv").read_text() == "stays"
 
 
+def test_parts_are_not_copied_where_the_file_system_joins_them(
+    spark, tmp_path, monkeypatch, session_conf
+):
+    copy_into, copied = whole_files.copy_into, []
+
+    def watched_copy(session, folder, sources):
+        copied.extend(sources)
+        return copy_into(session, folder, sources)
+
+    assert not FileSystem(spark).can_concat(str(tmp_path))
+    # The local file system's concat stands in for that of a distributed one.
+    monkeypatch.setattr(FileSystem, "can_concat", lambda *_: True)
+    monkeypatch.setattr(whole_files, "copy_into", watched_copy)
+    files = {"long.csv": [*LONG_FILE, None, '"a\r\nb\nc"'], "one.csv": ["h"], "none.csv": []}
+    rows = [(no, *line) for no, lines in enumerate(files.values()) for line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "file_no int, line_id bigint, line string")
+    (tmp_path / "long.csv").write_text("earlier")
+    with session_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = write_text_files(table, str(tmp_path), list(files))
+    assert copied == ["none.csv"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == sorted(files)
+    for (name, lines), size in zip(files.items(), sizes):
+        expected = as_bytes(line or "" for line in lines)
+        assert (tmp_path / name).read_bytes() == expected
+        assert size == FileSize(expected.count(b"\n"), len(expected))
+
+
 def test_a_stop_leaves_the_earlier_file_whole(spark, tmp_path, monkeypatch):
     def stop(*arguments):
         raise RuntimeError("stopped")
