@@ -1,8 +1,9 @@
 """Checking and loading the CSV files of a raw folder, whatever their layouts.
 
 All files share one splittable text scan, so neither the number of layouts nor the size of a single
-file limits parallelism. Each line is split once, into a Parquet staging table. One bad line
-disqualifies its whole file, so the checks and then the rows are both taken from that table.
+file limits parallelism. A first pass, which writes nothing, finds the files whose records may span
+lines. Each record is then split once, into a Parquet staging table. One bad record disqualifies its
+whole file, so the checks and then the rows are both taken from that table.
 """
 
 from __future__ import annotations
@@ -70,13 +71,16 @@ def check_files(
         name: _with_header(system, RawFile(file_no, name, ABSENT, location))
         for file_no, (name, location) in enumerate(found.items())
     }
-    files |= _stage_lines(spark, [f for f in files.values() if f.header], f"{staging_dir}/lines")
+    files |= _find_open_quotes(spark, [file for file in files.values() if file.header])
 
     # Only a line that leaves a quote open can be part of a longer record.
-    if unsettled := [file for file in files.values() if file.has_open_quote]:
-        records = scan_records(spark, {file.file_no: file.location for file in unsettled})
-        files |= _stage(records, split_record("line"), unsettled, f"{staging_dir}/records")
-    for file in files.values():
+    if quoted := [file for file in files.values() if file.has_open_quote]:
+        with scan_records(spark, _locations(quoted)) as records:
+            files |= _stage(records, split_record("line"), quoted, f"{staging_dir}/records")
+    if rest := [file for file in files.values() if file.status == READABLE and not file.staged_at]:
+        lines = scan_lines(spark, _locations(rest))
+        files |= _stage(lines, split_fields("line"), rest, f"{staging_dir}/lines")
+    for file in rest:
         if file.has_open_quote:
             log.warning("%r has a quote that never closes; each line counts as a record", file.name)
     return files
@@ -130,21 +134,24 @@ def _unreadable(file: RawFile) -> RawFile:
     return replace(file, status=MALFORMED)
 
 
-def _stage_lines(spark: SparkSession, files: list[RawFile], path: str) -> dict[str, RawFile]:
-    """Stage the files together. If Spark fails to read one, stage the others without it."""
+def _locations(files: Iterable[RawFile]) -> dict[int, Listed]:
+    return {file.file_no: file.location for file in files}
+
+
+def _find_open_quotes(spark: SparkSession, files: list[RawFile]) -> dict[str, RawFile]:
+    """Mark the files with a line that leaves a quote open, and those that Spark fails to read."""
     failed = {}
     while files := [file for file in files if file.name not in failed]:
-        lines = scan_lines(spark, {file.file_no: file.location for file in files})
+        lines = scan_lines(spark, _locations(files)).where(ends_inside_quotes("line"))
         try:
-            return failed | _stage(lines, split_fields("line"), files, path)
+            found = {file_no for (file_no,) in lines.select("file_no").distinct().collect()}
+            return failed | {f.name: replace(f, has_open_quote=f.file_no in found) for f in files}
         except (PySparkException, Py4JJavaError) as error:
             message = str(error)
             blamed = [f for f in files if f"/{f.location.uri.rpartition('/')[2]}. " in message]
             if "FAILED_READ_FILE" not in message or not blamed:
                 raise
             failed |= {file.name: _unreadable(file) for file in blamed}
-            # Tasks of the failed job may still be writing, so the next attempt goes elsewhere.
-            path = f"{path.rpartition('/')[0]}/lines-{len(failed)}"
     return failed
 
 
@@ -164,9 +171,8 @@ def _stage(
         F.size("fields").alias("n_fields"),
         F.is_valid_utf8("line").alias("is_utf8"),
         F.crc32("line").alias("checksum"),
-        ends_inside_quotes("line").alias("has_open_quote"),
     )
-    staged.write.mode("overwrite").parquet(path)
+    staged.write.mode("overwrite").parquet(path, compression="zstd")
 
     summaries = spark.read.schema(staged.schema).parquet(path).groupBy("file_no").agg(
         F.count("*").alias("n_records"),
@@ -175,7 +181,6 @@ def _stage(
         F.max("n_fields").alias("most_fields"),
         F.every("is_utf8").alias("is_utf8"),
         F.sum(F.col("checksum").cast("decimal(10, 0)")).alias("checksum"),
-        F.some("has_open_quote").alias("has_open_quote"),
     )
     checked = [
         replace(
@@ -185,7 +190,6 @@ def _stage(
             n_rows=row.n_records - 1,
             n_header_copies=row.n_headers - 1,
             checksum=int(row.checksum),
-            has_open_quote=row.has_open_quote,
             staged_at=path,
         )
         for row in summaries.collect()

@@ -1,23 +1,47 @@
 """Scanning delivered CSV files as lines, or as records whose quoted fields hold line breaks.
 
 Both scans split a file of any size among many tasks. A task cannot know whether its split begins
-inside a quoted field, so it follows both possibilities. One summary row per split then settles
-which of them holds.
+inside a quoted field, so a first pass follows both possibilities, and its few summary rows settle
+which of them holds. Lines are then joined where they are read. Only those at the two edges of a
+split, whose records may reach into other splits, are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from ratewatch.executors import ship_package
 from ratewatch.functions.csv_fields import ends_inside_quotes
+from ratewatch.session import default_setting
 from ratewatch.sources.filesystem import Listed, literal_pattern
 from ratewatch.sources.tables import literal_table
+from ratewatch.workspace import materialize
 
 _SPLIT = ["file_no", "split_start"]
 
+# A run of lines entered outside (0) and inside (1) quotes: the state after it, and the first and
+# last of its lines that end a record.
+_RUN_SCHEMA = pa.schema(
+    {
+        "file_no": pa.int32(),
+        "split_start": pa.int64(),
+        "line_no": pa.int64(),
+        "after_0": pa.int32(),
+        "after_1": pa.int32(),
+        "ends_0": pa.list_(pa.int64()),
+        "ends_1": pa.list_(pa.int64()),
+    }
+)
+
 
 def scan_lines(spark: SparkSession, files: Mapping[int, Listed], **options) -> DataFrame:
     """``file_no``, the ``split_start`` in bytes, and every ``line`` of some numbered files."""
@@ -32,50 +56,71 @@ def scan_lines(spark: SparkSession, files: Mapping[int, Listed], **options) -> D
     return lines.join(F.broadcast(numbers), "uri").drop("uri")
 
 
-def scan_records(spark: SparkSession, files: Mapping[int, Listed]) -> DataFrame:
-    """``file_no`` and each record as one ``line``. A file that ends inside quotes gives none."""
-    lines = _follow_quotes(scan_lines(spark, files, lineSep="\n"))
-    placed = lines.join(_split_entries(lines), _SPLIT)
-    record = F.coalesce(_record_begun_here(), "open_record")
-    in_order = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "line")))["line"]
-    whole = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "")
-    return placed.groupBy("file_no", record).agg(whole.alias("line")).select("file_no", "line")
+@contextmanager
+def scan_records(spark: SparkSession, files: Mapping[int, Listed]) -> Iterator[DataFrame]:
+    """``file_no`` and each record as one ``line``. A file that ends inside quotes gives none.
 
+    Use the records inside the block. There all passes cut the files at the same places, even if
+    executors come or go in between.
+    """
+    ship_package(spark)
+    # The id's lower 33 bits count the rows of a task.
+    line_no = F.monotonically_increasing_id() % 2**33
+    with default_setting(
+        spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism
+    ):
+        lines = scan_lines(spark, files, lineSep="\n").withColumn("line_no", line_no)
+        placed = lines.join(F.broadcast(materialize(_split_edges(lines))), _SPLIT)
+        records = _inner_records(placed).union(_edge_records(placed))
+        yield records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
 
-def _follow_quotes(lines: DataFrame) -> DataFrame:
-    """For a split entered outside (0) and inside (1) quotes: each line's state and record."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("scan_no")
-    lines = lines.withColumns(
-        {
-            "scan_no": F.monotonically_increasing_id(),
-            "after_0": ends_inside_quotes("line").cast("int"),
-            "after_1": ends_inside_quotes(F.concat(F.lit('"'), "line")).cast("int"),
-        }
-    )
-    lines = _chain_states(lines, in_split).withColumn("line_no", F.row_number().over(in_split))
-    for entry in (0, 1):
-        begins_record = F.lag(f"after_{entry}", 1, entry).over(in_split) == 0
-        lines = lines.withColumn(f"record_{entry}", F.when(begins_record, F.col("line_no")))
-    latest = {name: F.max(name).over(in_split) for name in ("record_0", "record_1")}
-    return lines.withColumns(latest)
-
-
-def _split_entries(lines: DataFrame) -> DataFrame:
-    """Each split's state on ``entry``, and the ``open_record`` that its first line may continue."""
-    last_line = F.max(F.struct("line_no", "after_0", "after_1", "record_0", "record_1"))
-    splits = lines.groupBy(*_SPLIT).agg(last_line.alias("last")).select(*_SPLIT, "last.*")
-    in_file = Window.partitionBy("file_no").orderBy("split_start")
-    splits = _chain_states(splits, in_file)
-    splits = splits.withColumn("entry", F.lag("after_0", 1, 0).over(in_file))
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+
+def _with_states(lines: DataFrame) -> DataFrame:
+    """Add whether each line ends inside quotes, if it begins outside (0) and inside (1) them."""
+    stays_inside = ~F.col("line").contains('"') | ends_inside_quotes(F.concat(F.lit('"'), "line"))
+    return lines.withColumns({"after_0": ends_inside_quotes("line"), "after_1": stays_inside})
+
+
+def _split_edges(lines: DataFrame) -> DataFrame:
+    """The lines that are each split's ``first_end`` and ``last_end`` of a record, if it has any.
+
+    ``edge_no`` numbers, within the file, the record to which the split's first line belongs.
+    """
+    states = _with_states(lines).drop("line")
+    runs = states.mapInArrow(_summarise_runs, from_arrow_schema(_RUN_SCHEMA))
+    in_file = Window.partitionBy("file_no").orderBy("split_start", "line_no")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    splits = splits.select(
+    entry = F.lag("after_0", 1, 0).over(in_file)
+    runs = _chain_states(runs, in_file).select(
         *_SPLIT,
-        "entry",
-        F.max(_record_begun_here()).over(earlier).alias("open_record"),
+        F.when(entry == 0, F.col("ends_0")).otherwise(F.col("ends_1")).alias("ends"),
         F.last("after_0").over(whole_file).alias("final_state"),
     )
-    return splits.where(F.col("final_state") == 0)
+    splits = runs.where(F.col("final_state") == 0).groupBy(*_SPLIT).agg(
+        F.min(F.array_min("ends")).alias("first_end"), F.max(F.array_max("ends")).alias("last_end")
+    )
+    by_start = Window.partitionBy("file_no").orderBy("split_start")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    return splits.withColumn("edge_no", F.count("first_end").over(earlier))
+
+
+def _inner_records(placed: DataFrame) -> DataFrame:
+    """The records after each split's first end, up to its last."""
+    inner = placed.where(F.col("line_no").between(F.col("first_end") + 1, F.col("last_end")))
+    # The lines travel as bytes, because Arrow's strings must be valid UTF-8.
+    lines = _with_states(inner).select("file_no", "after_0", "after_1", inner.line.cast("binary"))
+    records = lines.mapInArrow(_join_lines, "file_no int, line binary")
+    return records.withColumn("line", F.col("line").cast("string"))
+
+
+def _edge_records(placed: DataFrame) -> DataFrame:
+    """The records that reach from the last end in one split to the first end in a later one."""
+    is_head = F.col("first_end").isNull() | (F.col("line_no") <= F.col("first_end"))
+    is_tail = F.col("line_no") > F.col("last_end")
+    record = F.when(is_head, F.col("edge_no")).otherwise(F.col("edge_no") + 1)
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "line")))["line"]
+    records = placed.where(is_head | is_tail).groupBy("file_no", record)
+    return records.agg(F.array_join(in_order, "\n").alias("line")).select("file_no", "line")
 
 
 def _chain_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -96,7 +141,41 @@ def _chain_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     )
 
 
-def _record_begun_here() -> Column:
-    """Where the current record began, if it did so in this split."""
-    line_no = F.when(F.col("entry") == 0, F.col("record_0")).otherwise(F.col("record_1"))
-    return F.when(line_no.isNotNull(), F.struct("split_start", line_no.alias("line_no")))
+def _record_ends(lines: pa.RecordBatch, entry: int) -> np.ndarray:
+    """The positions of the lines that end outside quotes, by the rule of :func:`_chain_states`."""
+    after_0, after_1 = (np.asarray(lines[name]) for name in ("after_0", "after_1"))
+    n_flips = np.cumsum(after_0 > after_1)
+    is_set = after_0 == after_1
+    last_set = np.append(entry, (after_0 + n_flips)[is_set])[np.cumsum(is_set)]
+    return np.flatnonzero((last_set + n_flips) % 2 == 0)
+
+
+def _summarise_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for the lines that each batch has of each split."""
+    for batch in filter(len, batches):
+        file_step, split_step = (np.diff(batch[name]) for name in _SPLIT)
+        runs = []
+        for start, stop in pairwise([0, *np.flatnonzero(file_step | split_step) + 1, len(batch)]):
+            lines = batch[start:stop]
+            run = {name: lines[name][0].as_py() for name in (*_SPLIT, "line_no")}
+            for entry in (0, 1):
+                ends = _record_ends(lines, entry)
+                run[f"after_{entry}"] = int(len(lines) - 1 not in ends[-1:])
+                run[f"ends_{entry}"] = run["line_no"] + np.append(ends[:1], ends[-1:])
+            runs.append(run)
+        yield pa.RecordBatch.from_pylist(runs, _RUN_SCHEMA)
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of successive whole records, which may reach across batches."""
+    held = []
+    for batch in batches:
+        lines, ends = batch["line"], _record_ends(batch, entry=1 if held else 0)
+        if len(ends):
+            offsets = np.append(0, sum(map(len, held)) + ends + 1)
+            records = pa.ListArray.from_arrays(offsets, pa.concat_arrays([*held, lines]))
+            joined = pc.binary_join(records, pa.scalar(b"\n", lines.type))
+            yield pa.record_batch({"file_no": batch["file_no"].take(ends), "line": joined})
+            held, lines = [], lines[ends[-1] + 1 :]
+        if len(lines):
+            held.append(lines)

@@ -1,13 +1,15 @@
 """Making single files, of any size, out of what many tasks wrote.
 
 The file system joins the parts itself where it can. Elsewhere the bytes are streamed by executors,
-one task per file. Each file then appears by one rename.
+one task per file, from compressed parts, so that the full text is written only once. Each file then
+appears by one rename.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import pyarrow.fs
@@ -15,10 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.executors import locate, ship_package
+from ratewatch.session import default_setting
 from ratewatch.sources.filesystem import FileSystem
 
 _BUFFER_BYTES = 8 * 1024 * 1024
 
+# A task writes to this many files side by side. With more, Spark sorts its remaining lines by file.
+_OPEN_FILES = 128
+
 
 @dataclass(frozen=True)
 class FileSize:
@@ -30,13 +36,20 @@ def write_text_files(lines: DataFrame, folder: str, names: Sequence[str]) -> lis
     """Write each ``line``, in order of ``line_id``, to the file that its ``file_no`` names.
 
     A null ``line_id`` comes first, and a file without lines is empty. Earlier files are replaced.
+    Without that column nothing is shuffled, and the lines of earlier partitions come first.
     """
     spark, order = lines.sparkSession, ("file_no", "line_id")
-    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    if "line_id" in lines.columns:
+        ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+        settings = nullcontext()
+    else:
+        ordered = lines
+        settings = default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
     files = FileSystem(spark)
-    with files.scratch_folder(folder) as parts:
+    with settings, files.scratch_folder(folder) as parts:
         writer = ordered.select("file_no", "line").write.partitionBy("file_no")
-        writer.option("maxRecordsPerFile", 0).text(parts, compression="none")
+        compression = "none" if files.can_concat(parts) else "gzip"
+        writer.option("maxRecordsPerFile", 0).text(parts, compression=compression)
         sizes, to_copy = _sizes(lines), {}
         for no, name in enumerate(names):
             source = f"{parts}/file_no={no}"
@@ -91,7 +104,9 @@ def _copy(source: str, folder: str) -> str:
     (origin, path), (destination, draft_path) = locate(source), locate(draft)
     with destination.open_output_stream(draft_path) as joined:
         for part in _parts_in_order(origin, path):
-            with origin.open_input_stream(part, compression=None) as stream:
+            # Parts are unpacked, but a single file keeps its bytes whatever its name.
+            compression = None if part == path else "detect"
+            with origin.open_input_stream(part, compression=compression) as stream:
                 while chunk := stream.read(_BUFFER_BYTES):
                     joined.write(chunk)
     return draft

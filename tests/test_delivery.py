@@ -8,10 +8,11 @@ from random import Random
 import pytest
 
 from ratewatch.sources.delivery import ORIGIN_COLUMNS, Delivery
-from ratewatch.sources.filesystem import MissingInputError
+from ratewatch.sources.filesystem import FileSystem, MissingInputError
 from ratewatch.sources.lookup import read_lookup
 from ratewatch.sources.manifest import Entry, read_manifest
-from tests.support import assert_same_rows
+from ratewatch.sources.records import scan_records
+from tests.support import assert_same_rows, rows_shuffled
 
 HEADER = "Practice,Month,BNF_CODE,Items\n"
 
@@ -119,6 +120,49 @@ def test_quoted_line_breaks_survive_any_split(deliver, session_conf):
     assert_same_rows(measured(delivery), rows * 2)
 
 
+def test_records_with_line_breaks_are_staged_once_and_not_shuffled(
+    spark, deliver, session_conf, tmp_path
+):
+    rows = [("A,\nB", "2024-01", "0501", str(no)) for no in range(5000)]
+    files = {"f.csv": HEADER + "".join('"{}",{},{},{}\n'.format(*row) for row in rows)}
+    staging, loaded = tmp_path / "staging", []
+
+    def load():
+        loaded.extend(measured(deliver(files, staging_dir=str(staging))).collect())
+
+    with session_conf({"spark.sql.files.maxPartitionBytes": "20000"}):
+        assert rows_shuffled(spark, tmp_path / "log", load) < 100
+    assert_same_rows(loaded, rows)
+    assert [path.name for path in staging.iterdir()] == ["records"]
+
+
+@pytest.mark.parametrize("split_bytes, batch_rows", [("61", "10000"), ("900", "3")])
+def test_records_are_whole_across_splits_batches_and_files(
+    spark, session_conf, tmp_path, split_bytes, batch_rows
+):
+    draw = Random(7)
+    fields = ["", "é", '5" wide', '""', '"a"b', '"\n"', '",\r\n"""', '"' + "long\n" * 40 + '"']
+    records = [(no % 3, ",".join(draw.choices(fields, k=3))) for no in range(60)]
+    for no in range(3):
+        text = "\n".join(record for file_no, record in records if file_no == no)
+        (tmp_path / str(no)).write_bytes(text.encode())
+    (tmp_path / "3").write_text('a\n"b\nc"\n' * 20 + '"never closed\n')
+    files = {int(name): file for name, file in FileSystem(spark).files_in(str(tmp_path)).items()}
+    settings = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
+    }
+    with session_conf(settings), scan_records(spark, files) as found:
+        assert_same_rows(found, records)
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_a_packed_file_placed_by_hand_stays_packed(deliver):
+    files = {"_a.csv.gz": gzip.compress((HEADER + '"A\nB",2024-01,0501,1\n').encode())}
+    assert_same_rows(measured(deliver(files)), [("A\nB", "2024-01", "0501", "1")])
+
+
 def test_stray_quotes_swallow_no_line(deliver, caplog):
     files = {
         "inches.csv": HEADER + 'A 5" wide,2024-01,0501,1\nB 6" wide,2024-01,0501,2\n',

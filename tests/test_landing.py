@@ -8,7 +8,7 @@ from ratewatch.sources.landing import Publisher, land_listed_files
 from ratewatch.sources.manifest import Entry
 from ratewatch.sources.raw_files import check_files
 from ratewatch.sources.whole_files import FileSize, write_text_files
-from tests.support import RECEIVED, assert_same_rows, input_table
+from tests.support import RECEIVED, assert_same_rows, input_table, rows_shuffled
 
 LONG_FILE = ["Practice,Items", *(f"é{no},{no}" for no in range(3000))]
 
@@ -76,6 +76,35 @@ def test_parts_are_not_copied_where_the_file_system_joins_them(
         assert size == FileSize(expected.count(b"\n"), len(expected))
 
 
+def test_parts_that_must_be_copied_are_compressed(spark, tmp_path, monkeypatch):
+    copy_into, part_sizes = whole_files.copy_into, []
+
+    def watched_copy(*arguments):
+        part_sizes.extend(path.stat().st_size for path in tmp_path.rglob("part-*"))
+        return copy_into(*arguments)
+
+    monkeypatch.setattr(whole_files, "copy_into", watched_copy)
+    publisher_with(spark, {"f.csv": LONG_FILE}).land(str(tmp_path))
+    assert (tmp_path / "f.csv").read_bytes() == as_bytes(LONG_FILE)
+    assert 0 < sum(part_sizes) < len(as_bytes(LONG_FILE)) / 2
+
+
+@pytest.mark.parametrize("n_files", [2, 150])
+def test_lines_without_ids_follow_their_partitions_unshuffled(spark, tmp_path, n_files):
+    names = [f"{no}.csv" for no in range(n_files)]
+    headers = spark.range(n_files).selectExpr("id AS file_no", "'h' AS line")
+    body = spark.range(1500, numPartitions=5).selectExpr(f"id % {n_files}", "string(id)")
+
+    def write():
+        write_text_files(headers.union(body), str(tmp_path), names)
+
+    # All that is shuffled is each task's totals per file.
+    assert rows_shuffled(spark, tmp_path / "log", write) <= 6 * n_files
+    for no, name in enumerate(names):
+        header, *lines = (tmp_path / name).read_text().splitlines()
+        assert (header, sorted(map(int, lines))) == ("h", list(range(no, 1500, n_files)))
+
+
 def test_a_stop_leaves_the_earlier_file_whole(spark, tmp_path, monkeypatch):
     def stop(*arguments):
         raise RuntimeError("stopped")
